@@ -1,4 +1,4 @@
-"""Declared schemas of the store's tables and of everything that is read as a stream."""
+"""The schemas of the standard tables: first those of the store, then the inputs."""
 
 EXPERIMENTS = "experiment_id bigint, name string, model_name string, created_at timestamp_ntz"
 
@@ -42,6 +42,11 @@ CARD_TRANSACTIONS = """
     merchant_category string, card_type string, country string, memo string, is_fraud int
 """
 
+FLOWER_SAMPLES = """
+    sample_id bigint, sepal_length double, sepal_width double, petal_length double,
+    petal_width double, site string, is_pressed boolean, remark string, target int
+"""
+
 TRACKING_CALLS = """
     call_id bigint, called_at timestamp_ntz, kind string, run_id string, name string,
     text_value string, num_value double
