@@ -21,7 +21,7 @@ from typing import Iterator, NamedTuple, Tuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.operators.trees import MAX_NODES, Trees, as_lists, as_matrix
@@ -59,7 +59,7 @@ def grow_forest(
     rules = _Rules(_bin_edges(examples), n_classes, class_weights, seed)
     # Every task sends its own counts, so few long tasks shuffle less than many short ones.
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    rows = examples.select(F.xxhash64(F.lit(seed), "key").alias("hash"), "label", "vector")
+    rows = examples.select(row_hash(seed), "label", "vector")
     rows = rows.coalesce(max(cores, math.ceil(n_rows / MAX_ROWS_PER_TASK)))
 
     forest = _Growth(candidate.n_estimators, n_classes)
@@ -73,6 +73,11 @@ def grow_forest(
     return forest.finished(rules)
 
 
+def row_hash(seed: int) -> Column:
+    """The hash of a row's `key`, from which its draws for all trees follow."""
+    return F.xxhash64(F.lit(seed), "key").alias("hash")
+
+
 def hashed_chances(hashes: np.ndarray, salt: int) -> np.ndarray:
     """A uniform number in [0, 1) for each hash, independent between salts (SplitMix64)."""
     mixed = hashes.astype(np.uint64) + np.uint64((salt + 1) * 0x9E3779B97F4A7C15 % 2**64)

@@ -3,7 +3,7 @@
 import math
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,19 @@ from coppice.tasks import BALANCED, BALANCED_PER_TREE, SEED, Candidate, Task
 SPARK_ML_MAX_DEPTH = 30
 
 
+class _ForestModel(RandomForestClassificationModel):
+    """Wraps its trees only on demand. The stock class does so at once, at 60 JVM calls a tree."""
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 class TrainingSet:
     """Labelled raw rows with their preprocessing, fitted once for all classifiers.
 
@@ -63,7 +76,7 @@ class TrainingSet:
         is_too_deep = candidate.max_depth is None or candidate.max_depth > SPARK_ML_MAX_DEPTH
         if is_too_deep or candidate.class_weight == BALANCED_PER_TREE:
             return self._fit_deep_forest(candidate, seed)
-        forest = RandomForestClassifier(
+        forest = _Forest(
             numTrees=candidate.n_estimators,
             maxDepth=candidate.max_depth,
             minInstancesPerNode=math.ceil(candidate.min_samples_split / 2),

@@ -27,6 +27,7 @@ from coppice.sources.frames import inline_frame
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 
 _REVISION = "revision"
+_KEY_MARKER = "_key."
 _TOKEN = r"[\w.-]*"
 _FOLDER = re.compile(rf"{_REVISION}=(\d+)")
 _MARKER = re.compile(rf"_(\d+)\.({REPLACE}|{APPEND}|{UPSERT})\.({_TOKEN})")
@@ -65,7 +66,7 @@ class Table:
     """A table in the folder `path`.
 
     If `<path>.parquet` exists, it holds the rows that the table starts with and is never
-    changed. `schema` lets a table be read before its first write; `key` is needed for upserts.
+    changed. `schema` lets a table be read before its first write; `key` is needed only to upsert.
     """
 
     def __init__(
@@ -92,6 +93,11 @@ class Table:
 
     def upsert(self, rows: DataFrame, token: str = "") -> "Table":
         """Let `rows`, one per key, supersede the stored rows of their keys."""
+        if not self.key:
+            raise InputError(f"table {self.path} needs a key to be upserted")
+        key_marker = Location(self.spark, f"{self.path}/{_KEY_MARKER}{','.join(self.key)}")
+        if not key_marker.exists():
+            key_marker.create_empty_file()
         return self._write(rows, UPSERT, token)
 
     def compact(self) -> "Table":
@@ -128,14 +134,14 @@ class Table:
 
     def _superseded(self, rows: DataFrame, revisions: list[Revision]) -> DataFrame:
         """Apply upserts. Only they are aggregated; the bulk of the table is just filtered."""
-        if not self.key:
-            raise InputError(f"table {self.path} holds upserts and can only be read with its key")
-        changes = self._load(revisions, numbered=True)
-        latest = changes.groupBy(*self.key).agg(
-            F.max_by(F.struct(*rows.columns), _REVISION).alias("row")
-        )
-        untouched = rows.join(changes, self.key, "left_anti")
-        return latest.select("row.*").unionByName(untouched)
+        key, changes = self.key or self._stored_key(), self._load(revisions, numbered=True)
+        latest = changes.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), _REVISION).alias("row"))
+        return latest.select("row.*").unionByName(rows.join(changes, key, "left_anti"))
+
+    def _stored_key(self) -> list[str]:
+        names = Location(self.spark, self.path).names()
+        (marker,) = (name for name in names if name.startswith(_KEY_MARKER))
+        return marker.removeprefix(_KEY_MARKER).split(",")
 
     def _revisions(self) -> list[Revision]:
         return complete_revisions(self.spark, self.path)

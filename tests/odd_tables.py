@@ -13,7 +13,7 @@ from coppice.tasks import FLOWER, FRAUD
 from tests.support import at, frame
 
 NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.5, 0.25, 0.5, 0.75, 0.90625, 1e9]
-TEXTS = [None, "", " ", "missing", "a", "A", "é", "é", "～", "🌲", "it's \\ ${x}"]
+TEXTS = [None, "", " ", "missing", "a", "A", "\u00e9", "e\u0301", "～", "🌲", "it's \\ ${x}"]
 MODEL_NAMES = ["iris_classifier", "fraud_classifier", "m", "M", "m@1", "", "a/b"]
 RUN_IDS = [f"r{number}" for number in range(40)]
 JSON_VALUES = [
@@ -112,9 +112,9 @@ def _files(draw):
             fields = [draw.choice(CSV_FIELDS if draw.random() < 0.15 else "012") for _ in range(width)]
             lines += [",".join(fields)] + draw.choice([[], [], [], [""], [lines[0]], [" "]])
         ending = draw.choice(["\n", "\r\n"])
-        content = draw.choice(["", "﻿", ending]) + ending.join(lines) + draw.choice(["", ending])
+        content = draw.choice(["", "\ufeff", ending]) + ending.join(lines) + draw.choice(["", ending])
         if draw.random() < 0.1:
-            content = draw.choice(["", "﻿", "\n\r\n"])
+            content = draw.choice(["", "\ufeff", "\n\r\n"])
         suffix = draw.choice([".csv"] * 8 + [".CSV", ".txt"])
         yield f"{task.csv_prefix}수집 +%{number}{suffix}", at(0), content
     yield "empty.txt", at(0), ""

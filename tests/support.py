@@ -4,11 +4,44 @@ import math
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql.types import StructType
 
 from coppice.sources.frames import inline_frame
+from coppice.sources.tables import Table
+
+# Two transactions that are made up for the tests: one with every sign of fraud, one with none.
+RISKY = {
+    "amount": 740,
+    "hour": 2,
+    "transaction_count_1h": 9,
+    "distance_from_home_km": 615.5,
+    "merchant_category": "online",
+    "country": "foreign",
+}
+ROUTINE = {"amount": 18.4, "hour": 11, "merchant_category": "never seen", "country": "domestic"}
+
+
+class Stop(Exception):
+    """Stands in for a job that is killed."""
+
+
+@contextmanager
+def stop_before_writing(table_name):
+    """Raise `Stop` as soon as a job is about to add to the table of that name."""
+
+    def guarded(write):
+        def stop_or_write(table, *arguments):
+            if table.path.endswith(f"/{table_name}"):
+                raise Stop
+            return write(table, *arguments)
+
+        return stop_or_write
+
+    with patch.multiple(Table, append=guarded(Table.append), upsert=guarded(Table.upsert)):
+        yield
 
 
 def at(minutes):
