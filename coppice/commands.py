@@ -32,7 +32,9 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
     return Table(spark, output).replace(result).read() if output else result
 
 
-def load_csv(spark: SparkSession, task: Task, files: str, output: str, prefix: str = "") -> DataFrame:
+def load_csv(
+    spark: SparkSession, task: Task, files: str, output: str, prefix: str = ""
+) -> DataFrame:
     """Load CSV files into a typed table, and set aside what cannot be read."""
     return load_csv_files(open_data_folder(spark, files), task, output, prefix)
 
@@ -49,7 +51,8 @@ def pin(spark: SparkSession, files: str, pins: str) -> DataFrame:
 
 def verify_pins(spark: SparkSession, files: str, pins: str) -> DataFrame:
     """List the files that are changed, missing or new."""
-    statuses = compare_with_pins(open_data_folder(spark, files).manifest(), _pins(spark, pins).read())
+    manifest = open_data_folder(spark, files).manifest()
+    statuses = compare_with_pins(manifest, _pins(spark, pins).read())
     return statuses.where("status <> 'ok'").select("path", "status")
 
 
@@ -87,10 +90,14 @@ def cross_validate(spark: SparkSession, task: Task, table: str, output: str) ->
     return sweeps.cross_validate(read_input(spark, table, task), task, output)
 
 
-def train_release(spark: SparkSession, task: Task, table: str, store: str, release: str) -> DataFrame:
+def train_release(
+    spark: SparkSession, task: Task, table: str, store: str, release: str
+) -> DataFrame:
     """Train a task's forests as logged runs, register the best and make it production."""
     results = train_and_release(read_input(spark, table, task), task, Store(spark, store), release)
-    return results.select("run_name", "run_id", "status", "accuracy", "is_best", "production_version")
+    return results.select(
+        "run_name", "run_id", "status", "accuracy", "is_best", "production_version"
+    )
 
 
 def review(spark: SparkSession, task: Task, table: str, store: str, release: str) -> DataFrame:
@@ -146,14 +153,18 @@ def score_requests(
     spark: SparkSession, requests: str, store: str, output: str, address: str = FLOWER.address()
 ) -> DataFrame:
     """Answer a table of JSON requests, and set the invalid ones aside."""
-    return serving.score_requests(read_parquet(spark, requests), Store(spark, store), address, output)
+    return serving.score_requests(
+        read_parquet(spark, requests), Store(spark, store), address, output
+    )
 
 
 def score_transactions(
     spark: SparkSession, rows: str, store: str, output: str, address: str = FRAUD.address()
 ) -> DataFrame:
     """Score raw transactions with a stored model."""
-    return serving.score_transactions(_rows_to_score(spark, rows), Store(spark, store), address, output)
+    return serving.score_transactions(
+        _rows_to_score(spark, rows), Store(spark, store), address, output
+    )
 
 
 def stream_requests(

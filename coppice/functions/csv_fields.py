@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from coppice.functions.numbers import finite_or_null
-from coppice.functions.text import matches
+from coppice.functions.text import matches, text_array
 
 # The spellings of a missing value, quoted or not.
 MISSING_SPELLINGS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
@@ -38,7 +38,7 @@ def _unquote(field: Column) -> Column:
 
 def present(field: Column) -> Column:
     """The field, or null where it spells a missing value."""
-    return F.when(~field.isin(*MISSING_SPELLINGS), field)
+    return F.when(~F.array_contains(text_array(MISSING_SPELLINGS), field), field)
 
 
 def typed(field: Column, type_name: str) -> Column:
@@ -46,7 +46,7 @@ def typed(field: Column, type_name: str) -> Column:
     if type_name == "string":
         return field
     if type_name == "boolean":
-        return F.when(matches(field, "(?i)true|false"), field.try_cast("boolean"))
+        return F.when(F.lower(field).isin("true", "false"), field.try_cast("boolean"))
     if type_name == "double":
         return F.when(matches(field, DECIMAL), finite_or_null(field.try_cast("double")))
     return F.when(matches(field, INTEGER), field.try_cast(type_name))

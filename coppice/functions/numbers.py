@@ -42,21 +42,18 @@ def fraction_order(numerator: Column, denominator: Column) -> Column:
 
 
 def fixed_point(number: Column, places: int) -> Column:
-    """Text with 1 to 7 decimals, rounded by the double's exact binary value, halves to even.
+    """Text with 1 to 6 decimals, rounded by the double's exact binary value, halves to even.
 
     `format_string` and `bround` both round the shortest decimal spelling instead, which is wrong
     for values such as 0.00015 that lie just beside a half. Beyond 2^63, the digits after the
     first 17 are printed as zeros.
     """
-    unit = 10**places
     size = F.abs(number)
-    decimals = _rounded_product(size % 1.0, unit)
-    whole = F.floor(size) + F.call_function("div", decimals, F.lit(unit))
+    decimals = _rounded_product(size % 1.0, 10**places) / 10**places
+    digits = F.floor(size) + decimals.cast(f"decimal({places + 1},{places})")
     sign = F.when(number.cast("string").startswith("-"), "-").otherwise("")
-    digits = F.lpad((decimals % unit).cast("string"), places, "0")
-    return F.when(size < 2.0**63, F.concat(sign, whole, F.lit("."), digits)).otherwise(
-        F.format_string(f"%.{places}f", number)
-    )
+    huge = F.format_string(f"%.{places}f", number)
+    return F.when(size < 2.0**63, F.concat(sign, digits.cast("string"))).otherwise(huge)
 
 
 def _rounded_product(fraction: Column, unit: int) -> Column:
@@ -70,4 +67,4 @@ def _rounded_product(fraction: Column, unit: int) -> Column:
     head = stretched - (stretched - fraction)
     lost = (head * unit - product) + (fraction - head) * unit
     nudge = F.when(product % 1.0 == 0.5, F.signum(lost) / 4).otherwise(0.0)
-    return F.rint(product + nudge).cast("bigint")
+    return F.rint(product + nudge)

@@ -3,15 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.text import text_array
+from coppice.operators.leaf_masks import LeafMasks
 from coppice.operators.preprocessing import Preprocessor
 from coppice.operators.relational import with_computed_once
-from coppice.operators.trees import Trees, forest_probabilities
+from coppice.operators.trees import MAX_NODES, Trees, as_lists, as_matrix
 
 # The columns that Spark ML models read and write here; the outputs not needed are switched off.
 FEATURES, PROBABILITY = "_features", "_probability"
@@ -34,7 +36,8 @@ class Classifier:
         name = f"probability{suffix}"
         vector = self.preprocessor.vector(rows)
         if isinstance(self.model, Trees):
-            answered, probability = rows, forest_probabilities(rows.sparkSession, self.model, vector)
+            answered = rows
+            probability = _forest_probabilities(rows.sparkSession, self.model, vector)
         else:
             answered = self.model.transform(rows.withColumn(FEATURES, array_to_vector(vector)))
             probability = vector_to_array(F.col(PROBABILITY))
@@ -52,3 +55,18 @@ class Classifier:
 def class_name(index: Column, names: Sequence[str]) -> Column:
     """The name of a class by its index from 0; null for an index without one."""
     return F.get(text_array(names), index)
+
+
+def _forest_probabilities(spark: SparkSession, trees: Trees, vector: Column) -> Column:
+    """The class probabilities of a feature vector. Each executor gets the forest once."""
+    if len(trees.tree) > MAX_NODES:
+        raise ValueError(f"a forest of more than {MAX_NODES:,} nodes is too large to broadcast")
+    scorer = LeafMasks.of(trees) or trees
+    # Broadcasts pickle classes by name, so only the plain fields go this way.
+    rebuild, fields = type(scorer), spark.sparkContext.broadcast(tuple(scorer))
+
+    @F.arrow_udf("array<double>")
+    def probabilities(vectors: pa.Array) -> pa.Array:
+        return as_lists(rebuild(*fields.value).probabilities(as_matrix(vectors)))
+
+    return probabilities(vector)

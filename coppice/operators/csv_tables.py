@@ -22,34 +22,38 @@ def check_lines(lines: DataFrame, columns: Sequence[CsvColumn]) -> DataFrame:
     lines are padded with nulls. A line is rejected if it has more fields than the header, or a
     value that is present but not of its column's type. `line` is kept only for rejects.
     """
-    header, fields = F.col("header"), F.col("fields")
-    absent = F.array_except(text_array([column.heading for column in columns]), header)
-    places = {column: F.array_position(header, column.heading).cast("int") for column in columns}
-    texts = [present(F.get(fields, at - 1)).alias(column.name) for column, at in places.items()]
-    loadable = F.coalesce(F.array_min(F.array(*places.values())) > 0, F.lit(False))
-
-    split = with_computed_once(lines, "fields", split_fields(F.col("line")))
-    split = with_computed_once(split, "text", F.struct(*texts, loadable.alias("_loadable")))
-    values = [typed(F.col("text")[column.name], column.type).alias(column.name) for column in columns]
-    split = with_computed_once(split, "value", F.struct(*values))
-
+    header, text, value = F.col("header"), F.col("text"), F.col("value")
+    headings = text_array([column.heading for column in columns])
+    places = F.array(*[F.array_position(header, column.heading).cast("int") for column in columns])
+    texts = [present(F.get("fields", F.get("places", at) - 1)) for at in range(len(columns))]
+    values = [
+        typed(F.get(text, at), column.type).alias(column.name) for at, column in enumerate(columns)
+    ]
+    absent = F.array_join(F.array_except(headings, header), ", ")
     reason = (
         F.when(header.isNull(), "the file is empty")
-        .when(~F.col("text._loadable"), F.concat(F.lit("the header lacks "), F.array_join(absent, ", ")))
+        .when(~F.col("loadable"), F.concat(F.lit("the header lacks "), absent))
         .when(_is_file_row(), None)
-        .when(F.size(fields) > F.size(header), "the line has more fields than the header")
+        .when(F.col("is_overlong"), "the line has more fields than the header")
     )
-    for column in columns:
-        is_mistyped = F.col("text")[column.name].isNotNull() & F.col("value")[column.name].isNull()
+    for at, column in enumerate(columns):
+        is_mistyped = F.get(text, at).isNotNull() & value[column.name].isNull()
         reason = reason.when(is_mistyped, f"{column.heading} is not of type {column.type}")
-    return split.select(
+
+    split = lines.withColumns({"fields": split_fields(F.col("line")), "places": places})
+    split = split.withColumns(
+        {"loadable": F.array_min("places") > 0, "is_overlong": F.size("fields") > F.size(header)}
+    )
+    split = with_computed_once(split, "text", F.array(*texts))
+    split = with_computed_once(split, "value", F.struct(*values))
+    return with_computed_once(split, "reason", reason).select(
         "path",
         "line_no",
-        F.col("text._loadable").alias("loadable"),
+        F.coalesce("loadable", F.lit(False)).alias("loadable"),
         "value.*",
-        reason.alias("reason"),
-        "line",
-    ).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+    )
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:
@@ -83,25 +87,34 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     Integers and booleans have no way to be missing: a gap makes the former `double` and the
     latter `string`.
     """
-    fields = F.when(~_is_file_row(), split_fields(F.col("line")))
+    text, kind = F.col("text"), F.col("kind")
+
+    def fits(type_name: str) -> Column:
+        return typed(text, type_name).isNotNull()
+
+    narrowest = (
+        F.when(text.isNull(), None)
+        .when(~text.contains(".") & fits("bigint"), "bigint")
+        .when(fits("double"), "double")
+        .when(fits("boolean"), "boolean")
+        .otherwise("string")
+    )
     cells = (
-        lines.withColumn("fields", fields)
+        lines.withColumn("fields", F.when(~_is_file_row(), split_fields(F.col("line"))))
         .select("path", "line_no", "fields", F.posexplode("header").alias("column_index", "name"))
         .withColumn("text", present(F.get("fields", "column_index")))
+        .withColumn("kind", narrowest)
     )
     counts = cells.groupBy("path", "column_index", F.col("name").alias("column_name")).agg(
         F.count_if(~_is_file_row()).alias("n_rows"),
-        F.count("text").alias("n_present"),
-        *[
-            F.count(typed(F.col("text"), type_name)).alias(f"n_{type_name}")
-            for type_name in ("bigint", "double", "boolean")
-        ],
+        F.count(kind).alias("n_present"),
+        *[F.count_if(kind == name).alias(f"n_{name}") for name in ("bigint", "double", "boolean")],
     )
     n_rows = F.col("n_rows")
     inferred_type = (
         F.when(n_rows == 0, "string")
         .when(F.col("n_bigint") == n_rows, "bigint")
-        .when(F.col("n_double") == F.col("n_present"), "double")
+        .when(F.col("n_bigint") + F.col("n_double") == F.col("n_present"), "double")
         .when(F.col("n_boolean") == n_rows, "boolean")
         .otherwise("string")
     )

@@ -44,7 +44,8 @@ def binary_report(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     correct = F.count_if(F.col("actual") == F.col("predicted")).alias("n_correct")
     outcomes = F.struct(*outcome_counts(), correct).alias("outcomes")
     sums = [F.sum(f"outcomes.{name}").alias(name) for name in ("tp", "fp", "fn", "tn", "n_correct")]
-    counts = _thresholds(_scored(predictions), by, outcomes).groupBy(*by).agg(*sums, *_pair_counts())
+    thresholds = _thresholds(_scored(predictions), by, outcomes)
+    counts = thresholds.groupBy(*by).agg(*sums, *_pair_counts())
     return (
         with_outcome_rates(counts)
         .withColumn("n_rows", F.col("n_positive") + F.col("n_negative"))

@@ -16,16 +16,19 @@ counts.
 import logging
 import math
 from collections.abc import Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Iterator, NamedTuple, Tuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.operators.trees import MAX_NODES, Trees, as_lists, as_matrix
 from coppice.operators.weights import DRAW_CHANCES
+from coppice.sources.frames import cluster_cores
 from coppice.tasks import Candidate
 
 log = logging.getLogger(__name__)
@@ -58,16 +61,13 @@ def grow_forest(
     """
     rules = _Rules(_bin_edges(examples), n_classes, class_weights, seed)
     # Every task sends its own counts, so few long tasks shuffle less than many short ones.
-    cores = examples.sparkSession.sparkContext.defaultParallelism
     rows = examples.select(row_hash(seed), "label", "vector")
-    rows = rows.coalesce(max(cores, math.ceil(n_rows / MAX_ROWS_PER_TASK)))
+    rows = rows.coalesce(max(cluster_cores(rows), math.ceil(n_rows / MAX_ROWS_PER_TASK)))
 
     forest = _Growth(candidate.n_estimators, n_classes)
-    nodes_per_pass = max(1, MAX_COUNTERS_PER_PASS // rules.counters_per_node)
     open_nodes, depth = forest.trees.roots, 0
     while open_nodes.size and depth != candidate.max_depth:
-        passes = np.array_split(open_nodes, math.ceil(open_nodes.size / nodes_per_pass))
-        children = forest.add(pa.concat_tables(_splits(rows, rules, forest, n) for n in passes))
+        children = forest.add(_decide_level(rows, rules, forest, open_nodes))
         open_nodes = forest.worth_splitting(children, candidate.min_samples_split)
         depth += 1
     return forest.finished(rules)
@@ -145,10 +145,9 @@ class _Rules:
         return turn <= np.maximum(last_regular, first_useful)[:, None]
 
 
-class _Level(NamedTuple):
-    """What the tasks of one pass need: the trees so far, and the open nodes with their trees."""
+class _Pass(NamedTuple):
+    """The open nodes that one pass decides, with the draws by class of each node's tree."""
 
-    trees: tuple
     nodes: np.ndarray
     root_draws: np.ndarray | None
     nodes_per_shard: int
@@ -164,7 +163,8 @@ class _Growth:
     def add(self, splits: pa.Table) -> np.ndarray:
         """Record the decisions of a level and return the new nodes."""
         found = splits.sort_by("node").combine_chunks().to_batches()[0]
-        nodes, low, high = found["node"].to_numpy(), as_matrix(found["low"]), as_matrix(found["high"])
+        nodes = found["node"].to_numpy()
+        low, high = as_matrix(found["low"]), as_matrix(found["high"])
         is_split = low.any(axis=1) & high.any(axis=1)
         parents, trees = nodes[is_split], self.trees
         children = len(trees.tree) + np.arange(2 * len(parents))
@@ -202,45 +202,58 @@ class _Growth:
 
     @staticmethod
     def _leaves(nodes: np.ndarray, tree: np.ndarray, draws: np.ndarray) -> tuple:
-        feature, threshold = np.zeros(len(nodes), np.intp), np.zeros(len(nodes))
-        return tree.astype(np.int32), feature, threshold, np.column_stack([nodes, nodes]), draws
+        feature, threshold = np.zeros(len(nodes), np.int32), np.zeros(len(nodes))
+        themselves = np.column_stack([nodes, nodes]).astype(np.int32)
+        return tree.astype(np.int32), feature, threshold, themselves, draws
 
 
-def _splits(rows: DataFrame, rules: _Rules, forest: _Growth, nodes: np.ndarray) -> pa.Table:
-    """One pass over the rows, which gives the best split of each of the nodes."""
+def _decide_level(rows: DataFrame, rules: _Rules, forest: _Growth, nodes: np.ndarray) -> pa.Table:
+    """The best split of each open node, in as few passes as the tasks' memory allows."""
     context = rows.sparkSession.sparkContext
-    nodes_per_shard = min(
-        math.ceil(len(nodes) / context.defaultParallelism),
-        math.ceil(MAX_COUNTERS_PER_SHARD / rules.counters_per_node),
-    )
-    level = context.broadcast(
-        (tuple(forest.trees), nodes, forest.root_draws(nodes), nodes_per_shard)
-    )
+    largest_pass = math.ceil(MAX_COUNTERS_PER_PASS / rules.counters_per_node)
+    largest_shard = math.ceil(MAX_COUNTERS_PER_SHARD / rules.counters_per_node)
+    decided = []
+    with _broadcast(context, forest.trees._replace(shares=None)) as trees:
+        for part in np.array_split(nodes, math.ceil(len(nodes) / largest_pass)):
+            nodes_per_shard = min(largest_shard, math.ceil(len(part) / cluster_cores(rows)))
+            with _broadcast(context, _Pass(part, forest.root_draws(part), nodes_per_shard)) as work:
+                decided.append(_splits(rows, rules, trees, work).toArrow())
+    return pa.concat_tables(decided)
+
+
+def _splits(rows: DataFrame, rules: _Rules, trees: Broadcast, work: Broadcast) -> DataFrame:
+    """One pass: count where the rows are, shuffle the counts by shard of nodes, and choose."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _count(batches, rules, _Level(*level.value))
+        return _count(batches, rules, Trees(*trees.value), _Pass(*work.value))
 
     def choose(
         shard: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        yield _choose(shard[0].as_py(), batches, rules, _Level(*level.value))
+        yield _choose(shard[0].as_py(), batches, rules, _Pass(*work.value))
+
+    counts = rows.mapInArrow(count, _COUNTS).repartitionById(cluster_cores(rows), "shard")
+    return counts.groupBy("shard").applyInArrow(choose, _SPLITS)
+
 
+@contextmanager
+def _broadcast(context: SparkContext, fields: tuple) -> Iterator[Broadcast]:
+    """Share a named tuple's plain fields with the executors for the length of a block."""
+    shared = context.broadcast(tuple(fields))
     try:
-        counts = rows.mapInArrow(count, _COUNTS).repartitionById(context.defaultParallelism, "shard")
-        return counts.groupBy("shard").applyInArrow(choose, _SPLITS).toArrow()
+        yield shared
     finally:
-        level.destroy()
+        shared.destroy()
 
 
 def _count(
-    batches: Iterator[pa.RecordBatch], rules: _Rules, level: _Level
+    batches: Iterator[pa.RecordBatch], rules: _Rules, trees: Trees, work: _Pass
 ) -> Iterator[pa.RecordBatch]:
     """Count one task's draws for the open nodes; emit the non-zero counters shard by shard."""
-    trees = Trees(*level.trees)
-    first_counter = np.full(len(trees.tree), -1)
-    first_counter[level.nodes] = np.arange(len(level.nodes)) * rules.counters_per_node
-    counts = np.zeros(len(level.nodes) * rules.counters_per_node, np.int32)
-    growing = np.unique(trees.tree[level.nodes]).tolist()
+    first_counter = np.full(len(trees.tree), -1, np.int32)
+    first_counter[work.nodes] = np.arange(len(work.nodes)) * rules.counters_per_node
+    counts = np.zeros(len(work.nodes) * rules.counters_per_node, np.int32)
+    growing = np.unique(trees.tree[work.nodes]).tolist()
     for batch in batches:
         hashes, vectors = batch["hash"].to_numpy(), as_matrix(batch["vector"])
         counters = rules.counters(vectors, batch["label"].to_numpy())
@@ -252,7 +265,7 @@ def _count(
             hit = counters.take(drawn, axis=0) + firsts[:, None]
             np.add.at(counts, hit.ravel(), draws[drawn].repeat(counters.shape[1]))
 
-    shard_size = level.nodes_per_shard * rules.counters_per_node
+    shard_size = work.nodes_per_shard * rules.counters_per_node
     for shard, start in enumerate(range(0, len(counts), shard_size)):
         used = np.flatnonzero(counts[start : start + shard_size] != 0).astype(np.int32)
         yield pa.record_batch(
@@ -265,14 +278,14 @@ def _count(
 
 
 def _choose(
-    shard: int, batches: Iterator[pa.RecordBatch], rules: _Rules, level: _Level
+    shard: int, batches: Iterator[pa.RecordBatch], rules: _Rules, work: _Pass
 ) -> pa.RecordBatch:
     """Add up the counts of one shard of nodes and pick each node's split.
 
     A node that cannot be split comes back with all its draws on one side.
     """
-    own = slice(shard * level.nodes_per_shard, (shard + 1) * level.nodes_per_shard)
-    nodes = level.nodes[own]
+    own = slice(shard * work.nodes_per_shard, (shard + 1) * work.nodes_per_shard)
+    nodes = work.nodes[own]
     counts = np.zeros(len(nodes) * rules.counters_per_node)
     for batch in batches:
         counter, draws = (batch[name].flatten().to_numpy() for name in ("counter", "draws"))
@@ -287,7 +300,7 @@ def _choose(
     varies = np.logical_or.reduceat(separates, rules.first_edge[:-1], axis=1)
     node, edge = np.nonzero(separates & rules.tried_features(nodes, varies)[:, rules.edge_feature])
 
-    weights = rules.weights(total if level.root_draws is None else level.root_draws[own])[node]
+    weights = rules.weights(total if work.root_draws is None else work.root_draws[own])[node]
     purity = np.zeros(separates.shape)
     purity[node, edge] = sum(_purity(side[node, :, edge] * weights) for side in (low, high))
     each, best = np.arange(len(nodes)), purity.argmax(axis=1)

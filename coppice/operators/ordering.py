@@ -34,7 +34,7 @@ def running_totals(
         sums[name] = F.sum(amount).over(so_far)
         sums[f"{name}_total"] = F.sum(amount).over(throughout)
     if _is_one_slice(sliced):
-        return sliced.coalesce(1).withColumns(sums).drop(_SLICE)
+        return sliced.withColumns(sums).drop(_SLICE)
 
     group = Window.partitionBy(*keys)
     elsewhere = {}
@@ -45,7 +45,7 @@ def running_totals(
         *[F.sum(amount).alias(name) for name, amount in amounts.items()]
     )
     return (
-        _with_carry(sliced.withColumns(sums), summaries, keys, elsewhere)
+        _with_carry(_by_slice(sliced).withColumns(sums), summaries, keys, elsewhere)
         .withColumns({name: F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0)) for name in sums})
         .drop(_SLICE, "_carry")
     )
@@ -72,13 +72,13 @@ def neighbours(
     piece = Window.partitionBy(_SLICE, *keys).orderBy(*order)
     adjacent = {"previous": F.lag(row).over(piece), "next": F.lead(row).over(piece)}
     if _is_one_slice(sliced):
-        return sliced.coalesce(1).withColumns(adjacent).drop(_SLICE)
+        return sliced.withColumns(adjacent).drop(_SLICE)
 
     group = Window.partitionBy(*keys).orderBy(_SLICE)
     across = {"previous": F.lag("last").over(group), "next": F.lead("first").over(group)}
     ends = sliced.groupBy(_SLICE, *keys).agg(F.min(row).alias("first"), F.max(row).alias("last"))
     return (
-        _with_carry(sliced.withColumns(adjacent), ends, keys, across)
+        _with_carry(_by_slice(sliced).withColumns(adjacent), ends, keys, across)
         .withColumns({name: F.coalesce(name, f"_carry.{name}") for name in adjacent})
         .drop(_SLICE, "_carry")
     )
@@ -95,6 +95,11 @@ def _is_one_slice(sliced: DataFrame) -> bool:
     return sliced.rdd.getNumPartitions() <= 1
 
 
+def _by_slice(sliced: DataFrame) -> DataFrame:
+    """Tell the planner that a slice is a partition. Each task then fetches a single block."""
+    return sliced.repartitionById(sliced.rdd.getNumPartitions(), _SLICE)
+
+
 def _with_carry(
     sliced: DataFrame, summaries: DataFrame, keys: Sequence[str], carry: Mapping[str, Column]
 ) -> DataFrame:

@@ -58,7 +58,9 @@ def impute_medians(rows: DataFrame, training: DataFrame, columns: Sequence[str])
     require_columns(rows, (), columns)
     medians = exact_medians(training, profile_columns(training, columns, bound_medians=True))
     filled = {name: filled_number(name, median) for name, median in medians.items()}
-    return rows.withColumns({name: filled.get(name, F.lit(None).cast("double")) for name in columns})
+    return rows.withColumns(
+        {name: filled.get(name, F.lit(None).cast("double")) for name in columns}
+    )
 
 
 def impute_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -100,7 +102,9 @@ class Preprocessor:
     @classmethod
     def from_records(cls, records: Iterable[Mapping[str, Any]]) -> "Preprocessor":
         """Rebuild stored state from its entries, in vector order."""
-        return cls(tuple(Position(*(entry[name] for name in Position._fields)) for entry in records))
+        return cls(
+            tuple(Position(*(entry[name] for name in Position._fields)) for entry in records)
+        )
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The state as a table with one row per position."""

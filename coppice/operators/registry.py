@@ -121,4 +121,5 @@ def resolve_addresses(
 
 def renumbered_versions(versions: DataFrame) -> DataFrame:
     """Add `new_version`: each name's versions counted from 1 in their order, without gaps."""
-    return row_numbers(versions, ["model_name"], ["version"], "new_version").drop("new_version_total")
+    numbered = row_numbers(versions, ["model_name"], ["version"], "new_version")
+    return numbered.drop("new_version_total")

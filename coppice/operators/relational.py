@@ -14,7 +14,7 @@ def without_copies(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     Since copies agree in every column, `distinct` does the job as a hash aggregate that merges
     them before the shuffle; `dropDuplicates` would have to sort to carry text columns along.
     """
-    return spread(rows.select(key, *columns), key).distinct()
+    return spread(rows.select(key, *columns).distinct(), key)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

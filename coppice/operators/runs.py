@@ -11,7 +11,7 @@ from coppice.functions.numbers import fixed_point, fraction_order
 from coppice.functions.text import pad_left, pad_right
 from coppice.operators.curves import binary_report, has_both_classes
 from coppice.operators.ordering import row_numbers
-from coppice.operators.relational import first_rows, lookup
+from coppice.operators.relational import first_rows, lookup, with_computed_once
 
 ACCURACY = "accuracy"
 FOREST_SETTINGS = ("n_estimators", "max_depth", "min_samples_split", "class_weight")
@@ -80,8 +80,9 @@ def best_and_runner_up(runs: DataFrame, name: str = ACCURACY) -> DataFrame:
         .groupBy("experiment_id")
         .agg(F.max_by("count", name).alias("n_tied"))
     )
+    runner_up = ("runner_up_run_id", f"runner_up_{name}")
     return podium.join(ties, "experiment_id").select(
-        "experiment_id", "run_id", "run_name", name, "n_tied", "runner_up_run_id", f"runner_up_{name}"
+        "experiment_id", "run_id", "run_name", name, "n_tied", *runner_up
     )
 
 
@@ -119,7 +120,9 @@ def report_lines(runs: DataFrame) -> DataFrame:
         "accuracy_pct": F.concat(fixed_point(F.col(ACCURACY) * 100, 1), F.lit("%")),
     }
     measured = runs_with_metric(runs).withColumn("train_acc", metric("train_acc"))
-    return measured.withColumns(texts).select("run_id", line.alias("line"), "accuracy_pct")
+    for name, text in texts.items():
+        measured = with_computed_once(measured, name, text)
+    return measured.select("run_id", line.alias("line"), "accuracy_pct")
 
 
 def overfitting_by_settings(runs: DataFrame) -> DataFrame:

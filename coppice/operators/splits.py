@@ -76,7 +76,9 @@ def deal_folds(
     cuts, dealt = {}, 0
     for label, size in sorted(deck.sizes.items()):
         # As in dealing cards, a class starts at the fold where the one before it stopped.
-        fold_sizes = [len(range((fold - dealt) % n_folds, size, n_folds)) for fold in range(n_folds)]
+        fold_sizes = [
+            len(range((fold - dealt) % n_folds, size, n_folds)) for fold in range(n_folds)
+        ]
         cuts[label] = list(accumulate(fold_sizes[:-1]))
         dealt += size
     return rows.withColumn("fold", deck.part(cuts))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from coppice.functions.numbers import finite_or_null
 from coppice.operators.ordering import running_totals
+from coppice.sources.frames import cluster_cores
 
-# A quantile sketch of this accuracy misses a rank by at most 1/10,000 of the values.
-SKETCH_ACCURACY = 10_000
-_AROUND_MEDIAN = (0.5 - 5 / SKETCH_ACCURACY, 0.5 + 5 / SKETCH_ACCURACY)
+# A quantile sketch of this accuracy misses a rank by at most 1/2,000 of the values.
+SKETCH_ACCURACY = 2000
+AROUND_MEDIAN = (0.5 - 2 / SKETCH_ACCURACY, 0.5 + 2 / SKETCH_ACCURACY)
 
 # Outside these magnitudes, the squares in a variance overflow or vanish.
 _SQUARABLE = (1e-140, 1e140)
@@ -20,7 +21,7 @@ _SQUARABLE = (1e-140, 1e140)
 
 @dataclass(frozen=True)
 class Profile:
-    """One pass over a column's finite values. Its middle values lie within `median_bounds`."""
+    """One pass over a column's finite values. `median_bounds` come from a sketch."""
 
     n_present: int
     n_missing: int
@@ -50,7 +51,8 @@ def profile_columns(
     """Profile the columns together, leaving out those without a finite value."""
     if not columns:
         return {}
-    found = rows.agg(*[_profile(name, bound_medians) for name in columns]).first()
+    source = _one_partition_per_core(rows) if bound_medians else rows
+    found = source.agg(*[_profile(name, bound_medians) for name in columns]).first()
     profiles = {name: Profile(*row) for name, row in zip(columns, found) if row.n_present}
     return {name: _without_overflow(rows, name, profile) for name, profile in profiles.items()}
 
@@ -58,17 +60,17 @@ def profile_columns(
 def exact_medians(rows: DataFrame, profiles: Mapping[str, Profile]) -> dict[str, float]:
     """The exact median of each profiled column: the mean of the middle two for an even count.
 
-    Spark's `median` gathers all distinct values in one task. Here every value is first clamped
-    to the bounds around the median, which leaves the median alone and collapses 99.9% of the
-    values into two before the shuffle. The rest are ranked in parallel.
+    Spark's `median` gathers all distinct values in one task. Here the values outside the bounds
+    around the median first become infinities, which collapses 99.8% of them into two before the
+    shuffle. The rest are ranked in parallel. Were the bounds to miss, all values would be.
     """
     if not profiles:
         return {}
-    clamped = rows.select(
-        *[_clamped(name, *profile.median_bounds).alias(name) for name, profile in profiles.items()]
+    collapsed = rows.withColumns(
+        {name: _collapsed_outside(name, *profiles[name].median_bounds) for name in profiles}
     )
     counts = (
-        clamped.unpivot([], list(profiles), "field", "value")
+        collapsed.unpivot([], list(profiles), "field", "value")
         .where(F.col("value").isNotNull())
         .groupBy("field", "value")
         .agg(F.count("*").alias("n"))
@@ -77,7 +79,13 @@ def exact_medians(rows: DataFrame, profiles: Mapping[str, Profile]) -> dict[str,
     reached, total = F.col("reached"), F.col("reached_total")
     is_middle = (2 * reached >= total) & (2 * (reached - F.col("n")) <= total)
     middles = ranked.where(is_middle).groupBy("field").agg(F.min("value"), F.max("value"))
-    return {field: low / 2 + high / 2 for field, low, high in middles.collect()}
+    medians = {field: low / 2 + high / 2 for field, low, high in middles.collect()}
+    missed = {
+        name: replace(profile, median_bounds=(profile.lowest, profile.highest))
+        for name, profile in profiles.items()
+        if not math.isfinite(medians[name])
+    }
+    return medians | exact_medians(rows, missed)
 
 
 def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -93,12 +101,18 @@ def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
                 F.percentile_approx(value, 0.5, SKETCH_ACCURACY).alias("median"),
             )
         )
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    found = _one_partition_per_core(rows).agg(F.array(*summaries).alias("summaries"))
+    return found.select(F.inline("summaries"))
+
+
+def _one_partition_per_core(rows: DataFrame) -> DataFrame:
+    """Each partition sends its own sketches to be merged, so their number must not grow."""
+    return rows.coalesce(cluster_cores(rows))
 
 
 def _profile(name: str, bound_median: bool) -> Column:
     value = finite_or_null(F.col(name))
-    bounds = [F.percentile_approx(value, _AROUND_MEDIAN, SKETCH_ACCURACY)] if bound_median else []
+    bounds = [F.percentile_approx(value, AROUND_MEDIAN, SKETCH_ACCURACY)] if bound_median else []
     return F.struct(
         F.count(value).alias("n_present"),
         F.count_if(value.isNull()),
@@ -120,6 +134,6 @@ def _without_overflow(rows: DataFrame, name: str, profile: Profile) -> Profile:
     return replace(profile, mean=mean * unit, deviation=deviation * unit)
 
 
-def _clamped(name: str, low: float, high: float) -> Column:
+def _collapsed_outside(name: str, low: float, high: float) -> Column:
     value = finite_or_null(F.col(name))
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    return F.when(value < low, -math.inf).when(value > high, math.inf).otherwise(value)

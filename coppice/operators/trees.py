@@ -8,10 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
-# The most nodes that are ever loaded or broadcast together: about 400 MB with two classes.
+# The most nodes that are ever loaded or broadcast together: about 300 MB with two classes.
 MAX_NODES = 8_000_000
 
 _STEPS_BETWEEN_CHECKS = 3
@@ -35,7 +33,7 @@ class Trees(NamedTuple):
     def from_arrow(cls, trees: pa.ListArray) -> "Trees":
         """Read the stored form: for each tree a list of nodes, root first, numbered from 0."""
         sizes = trees.value_lengths().to_numpy()
-        roots = np.cumsum(sizes, dtype=np.intp) - sizes
+        roots = np.cumsum(sizes, dtype=np.int32) - sizes
         tree = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         nodes = trees.flatten()
         feature, threshold, low, high = (
@@ -48,7 +46,7 @@ class Trees(NamedTuple):
         leaf_shares = as_matrix(nodes.field("shares").take(leaves))
         shares = np.zeros((len(nodes), leaf_shares.shape[1]))
         shares[leaves] = leaf_shares
-        return cls(roots, tree, feature.astype(np.intp), threshold, children, shares)
+        return cls(roots, tree, feature, threshold, children, shares)
 
     def to_arrow(self) -> pa.ListArray:
         """The stored form."""
@@ -73,11 +71,12 @@ class Trees(NamedTuple):
         reached = np.empty(len(rows), np.intp)
         walking = np.arange(len(rows))
         starts = rows * vectors.shape[1]
-        nodes = np.full(len(rows), self.roots[tree])
+        nodes = np.full(len(rows), self.roots[tree], np.intp)
         while walking.size:
             for _ in range(_STEPS_BETWEEN_CHECKS):
-                is_low = values.take(starts + self.feature.take(nodes)) <= self.threshold.take(nodes)
-                nodes = children.take(2 * nodes + ~is_low)
+                tested = values.take(starts + self.feature.take(nodes))
+                is_high = ~(tested <= self.threshold.take(nodes))
+                nodes = children.take(2 * nodes + is_high).astype(np.intp)
             reached[walking] = nodes
             inner = np.flatnonzero(children.take(2 * nodes) != nodes)
             walking, starts, nodes = walking[inner], starts[inner], nodes[inner]
@@ -101,16 +100,3 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * np.int32(matrix.shape[1])
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def forest_probabilities(spark: SparkSession, trees: Trees, vector: Column) -> Column:
-    """The class probabilities of a feature vector. Each executor gets the forest once."""
-    if len(trees.tree) > MAX_NODES:
-        raise ValueError(f"a forest of more than {MAX_NODES:,} nodes is too large to broadcast")
-    shared = spark.sparkContext.broadcast(tuple(trees))
-
-    @F.arrow_udf("array<double>")
-    def probabilities(vectors: pa.Array) -> pa.Array:
-        return as_lists(Trees(*shared.value).probabilities(as_matrix(vectors)))
-
-    return probabilities(vector)

@@ -31,7 +31,9 @@ def preview(classifier: Classifier, split_rows: DataFrame, task: Task, count: in
     """The first rows of the shuffled test set, with the prediction beside the true label."""
     scored = classifier.score(splits.first_test_rows(split_rows, task.key, count))
     is_correct = F.col("prediction") == F.col(task.label)
-    return scored.select("row_no", task.key, task.label, "prediction", is_correct.alias("is_correct"))
+    return scored.select(
+        "row_no", task.key, task.label, "prediction", is_correct.alias("is_correct")
+    )
 
 
 def predictions_of_each(

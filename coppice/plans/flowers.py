@@ -81,7 +81,8 @@ def train_from_pinned_files(
     """
     spark = pins.sparkSession
     checked = csv_tables.check_lines(folder.csv_lines(prefix), FLOWER.csv_columns)
-    statuses = compare_with_pins(folder.manifest().where(is_csv(prefix)), pins.where(is_csv(prefix)))
+    manifest = folder.manifest().where(is_csv(prefix))
+    statuses = compare_with_pins(manifest, pins.where(is_csv(prefix)))
     reason = (
         F.when(F.col("status") == "new", "the file is not pinned")
         .when(F.col("status") == "changed", "the file differs from its pin")

@@ -23,7 +23,9 @@ _OUTCOME = """
 """
 
 
-def review_production(table: DataFrame, store: Store, release: str, task: Task = FLOWER) -> DataFrame:
+def review_production(
+    table: DataFrame, store: Store, release: str, task: Task = FLOWER
+) -> DataFrame:
     """Rehearse a release and its rollback, and return one row that says what happened.
 
     The production model is measured on the labelled rows of `table`, and the ranked runs of the
@@ -51,7 +53,8 @@ def review_production(table: DataFrame, store: Store, release: str, task: Task =
     }
     if len(podium) == 2:
         finalists = runs.where(F.col("run_id").isin(*run_ids))
-        outcome |= _drill(store, finalists.withColumn("model_name", F.lit(task.model_name)), release)
+        finalists = finalists.withColumn("model_name", F.lit(task.model_name))
+        outcome |= _drill(store, finalists, release)
     return inline_frame(store.spark, [outcome], _OUTCOME)
 
 

@@ -64,10 +64,10 @@ def predictions(
 
 def measure(classifier: Classifier, split_rows: DataFrame, task: Task) -> dict[str, float]:
     """Size and accuracy of both sides of a split and, with two classes, the test ROC-AUC."""
-    scored = predictions(classifier, split_rows, task).select("is_test", "actual", "predicted", "score")
+    scored = predictions(classifier, split_rows, task)
     measures = {}
     if task.n_classes == 2:
-        scored = checkpoint(scored)
+        scored = checkpoint(scored.select("is_test", "actual", "predicted", "score"))
         measures["roc_auc"] = curves.roc_auc(scored.where("is_test")).first().roc_auc
     return metrics.train_test_accuracy(scored).drop("gap").first().asDict() | measures
 
@@ -87,12 +87,13 @@ def compare_candidates(split_rows: DataFrame, task: Task, model_folder: str) ->
         save_classifier(spark, classifier, model_uri)
         measures = measure(classifier, split_rows, task)
         log.info("%s: %s", candidate.run_name, measures)
-        return {"run_seq": run_seq, "run_name": candidate.run_name, "model_uri": model_uri} | measures
+        return dict(measures, run_seq=run_seq, run_name=candidate.run_name, model_uri=model_uri)
 
     results = side_by_side(spark, run, enumerate(task.candidates, start=1))
     best = results[_first_highest([result["accuracy"] for result in results])]
     flagged = [result | {"is_best": result is best} for result in results]
-    return Comparison(inline_frame(spark, flagged, _RESULTS), load_classifier(spark, best["model_uri"]))
+    reloaded = load_classifier(spark, best["model_uri"])
+    return Comparison(inline_frame(spark, flagged, _RESULTS), reloaded)
 
 
 def cross_validate(table: DataFrame, task: Task, model_folder: str, n_folds: int = 5) -> DataFrame:
@@ -109,7 +110,8 @@ def cross_validate(table: DataFrame, task: Task, model_folder: str, n_folds: int
     def run_fold(fold: int) -> list[tuple[int, float]]:
         training = TrainingSet(folded.where(F.col("fold") != fold), task)
         held_out = folded.where(F.col("fold") == fold)
-        scored = (predictions(training.fit_forest(each), held_out, task) for each in task.candidates)
+        forests = map(training.fit_forest, task.candidates)
+        scored = (predictions(forest, held_out, task) for forest in forests)
         return [metrics.accuracy(each).select("n_rows", "accuracy").first() for each in scored]
 
     by_candidate = list(zip(*side_by_side(spark, run_fold, range(n_folds))))

@@ -25,7 +25,8 @@ split AS (
 ),
 headings AS (
     SELECT
-        path, len(fields) AS width, generate_subscripts(fields, 1) AS place, unnest(fields) AS heading
+        path, len(fields) AS width, generate_subscripts(fields, 1) AS place,
+        unnest(fields) AS heading
     FROM split WHERE line_no = 1
 ),
 cells AS (

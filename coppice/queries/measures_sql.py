@@ -111,7 +111,9 @@ QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, threshold DESC)
 
 RECALL_AT_PRECISION = f"""
 WITH {_POINTS},
-demands AS (SELECT run_id, unnest([80, 90, 95]) AS min_precision_pct FROM areas WHERE n_positive > 0)
+demands AS (
+    SELECT run_id, unnest([80, 90, 95]) AS min_precision_pct FROM areas WHERE n_positive > 0
+)
 SELECT
     demands.run_id, min_precision_pct, threshold, tp / (tp + fp) AS precision,
     coalesce(tp / n_positive, 0) AS recall

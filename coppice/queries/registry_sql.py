@@ -7,11 +7,14 @@ _HIGHEST = """
 highest AS (SELECT model_name, max(version) AS highest FROM model_versions GROUP BY model_name)"""
 
 _CONTENDERS = f"""{RUNS}, {ALIASES}, {_HIGHEST},
-production AS (SELECT model_name, version AS version_before FROM aliases WHERE alias = 'production'),
+production AS (
+    SELECT model_name, version AS version_before FROM aliases WHERE alias = 'production'
+),
 contenders AS (
     SELECT
         model_name, run_id, accuracy, coalesce(highest, 0) + 1 AS new_version,
-        row_number() OVER (PARTITION BY model_name ORDER BY accuracy DESC, start_time, run_id) AS place
+        row_number() OVER (PARTITION BY model_name ORDER BY accuracy DESC, start_time, run_id)
+            AS place
     FROM measured_runs JOIN experiments USING (experiment_id) LEFT JOIN highest USING (model_name)
     WHERE model_name IS NOT NULL
 )"""

@@ -110,7 +110,8 @@ QUALIFY row_number() OVER ranking = 1
 RUN_NAMES = f"""
 WITH {RUNS}, named AS (SELECT *, 'n' || trees || '_d' || max_depth AS derived_name FROM runs)
 SELECT run_id, derived_name, CASE WHEN derived_name IS NOT NULL THEN
-    count(DISTINCT (min_samples_split, class_weight)) OVER (PARTITION BY experiment_id, derived_name)
+    count(DISTINCT (min_samples_split, class_weight))
+        OVER (PARTITION BY experiment_id, derived_name)
 END AS n_settings
 FROM named
 """

@@ -15,7 +15,9 @@ from coppice.tasks import FLOWER, FRAUD
 
 def validate_requests(spark: SparkSession, data_folder: str) -> DataFrame:
     """Whether each request is valid, with an error for every field that fails."""
-    checked = serving.validate_requests(_requests(spark, data_folder), work_folder(spark, "requests"))
+    checked = serving.validate_requests(
+        _requests(spark, data_folder), work_folder(spark, "requests")
+    )
     return checked.select("request_id", "is_valid", "errors")
 
 
@@ -34,7 +36,9 @@ def score_requests(spark: SparkSession, data_folder: str) -> DataFrame:
 def score_transactions(spark: SparkSession, data_folder: str) -> DataFrame:
     """The production fraud model's score of every transaction, straight from raw columns."""
     transactions, output = _transactions(spark, data_folder), work_folder(spark, "scores")
-    return serving.score_transactions(transactions, Store(spark, data_folder), FRAUD.address(), output)
+    return serving.score_transactions(
+        transactions, Store(spark, data_folder), FRAUD.address(), output
+    )
 
 
 def preview_predictions(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -61,13 +65,17 @@ def saved_model_report(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def compare_live_versions(spark: SparkSession, data_folder: str) -> DataFrame:
     """How many requests production and staging answer alike or differently, class by class."""
-    return evaluation.compare_live_versions(Store(spark, data_folder), _requests(spark, data_folder))
+    return evaluation.compare_live_versions(
+        Store(spark, data_folder), _requests(spark, data_folder)
+    )
 
 
 def report_by_merchant(spark: SparkSession, data_folder: str) -> DataFrame:
     """What the production fraud model flags, catches and misses at each merchant."""
     classifier = load_model(Store(spark, data_folder), FRAUD.address()).classifier
-    report = evaluation.report_by_segment(_transactions(spark, data_folder), classifier, "merchant_id")
+    report = evaluation.report_by_segment(
+        _transactions(spark, data_folder), classifier, "merchant_id"
+    )
     return report.withColumnRenamed("n_rows", "n_transactions").drop("f1")
 
 

@@ -121,7 +121,8 @@ def answers(name: str, task: Task, rows: str, key: str, models: str) -> str:
     SELECT run_id, row_id, tree, node, vector, NULL::DOUBLE[] AS shares
     FROM {name}_vectors JOIN {name}_nodes USING (run_id) WHERE node = 0
     UNION ALL
-    SELECT run_id, row_id, tree, if(vector[feature + 1] <= threshold, low, high), vector, here.shares
+    SELECT
+        run_id, row_id, tree, if(vector[feature + 1] <= threshold, low, high), vector, here.shares
     FROM {name}_walk JOIN {name}_nodes AS here USING (run_id, tree, node)
 ),
 {name} AS MATERIALIZED (

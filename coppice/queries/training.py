@@ -20,7 +20,7 @@ class _PlannedStop(Exception):
 
 
 def fraud_detection_report(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Precision, recall and F1 by class, and ROC-AUC, of a small forest on held-out transactions."""
+    """Precision, recall and F1 by class, and ROC-AUC, of a small forest on held-out rows."""
     return fraud.detection_report(_transactions(spark, data_folder))
 
 
@@ -34,7 +34,9 @@ def fraud_train_compare(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def fraud_train_and_score(spark: SparkSession, data_folder: str) -> DataFrame:
     """Scores of the unlabelled transactions by a forest trained on all labelled ones."""
-    return fraud.train_and_score(_transactions(spark, data_folder), work_folder(spark, "fraud_model"))
+    return fraud.train_and_score(
+        _transactions(spark, data_folder), work_folder(spark, "fraud_model")
+    )
 
 
 def forest_binary(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -43,7 +45,7 @@ def forest_binary(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def forest_subsample_weighted(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Each labelled transaction's score by 300 trees of depth 20, each with its own class weights."""
+    """Each labelled transaction's score by 300 trees of depth 20, weighted tree by tree."""
     return fraud.holdout_scores(_transactions(spark, data_folder), FRAUD.candidate("n300_d20"))
 
 
@@ -121,7 +123,9 @@ def train_release_serve(spark: SparkSession, data_folder: str) -> DataFrame:
     requests = read_table(spark, data_folder, "predict_requests")
     train_and_release(samples, FLOWER, Store(spark, root), "first-release")
     output = work_folder(spark, "responses")
-    answers = serving.score_requests(requests, Store.existing(spark, root), FLOWER.address(), output)
+    answers = serving.score_requests(
+        requests, Store.existing(spark, root), FLOWER.address(), output
+    )
     return answers.drop("response")
 
 

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from coppice.sources.folders import Location
 
+SMALL_BYTES_PER_CORE = 4 * 1024 * 1024
+
 
 def table_path(data_folder: str, name: str) -> str:
     return f"{data_folder}/{name}.parquet"
@@ -42,13 +44,20 @@ def inline_frame(
     return spark.createDataFrame(table, struct)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a small input before costly work on each row.
+def cluster_cores(rows: DataFrame) -> int:
+    """The cluster's cores, or `spark.default.parallelism` where that is set."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a small input, by its unique key, before costly work on each row.
 
-    An input with at least one split per core is left as it is, so nothing large is shuffled.
+    Spark sizes partitions by bytes, which leaves a few megabytes to one task however long each
+    row takes. Rows that the planner does not know to be small are left as they are.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    cores = cluster_cores(rows)
+    return rows.repartition(cores, key) if estimated_bytes < cores * SMALL_BYTES_PER_CORE else rows
 
 
 @contextmanager

@@ -135,7 +135,9 @@ class Table:
     def _superseded(self, rows: DataFrame, revisions: list[Revision]) -> DataFrame:
         """Apply upserts. Only they are aggregated; the bulk of the table is just filtered."""
         key, changes = self.key or self._stored_key(), self._load(revisions, numbered=True)
-        latest = changes.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), _REVISION).alias("row"))
+        latest = changes.groupBy(*key).agg(
+            F.max_by(F.struct(*rows.columns), _REVISION).alias("row")
+        )
         return latest.select("row.*").unionByName(rows.join(changes, key, "left_anti"))
 
     def _stored_key(self) -> list[str]:

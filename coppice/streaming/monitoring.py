@@ -59,8 +59,9 @@ def start_daily_accuracy(
 ) -> StreamingQuery:
     """Follow each run's test accuracy day by day, to see when a rollback is due."""
     predictions = parquet_stream(spark, source, schemas.PREDICTION_LOG).where("is_test")
+    days = metrics.daily_accuracy(predictions, ["run_id"])
     outputs = [(daily_accuracy_table(spark, output), lambda batch: batch)]
-    return start(metrics.daily_accuracy(predictions, ["run_id"]), outputs, f"{output}/progress", interval)
+    return start(days, outputs, f"{output}/progress", interval)
 
 
 def start_alias_tracking(

@@ -72,7 +72,9 @@ def start_fraud_alerts(
     model = load_model(store, address)
     transactions = parquet_stream(store.spark, source, schemas.CARD_TRANSACTIONS)
     flagged = with_fraud_scores(transactions, model).where(F.col("prediction") == 1)
-    alerts = flagged.select(FRAUD.key, "card_id", "occurred_at", "model_version", "fraud_probability")
+    alerts = flagged.select(
+        FRAUD.key, "card_id", "occurred_at", "model_version", "fraud_probability"
+    )
     outputs = [(alerts_table(store.spark, output), lambda batch: batch)]
     return start(first_arrivals(alerts, FRAUD.key), outputs, f"{output}/progress", interval)
 

@@ -18,7 +18,7 @@ MODEL_NAMES = ["iris_classifier", "fraud_classifier", "m", "M", "m@1", "", "a/b"
 RUN_IDS = [f"r{number}" for number in range(40)]
 JSON_VALUES = [
     *("null", "true", "[1]", '{"a": 1}', "NaN", "1e999", "01", "1.", "+1", "'1'", "-0", "1E+1"),
-    *('""', '" 5"', '"5\\n"', '"3d"', '"1e999"', '"\\u0035"', '"5.5"', '".5"', "12345678901234567890"),
+    *('""', '" 5"', '"5\\n"', '"3d"', '"1e999"', '"\\u0035"', '"5.5"', '".5"', "9" * 20),
 ]
 CSV_FIELDS = [
     *("", "NA", '"NULL"', "none", " 1", "1 ", "+7", "5.", ".5", "1e3", "1e999", "1d", "0x1", "٣"),
@@ -92,7 +92,9 @@ def _requests(draw):
         keys = [*FLOWER.numeric, *draw.sample([*FLOWER.numeric, "Sepal_Length", "_seal"], 2)]
         members = [
             f"{json.dumps(key)}: {draw.choice(JSON_VALUES) if draw.random() < 0.15 else number}"
-            for key, number in zip(draw.sample(keys, draw.choice([5, 6, 6])), draw.sample(range(12), 6))
+            for key, number in zip(
+                draw.sample(keys, draw.choice([5, 6, 6])), draw.sample(range(12), 6)
+            )
         ]
         body = "{" + ", ".join(members) + "}"
         wrecks = [None, "", "null", "{}", f"[{body}]", body[:-1], body * 2, f"{body},{body}"]
@@ -109,10 +111,14 @@ def _files(draw):
         lines = [",".join(header)]
         for _ in range(draw.choice([0, 1, 2, 12])):
             width = len(header) + draw.choice([0, 0, 0, 0, -2, 1])
-            fields = [draw.choice(CSV_FIELDS if draw.random() < 0.15 else "012") for _ in range(width)]
+            fields = [
+                draw.choice(CSV_FIELDS if draw.random() < 0.15 else "012") for _ in range(width)
+            ]
             lines += [",".join(fields)] + draw.choice([[], [], [], [""], [lines[0]], [" "]])
         ending = draw.choice(["\n", "\r\n"])
-        content = draw.choice(["", "\ufeff", ending]) + ending.join(lines) + draw.choice(["", ending])
+        content = draw.choice(
+            ["", "\ufeff", ending]
+        ) + ending.join(lines) + draw.choice(["", ending])
         if draw.random() < 0.1:
             content = draw.choice(["", "\ufeff", "\n\r\n"])
         suffix = draw.choice([".csv"] * 8 + [".CSV", ".txt"])
@@ -124,7 +130,9 @@ def _pins(draw):
     empty = "d41d8cd98f00b204e9800998ecf8427e"
     for pin_id in range(30):
         path = draw.choice(["empty.txt", "gone.txt", f"flowers/수집 +%{pin_id}.csv"])
-        yield pin_id, path, draw.choice([empty, empty.upper()]), draw.choice([None, 0, 1]), _time(draw)
+        yield pin_id, path, draw.choice(
+            [empty, empty.upper()]
+        ), draw.choice([None, 0, 1]), _time(draw)
 
 
 def _experiments(draw):
@@ -154,7 +162,9 @@ def _calls(draw):
     addresses += [f"runs:/{run_id}/model" for run_id in RUN_IDS[25:35]] + ["runs:/r1/model\n"]
     addresses += [f"models:/{name}@production" for name in MODEL_NAMES]
     for call_id in range(700):
-        kind = draw.choice(["start", "param", "metric", "model", "end", "register", "load", "Start"])
+        kind = draw.choice(
+            ["start", "param", "metric", "model", "end", "register", "load", "Start"]
+        )
         names = {"start": TEXTS, "register": [None, "new", *MODEL_NAMES]}
         name = draw.choice(names.get(kind, [None, "", "accuracy", "accuracy", "max_depth"]))
         text = draw.choice([None, "", *(addresses if kind == "load" else ["5", "5.0", "KILLED"])])

@@ -44,7 +44,9 @@ def test_pinning_then_verifying_a_folder(tmp_path, capsys):
 
 def test_moving_an_alias_then_scoring_inline_rows(spark, tiny, folder):
     store = Store(spark, tiny).copy_to(f"{folder}/store").root
-    assert run("set-alias", store=store, model_name="fraud_classifier", alias="trial", version=1) == 0
+    assert run(
+        "set-alias", store=store, model_name="fraud_classifier", alias="trial", version=1
+    ) == 0
     rows, address = json.dumps([RISKY, ROUTINE]), "models:/fraud_classifier@trial"
     assert run("score-transactions", rows=rows, store=store, address=address, output=folder) == 0
     scores = Table(spark, f"{folder}/scores").read()

@@ -8,6 +8,7 @@ import pytest
 
 from coppice.operators import deep_forest
 from coppice.operators.deep_forest import grow_forest, row_hash, sample_draws
+from coppice.operators.leaf_masks import LeafMasks
 from coppice.operators.training import TrainingSet
 from coppice.operators.trees import Trees
 from coppice.sources.artifacts import load_classifier, save_classifier
@@ -51,6 +52,31 @@ def test_a_value_at_the_threshold_goes_low():
     assert probabilities.tolist() == [[0.75, 0.25], [0.35, 0.65]]
 
 
+def random_tree(draw, depth):
+    """A stored tree that repeats thresholds along its paths, so some leaves are unreachable."""
+    nodes, depths = [], [0]
+    while len(nodes) < len(depths):
+        if depths[len(nodes)] == depth or draw.random() < 0.1:
+            nodes.append({"shares": draw.dirichlet([1, 1, 1]).tolist()})
+            continue
+        depths += [depths[len(nodes)] + 1] * 2
+        split = {"feature": int(draw.integers(1, 5)), "threshold": float(draw.integers(-3, 4))}
+        nodes.append(split | {"low": len(depths) - 1, "high": len(depths) - 2})
+    return nodes
+
+
+def test_leaf_masks_answer_exactly_as_the_walk():
+    draw = np.random.default_rng(0)
+    stored = [random_tree(draw, depth) for depth in (8, 0, 3, 9, 1, 6, 6)]
+    vectors = draw.choice([*range(-4, 5), 0.5, -0.0, np.inf, -np.inf, np.nan], (5000, 6))
+    trees = Trees.from_arrow(pa.array(stored))
+    by_rows = sum(np.array([walk(nodes, vector)[1] for vector in vectors]) for nodes in stored) / 7
+
+    assert (trees.probabilities(vectors) == by_rows).all()
+    assert (LeafMasks.of(trees).probabilities(vectors) == by_rows).all()
+    assert LeafMasks.of(Trees.from_arrow(pa.array([random_tree(draw, 16) for _ in "abc"]))) is None
+
+
 def test_each_tree_picks_the_best_split_under_its_own_class_weights(spark):
     rows, vectors, labels = noisy_examples(spark, size=120, width=1)
     forest = grow_forest(rows, 120, 2, Candidate(12, 1), None, SEED).to_arrow().to_pylist()
@@ -124,7 +150,9 @@ def toy(spark):
 
 
 @pytest.mark.parametrize("class_weight, flags", [(None, 0), (BALANCED, 1), (BALANCED_PER_TREE, 1)])
-def test_weighted_forests_flag_a_rare_class_and_survive_saving(spark, toy, folder, class_weight, flags):
+def test_weighted_forests_flag_a_rare_class_and_survive_saving(
+    spark, toy, folder, class_weight, flags
+):
     fitted = toy.fit_forest(Candidate(20, 3, class_weight=class_weight))
     save_classifier(spark, fitted, folder)
     rows = frame(spark, "x double, c string", [(None, "b"), (5, None)])

@@ -59,7 +59,9 @@ def test_fractions_that_are_equal_as_doubles_are_still_ordered(spark):
 
 
 def test_products_of_huge_counts_do_not_overflow(spark):
-    assert evaluate(spark, lambda x: wide_product(x, x), "bigint", [10**12 + 1]) == [(10**12 + 1) ** 2]
+    assert evaluate(spark, lambda x: wide_product(x, x), "bigint", [10**12 + 1]) == [
+        (10**12 + 1) ** 2
+    ]
 
 
 def test_fields_split_as_in_pythons_csv_module(spark):
@@ -74,7 +76,7 @@ def test_fields_split_as_in_pythons_csv_module(spark):
     "type_name, accepted, refused",
     [
         ("int", {"+7": 7, "-0": 0, "007": 7}, ["1.0", " 1", "1\n", "2147483648", "٣", "1L"]),
-        ("double", {"5": 5.0, "5.": 5.0, ".5": 0.5, "1e-3": 0.001}, [".", "1d", "1e999", "inf", "0x1"]),
+        ("double", {"5": 5, "5.": 5, ".5": 0.5, "1e-3": 0.001}, [".", "1d", "1e999", "inf", "0x1"]),
         ("boolean", {"TRUE": True, "false": False}, ["t", "1", "yes", "falſe"]),
     ],
 )
@@ -116,7 +118,8 @@ def errors_by_pythons_parser(body, fields):
 def test_damaged_requests_are_judged_as_by_pythons_parser(spark):
     draw = random.Random(0)
     intact = ['{"a": 1.5, "b": "2e1"}', '{"x":{"a":[1,null]},"a":-0,"y":"\\u00e9\\n","b":7,"a":3}']
-    splinters = [*"{}[]\",:' \\.e-+0\n\t\x00\x0b\u00a0\ufeff", "NaN", "null", "/**/", "e999", ',"b":']
+    splinters = [*"{}[]\",:' \\.e-+0\n\t\x00\x0b\u00a0\ufeff"]
+    splinters += ["NaN", "null", "/**/", "e999", ',"b":']
     bodies = [*intact, '{"\\u0061":1,"b":2}', '{"a":1,"b":2},{"_seal":""}]}', "{}", "1", '""']
     for _ in range(8000):
         text = list(draw.choice(intact))

@@ -29,7 +29,9 @@ def test_the_report_of_a_worked_example(spark):
     predictions = frame(spark, "actual int, predicted int", pairs)
     report = metrics.classification_report(predictions)
 
-    assert tuples(metrics.confusion_matrix(predictions)) == [(*pair, n) for pair, n in cells.items()]
+    assert tuples(metrics.confusion_matrix(predictions)) == [
+        (*pair, n) for pair, n in cells.items()
+    ]
     assert tuples(metrics.accuracy(predictions)) == [(60, 49, 49 / 60)]
     assert_same_rows(
         tuples(report, "class_index", "precision", "recall", "f1", "support"),

@@ -28,7 +28,9 @@ def vectors(preprocessor, rows):
 
 def test_the_median_of_an_even_count_is_the_mean_of_the_middle_two(spark):
     rows = numbers(spark, 1, 2, 3, 4, None, math.nan, math.inf)
-    assert [row.x for row in impute_medians(rows, rows, ["x"]).collect()] == [1, 2, 3, 4, *[2.5] * 3]
+    assert [row.x for row in impute_medians(rows, rows, ["x"]).collect()] == [
+        1, 2, 3, 4, *[2.5] * 3
+    ]
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -46,6 +48,12 @@ def test_medians_are_exact_far_beyond_the_size_of_the_sketch(spark):
     assert medians == {name: np.nanmedian(values) for name, values in columns.items()}
 
 
+def test_a_median_is_exact_even_if_the_sketch_misses_it(spark, monkeypatch):
+    monkeypatch.setattr("coppice.operators.statistics.AROUND_MEDIAN", (0.1, 0.2))
+    rows = numbers(spark, *range(100))
+    assert exact_medians(rows, profile_columns(rows, ["x"], bound_medians=True)) == {"x": 49.5}
+
+
 def test_scaling_uses_the_population_deviation_after_filling(spark):
     (position,) = Preprocessor.fit(numbers(spark, 1, 2, 3, 10, None, None), ["x"]).positions
     filled = np.array([1, 2, 3, 10, 2.5, 2.5])
@@ -88,7 +96,9 @@ def test_thousands_of_categories_are_encoded_but_identifiers_are_refused(spark,
 
 
 def test_saved_state_comes_back_unchanged(spark, folder):
-    state = Preprocessor((Position("x", None, 0.1, 1 / 3, 1e-9), Position("c", ""), Position("c", "é")))
+    state = Preprocessor(
+        (Position("x", None, 0.1, 1 / 3, 1e-9), Position("c", ""), Position("c", "é"))
+    )
     save_preprocessor(spark, state, folder)
     assert load_preprocessor(spark, folder) == state
     with pytest.raises(InputError, match="lacks these columns: c"):
@@ -106,7 +116,9 @@ def test_column_roles_are_checked_against_the_schema(spark, tiny):
 
 def test_only_gaps_in_numeric_columns_drop_a_row(spark):
     schema = "`width (cm.)` float, note string, flag boolean, n smallint"
-    rows = frame(spark, schema, [(math.inf, None, None, 1), (math.nan, "a", True, 2), (1, "a", True)])
+    rows = frame(
+        spark, schema, [(math.inf, None, None, 1), (math.nan, "a", True, 2), (1, "a", True)]
+    )
     assert tuples(cleaning.complete_rows(cleaning.numeric_columns(rows))) == [(math.inf, 1)]
 
 
@@ -124,7 +136,9 @@ def test_balanced_weights():
 
 
 def test_each_tree_balances_its_own_bootstrap_sample(spark):
-    rows = frame(spark, "id bigint, label int", [(number, int(number == 0)) for number in range(901)])
+    rows = frame(
+        spark, "id bigint, label int", [(number, int(number == 0)) for number in range(901)]
+    )
     result = tuples(per_tree_weights(rows, "id", "label", 300))
     assert tuples(per_tree_weights(rows.repartition(3), "id", "label", 300)) == result
     common, rare = result[0::2], result[1::2]

@@ -46,7 +46,7 @@ def test_inline_transactions_need_no_label_and_a_rerun_replaces_the_scores(spark
 
 @pytest.mark.parametrize(
     "address",
-    ["models:/iris_classifier@nowhere", "models:/m@staging", "runs:/r9/model", "runs:", "", "/nowhere"],
+    ["models:/m@nowhere", "models:/m@staging", "runs:/r9/model", "runs:", "", "/nowhere"],
 )
 def test_nothing_is_scored_or_written_without_a_model(spark, odd, folder, address):
     requests = read_table(spark, odd, "predict_requests")

@@ -34,7 +34,9 @@ def test_running_totals_equal_those_of_a_window(skewed):
         F.sum("amount").over(Window.partitionBy("key").orderBy(*order)),
         F.sum("amount").over(Window.partitionBy("key")),
     )
-    assert tuples(running_totals(skewed, ["key"], order, {"sum": F.col("amount")})) == tuples(expected)
+    assert tuples(
+        running_totals(skewed, ["key"], order, {"sum": F.col("amount")})
+    ) == tuples(expected)
 
 
 def test_neighbours_equal_lag_and_lead(skewed):

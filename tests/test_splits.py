@@ -7,7 +7,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from coppice.errors import InputError
-from coppice.operators.splits import deal_folds, first_test_rows, holdout_quotas, shuffled_order, split
+from coppice.operators.splits import (
+    deal_folds,
+    first_test_rows,
+    holdout_quotas,
+    shuffled_order,
+    split,
+)
 from coppice.queries import preparation
 from tests.support import frame, run_sql, tuples
 

@@ -69,7 +69,9 @@ def test_a_promotion_that_was_stopped_registers_nothing_twice(store):
     assert (store.model_versions.read().count(), aliases(store)) == (1, [])
 
     for _ in range(2):
-        assert tuples(releases.promote(store, candidates, "spring")) == [("m", "c", 0.8167, None, 1)]
+        assert tuples(releases.promote(store, candidates, "spring")) == [
+            ("m", "c", 0.8167, None, 1)
+        ]
     assert store.model_versions.read().count() == store.alias_events.read().count() == 1
 
 
@@ -123,7 +125,9 @@ def test_runs_are_stored_with_their_first_parameters_and_last_metrics(spark, sto
     tracking.log_runs(store, logged)
     stored = {run.run_id: run.asDict(True) for run in store.training_runs.read().collect()}
 
-    assert stored["new"]["experiment_id"] == find_experiment(store.experiments.read(), "fresh experiment")
+    assert stored["new"]["experiment_id"] == find_experiment(
+        store.experiments.read(), "fresh experiment"
+    )
     assert (stored["new"]["status"], stored["new"]["params"]) == ("RUNNING", entries(max_depth="3"))
     assert stored["a"]["metrics"] == entries(accuracy=0.7833) + entries(accuracy=0.5)
     assert tuples(store.table("orphan_calls").read(), "run_id") == [("never started",)]
@@ -223,7 +227,9 @@ def test_a_review_that_cannot_roll_back(spark, tiny, store, n_runs, status):
     Store(spark, tiny).copy_to(store.root, "model_versions", "alias_events", "saved_models")
     store.training_runs.replace(store.training_runs.read().limit(n_runs))
     samples = read_table(spark, tiny, "flower_samples")
-    outcome = review_production(samples, store, "drill", replace(FLOWER, experiment="trial")).first()
+    outcome = review_production(
+        samples, store, "drill", replace(FLOWER, experiment="trial")
+    ).first()
 
     assert (outcome.n_runs, outcome.status) == (n_runs, status)
     assert (outcome.new_version is None) == (n_runs == 1)

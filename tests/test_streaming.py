@@ -27,7 +27,9 @@ class Job(NamedTuple):
 
 JOBS = {
     "responses": Job(
-        lambda store, source, to: serving.start_request_scoring(source, store, FLOWER.address(), to),
+        lambda store, source, to: serving.start_request_scoring(
+            source, store, FLOWER.address(), to
+        ),
         serving.responses_table,
         streams_sql.RESPONSES,
         ("quarantine", "request_id", f"FROM ({scoring_sql.REQUEST_ERRORS}) WHERE NOT is_valid"),
