@@ -194,13 +194,13 @@ def stream_alerts(
 def stream_files(
     spark: SparkSession,
     task: Task,
-    source: str,
+    files: str,
     output: str,
     prefix: str = "",
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Load CSV files as they arrive, as rows of path and content, and keep a ledger."""
-    return loading.start_file_loading(spark, source, task, output, prefix, interval)
+    """Load CSV files as they arrive, each once, and keep a ledger."""
+    return loading.start_file_loading(spark, files, task, output, prefix, interval)
 
 
 def stream_runs(

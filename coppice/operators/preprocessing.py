@@ -7,6 +7,7 @@ Spark ML's own stages give other numbers: its imputer's median is approximate an
 of two values, and its scaler divides by the sample deviation.
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -25,8 +26,9 @@ from coppice.sources.frames import inline_frame
 
 MISSING_CATEGORY = "missing"
 
-# A dense vector this wide takes 800 kB per row; a column with more values is an identifier.
-MAX_CATEGORIES = 100_000
+# The state has one entry per position, so it is about as large as a single output row and is
+# always better held than joined. At this width each row takes 8 MB: the column is an identifier.
+MAX_CATEGORIES = 1_000_000
 
 POSITIONS_SCHEMA = """
     feature_index int, field string, category string, fill double, mean double, scale double
@@ -123,12 +125,14 @@ class Preprocessor:
         ]
 
     def vector(self, rows: DataFrame) -> Column:
-        """The feature vector of `rows` as an array of doubles; fails if they lack a column."""
+        """The feature vector of `rows` as an array of doubles; fails if they lack a column.
+
+        A missing number that has no fill becomes NaN, since Spark ML takes no nulls.
+        """
         numeric = [position.field for position in self.positions if position.category is None]
         require_columns(rows, [position.field for position in self.positions], numeric)
         blocks = [
-            F.array(*map(_scaled, block)) if field is None else _one_hot(block)
-            for field, block in self._blocks()
+            _numbers(block) if field is None else _one_hot(block) for field, block in self._blocks()
         ]
         return F.concat(*blocks) if blocks else F.array().cast("array<double>")
 
@@ -177,6 +181,10 @@ def _scaled(position: Position) -> Column:
     return (filled_number(position.field, position.fill) - position.mean) / position.scale
 
 
+def _numbers(block: Sequence[Position]) -> Column:
+    return F.array(*[F.coalesce(_scaled(position), F.lit(math.nan)) for position in block])
+
+
 def _place(block: Sequence[Position]) -> Column:
     """Where a row's value stands among a field's categories, from 1; 0 if it is not there."""
     categories = text_array([position.category for position in block])

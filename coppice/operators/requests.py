@@ -51,6 +51,11 @@ def bind_features(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
     return valid.withColumn("in_range", in_range)
 
 
+def without_valid_bodies(parsed: DataFrame) -> DataFrame:
+    """Blank the bodies that are no longer needed, before the rows are cached or checkpointed."""
+    return parsed.withColumn("body", F.when(~F.col("is_valid"), F.col("body")))
+
+
 def rejected_requests(parsed: DataFrame) -> DataFrame:
     """The invalid requests with their bodies and reasons, as they go into quarantine."""
     return parsed.where(~F.col("is_valid")).select("request_id", "body", "errors")

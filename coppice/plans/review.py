@@ -13,6 +13,7 @@ from coppice.plans.sweeps import predictions
 from coppice.sources.frames import inline_frame
 from coppice.sources.models import load_model
 from coppice.sources.store import Store
+from coppice.sources.tables import require_token
 from coppice.tasks import FLOWER, Task
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,7 @@ def review_production(
     `rolled_back`; `not_registered` if the best run has no version, which leaves the runner-up in
     production; or `too_few_runs`, in which case the registry is not touched.
     """
+    require_token(release)
     production = load_model(store, task.address())
     experiment_id = find_experiment(store.experiments.read(), task.experiment)
     scored = predictions(production.classifier, labelled_rows(table, task), task)

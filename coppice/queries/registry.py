@@ -12,8 +12,6 @@ from coppice.sources.folders import work_folder
 from coppice.sources.frames import read_table
 from coppice.sources.store import Store
 
-_RELEASE_TABLES = ("experiments", "training_runs", "model_versions", "alias_events")
-
 
 def resolve_alias(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every alias with its current version, run, artifact and address."""
@@ -46,7 +44,7 @@ def version_for_run(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def register_versions(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each `register` call with the version that it was given, or why it was refused."""
-    store = _copy(spark, data_folder, "training_runs", "model_versions")
+    store = _copy(spark, data_folder)
     return releases.register_versions(store, read_table(spark, data_folder, "tracking_calls"))
 
 
@@ -58,7 +56,7 @@ def assign_alias(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def promote_best_run(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every model's best run, registered as a new version and made production."""
-    store = _copy(spark, data_folder, *_RELEASE_TABLES)
+    store = _copy(spark, data_folder)
     promoted = releases.promote(store, releases.releasable_runs(store), "best-runs")
     return promoted.withColumnsRenamed(
         {"version_before": "previous_version", "version_after": "new_version"}
@@ -67,12 +65,12 @@ def promote_best_run(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def promote_runner_up(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every model's second-best run, if any, registered as a new version and made production."""
-    return releases.promote_runners_up(_copy(spark, data_folder, *_RELEASE_TABLES), "runners-up")
+    return releases.promote_runners_up(_copy(spark, data_folder), "runners-up")
 
 
 def rollback_alias(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every model's production alias moved to the version of its best run, where there is one."""
-    store = _copy(spark, data_folder, *_RELEASE_TABLES)
+    store = _copy(spark, data_folder)
     return releases.roll_back(store, releases.releasable_runs(store))
 
 
@@ -88,5 +86,7 @@ def import_registry(spark: SparkSession, data_folder: str) -> DataFrame:
     return releases.import_registry(Store.existing(spark, data_folder), target)
 
 
-def _copy(spark: SparkSession, data_folder: str, *names: str) -> Store:
-    return Store.existing(spark, data_folder).copy_to(work_folder(spark, "store"), *names)
+def _copy(spark: SparkSession, data_folder: str) -> Store:
+    """A store with its own versions and aliases."""
+    unchanged = ("experiments", "training_runs", "saved_models")
+    return Store.existing(spark, data_folder).copy_to(work_folder(spark, "store"), borrow=unchanged)

@@ -89,7 +89,7 @@ SELECT
     coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1,
     (sum(middle_rank) FILTER (is_fraud = 1) - (tp + fn) * (tp + fn + 1) / 2)
         / nullif((tp + fn) * (fp + tn), 0) AS roc_auc
-FROM ranked GROUP BY run_id
+FROM ({_FRAUD_MODELS}) LEFT JOIN ranked USING (run_id) GROUP BY run_id
 """
 
 LIVE_VERSION_AGREEMENT = f"""

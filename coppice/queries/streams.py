@@ -25,7 +25,7 @@ def stream_alias_switch(spark: SparkSession, data_folder: str) -> DataFrame:
     """Valid requests answered by a stream that restarts with staging as production on 1 April."""
     requests = read_table(spark, data_folder, "predict_requests")
     store = Store(spark, data_folder).copy_to(
-        work_folder(spark, "store"), "model_versions", "alias_events", "saved_models"
+        work_folder(spark, "store"), "model_versions", "alias_events", borrow=["saved_models"]
     )
     output = work_folder(spark, "responses")
     responses = serving.replay_deployment(requests, store, DEPLOYMENT_TIME, output)

@@ -92,7 +92,7 @@ def train_from_pinned_files(spark: SparkSession, data_folder: str) -> DataFrame:
 def flower_train_release(spark: SparkSession, data_folder: str) -> DataFrame:
     """The four flower forests logged as runs in a copy of the store, the best made production."""
     samples = _samples(spark, data_folder)
-    store = Store(spark, data_folder).copy_to(work_folder(spark, "store"))
+    store = Store(spark, data_folder).copy_to(work_folder(spark, "store"), borrow=["saved_models"])
     return train_and_release(samples, FLOWER, store, "flower-release").select(
         *("run_seq", "run_name", "experiment_id", "run_id", "n_train", "n_test"),
         *("accuracy", "is_best", "production_version"),

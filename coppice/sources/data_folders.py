@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.csv_fields import split_fields
 from coppice.sources.folders import Location, checkpoint
-from coppice.sources.frames import inline_frame, read_parquet, spread
+from coppice.sources.frames import inline_frame, is_parquet, read_parquet, spread
 
 # The lines of a file above this size are dealt out to several tasks before they are parsed.
 LARGE_FILE_BYTES = 4 * 1024 * 1024
@@ -33,7 +33,7 @@ class DataFolder(Protocol):
 
 def open_data_folder(spark: SparkSession, path: str) -> DataFolder:
     """A table of files if the path ends in `.parquet`, else a real file or folder."""
-    if path.rstrip("/").endswith(".parquet"):
+    if is_parquet(path):
         return FileTable(read_parquet(spark, path))
     return RealFolder(spark, path)
 

@@ -20,6 +20,11 @@ def table_path(data_folder: str, name: str) -> str:
     return f"{data_folder}/{name}.parquet"
 
 
+def is_parquet(path: str) -> bool:
+    """Whether a path that may name several kinds of input names a Parquet file or folder."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or folder; fails at once if it does not exist."""
     Location(spark, path).require()

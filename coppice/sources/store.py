@@ -1,5 +1,6 @@
 """The run store and model registry: five tables and a folder of artifacts under one root."""
 
+from collections.abc import Sequence
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,12 +48,18 @@ class Store:
         is_absolute = model_path.startswith("/") or urlsplit(model_path).scheme
         return model_path if is_absolute else f"{self.root}/{model_path}"
 
-    def copy_to(self, root: str, *names: str) -> "Store":
-        """Copy the named tables, or all of them, into another store and return that."""
+    def copy_to(self, root: str, *names: str, borrow: Sequence[str] = ()) -> "Store":
+        """Copy the named tables, or all of them, into another store and return that.
+
+        The returned store reads the tables in `borrow` from this one and cannot change them,
+        which spares copying what a trial run only reads.
+        """
         copy = Store(self.spark, root)
+        for name in borrow:
+            setattr(copy, name, getattr(self, name).read_only())
         side_by_side(
             self.spark,
             lambda name: getattr(copy, name).replace(getattr(self, name).read()),
-            names or TABLE_NAMES,
+            [name for name in names or TABLE_NAMES if name not in borrow],
         )
         return copy

@@ -13,6 +13,7 @@ what makes restarts safe. A table has one writer at a time.
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -28,7 +29,7 @@ REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 
 _REVISION = "revision"
 _KEY_MARKER = "_key."
-_TOKEN = r"[\w.-]*"
+_TOKEN = r"[A-Za-z0-9_.-]{0,100}"
 _FOLDER = re.compile(rf"{_REVISION}=(\d+)")
 _MARKER = re.compile(rf"_(\d+)\.({REPLACE}|{APPEND}|{UPSERT})\.({_TOKEN})")
 
@@ -40,6 +41,12 @@ class Revision(NamedTuple):
     path: str
 
 
+def require_token(token: str) -> None:
+    """Fail unless the text can serve as a token, which becomes part of a file name."""
+    if not token or not re.fullmatch(_TOKEN, token):
+        raise InputError(f"{token!r} must be 1 to 100 ASCII letters, digits, '_', '.' or '-'")
+
+
 def complete_revisions(spark: SparkSession, folder: str) -> list[Revision]:
     """The revisions of a folder that were written to the end, oldest first."""
     markers = filter(None, map(_MARKER.fullmatch, Location(spark, folder).names()))
@@ -54,8 +61,8 @@ def new_revision(
     spark: SparkSession, folder: str, kind: str = REPLACE, token: str = ""
 ) -> Iterator[str]:
     """Yield an unused subfolder to write to, and mark it complete if the block succeeds."""
-    if not re.fullmatch(_TOKEN, token):
-        raise InputError(f"{token!r} may hold only letters, digits, '_', '.' and '-'")
+    if token:
+        require_token(token)
     begun = filter(None, map(_FOLDER.fullmatch, Location(spark, folder).names()))
     number = 1 + max((int(match[1]) for match in begun), default=0)
     yield f"{folder}/{_REVISION}={number}"
@@ -82,6 +89,13 @@ class Table:
         self.schema = schema
         self.key = list(key)
         self.file_format = file_format
+        self.is_writable = True
+
+    def read_only(self) -> "Table":
+        """The same table, refusing all writes."""
+        view = copy(self)
+        view.is_writable = False
+        return view
 
     def replace(self, rows: DataFrame) -> "Table":
         """Make `rows` the whole content."""
@@ -95,9 +109,6 @@ class Table:
         """Let `rows`, one per key, supersede the stored rows of their keys."""
         if not self.key:
             raise InputError(f"table {self.path} needs a key to be upserted")
-        key_marker = Location(self.spark, f"{self.path}/{_KEY_MARKER}{','.join(self.key)}")
-        if not key_marker.exists():
-            key_marker.create_empty_file()
         return self._write(rows, UPSERT, token)
 
     def compact(self) -> "Table":
@@ -142,8 +153,8 @@ class Table:
 
     def _stored_key(self) -> list[str]:
         names = Location(self.spark, self.path).names()
-        (marker,) = (name for name in names if name.startswith(_KEY_MARKER))
-        return marker.removeprefix(_KEY_MARKER).split(",")
+        markers = [name.removeprefix(_KEY_MARKER) for name in names if name.startswith(_KEY_MARKER)]
+        return markers[0].split(",") if markers else []
 
     def _revisions(self) -> list[Revision]:
         return complete_revisions(self.spark, self.path)
@@ -160,9 +171,15 @@ class Table:
         return rows if numbered else rows.drop(_REVISION)
 
     def _write(self, rows: DataFrame, kind: str, token: str) -> "Table":
+        if not self.is_writable:
+            raise InputError(f"table {self.path} is read-only")
         if self.schema is None:
             self.schema = rows.schema
-        if not (token and self.has(token)):
-            with new_revision(self.spark, self.path, kind, token) as folder:
-                rows.write.format(self.file_format).save(folder)
+        if token and self.has(token):
+            return self
+        if self.key and not self._stored_key():
+            marker = _KEY_MARKER + ",".join(self.key)
+            Location(self.spark, f"{self.path}/{marker}").create_empty_file()
+        with new_revision(self.spark, self.path, kind, token) as folder:
+            rows.write.format(self.file_format).save(folder)
         return self

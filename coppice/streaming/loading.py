@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from coppice.operators import csv_tables
-from coppice.sources import schemas
 from coppice.sources.data_folders import FileTable, is_csv
 from coppice.sources.tables import Table
-from coppice.streaming.runner import parquet_stream, start
+from coppice.streaming.runner import csv_file_stream, start
 from coppice.tasks import Task
 
 _LEDGER = "path string, loadable boolean, n_lines bigint, n_loaded bigint, n_positive bigint"
@@ -26,7 +25,7 @@ def start_file_loading(
     prefix: str = "",
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Load each CSV file that arrives, as a row of path and content, exactly once.
+    """Load each CSV file that arrives, in a folder or as a row of `*.parquet`, exactly once.
 
     Accepted lines are appended to `<output>/rows` and rejects to `<output>/quarantine`. The
     ledger is written last, so whatever it lists is in the tables.
@@ -40,5 +39,5 @@ def start_file_loading(
         (Table(spark, f"{output}/quarantine"), csv_tables.rejects),
         (ledger_table(spark, output), lambda lines: csv_tables.ledger(lines, task.label)),
     ]
-    files = parquet_stream(spark, source, schemas.DATA_FILES).where(is_csv(prefix))
+    files = csv_file_stream(spark, source).where(is_csv(prefix))
     return start(files, outputs, f"{output}/progress", interval, prepare=checked)

@@ -6,10 +6,13 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from coppice.sources import schemas
+from coppice.sources.data_folders import RealFolder
 from coppice.sources.folders import Location
-from coppice.sources.frames import cached
+from coppice.sources.frames import cached, is_parquet
 from coppice.sources.tables import Table
 
 # A backlog is worked off in batches of about this size.
@@ -26,6 +29,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 Output = tuple[Table, Callable[[DataFrame], DataFrame]]
 
 
@@ -34,9 +39,22 @@ def parquet_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if Location(spark, path).require().is_file():
         # A file source watches folders and patterns; this pattern matches just the one file.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    # By default, a file dated a week before the newest one would be skipped.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return _file_source(spark, schema).parquet(path)
+
+
+def csv_file_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Arriving CSV files as rows of `path` and `content`.
+
+    A path that ends in `.parquet` holds such rows. Any other is a folder in which real files
+    land; Spark does not see those of zero bytes.
+    """
+    if is_parquet(path):
+        return parquet_stream(spark, path, schemas.DATA_FILES).select("path", "content")
+    relative_path = RealFolder(spark, path).relative_path(F.col("_metadata.file_path"))
+    files = _file_source(spark, _BINARY_FILES).load(
+        path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv"
+    )
+    return files.select(relative_path, F.col("content").cast("string"))
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
@@ -87,6 +105,12 @@ def start(
         return writer.option("checkpointLocation", progress_folder).start()
 
 
+def _file_source(spark: SparkSession, schema: str) -> DataStreamReader:
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    # By default, a file dated a week before the newest one would be skipped.
+    return reader.option("maxFileAge", "36500d")
+
+
 @contextmanager
 def _default_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open; a query copies them as it starts."""

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coppice.operators.requests import answer_requests, parse_requests, rejected_requests
+from coppice.operators.requests import (
+    answer_requests,
+    parse_requests,
+    rejected_requests,
+    without_valid_bodies,
+)
 from coppice.plans.releases import set_alias
 from coppice.plans.serving import ANSWER_COLUMNS, with_fraud_scores
 from coppice.sources import schemas
@@ -49,7 +54,7 @@ def start_request_scoring(
     classifier, version = load_model(store, address)
     requests = parquet_stream(store.spark, source, schemas.PREDICT_REQUESTS)
     fresh = first_arrivals(requests.select("request_id", "body"), "request_id")
-    parsed = parse_requests(fresh, task.numeric)
+    parsed = without_valid_bodies(parse_requests(fresh, task.numeric))
     answered = answer_requests(parsed, classifier, version, task.class_names)
 
     def responses(batch: DataFrame) -> DataFrame:

@@ -42,6 +42,8 @@ def test_inline_transactions_need_no_label_and_a_rerun_replaces_the_scores(spark
     assert tuples(scores, "txn_id", "prediction") == [(0, 1), (1, 0)]
     with pytest.raises(InputError, match="amuont"):
         serving.score_transactions([{"amuont": 1}], store, FRAUD.address(), folder)
+    with pytest.raises(InputError, match="wrong type"):
+        serving.score_transactions([{"amount": "a lot"}], store, FRAUD.address(), folder)
 
 
 @pytest.mark.parametrize(

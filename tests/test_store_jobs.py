@@ -215,6 +215,8 @@ def test_jobs_fail_before_any_write(spark, tiny, folder):
     files = sorted(Path(folder).rglob("*"))
     with pytest.raises(InputError):
         train_and_release(samples.drop("target"), FLOWER, store, "spring")
+    with pytest.raises(InputError):
+        train_and_release(samples, FLOWER, store, "no spaces")
     with pytest.raises(StoreError, match="no experiment named"):
         review_production(samples, store, "drill")
     with pytest.raises(ModelLoadError):

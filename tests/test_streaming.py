@@ -10,12 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from coppice.errors import ModelLoadError
+from coppice.operators.cleaning import labelled_rows
+from coppice.operators.training import TrainingSet
 from coppice.queries import files_sql, scoring_sql, streams_sql
+from coppice.sources.artifacts import save_classifier
+from coppice.sources.frames import read_table
 from coppice.sources.store import Store
 from coppice.sources.tables import Table
 from coppice.streaming import loading, monitoring, runner, serving
-from coppice.tasks import FLOWER, FRAUD
-from tests.support import assert_same_rows, run_sql, stop_before_writing
+from coppice.tasks import FLOWER, FRAUD, Candidate
+from tests.support import assert_same_rows, run_sql, stop_before_writing, tuples
 
 
 class Job(NamedTuple):
@@ -80,7 +84,7 @@ SOURCES = {
 @pytest.mark.parametrize("name", JOBS)
 def test_a_killed_stream_ends_up_with_the_batch_result(spark, odd, tmp_path, monkeypatch, name):
     monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
-    job, inbox, output = JOBS[name], tmp_path / "inbox", str(tmp_path / "output")
+    job, inbox, output = JOBS[name], tmp_path / "inbox.parquet", str(tmp_path / "output")
     rows = pq.read_table(f"{odd}/{SOURCES[name]}.parquet")
     inbox.mkdir()
 
@@ -119,6 +123,31 @@ def test_a_batch_that_is_replayed_after_its_writes_counts_once(spark, odd, folde
     assert all(spark.conf.get(name, None) is None for name in runner.STATE_SETTINGS)
 
 
+def test_a_newly_trained_model_serves_a_stream_with_invalid_requests(spark, odd, folder):
+    rows = labelled_rows(read_table(spark, odd, "flower_samples"), FLOWER)
+    artifact, source = f"{folder}/model", f"{odd}/predict_requests.parquet"
+    save_classifier(spark, TrainingSet(rows, FLOWER).fit_forest(Candidate(3, 2)), artifact)
+    serving.start_request_scoring(source, Store(spark, folder), artifact, folder).awaitTermination()
+
+    responses = serving.responses_table(spark, folder).read().collect()
+    validity = run_sql(f"SELECT request_id, is_valid FROM ({scoring_sql.REQUEST_ERRORS})", odd)[1]
+    assert_same_rows([(row.request_id, row.prediction is not None) for row in responses], validity)
+
+
+def test_real_csv_files_are_loaded_once_as_they_land(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    header = ",".join(column.heading for column in FLOWER.csv_columns)
+    # The lines are made up for the test; the last one is broken on purpose.
+    for month, lines in (("may", "5,3,1,0.2,1"), ("june 1+", "6,3,4,1,2\r\n6,wide,4,1,2\r\n")):
+        (inbox / month).mkdir(parents=True)
+        (inbox / month / "a.csv").write_bytes(f"{header}\n{lines}".encode())
+        loading.start_file_loading(spark, str(inbox), FLOWER, output).awaitTermination()
+
+    ledger = tuples(loading.ledger_table(spark, output).read())
+    assert ledger == [("june 1+/a.csv", True, 2, 1, 0), ("may/a.csv", True, 1, 1, 1)]
+    assert tuples(Table(spark, f"{output}/rows").read(), "target") == [(1,), (2,)]
+
+
 @pytest.mark.parametrize("name", ["responses", "alerts"])
 def test_a_scoring_stream_does_not_start_without_its_model(spark, odd, folder, name):
     with pytest.raises(ModelLoadError):

@@ -61,13 +61,20 @@ def test_a_write_that_fails_changes_nothing(spark, table):
     assert tuples(table.append(frame(spark, SCHEMA, [(2, "b")])).read()) == [(1, "kept"), (2, "b")]
 
 
+def test_a_read_only_view_refuses_writes(table):
+    with pytest.raises(InputError, match="read-only"):
+        table.read_only().upsert(table.read())
+    assert not Path(table.path).exists()
+
+
 def test_a_copy_of_a_store_is_independent(spark, tiny, folder):
     original = Store.existing(spark, tiny)
-    copy = original.copy_to(folder, "experiments")
+    copy = original.copy_to(folder, "experiments", borrow=["training_runs"])
     copy.experiments.replace(copy.experiments.read().limit(1))
 
     assert Store(spark, folder).experiments.read().count() == 1
     assert original.experiments.read().count() > 1
+    assert copy.training_runs.read().count() == original.training_runs.read().count()
     with pytest.raises(InputError):
         Store.existing(spark, f"{folder}/mistyped")
 
