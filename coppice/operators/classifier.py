@@ -29,27 +29,27 @@ class Classifier:
     def score(self, rows: DataFrame, threshold: float | None = None, suffix: str = "") -> DataFrame:
         """Add `probability`, one value per class, and `prediction` to a batch or a stream.
 
-        The prediction is the most probable class, the lowest on ties; with a `threshold` it is 1
-        where the probability of class 1 exceeds that, else 0. `suffix` goes after both names,
-        so that several models can score the same rows in one pass. No label is needed.
+        `suffix` goes after both names, so that two models can answer side by side. No label is
+        needed.
         """
         name = f"probability{suffix}"
+        scored = with_computed_once(self.with_probability(rows, name), name, F.col(name))
+        return scored.withColumn(f"prediction{suffix}", predicted_class(F.col(name), threshold))
+
+    def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add just the array of class probabilities, under the given name."""
         vector = self.preprocessor.vector(rows)
         if isinstance(self.model, Trees):
-            answered = rows
-            probability = _forest_probabilities(rows.sparkSession, self.model, vector)
-        else:
-            answered = self.model.transform(rows.withColumn(FEATURES, array_to_vector(vector)))
-            probability = vector_to_array(F.col(PROBABILITY))
-        if threshold is None:
-            prediction = F.array_position(name, F.array_max(name)) - 1
-        else:
-            prediction = F.col(name)[1] > threshold
-        return (
-            with_computed_once(answered, name, probability)
-            .drop(FEATURES, PROBABILITY)
-            .withColumn(f"prediction{suffix}", prediction.cast("int"))
-        )
+            return rows.withColumn(name, _forest_probability(rows.sparkSession, self.model, vector))
+        answered = self.model.transform(rows.withColumn(FEATURES, array_to_vector(vector)))
+        return answered.withColumn(name, vector_to_array(PROBABILITY)).drop(FEATURES, PROBABILITY)
+
+
+def predicted_class(probability: Column, threshold: float | None = None) -> Column:
+    """The most probable class, the lowest on ties; or 1 where class 1 exceeds a `threshold`."""
+    if threshold is None:
+        return (F.array_position(probability, F.array_max(probability)) - 1).cast("int")
+    return (probability[1] > threshold).cast("int")
 
 
 def class_name(index: Column, names: Sequence[str]) -> Column:
@@ -57,7 +57,7 @@ def class_name(index: Column, names: Sequence[str]) -> Column:
     return F.get(text_array(names), index)
 
 
-def _forest_probabilities(spark: SparkSession, trees: Trees, vector: Column) -> Column:
+def _forest_probability(spark: SparkSession, trees: Trees, vector: Column) -> Column:
     """The class probabilities of a feature vector. Each executor gets the forest once."""
     if len(trees.tree) > MAX_NODES:
         raise ValueError(f"a forest of more than {MAX_NODES:,} nodes is too large to broadcast")

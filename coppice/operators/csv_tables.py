@@ -99,9 +99,12 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         .when(fits("boolean"), "boolean")
         .otherwise("string")
     )
+    # From a plain explode Catalyst would infer a filter that splits each file several times over.
+    each_column = F.posexplode_outer("header").alias("column_index", "name")
     cells = (
         lines.withColumn("fields", F.when(~_is_file_row(), split_fields(F.col("line"))))
-        .select("path", "line_no", "fields", F.posexplode("header").alias("column_index", "name"))
+        .select("path", "line_no", "fields", each_column)
+        .where(F.col("column_index").isNotNull())
         .withColumn("text", present(F.get("fields", "column_index")))
         .withColumn("kind", narrowest)
     )

@@ -39,8 +39,8 @@ N_BINS = 32
 MAX_COUNTERS_PER_PASS = 2**25
 # Counters of the nodes that are decided together.
 MAX_COUNTERS_PER_SHARD = 2**19
-# Keeps a task's 32-bit counters from overflowing.
-MAX_ROWS_PER_TASK = 2**28
+# Keeps a task's 32-bit counters from overflowing, and a lost task from costing hours.
+MAX_ROWS_PER_TASK = 2**24
 
 _COUNTS = "shard int, counter array<int>, draws array<int>"
 _SPLITS = "node bigint, feature bigint, threshold double, low array<double>, high array<double>"
@@ -292,6 +292,7 @@ def _choose(
         counts += np.bincount(counter, draws, len(counts))
     counts = counts.reshape(len(nodes), rules.n_classes, -1)
 
+    # Above an edge lie the rows of all bins from there to the end of that feature's counters.
     total = counts[:, :, rules.all_rows]
     before = counts.cumsum(axis=2) - counts
     high = before[:, :, rules.first_edge[rules.edge_feature + 1]] - before[:, :, : rules.all_rows]
@@ -300,6 +301,7 @@ def _choose(
     varies = np.logical_or.reduceat(separates, rules.first_edge[:-1], axis=1)
     node, edge = np.nonzero(separates & rules.tried_features(nodes, varies)[:, rules.edge_feature])
 
+    # Only the edges of tried features that have rows on both sides get a purity above zero.
     weights = rules.weights(total if work.root_draws is None else work.root_draws[own])[node]
     purity = np.zeros(separates.shape)
     purity[node, edge] = sum(_purity(side[node, :, edge] * weights) for side in (low, high))

@@ -2,17 +2,17 @@
 
 An alias event counts only if its model name and version are registered. An alias points at the
 version of its latest such event, by `set_at` and then `event_id`.
-"""
 
-from collections.abc import Sequence
+One model or experiment may dominate the events, calls and runs. Wherever they are joined on such
+a key, both sides come straight out of a shuffle, so adaptive execution splits the large partition.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.addresses import address_form, alias_address, run_address
 from coppice.functions.text import is_filled
-from coppice.operators.ordering import neighbours, row_numbers
-from coppice.operators.relational import lookup
+from coppice.operators.ordering import neighbours, row_numbers, running_totals
 from coppice.operators.tracking import calls_of_kind
 
 VERSION_KEY = ["model_name", "version"]
@@ -58,20 +58,21 @@ def with_versions_of_run(runs: DataFrame, versions: DataFrame) -> DataFrame:
     return runs.join(made, ["run_id", "model_name"], "left").fillna(0, "n_versions")
 
 
-def with_highest_version(rows: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add the `highest_version` registered under each row's `model_name`; 0 for a new name."""
-    highest = versions.groupBy("model_name").agg(F.max("version").alias("highest_version"))
-    return lookup(rows, highest, ["model_name"]).fillna(0, "highest_version")
+def highest_versions(versions: DataFrame) -> DataFrame:
+    """Each registered `model_name` with its `highest_version`."""
+    return versions.groupBy("model_name").agg(F.max("version").alias("highest_version"))
 
 
-def with_next_versions(requests: DataFrame, versions: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `version`: the requests of a name count on from its highest, so gaps stay gaps."""
-    numbered = row_numbers(requests, ["model_name"], order, "turn")
-    return (
-        with_highest_version(numbered, versions)
-        .withColumn("version", F.col("highest_version") + F.col("turn"))
-        .select(*requests.columns, "version")
-    )
+def with_next_versions(requests: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add `version`: the calls for a name count on from its highest, so gaps stay gaps.
+
+    The highest version is the first row of the name's running total, ahead of all calls because
+    it has no time. That spares a join on the name.
+    """
+    rows = requests.unionByName(highest_versions(versions), allowMissingColumns=True)
+    step = {"version": F.coalesce("highest_version", F.lit(1))}
+    counted = running_totals(rows, ["model_name"], ["called_at", "call_id"], step)
+    return counted.where(F.col("highest_version").isNull()).select(*requests.columns, "version")
 
 
 def registration_requests(calls: DataFrame, runs: DataFrame) -> DataFrame:

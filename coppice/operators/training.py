@@ -17,6 +17,9 @@ from coppice.tasks import BALANCED, BALANCED_PER_TREE, SEED, Candidate, Task
 
 SPARK_ML_MAX_DEPTH = 30
 
+# Up to this depth, walking rows down again costs no more than caching each row's node in each tree.
+_CHEAP_TO_WALK = 5
+
 
 class _ForestModel(RandomForestClassificationModel):
     """Wraps its trees only on demand. The stock class does so at once, at 60 JVM calls a tree."""
@@ -81,7 +84,7 @@ class TrainingSet:
             maxDepth=candidate.max_depth,
             minInstancesPerNode=math.ceil(candidate.min_samples_split / 2),
             featureSubsetStrategy=str(math.isqrt(len(self.preprocessor.positions))),
-            cacheNodeIds=True,
+            cacheNodeIds=candidate.max_depth > _CHEAP_TO_WALK,
             seed=seed,
         )
         return self.fit(forest, balanced=candidate.class_weight == BALANCED)

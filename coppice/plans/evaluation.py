@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.operators import cleaning, curves, metrics, registry, splits
-from coppice.operators.classifier import Classifier
+from coppice.operators.classifier import Classifier, predicted_class
 from coppice.operators.relational import lookup
 from coppice.plans.serving import checked_requests
 from coppice.plans.sweeps import predictions
@@ -46,15 +46,16 @@ def predictions_of_each(
     """`actual`, `predicted` and `score` of each row by each classifier, whose key is in `name`."""
     answers = []
     for index, (key, classifier) in enumerate(classifiers.items()):
-        rows = classifier.score(rows, threshold, suffix=f"_{index}")
-        answers.append(
-            F.struct(
-                F.lit(key).alias(name),
-                F.col(f"prediction_{index}").alias("predicted"),
-                F.col(f"probability_{index}")[1].alias("score"),
-            )
-        )
-    return rows.select(F.col(task.label).cast("int").alias("actual"), F.inline(F.array(*answers)))
+        column = f"probability_{index}"
+        rows = classifier.with_probability(rows, column)
+        answers.append(F.struct(F.lit(key).alias(name), F.col(column).alias("probability")))
+    probability = F.col("probability")
+    return rows.select(task.label, F.inline(F.array(*answers))).select(
+        name,
+        F.col(task.label).cast("int").alias("actual"),
+        predicted_class(probability, threshold).alias("predicted"),
+        probability[1].alias("score"),
+    )
 
 
 def evaluate_aliases(store: Store, tables: Mapping[Task, DataFrame]) -> DataFrame:

@@ -55,8 +55,7 @@ def review_production(
     }
     if len(podium) == 2:
         finalists = runs.where(F.col("run_id").isin(*run_ids))
-        finalists = finalists.withColumn("model_name", F.lit(task.model_name))
-        outcome |= _drill(store, finalists, release)
+        outcome |= _drill(store, releases.under_name(finalists, task.model_name), release)
     return inline_frame(store.spark, [outcome], _OUTCOME)
 
 

@@ -8,9 +8,14 @@ Both kinds offer the same two views, so every job on files takes either:
   `header`, the array of column names, is null if the file is empty. Data lines count from 1.
 """
 
+import hashlib
 import posixpath
+import re
 from typing import Protocol
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +27,10 @@ from coppice.sources.frames import inline_frame, is_parquet, read_parquet, sprea
 LARGE_FILE_BYTES = 4 * 1024 * 1024
 LINES_PER_DEAL = 10_000
 
-_BYTE_ORDER_MARK_OR_LINE_END = r"\A\x{FEFF}|\r?\n"
+# Spark holds a file in one piece to hash it, so larger ones are streamed through PyArrow instead.
+MAX_BYTES_IN_MEMORY = 512 * 1024 * 1024
+
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 class DataFolder(Protocol):
@@ -59,28 +67,43 @@ class FileTable:
     def csv_lines(self, prefix: str = "") -> DataFrame:
         files = self.files.where(is_csv(prefix)).select("path", "content")
         is_large = F.octet_length("content") > LARGE_FILE_BYTES
-        deal = F.floor(F.col("line_no") / LINES_PER_DEAL)
-        in_place = self._lines(spread(files.where(~is_large), "path"))
-        dealt_out = self._lines(files.where(is_large)).repartition("path", deal)
-        return in_place.unionByName(dealt_out)
+        small = self._split(spread(files.where(~is_large), "path")).withColumn("start", F.lit(0))
+        large = self._dealt_out(self._split(files.where(is_large)))
+        lines = small.unionByName(large).select(
+            "*", F.posexplode_outer("lines").alias("at", "line")
+        )
+        line_no = F.col("start") + F.coalesce("at", F.lit(0))
+        return lines.select("path", "header", line_no.cast("bigint").alias("line_no"), "line")
 
     @staticmethod
-    def _lines(files: DataFrame) -> DataFrame:
-        lines = F.array_remove(F.split("content", _BYTE_ORDER_MARK_OR_LINE_END), "")
-        return (
-            files.select("path", lines.alias("lines"))
-            .withColumn("header", split_fields(F.get("lines", 0)))
-            .select("path", "header", F.posexplode_outer("lines").alias("line_no", "line"))
-            .withColumn("line_no", F.coalesce("line_no", F.lit(0)).cast("bigint"))
+    def _split(files: DataFrame) -> DataFrame:
+        """Each file's non-empty `lines` and its `header`. Plain text beats a pattern here."""
+        content = F.col("content")
+        text = F.substr(content, content.startswith(_BYTE_ORDER_MARK).cast("int") + 1)
+        lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+        split = files.select("path", lines.alias("lines"))
+        return split.withColumn("header", split_fields(F.get("lines", 0)))
+
+    @staticmethod
+    def _dealt_out(split: DataFrame) -> DataFrame:
+        """Cut each file's `lines` into runs, which know their `start`, and shuffle those."""
+        starts = F.sequence(
+            F.lit(0), F.greatest(F.size("lines") - 1, F.lit(0)), F.lit(LINES_PER_DEAL)
         )
 
+        def run(start: Column) -> Column:
+            lines = F.slice("lines", start + 1, LINES_PER_DEAL)
+            return F.struct(start.alias("start"), lines.alias("lines"))
+
+        runs = split.select("path", "header", F.inline(F.transform(starts, run)))
+        return runs.repartition("path", "start")
+
 
 class RealFolder:
     """A file, or a folder with all its subfolders; paths are relative to the folder.
 
     As everywhere in Spark, names that start with `_` or `.` are not data files. CSV files of any
-    size are read block by block in parallel. A checksum needs its file in one piece, which Spark
-    allows up to 2 GB.
+    size are read block by block in parallel; a checksum can only go through its file in order.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -92,11 +115,12 @@ class RealFolder:
 
     def manifest(self) -> DataFrame:
         files = self._reader().format("binaryFile").load(self.root)
-        sums = files.select(
-            self.relative_path(F.col("_metadata.file_path")),
-            F.md5("content").alias("md5"),
-            F.col("length").alias("size"),
-        )
+        uri, is_huge = F.col("_metadata.file_path"), F.col("length") > MAX_BYTES_IN_MEMORY
+        path, size = self.relative_path(uri), F.col("length").alias("size")
+        sums = files.where(~is_huge).select(path, size, F.md5("content").alias("md5"))
+        if not files.where(is_huge).isEmpty():
+            streamed = F.arrow_udf(_streamed_checksums, "string")(uri)
+            sums = sums.union(files.where(is_huge).select(path, size, streamed))
         return (
             self._paths(files)
             .join(sums, "path", "left")
@@ -157,3 +181,13 @@ class RealFolder:
         """The paths in Spark's own listing, which has the empty files that its scans skip."""
         uris = inline_frame(self.spark, [{"uri": uri} for uri in scan.inputFiles()], "uri string")
         return uris.select(self.relative_path(F.col("uri")))
+
+
+def _streamed_checksums(uris: pa.Array) -> pa.Array:
+    checksums = []
+    for uri in uris.to_pylist():
+        # Hadoop leaves non-ASCII letters unescaped and has its own scheme for S3.
+        file_system, path = FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", uri), safe="%/:@"))
+        with file_system.open_input_stream(path, compression=None) as stream:
+            checksums.append(hashlib.file_digest(stream, "md5").hexdigest())
+    return pa.array(checksums, pa.string())

@@ -1,7 +1,7 @@
 """What all streaming jobs share: their source, their handling of copies, and how they start."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +93,8 @@ def start(
             # The rows are stored, but the state that they update may not be.
             batch.write.format("noop").mode("append").save()
             return
-        with cached(prepare(batch)) as rows:
+        hold = cached if len(waiting) > 1 else nullcontext
+        with hold(prepare(batch)) as rows:
             for table, select in waiting:
                 (table.upsert if table.key else table.append)(select(rows), token)
                 if table.key and (number + 1) % BATCHES_PER_COMPACTION == 0:

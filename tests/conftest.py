@@ -4,13 +4,14 @@ import pytest
 
 from coppice.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import session_settings
+from tests.support import AS_IF_LARGE, session_settings
 
 
 @pytest.fixture(scope="session")
 def spark():
+    # A task may fail once, as it may on a cluster.
     session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+        "local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     )
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -47,10 +48,5 @@ def folder(tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan small inputs as large ones are planned: many partitions and no automatic broadcast."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -12,6 +12,12 @@ from pyspark.sql.types import StructType
 from coppice.sources.frames import inline_frame
 from coppice.sources.tables import Table
 
+# Plans small inputs as large ones are planned: many partitions and no automatic broadcast.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 # Two transactions that are made up for the tests: one with every sign of fraud, one with none.
 RISKY = {
     "amount": 740,

@@ -38,7 +38,9 @@ def test_a_real_folder_reads_like_the_table_of_its_files(spark, odd, folder, mon
         assert tuples(real.csv_lines()) == lines
     monkeypatch.setattr(data_folders, "LARGE_FILE_BYTES", 200)
     monkeypatch.setattr(data_folders, "LINES_PER_DEAL", 3)
+    monkeypatch.setattr(data_folders, "MAX_BYTES_IN_MEMORY", 200)
     assert tuples(table.csv_lines()) == lines
+    assert tuples(real.manifest()) == tuples(table.manifest())
 
 
 def test_rejects_are_set_aside_with_a_reason_and_a_rerun_replaces_all(spark, folder):

@@ -18,7 +18,8 @@ from coppice.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from coppice.session import side_by_side
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 REFERENCE_SQL = {
     files.load_transaction_files: files_sql.TRANSACTION_FILE_ROWS,
@@ -83,15 +84,19 @@ REFERENCE_SQL = {
     streams.stream_daily_accuracy: streams_sql.DAILY_ACCURACY,
 }
 
-each_query = pytest.mark.parametrize("query", REFERENCE_SQL, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def large_session(spark):
+    session = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        session.conf.set(name, value)
+    return session
 
-@each_query
-def test_on_the_sample_tables(spark, small, query):
-    assert_matches_sql(query(spark, small), REFERENCE_SQL[query], small)
 
+@pytest.mark.parametrize("query", REFERENCE_SQL, ids=lambda query: query.__name__)
+def test_on_sample_tables_and_on_odd_ones_as_if_large(spark, large_session, small, odd, query):
+    def check(case):
+        session, data_folder = case
+        assert_matches_sql(query(session, data_folder), REFERENCE_SQL[query], data_folder)
 
-@each_query
-@pytest.mark.usefixtures("as_if_large")
-def test_on_odd_tables_planned_as_if_large(spark, odd, query):
-    assert_matches_sql(query(spark, odd), REFERENCE_SQL[query], odd)
+    side_by_side(spark, check, [(spark, small), (large_session, odd)])

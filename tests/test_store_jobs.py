@@ -197,6 +197,15 @@ def test_a_tracked_release_joins_the_existing_store_and_can_be_repeated(spark, t
         assert load_model(store, address).classifier.model.getNumTrees == 5
 
 
+def test_tied_candidates_rank_in_the_store_as_they_did_in_the_sweep(spark, tiny, folder):
+    store, twins = Store(spark, folder), replace(FLOWER, candidates=(Candidate(1, 1),) * 4)
+    result = train_and_release(read_table(spark, tiny, "flower_samples"), twins, store, "first")
+    assert tuples(result.where("is_best"), "run_seq") == [(1,)]
+    assert releases.roll_back(
+        store, releases.releasable_runs(store)
+    ).first().status == "rolled_back"
+
+
 def test_a_run_that_was_killed_is_marked_failed_by_the_next_attempt(spark, tiny, store):
     params = entries(sweep="nightly", attempt="1", run_seq="2")
     killed = frame(spark, schemas.TRAINING_RUNS, [("killed", 1, "n5_d3", "RUNNING", at(0), params)])
