@@ -259,7 +259,7 @@ def _count(
         counters = rules.counters(vectors, batch["label"].to_numpy())
         for tree in growing:
             draws = sample_draws(hashes, tree)
-            drawn = np.flatnonzero(draws)
+            drawn = np.flatnonzero(draws > 0)
             firsts = first_counter.take(trees.leaves(tree, vectors, drawn))
             drawn, firsts = drawn[firsts >= 0], firsts[firsts >= 0]
             hit = counters.take(drawn, axis=0) + firsts[:, None]

@@ -21,7 +21,7 @@ from coppice.functions.numbers import finite_or_null
 from coppice.functions.text import text_array
 from coppice.operators.cleaning import require_columns
 from coppice.operators.statistics import exact_medians, profile_columns
-from coppice.session import side_by_side
+from coppice.session import together
 from coppice.sources.frames import inline_frame
 
 MISSING_CATEGORY = "missing"
@@ -91,13 +91,10 @@ class Preprocessor:
         column's values in code point order.
         """
         require_columns(training, categorical, numeric)
-        numbers, categories = side_by_side(
+        numbers, categories = together(
             training.sparkSession,
-            lambda learn: learn(),
-            [
-                lambda: _learn_numbers(training, numeric, impute),
-                lambda: _learn_categories(training, categorical),
-            ],
+            lambda: _learn_numbers(training, numeric, impute),
+            lambda: _learn_categories(training, categorical),
         )
         return cls((*numbers, *categories))
 

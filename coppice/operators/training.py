@@ -13,6 +13,7 @@ from coppice.operators.classifier import FEATURES, PROBABILITY, Classifier
 from coppice.operators.deep_forest import grow_forest
 from coppice.operators.preprocessing import Preprocessor
 from coppice.operators.weights import balanced_weights, class_sizes, weight_of
+from coppice.session import together
 from coppice.tasks import BALANCED, BALANCED_PER_TREE, SEED, Candidate, Task
 
 SPARK_ML_MAX_DEPTH = 30
@@ -44,10 +45,13 @@ class TrainingSet:
     def __init__(self, rows: DataFrame, task: Task) -> None:
         self.rows = rows
         self.task = task
-        self.class_sizes = class_sizes(rows, task.label)
+        self.preprocessor, self.class_sizes = together(
+            rows.sparkSession,
+            lambda: Preprocessor.fit(rows, task.numeric, task.categorical, task.imputes),
+            lambda: class_sizes(rows, task.label),
+        )
         if not self.class_sizes:
             raise InputError(f"there is no usable {task.name} row to train on")
-        self.preprocessor = Preprocessor.fit(rows, task.numeric, task.categorical, task.imputes)
 
     @property
     def n_rows(self) -> int:

@@ -24,23 +24,24 @@ report AS (
 
 _POINTS = """
 used AS (SELECT * FROM prediction_log WHERE is_test AND actual IN (0, 1) AND isfinite(score)),
-flagging AS (
+points AS (
     SELECT
-        run_id, actual, predicted, score AS threshold,
-        count(*) FILTER (actual = 1) OVER descending AS tp,
-        count(*) FILTER (actual = 0) OVER descending AS fp,
-        count(*) FILTER (actual = 1) OVER (PARTITION BY run_id, score) AS tied_positives,
-        count(*) FILTER (actual = 1) OVER (PARTITION BY run_id) AS n_positive,
-        count(*) FILTER (actual = 0) OVER (PARTITION BY run_id) AS n_negative
-    FROM used WINDOW descending AS (PARTITION BY run_id ORDER BY score DESC)
+        run_id, score AS threshold,
+        count(*) FILTER (actual = 1) AS tied_positives,
+        count(*) FILTER (actual = 0) AS tied_negatives,
+        (sum(tied_positives) OVER descending)::BIGINT AS tp,
+        (sum(tied_negatives) OVER descending)::BIGINT AS fp,
+        (sum(tied_positives) OVER (PARTITION BY run_id))::BIGINT AS n_positive,
+        (sum(tied_negatives) OVER (PARTITION BY run_id))::BIGINT AS n_negative
+    FROM used GROUP BY run_id, score
+    WINDOW descending AS (PARTITION BY run_id ORDER BY score DESC ROWS UNBOUNDED PRECEDING)
 ),
-points AS (SELECT DISTINCT * EXCLUDE (actual, predicted) FROM flagging),
 areas AS (
     SELECT
         run_id, n_positive, n_negative,
-        sum(tp - tied_positives / 2) FILTER (actual = 0) / nullif(n_positive * n_negative, 0)
-            AS roc_auc
-    FROM flagging GROUP BY run_id, n_positive, n_negative
+        sum(tied_positives * (n_negative - fp + tied_negatives / 2))
+            / nullif(n_positive * n_negative, 0) AS roc_auc
+    FROM points GROUP BY run_id, n_positive, n_negative
 )"""
 
 TRAIN_TEST_ACCURACY = """
@@ -91,7 +92,8 @@ UNION ALL SELECT DISTINCT run_id, 0, NULL, 0, 0, 0, 0 FROM curves
 PR_AUC = f"""
 WITH {_POINTS}
 SELECT run_id, count(*) AS n_rows, n_positive, avg(tp / (tp + fp)) FILTER (actual = 1) AS pr_auc
-FROM flagging GROUP BY run_id, n_positive
+FROM (SELECT *, score AS threshold FROM used) JOIN points USING (run_id, threshold)
+GROUP BY run_id, n_positive
 """
 
 BEST_F1_THRESHOLDS = f"""

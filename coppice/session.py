@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -53,3 +53,8 @@ def side_by_side(
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side and return their results in order."""
+    return side_by_side(spark, lambda step: step(), steps)
