@@ -65,7 +65,7 @@ def _drill(store: Store, finalists: DataFrame, release: str) -> dict:
     restored = releases.roll_back(store, finalists).first()
     log.info("after the rollback, production is version %s", restored.version_after)
     return {
-        "new_version": promoted.version_after,
+        "new_version": promoted.new_version,
         "status": restored.status,
         "version_after": restored.version_after,
     }

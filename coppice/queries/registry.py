@@ -58,9 +58,8 @@ def promote_best_run(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every model's best run, registered as a new version and made production."""
     store = _copy(spark, data_folder)
     promoted = releases.promote(store, releases.releasable_runs(store), "best-runs")
-    return promoted.withColumnsRenamed(
-        {"version_before": "previous_version", "version_after": "new_version"}
-    )
+    previous_version = F.col("version_before").alias("previous_version")
+    return promoted.select("model_name", "run_id", "accuracy", previous_version, "new_version")
 
 
 def promote_runner_up(spark: SparkSession, data_folder: str) -> DataFrame:

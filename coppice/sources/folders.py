@@ -28,6 +28,10 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.getFileStatus(self._path).isFile()
 
+    def full_path(self) -> str:
+        """The path with its scheme and host."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def absolute_path(self) -> str:
         """The path from the file system's root, without scheme and host."""
         return self._file_system.makeQualified(self._path).toUri().getPath()

@@ -44,9 +44,10 @@ class Store:
         table.append(rows.join(table.read(), key, "left_anti"))
 
     def locate(self, model_path: str) -> str:
-        """Where an artifact lies. Relative paths start at the root, so a store can be moved."""
+        """An artifact's full path, valid from any store. Relative paths start at the root."""
         is_absolute = model_path.startswith("/") or urlsplit(model_path).scheme
-        return model_path if is_absolute else f"{self.root}/{model_path}"
+        path = model_path if is_absolute else f"{self.root}/{model_path}"
+        return Location(self.spark, path).full_path()
 
     def copy_to(self, root: str, *names: str, borrow: Sequence[str] = ()) -> "Store":
         """Copy the named tables, or all of them, into another store and return that.

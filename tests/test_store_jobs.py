@@ -18,7 +18,7 @@ from coppice.sources.frames import read_table
 from coppice.sources.models import load_model
 from coppice.sources.store import Store
 from coppice.sources.tables import Table
-from coppice.tasks import FLOWER, Candidate
+from coppice.tasks import FLOWER, FRAUD, Candidate
 from tests.support import Stop, assert_matches_sql, at, frame, run_sql, stop_before_writing, tuples
 
 QUICK = replace(FLOWER, candidates=(Candidate(1, 1), Candidate(5, 3)))
@@ -54,10 +54,14 @@ def store(spark, folder):
 
 def test_release_then_promote_the_runner_up_then_roll_back(store):
     candidates = releases.releasable_runs(store)
-    assert tuples(releases.promote(store, candidates, "first")) == [("m", "c", 0.8167, None, 1)]
-    assert tuples(releases.promote(store, candidates, "second", place=2)) == [("m", "b", 0.8, 1, 2)]
+    assert tuples(releases.promote(store, candidates, "first")) == [("m", "c", 0.8167, 1, None, 1)]
+    assert tuples(releases.promote(store, candidates, "second", place=2)) == [
+        ("m", "b", 0.8, 2, 1, 2)
+    ]
     assert tuples(releases.roll_back(store, candidates)) == [("m", "c", "rolled_back", 2, 1)]
     assert tuples(releases.roll_back(store, candidates)) == [("m", "c", "rolled_back", 1, 1)]
+    repeated = releases.promote(store, candidates, "second", place=2)
+    assert tuples(repeated, "new_version", "version_after") == [(2, 1)]
     assert tuples(store.model_versions.read(), "version", "model_path") == [(1, "p/c"), (2, "p/b")]
     assert tuples(store.alias_events.read(), "event_id", "version") == [(1, 1), (2, 2), (3, 1)]
 
@@ -70,7 +74,7 @@ def test_a_promotion_that_was_stopped_registers_nothing_twice(store):
 
     for _ in range(2):
         assert tuples(releases.promote(store, candidates, "spring")) == [
-            ("m", "c", 0.8167, None, 1)
+            ("m", "c", 0.8167, 1, None, 1)
         ]
     assert store.model_versions.read().count() == store.alias_events.read().count() == 1
 
@@ -105,6 +109,7 @@ def test_an_import_keeps_what_aliases_resolve_to_and_happens_once(spark, odd, st
     for _ in range(2):
         releases.import_registry(source, target)
     assert targets(target) == targets(source)
+    assert load_model(target, FRAUD.address()).version == 1
     assert target.model_versions.read().count() == source.model_versions.read().count()
 
     store.model_versions.append(source.model_versions.read().limit(1))
@@ -193,8 +198,11 @@ def test_a_tracked_release_joins_the_existing_store_and_can_be_repeated(spark, t
     assert sorted(Path(folder).rglob("*")) == files
 
     best = result.where("is_best").first()
-    for address in (FLOWER.address(), f"runs:/{best.run_id}/model", store.locate(best.model_path)):
+    for address in (FLOWER.address(), f"runs:/{best.run_id}/model", best.model_path):
         assert load_model(store, address).classifier.model.getNumTrees == 5
+    imported = Store(spark, f"{folder}/imported")
+    releases.import_registry(store, imported)
+    assert load_model(imported, FLOWER.address()).classifier.model.getNumTrees == 5
 
 
 def test_tied_candidates_rank_in_the_store_as_they_did_in_the_sweep(spark, tiny, folder):
