@@ -5,11 +5,15 @@ symbols, the newest in the lowest bits. Symbols count from 1. Zeroing the oldest
 to fall back on, and zeroing the newest gives its context.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coppice.errors import InputError
 from coppice.llm.arrays import find_sorted, mix, ranges
 from coppice.llm.documents import stacked
 from coppice.sources.folders import checkpoint
@@ -63,29 +67,42 @@ def estimate(counts: DataFrame, order: int) -> DataFrame:
     return stacked(entries)
 
 
-class ModelPart:
-    """What scores the n-grams whose previous symbol leaves this remainder, as two arrays.
+def model_parts(
+    entries: DataFrame, order: int, n_symbols: int, max_entries: int
+) -> Iterator["ModelPart"]:
+    """The stored entries in parts of at most `max_entries`, besides the unigrams that all have.
 
-    Every lookup for an n-gram has either that previous symbol or none. A model too large for one
-    broadcast is thus cut into parts whose log probabilities add up exactly.
+    Every lookup for an n-gram is a unigram, or lies in the slice of its language and its previous
+    symbol. Parts hold whole slices, so their log probabilities add up to those of the whole model.
     """
+    previous = F.shiftright("key", SYMBOL_BITS).bitwiseAND(_SYMBOL_MASK)
+    slice_of_key = F.shiftleft(F.shiftright("key", _LANGUAGE_SHIFT), SYMBOL_BITS) + previous
+    starts, room = [0], max_entries
+    for number, size in sorted(entries.where(previous > 0).groupBy(slice_of_key).count().collect()):
+        if size > max_entries:
+            raise InputError(f"one word has {size:,} n-grams; lower the order or the vocabulary")
+        if size > room:
+            starts, room = [*starts, number], max_entries
+        room -= size
+    for start, end in pairwise([*starts, 1 << 62]):
+        own = entries.where((previous == 0) | slice_of_key.between(start, end - 1)).toArrow()
+        yield ModelPart(own, range(start, end), order, n_symbols)
+
+
+class ModelPart:
+    """What scores the n-grams of some slices: the sorted hashes of its keys, and their values."""
 
-    def __init__(
-        self, entries: DataFrame, order: int, n_symbols: int, part: int = 0, n_parts: int = 1
-    ) -> None:
-        previous = F.shiftright("key", SYMBOL_BITS).bitwiseAND(_SYMBOL_MASK)
-        owner = (previous + F.shiftright("key", _LANGUAGE_SHIFT)) % n_parts
-        own: pa.Table = entries.where((previous == 0) | (owner == part)).toArrow()
-        hashes = mix(own["key"].to_numpy())
+    def __init__(self, entries: pa.Table, slices: range, order: int, n_symbols: int) -> None:
+        hashes = mix(entries["key"].to_numpy())
         by_hash = np.argsort(hashes)
-        self._hashes, self._values = hashes[by_hash], own["value"].to_numpy()[by_hash]
-        self._order, self._n_symbols, self._part, self._n_parts = order, n_symbols, part, n_parts
+        self._hashes, self._values = hashes[by_hash], entries["value"].to_numpy()[by_hash]
+        self._slices, self._order, self._n_symbols = slices, order, n_symbols
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The natural log probability of each n-gram's newest symbol; 0 for those of other parts."""
+        """The natural log probability of each n-gram's newest symbol; 0 if another part has it."""
         grams, places = np.unique(grams, return_inverse=True)
-        previous = grams >> SYMBOL_BITS & _SYMBOL_MASK
-        is_own = (previous + (grams >> _LANGUAGE_SHIFT)) % self._n_parts == self._part
+        slices = (grams >> _LANGUAGE_SHIFT << SYMBOL_BITS) + (grams >> SYMBOL_BITS & _SYMBOL_MASK)
+        is_own = (slices >= self._slices.start) & (slices < self._slices.stop)
         logs = np.zeros(len(grams))
         logs[is_own] = np.log(self._probabilities(grams[is_own], self._order))
         return logs[places]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from coppice.errors import InputError
 from coppice.llm.arrays import count_pairs, mix, ranges, row_of_each, row_sums, window_hashes
 from coppice.llm.documents import one_row_per_id, stacked
-from coppice.llm.kneser_ney import MAX_ORDER, ModelPart, estimate
+from coppice.llm.kneser_ney import MAX_ORDER, ModelPart, estimate, model_parts
 from coppice.llm.shared import Shared
 from coppice.llm.texts import Columns, Words, as_bytes, byte_class, per_chunk, per_text, split_words
 from coppice.llm.word_classes import WordClasses
@@ -150,12 +150,8 @@ def _log_probabilities(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
     partial = per_chunk(count, "gram long, n long", docs.select("text", "lang"))
     entries = checkpoint(estimate(partial.groupBy("gram").agg(F.sum("n").alias("n")), order))
-    n_parts = entries.count() // ENTRIES_PER_PART + 1
-    parts = [
-        scored_by(Shared(spark, ModelPart(entries, order, alphabet.n_symbols, part, n_parts)))
-        for part in range(n_parts)
-    ]
-    logs = stacked(parts)
+    parts = model_parts(entries, order, alphabet.n_symbols, ENTRIES_PER_PART)
+    logs = stacked([scored_by(Shared(spark, part)) for part in parts])
     return logs.groupBy("doc_id").agg(F.sum("log").alias("log_probability"))
 
 
