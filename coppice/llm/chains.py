@@ -8,7 +8,7 @@ import numpy as np
 from coppice.llm.adam import Adam
 
 N_STEPS = 300
-SPARSE_PENALTY = 0.3
+SPARSE_PENALTY = 0.7
 DENSE_PENALTY = 0.01
 
 

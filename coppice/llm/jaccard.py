@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.errors import InputError
+from coppice.functions.text import named
 from coppice.llm.arrays import bounds_of, ranges, row_sums, run_starts, window_hashes
 from coppice.llm.components import connected_components
 from coppice.llm.documents import broadcast_if_small, one_row_per_id
@@ -94,7 +95,7 @@ def without_near_copies(docs: DataFrame, similarity: Similarity = Similarity())
     groups = similar_groups(docs, similarity, count_links=False)
     copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     kept = one_row_per_id(docs).join(broadcast_if_small(copies), "doc_id", "left_anti")
-    return kept.select(*docs)
+    return kept.select(*map(named, docs.columns))
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

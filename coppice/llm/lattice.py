@@ -28,7 +28,7 @@ class Vocabulary:
         rarest = min(weights.values())
         weights = {bytes([byte]): rarest for byte in range(256)} | dict(weights)
         self.pieces = sorted(weights)
-        shares = np.array([weights[piece] for piece in self.pieces])
+        shares = np.array([weights[piece] for piece in self.pieces], float)
         shares *= (1 - PRIOR_END_PROBABILITY) / shares.sum()
         self.prior = np.concatenate([[-np.inf], np.log([PRIOR_END_PROBABILITY, *shares])])
 

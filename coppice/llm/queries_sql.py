@@ -11,10 +11,16 @@ windows AS (
         unnest([words[i:i + 12] FOR i IN range(1, greatest(len(words) - 12, 1) + 1)]) AS passage
     FROM items WHERE len(words) > 0
 ),
+placed AS (SELECT doc_id, unnest(range(len(words))) AS start, unnest(words) AS word FROM docs),
+onward AS (
+    SELECT doc_id, start, list(word) OVER (
+        PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING
+    ) AS words
+    FROM placed
+),
 passages AS (
-    SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS start,
-        unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS passage
-    FROM docs, (SELECT DISTINCT width FROM windows)
+    SELECT doc_id, start, width, words[1:width] AS passage
+    FROM onward, (SELECT DISTINCT width FROM windows)
 ),
 hit_words AS (
     SELECT doc_id, item_id, unnest(range(start, start + width)) AS place
@@ -35,11 +41,15 @@ NEAR_COPY_GROUPS = rf"""
 WITH RECURSIVE docs AS (
     SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ),
+placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(range(len(words))) AS start, unnest(words) AS word
+    FROM docs
+),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([
-        array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 3, 1) + 1)
-    ]) AS shingle
-    FROM docs WHERE len(words) > 0
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING
+    ) AS shingle
+    FROM placed QUALIFY start <= greatest(n_words - 4, 0)
 ),
 sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),
 shared AS (
