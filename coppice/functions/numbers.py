@@ -45,15 +45,32 @@ def fixed_point(number: Column, places: int) -> Column:
     """Text with 1 to 6 decimals, rounded by the double's exact binary value, halves to even.
 
     `format_string` and `bround` both round the shortest decimal spelling instead, which is wrong
-    for values such as 0.00015 that lie just beside a half. Beyond 2^63, the digits after the
-    first 17 are printed as zeros.
+    for values such as 0.00015 that lie just beside a half.
     """
     size = F.abs(number)
     decimals = _rounded_product(size % 1.0, 10**places) / 10**places
     digits = F.floor(size) + decimals.cast(f"decimal({places + 1},{places})")
     sign = F.when(number.cast("string").startswith("-"), "-").otherwise("")
-    huge = F.format_string(f"%.{places}f", number)
-    return F.when(size < 2.0**63, F.concat(sign, digits.cast("string"))).otherwise(huge)
+    huge = F.concat(_whole_digits(finite_or_null(size)), F.lit("." + "0" * places))
+    return F.concat(sign, F.when(size < 2.0**63, digits.cast("string")).otherwise(huge))
+
+
+def _whole_digits(size: Column) -> Column:
+    """All digits of a double too large for a bigint, by doubling its mantissa in groups of 18."""
+    n_doublings = (F.floor(F.log2(size)) - 58).cast("int")
+    mantissa = (size / F.pow(2.0, n_doublings)).cast("bigint")
+    groups = F.array_append(F.array_repeat(F.lit(0).cast("bigint"), 17), mantissa)
+
+    def doubled(groups: Column, _: Column) -> Column:
+        def with_carry(group: Column, place: Column) -> Column:
+            carry = F.when(2 * F.get(groups, place + 1) >= 10**18, 1).otherwise(0)
+            return 2 * group % 10**18 + carry
+
+        return F.transform(groups, with_carry)
+
+    groups = F.aggregate(F.sequence(F.lit(1), n_doublings), groups, doubled)
+    padded = F.transform(groups, lambda group: F.lpad(group.cast("string"), 18, "0"))
+    return F.ltrim(F.array_join(padded, ""), F.lit("0"))
 
 
 def _rounded_product(fraction: Column, unit: int) -> Column:

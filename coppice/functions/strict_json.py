@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from coppice.functions.long_json import NUMBER, abridged
 from coppice.functions.numbers import finite_or_null
 from coppice.functions.text import matches
 
-JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# The JVM's parser refuses numbers with more digits, deeper nesting and longer keys than these.
+_MAX_DIGITS, _MAX_DEPTH, _MAX_KEY_LENGTH = 1000, 1000, 50_000
 
 _SEAL = "_seal"
 _BROKEN = "_broken"
@@ -20,6 +23,27 @@ _STRICT = {
 }
 
 
+def within_parser_limits(body: Column, keys: Sequence[str]) -> Column:
+    """The body itself or, if the parser might refuse it for its size, a short one to the same effect.
+
+    Only such bodies are sent to Python. A number's digits come in at most three runs.
+    """
+    size = F.octet_length(body)
+    is_outsized = (size > _MAX_DIGITS) & (
+        (size > _MAX_KEY_LENGTH)
+        | body.rlike(f"[0-9]{{{_MAX_DIGITS // 3}}}")
+        | (F.regexp_count(body, F.lit(r"[\[{]")) > _MAX_DEPTH // 2)
+    )
+
+    @F.arrow_udf("string")
+    def shortened(bodies: pa.Array) -> pa.Array:
+        if bodies.null_count == len(bodies):
+            return bodies
+        return pa.array([text and abridged(text, keys) for text in bodies.to_pylist()], bodies.type)
+
+    return F.when(is_outsized, shortened(F.when(is_outsized, body))).otherwise(body)
+
+
 def parse_sealed(body: Column, keys: Sequence[str]) -> Column:
     """Parse a body, followed by its own checksum, for `sealed_object` to judge.
 
@@ -47,4 +71,4 @@ def sealed_object(body: Column, parsed: Column) -> Column:
 
 def json_number(text: Column) -> Column:
     """The double that the text spells in JSON; null if it spells none or is not finite."""
-    return F.when(matches(text, JSON_NUMBER), finite_or_null(text.try_cast("double")))
+    return F.when(matches(text, NUMBER), finite_or_null(text.try_cast("double")))

@@ -1,4 +1,4 @@
-"""Whole-text matching, padding and constant lists of text."""
+"""Whole-text matching, padding, constant lists of text and columns by their exact name."""
 
 import json
 from collections.abc import Sequence
@@ -30,3 +30,8 @@ def pad_right(text: Column, width: int) -> Column:
 def text_array(values: Sequence[str]) -> Column:
     """A constant array that is one expression however long it is; Catalyst folds it."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
+def named(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.strict_json import json_number, parse_sealed, sealed_object
+from coppice.functions.strict_json import (
+    json_number,
+    parse_sealed,
+    sealed_object,
+    within_parser_limits,
+)
 from coppice.operators.classifier import Classifier, class_name
 from coppice.operators.relational import with_computed_once
 
@@ -20,7 +25,7 @@ def parse_requests(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
     field must be there (else `<field>:missing`) and hold a finite JSON number, bare or quoted
     (else `<field>:not_a_number`). Other keys are ignored.
     """
-    body, record = F.col("body"), F.col("_record")
+    body, record = F.col("_body"), F.col("_record")
 
     def error(name: str) -> Column:
         has_key = F.array_contains(F.json_object_keys(body), name)
@@ -29,7 +34,9 @@ def parse_requests(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     texts = F.col("_texts")
     numbers = F.struct(*[json_number(texts[name]).alias(name) for name in fields])
-    parsed = with_computed_once(requests, "_parsed", parse_sealed(body, fields))
+    readable = within_parser_limits(F.col("body"), fields)
+    parsed = with_computed_once(requests, "_body", readable)
+    parsed = with_computed_once(parsed, "_parsed", parse_sealed(body, fields))
     parsed = parsed.withColumn("_texts", sealed_object(body, F.col("_parsed")))
     parsed = with_computed_once(parsed, "_record", F.when(texts.isNotNull(), numbers))
     errors = F.when(record.isNull(), F.array(F.lit("body:malformed"))).otherwise(

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from coppice.functions import strict_json
 from coppice.functions.addresses import address_form
 from coppice.functions.csv_fields import split_fields, typed
 from coppice.functions.numbers import fixed_point, fraction_order, wide_product
@@ -32,12 +33,13 @@ def test_fixed_point_rounds_by_the_exact_binary_value(spark, places):
     halves = [(step + 0.5) / 10**places for step in range(2000)]
     beside = [math.nextafter(half, direction) for half in halves[:200] for direction in (0, 9)]
     values = [*halves, *beside, 0.90625, 0.03125, 0.99995, 9.99995, -0.0, -1e-9, 5e-324, 2.0**62]
+    values += [2.0**63, -(2.0**70), math.nextafter(2.0**200, 0), 1e23, 1.7976931348623157e308]
     printed = evaluate(spark, lambda x: fixed_point(x, places), "double", values)
     assert printed == [f"{value:.{places}f}" for value in values]
 
 
 @few_large_examples
-@given(st.lists(st.floats(-1e18, 1e18), min_size=50, max_size=100))
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=50, max_size=100))
 def test_fixed_point_agrees_with_python(spark, values):
     printed = evaluate(spark, lambda x: fixed_point(x, 4), "double", values)
     assert printed == [f"{value:.4f}" for value in values]
@@ -115,7 +117,9 @@ def errors_by_pythons_parser(body, fields):
     return [f"{name}:{'not_a_number' if name in record else 'missing'}" for name in failing]
 
 
-def test_damaged_requests_are_judged_as_by_pythons_parser(spark):
+@pytest.mark.parametrize("key_limit", [50_000, 0], ids=["in the JVM", "as if outsized"])
+def test_damaged_requests_are_judged_as_by_pythons_parser(spark, monkeypatch, key_limit):
+    monkeypatch.setattr(strict_json, "_MAX_KEY_LENGTH", key_limit)
     draw = random.Random(0)
     intact = ['{"a": 1.5, "b": "2e1"}', '{"x":{"a":[1,null]},"a":-0,"y":"\\u00e9\\n","b":7,"a":3}']
     splinters = [*"{}[]\",:' \\.e-+0\n\t\x00\x0b\u00a0\ufeff"]
@@ -127,7 +131,8 @@ def test_damaged_requests_are_judged_as_by_pythons_parser(spark):
             spot = draw.randrange(len(text) + 1)
             text[spot : spot + draw.randrange(2)] = draw.choice(["", *splinters])
         bodies.append("".join(text))
-    parsed = parse_requests(frame(spark, "body string", [(body,) for body in bodies]), ["a", "b"])
+    padded = [(body if key_limit else body.rjust(1001),) for body in bodies]
+    parsed = parse_requests(frame(spark, "body string", padded), ["a", "b"])
     for row in parsed.collect():
         assert row.errors == errors_by_pythons_parser(row.body, ["a", "b"]), repr(row.body)
         assert row.is_valid == (not row.errors)
