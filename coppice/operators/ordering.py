@@ -25,7 +25,7 @@ def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column]
 ) -> DataFrame:
     """For each amount add `<name>`, its sum up to the row, and `<name>_total`, the group's sum."""
-    sliced = _in_slices(rows, keys, order)
+    sliced, n_slices = _in_slices(rows, keys, order)
     piece = Window.partitionBy(_SLICE, *keys).orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     throughout = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -33,7 +33,7 @@ def running_totals(
     for name, amount in amounts.items():
         sums[name] = F.sum(amount).over(so_far)
         sums[f"{name}_total"] = F.sum(amount).over(throughout)
-    if _is_one_slice(sliced):
+    if n_slices == 1:
         return sliced.withColumns(sums).drop(_SLICE)
 
     group = Window.partitionBy(*keys)
@@ -45,7 +45,7 @@ def running_totals(
         *[F.sum(amount).alias(name) for name, amount in amounts.items()]
     )
     return (
-        _with_carry(_by_slice(sliced).withColumns(sums), summaries, keys, elsewhere)
+        _with_carry(_by_slice(sliced, n_slices).withColumns(sums), summaries, keys, elsewhere)
         .withColumns({name: F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0)) for name in sums})
         .drop(_SLICE, "_carry")
     )
@@ -67,37 +67,36 @@ def neighbours(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str] = ()
 ) -> DataFrame:
     """Add `previous` and `next`: the `order` and `values` columns of the adjacent rows, or null."""
-    sliced = _in_slices(rows, keys, order)
+    sliced, n_slices = _in_slices(rows, keys, order)
     row = F.struct(*order, *values)
     piece = Window.partitionBy(_SLICE, *keys).orderBy(*order)
     adjacent = {"previous": F.lag(row).over(piece), "next": F.lead(row).over(piece)}
-    if _is_one_slice(sliced):
+    if n_slices == 1:
         return sliced.withColumns(adjacent).drop(_SLICE)
 
     group = Window.partitionBy(*keys).orderBy(_SLICE)
     across = {"previous": F.lag("last").over(group), "next": F.lead("first").over(group)}
     ends = sliced.groupBy(_SLICE, *keys).agg(F.min(row).alias("first"), F.max(row).alias("last"))
     return (
-        _with_carry(_by_slice(sliced).withColumns(adjacent), ends, keys, across)
+        _with_carry(_by_slice(sliced, n_slices).withColumns(adjacent), ends, keys, across)
         .withColumns({name: F.coalesce(name, f"_carry.{name}") for name in adjacent})
         .drop(_SLICE, "_carry")
     )
 
 
-def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Range bounds come from a sample, so the checkpoint fixes them for both later readers."""
-    ranged = rows.repartitionByRange(*keys, *order)
-    return checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
-
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, int]:
+    """The rows with their slice, and the number of slices, which is one for a small input.
 
-def _is_one_slice(sliced: DataFrame) -> bool:
-    """Adaptive execution merges the slices of a small input into one, which has no cuts."""
-    return sliced.rdd.getNumPartitions() <= 1
+    Range bounds come from a sample, so the checkpoint fixes them for both later readers.
+    """
+    ranged = rows.repartitionByRange(*keys, *order)
+    sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    return sliced, max((last + 1 for (last,) in sliced.select(_SLICE).tail(1)), default=1)
 
 
-def _by_slice(sliced: DataFrame) -> DataFrame:
+def _by_slice(sliced: DataFrame, n_slices: int) -> DataFrame:
     """Tell the planner that a slice is a partition. Each task then fetches a single block."""
-    return sliced.repartitionById(sliced.rdd.getNumPartitions(), _SLICE)
+    return sliced.repartitionById(n_slices, _SLICE)
 
 
 def _with_carry(
