@@ -29,7 +29,9 @@ _OPTIONS = {
     "calls": {"help": "Parquet table of tracking calls"},
     "data": {"help": "folder that holds the standard tables as <name>.parquet"},
     "files": {"help": "a folder of files, or a *.parquet table of path and content"},
+    "ids": {"help": "columns that name rows and are no features, separated by commas"},
     "interval": {"help": "keep running, a batch every e.g. '1 minute'; else end when caught up"},
+    "label": {"help": "the column to predict"},
     "metric": {"help": "the logged metric that ranks the runs"},
     "model_name": {"help": "name of a registered model"},
     "name": {"help": "name of a function in coppice.queries, such as roc_auc"},

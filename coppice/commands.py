@@ -9,14 +9,14 @@ from coppice.catalog import QUERIES
 from coppice.errors import InputError
 from coppice.operators import csv_tables
 from coppice.operators.pins import compare_with_pins
-from coppice.plans import flowers, fraud, releases, serving, sweeps, tracking
+from coppice.plans import any_table, flowers, fraud, imbalance, releases, serving, sweeps, tracking
 from coppice.plans.files import load_csv_files, pin_files
 from coppice.plans.review import review_production
 from coppice.plans.tracked_sweeps import train_and_release
 from coppice.sources import schemas
 from coppice.sources.data_folders import open_data_folder
 from coppice.sources.frames import read_parquet
-from coppice.sources.inputs import Records, read_input
+from coppice.sources.inputs import Records, read_any_table, read_input
 from coppice.sources.store import Store
 from coppice.sources.tables import Table
 from coppice.streaming import loading, monitoring
@@ -67,6 +67,33 @@ def fraud_compare(spark: SparkSession, table: str, output: str, rows: str | None
     return fraud.train_and_compare(read_input(spark, table, FRAUD), output, new_rows)
 
 
+def fraud_release(
+    spark: SparkSession, table: str, store: str, release: str, rows: str | None = None
+) -> tuple:
+    """Log the five fraud forests as runs, report on the best, release it and score new rows."""
+    new_rows = _rows_to_score(spark, rows) if rows else None
+    done = fraud.train_and_release(
+        read_input(spark, table, FRAUD), Store(spark, store), release, new_rows
+    )
+    shown = ("run_name", "run_id", "accuracy", "roc_auc", "is_best", "production_version")
+    return done._replace(results=done.results.select(*shown))
+
+
+def fraud_derive(spark: SparkSession, table: str, output: str) -> DataFrame:
+    """Train a fraud model that derives a night flag and the log distance, and score all rows."""
+    return fraud.train_with_derived_features(read_input(spark, table, FRAUD), output)
+
+
+def fraud_oversample(spark: SparkSession, table: str, output: str) -> DataFrame:
+    """Write the labelled transactions' vectors, balanced with synthetic ones."""
+    return imbalance.oversample(read_input(spark, table, FRAUD), output)
+
+
+def fraud_remedies(spark: SparkSession, table: str) -> DataFrame:
+    """Compare class weights, synthetic rows and a tuned threshold on one test set."""
+    return imbalance.compare_remedies(read_input(spark, table, FRAUD))
+
+
 def fraud_train_and_score(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Train on all labelled transactions and score the others."""
     return fraud.train_and_score(read_input(spark, table, FRAUD), output)
@@ -85,6 +112,12 @@ def flower_train_pinned(
     return flowers.train_from_pinned_files(folder, pinned, output, prefix)
 
 
+def train_table(spark: SparkSession, table: str, label: str, output: str, ids: str = "") -> tuple:
+    """Compare four forests on the numeric columns of any labelled table, and keep the best."""
+    id_columns = ids.split(",") if ids else []
+    return any_table.train_and_compare(read_any_table(spark, table), label, id_columns, output)
+
+
 def cross_validate(spark: SparkSession, task: Task, table: str, output: str) -> DataFrame:
     """Choose among a task's forests by five-fold cross-validation, and save the best."""
     return sweeps.cross_validate(read_input(spark, table, task), task, output)

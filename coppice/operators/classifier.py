@@ -1,7 +1,8 @@
 """A fitted classifier together with its preprocessing: raw columns in, answers out."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.ml import Transformer
@@ -10,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.text import text_array
+from coppice.operators.cleaning import with_derived
 from coppice.operators.leaf_masks import LeafMasks
 from coppice.operators.preprocessing import Preprocessor
 from coppice.operators.relational import with_computed_once
-from coppice.operators.trees import MAX_NODES, Trees, as_lists, as_matrix
+from coppice.operators.trees import Trees, as_lists, as_matrix
+from coppice.tasks import Derivation
 
 # The columns that Spark ML models read and write here; the outputs not needed are switched off.
 FEATURES, PROBABILITY = "_features", "_probability"
@@ -21,10 +24,16 @@ FEATURES, PROBABILITY = "_features", "_probability"
 
 @dataclass(frozen=True)
 class Classifier:
-    """Preprocessing followed by a forest in array form or any probabilistic Spark ML model."""
+    """Derived columns, preprocessing, and a forest in array form or any Spark ML classifier.
+
+    `fit_keys` are the keys of the rows that it was fitted on, if those were a bounded sample.
+    """
 
     preprocessor: Preprocessor
     model: Trees | Transformer
+    derivations: tuple[Derivation, ...] = ()
+    class_names: tuple[str, ...] = ()
+    fit_keys: DataFrame | None = None
 
     def score(self, rows: DataFrame, threshold: float | None = None, suffix: str = "") -> DataFrame:
         """Add `probability`, one value per class, and `prediction` to a batch or a stream.
@@ -37,13 +46,27 @@ class Classifier:
         return scored.withColumn(f"prediction{suffix}", predicted_class(F.col(name), threshold))
 
     def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add just the array of class probabilities, under the given name."""
+        """Add the derived columns and, under the given name, the array of class probabilities."""
+        rows = with_derived(rows, self.derivations)
         vector = self.preprocessor.vector(rows)
         if isinstance(self.model, Trees):
-            return rows.withColumn(name, _forest_probability(rows.sparkSession, self.model, vector))
+            return rows.withColumn(name, self._forest_probability(vector))
         answered = self.model.transform(rows.withColumn(FEATURES, array_to_vector(vector)))
         return answered.withColumn(name, vector_to_array(PROBABILITY)).drop(FEATURES, PROBABILITY)
 
+    @cached_property
+    def _forest_probability(self) -> Callable[[Column], Column]:
+        """The forest, whose size was checked when it was grown or loaded, is broadcast once."""
+        scorer = LeafMasks.of(self.model) or self.model
+        # Broadcasts pickle classes by name, so only the plain fields go this way.
+        rebuild, fields = type(scorer), SparkSession.active().sparkContext.broadcast(tuple(scorer))
+
+        @F.arrow_udf("array<double>")
+        def probabilities(vectors: pa.Array) -> pa.Array:
+            return as_lists(rebuild(*fields.value).probabilities(as_matrix(vectors)))
+
+        return probabilities
+
 
 def predicted_class(probability: Column, threshold: float | None = None) -> Column:
     """The most probable class, the lowest on ties; or 1 where class 1 exceeds a `threshold`."""
@@ -55,18 +78,3 @@ def predicted_class(probability: Column, threshold: float | None = None) -> Colu
 def class_name(index: Column, names: Sequence[str]) -> Column:
     """The name of a class by its index from 0; null for an index without one."""
     return F.get(text_array(names), index)
-
-
-def _forest_probability(spark: SparkSession, trees: Trees, vector: Column) -> Column:
-    """The class probabilities of a feature vector. Each executor gets the forest once."""
-    if len(trees.tree) > MAX_NODES:
-        raise ValueError(f"a forest of more than {MAX_NODES:,} nodes is too large to broadcast")
-    scorer = LeafMasks.of(trees) or trees
-    # Broadcasts pickle classes by name, so only the plain fields go this way.
-    rebuild, fields = type(scorer), spark.sparkContext.broadcast(tuple(scorer))
-
-    @F.arrow_udf("array<double>")
-    def probabilities(vectors: pa.Array) -> pa.Array:
-        return as_lists(rebuild(*fields.value).probabilities(as_matrix(vectors)))
-
-    return probabilities(vector)

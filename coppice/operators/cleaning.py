@@ -10,9 +10,10 @@ from pyspark.sql.types import NumericType
 
 from coppice.errors import InputError
 from coppice.functions.numbers import finite_or_null, is_finite
+from coppice.functions.text import named
 from coppice.operators.relational import without_copies
 from coppice.sources.frames import spread
-from coppice.tasks import Task
+from coppice.tasks import Derivation, Task
 
 
 def require_columns(rows: DataFrame, columns: Sequence[str], numeric: Sequence[str] = ()) -> None:
@@ -26,6 +27,14 @@ def require_columns(rows: DataFrame, columns: Sequence[str], numeric: Sequence[s
         raise InputError(f"these columns must be numeric: {', '.join(mistyped)}")
 
 
+def with_derived(rows: DataFrame, derivations: Sequence[Derivation]) -> DataFrame:
+    """Add the columns that are worked out from raw numeric ones."""
+    if not derivations:
+        return rows
+    require_columns(rows, (), [derivation.source for derivation in derivations])
+    return rows.withColumns({derivation.name: F.expr(derivation.sql) for derivation in derivations})
+
+
 def has_label(task: Task) -> Column:
     """Whether the label is one of the task's classes; never null."""
     label = F.col(task.label)
@@ -34,8 +43,8 @@ def has_label(task: Task) -> Column:
 
 def has_all_features(task: Task) -> Column:
     """Whether every feature is there and every number is finite; never null."""
-    filled = [F.col(name).isNotNull() for name in task.features]
-    return reduce(and_, filled + [is_finite(F.col(name)) for name in task.numeric])
+    filled = [named(name).isNotNull() for name in task.features]
+    return reduce(and_, filled + [is_finite(named(name)) for name in task.numeric])
 
 
 def feature_rows(table: DataFrame, task: Task, *others: str) -> DataFrame:
@@ -80,7 +89,7 @@ def complete_rows(rows: DataFrame) -> DataFrame:
     """The rows without any null or NaN, as a filter that reaches the scan."""
     conditions = [F.lit(True)]
     for name, type_name in rows.dtypes:
-        column = F.col("`" + name.replace("`", "``") + "`")
+        column = named(name)
         conditions.append(column.isNotNull())
         if type_name in ("float", "double"):
             conditions.append(~F.isnan(column))

@@ -132,6 +132,18 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
+def common_columns(lines: DataFrame) -> list[CsvColumn]:
+    """The columns of all files together, each with the narrowest type that fits every file."""
+    types = F.collect_set(F.when(F.col("n_rows") > 0, F.col("inferred_type")))
+    found = infer_schemas(lines).groupBy("column_name").agg(F.min("column_index"), types)
+    columns = []
+    for heading, _, kinds in sorted(found.collect(), key=lambda row: (row[1], row[0])):
+        widest = "double" if set(kinds) == {"bigint", "double"} else "string"
+        kind = kinds[0] if len(kinds) == 1 else widest
+        columns.append(CsvColumn(f"column_{len(columns)}", kind, heading))
+    return columns
+
+
 def _is_file_row() -> Column:
     return F.col("line_no") == 0
 

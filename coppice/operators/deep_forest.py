@@ -1,76 +1,69 @@
-"""The forests that Spark ML cannot fit: class weights for each tree, and depths beyond 30.
+"""The forests that Spark ML cannot fit: class weights for each tree, and unlimited depth.
 
-Spark ML has one weight column for a whole forest, and fitting 300 single trees instead would
-read the data 300 times per level. Here all trees grow together, one level per Spark job, after
-Panda et al., "PLANET: Massively Parallel Learning of Tree Ensembles with MapReduce" (2009):
-
-1. Every task walks its own rows down the trees so far and counts their bootstrap draws by open
-   node, class and feature bin. Rows never move.
-2. The counts are shuffled by node and added up, and each node picks its best Gini split.
-3. Only the chosen splits are collected, and become the next level.
-
-Bootstrap samples and feature subsets come from hashes, so a task that is run again gives the same
-counts.
+Such trees keep growing with their rows, so they are fitted on a bounded sample, and Spark divides
+the work by trees. The rows are binned once into a byte per feature and shuffled to every task,
+which grows its share of the trees to their full depth. Bootstrap samples and feature subsets
+follow from the keys and the seed, so the forest is the same however the work is divided.
 """
 
-import logging
 import math
 from collections.abc import Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from typing import Iterator, NamedTuple, Tuple
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coppice.operators.trees import MAX_NODES, Trees, as_lists, as_matrix
+from coppice.errors import InputError
+from coppice.operators.trees import TREE_ROWS, Trees, as_matrix, collect_trees, too_many_nodes
 from coppice.operators.weights import DRAW_CHANCES
+from coppice.sources.folders import checkpoint
 from coppice.sources.frames import cluster_cores
 from coppice.tasks import Candidate
 
-log = logging.getLogger(__name__)
-
 N_BINS = 32
 
-# Counters that a counting task holds (128 MB); a wider level takes several passes.
-MAX_COUNTERS_PER_PASS = 2**25
-# Counters of the nodes that are decided together.
-MAX_COUNTERS_PER_SHARD = 2**19
-# Keeps a task's 32-bit counters from overflowing, and a lost task from costing hours.
-MAX_ROWS_PER_TASK = 2**24
-
-_COUNTS = "shard int, counter array<int>, draws array<int>"
-_SPLITS = "node bigint, feature bigint, threshold double, low array<double>, high array<double>"
-
 
 def grow_forest(
     examples: DataFrame,
-    n_rows: int,
     n_classes: int,
     candidate: Candidate,
     class_weights: Sequence[float] | None,
     seed: int,
 ) -> Trees:
-    """Fit a forest to `n_rows` rows of `key` (unique), `label` and `vector` (array of doubles).
+    """Fit a forest to a bounded number of rows of `key` (unique), `label` and `vector`.
 
-    Without `class_weights`, each tree balances the classes of its own bootstrap sample. Should
-    the forest reach `MAX_NODES`, the fullest nodes are split first and the rest stay leaves.
+    Without `class_weights`, each tree balances the classes of its own bootstrap sample. No tree is
+    ever cut short: a forest with more nodes than the session allows is an error.
     """
-    rules = _Rules(_bin_edges(examples), n_classes, class_weights, seed)
-    # Every task sends its own counts, so few long tasks shuffle less than many short ones.
-    rows = examples.select(row_hash(seed), "label", "vector")
-    rows = rows.coalesce(max(cluster_cores(rows), math.ceil(n_rows / MAX_ROWS_PER_TASK)))
+    edges = _bin_edges(examples)
+    n_shares = min(candidate.n_estimators, cluster_cores(examples))
+
+    @F.arrow_udf("binary")
+    def binned(vectors: pa.Array) -> pa.Array:
+        bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, as_matrix(vectors).T)])
+        return pa.array(map(bytes, bins.astype(np.uint8)), pa.binary())
+
+    def grow(rows: pa.Table) -> pa.Table:
+        hashes, labels = rows["hash"].to_numpy(), rows["label"].to_numpy()
+        bins = np.frombuffer(b"".join(rows["bins"].to_numpy()), np.uint8).reshape(len(rows), -1)
+        numbers, grown = range(rows["share"][0].as_py(), candidate.n_estimators, n_shares), []
+        for tree in numbers:
+            draws = sample_draws(hashes, tree)
+            totals = np.bincount(labels, draws, n_classes)[:, None]
+            weights = 1 / np.maximum(totals, 1) if class_weights is None else np.c_[class_weights]
+            sample = _Sample(bins, labels, draws, weights, np.random.default_rng([seed, tree]))
+            grown.append(_grow_tree(sample, totals, edges, candidate).to_arrow())
+        return pa.table({"tree": pa.array(numbers, pa.int32()), "nodes": pa.concat_arrays(grown)})
 
-    forest = _Growth(candidate.n_estimators, n_classes)
-    open_nodes, depth = forest.trees.roots, 0
-    while open_nodes.size and depth != candidate.max_depth:
-        children = forest.add(_decide_level(rows, rules, forest, open_nodes))
-        open_nodes = forest.worth_splitting(children, candidate.min_samples_split)
-        depth += 1
-    return forest.finished(rules)
+    rows = examples.select(row_hash(seed), "label", binned("vector").alias("bins"))
+    dealt = rows.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+    forest = dealt.repartitionById(n_shares, "share").groupBy("share").applyInArrow(grow, TREE_ROWS)
+    forest = checkpoint(forest)
+    if excess := too_many_nodes(forest):
+        raise InputError(f"{candidate.run_name} {excess}; allow more, or fit it on fewer rows")
+    return collect_trees(forest)
 
 
 def row_hash(seed: int) -> Column:
@@ -78,245 +71,100 @@ def row_hash(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "key").alias("hash")
 
 
-def hashed_chances(hashes: np.ndarray, salt: int) -> np.ndarray:
-    """A uniform number in [0, 1) for each hash, independent between salts (SplitMix64)."""
-    mixed = hashes.astype(np.uint64) + np.uint64((salt + 1) * 0x9E3779B97F4A7C15 % 2**64)
+def sample_draws(hashes: np.ndarray, tree: int) -> np.ndarray:
+    """How often the bootstrap sample of a tree draws each row; the mixing is SplitMix64."""
+    mixed = hashes.astype(np.uint64) + np.uint64((tree + 1) * 0x9E3779B97F4A7C15 % 2**64)
     mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return (mixed >> 11) * 2.0**-53
-
+    return np.searchsorted(DRAW_CHANCES, (mixed >> 11) * 2.0**-53, "right")
 
-def sample_draws(hashes: np.ndarray, tree: int) -> np.ndarray:
-    """How often the bootstrap sample of a tree draws each row."""
-    return np.searchsorted(DRAW_CHANCES, hashed_chances(hashes, tree), "right").astype(np.int32)
 
-
-def _bin_edges(examples: DataFrame) -> list[np.ndarray]:
-    """For each feature, the thresholds to try: its distinct quantiles, from the minimum up."""
-    quantiles = F.percentile_approx("value", [step / N_BINS for step in range(N_BINS)], 1000)
+def _bin_edges(examples: DataFrame) -> np.ndarray:
+    """For each feature its distinct exact quantiles from the minimum up, padded with infinity."""
     values = examples.select(F.posexplode("vector").alias("feature", "value"))
-    found = values.groupBy("feature").agg(quantiles).collect()
-    return [np.unique(edges) for _, edges in sorted(found)]
-
-
-@dataclass
-class _Rules:
-    """What stays fixed while a forest grows, including the layout of a node's counters.
-
-    For each class a node has one counter per edge, for the rows in the bin just above that edge;
-    then one for all its rows, and a spare one. Rows in a feature's lowest bin, such as the zeros
-    of a one-hot block, need no counting, since they are what remains.
-    """
-
-    edges: list[np.ndarray]
-    n_classes: int
-    class_weights: Sequence[float] | None
-    seed: int
-
-    def __post_init__(self) -> None:
-        sizes = [len(edges) for edges in self.edges]
-        self.first_edge = np.cumsum([0, *sizes])
-        self.edge_feature = np.repeat(np.arange(len(sizes)), sizes)
-        self.edge_value = np.concatenate(self.edges)
-        self.all_rows, self.spare = sum(sizes), sum(sizes) + 1
-        self.counters_per_node = self.n_classes * (self.spare + 1)
-
-    def counters(self, vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """For each row, the counters of a node that it adds to, padded with the spare one."""
-        columns = [np.full(len(vectors), self.all_rows)]
-        for edges, first, values in zip(self.edges, self.first_edge, vectors.T):
-            edges_below = np.searchsorted(edges, values)
-            columns.append(np.where(edges_below > 0, first + edges_below - 1, self.spare))
-        packed = np.sort(np.column_stack(columns))
-        return packed[:, packed.min(axis=0) < self.spare] + labels[:, None] * (self.spare + 1)
-
-    def weights(self, root_draws: np.ndarray) -> np.ndarray:
-        """Class weights for trees whose samples have these draws, up to a factor per tree."""
-        if self.class_weights is None:
-            return 1 / np.maximum(root_draws, 1)
-        return np.broadcast_to(self.class_weights, root_draws.shape)
-
-    def tried_features(self, nodes: np.ndarray, varies: np.ndarray) -> np.ndarray:
-        """Each node tries the root of the feature count at random, and more until one varies."""
-        width = len(self.edges)
-        turn = hashed_chances(nodes[:, None] * width + np.arange(width), self.seed)
-        last_regular = np.sort(turn)[:, math.isqrt(width) - 1]
-        first_useful = np.where(varies, turn, np.inf).min(axis=1)
-        return turn <= np.maximum(last_regular, first_useful)[:, None]
-
-
-class _Pass(NamedTuple):
-    """The open nodes that one pass decides, with the draws by class of each node's tree."""
-
-    nodes: np.ndarray
-    root_draws: np.ndarray | None
-    nodes_per_shard: int
+    feature = Window.partitionBy("feature")
+    reached = F.sum("count").over(feature.orderBy("value")) / F.sum("count").over(feature)
+    steps = values.groupBy("feature", "value").count().withColumn("step", F.ceil(reached * N_BINS))
+    quantiles = steps.groupBy("feature", "step").agg(F.min("value").alias("value"))
+    found = quantiles.groupBy("feature").agg(F.sort_array(F.collect_list("value"))).collect()
+    return np.array([own + [math.inf] * (N_BINS + 1 - len(own)) for _, own in sorted(found)])
 
 
-class _Growth:
-    """The forest so far. Until it is finished, `shares` holds each node's draws by class."""
+class _Sample(NamedTuple):
+    """What one tree learns from. Arrays by class, like `weights`, have the class first."""
 
-    def __init__(self, n_trees: int, n_classes: int) -> None:
-        roots = np.arange(n_trees)
-        self.trees = Trees(roots, *self._leaves(roots, roots, np.zeros((n_trees, n_classes))))
+    bins: np.ndarray
+    labels: np.ndarray
+    draws: np.ndarray
+    weights: np.ndarray
+    random: np.random.Generator
 
-    def add(self, splits: pa.Table) -> np.ndarray:
-        """Record the decisions of a level and return the new nodes."""
-        found = splits.sort_by("node").combine_chunks().to_batches()[0]
-        nodes = found["node"].to_numpy()
-        low, high = as_matrix(found["low"]), as_matrix(found["high"])
-        is_split = low.any(axis=1) & high.any(axis=1)
-        parents, trees = nodes[is_split], self.trees
-        children = len(trees.tree) + np.arange(2 * len(parents))
-        trees.shares[nodes] = low + high
-        trees.feature[parents] = found["feature"].to_numpy()[is_split]
-        trees.threshold[parents] = found["threshold"].to_numpy()[is_split]
-        trees.children[parents] = children.reshape(-1, 2)
-        draws = np.stack([low, high], axis=1)[is_split].reshape(-1, low.shape[1])
-        added = self._leaves(children, trees.tree[parents].repeat(2), draws)
-        self.trees = Trees(trees.roots, *map(np.concatenate, zip(trees[1:], added)))
-        return children
 
-    def worth_splitting(self, nodes: np.ndarray, min_draws: int) -> np.ndarray:
-        """The nodes with several classes and enough draws, as far as the forest has room."""
-        draws = self.trees.shares[nodes]
-        nodes = nodes[(np.count_nonzero(draws, axis=1) > 1) & (draws.sum(axis=1) >= min_draws)]
-        room = (MAX_NODES - len(self.trees.tree)) // 2
-        if len(nodes) <= room:
-            return nodes
-        log.warning("the forest has reached %s nodes and stops growing", f"{MAX_NODES:,}")
-        fullest = np.argsort(-self.trees.shares[nodes].sum(axis=1), kind="stable")
-        return np.sort(nodes[fullest[:room]])
-
-    def root_draws(self, nodes: np.ndarray) -> np.ndarray | None:
-        """The draws by class of each node's tree; unknown until the roots have been counted."""
-        trees = self.trees
-        return trees.shares[trees.tree[nodes]] if len(trees.tree) > len(trees.roots) else None
-
-    def finished(self, rules: _Rules) -> Trees:
-        """Turn draws into weighted shares. A tree that drew no row favours no class."""
-        trees = self.trees
-        weighted = trees.shares * rules.weights(trees.shares[trees.roots])[trees.tree]
-        weighted[~weighted.any(axis=1)] = 1.0
-        return trees._replace(shares=weighted / weighted.sum(axis=1, keepdims=True))
-
-    @staticmethod
-    def _leaves(nodes: np.ndarray, tree: np.ndarray, draws: np.ndarray) -> tuple:
-        feature, threshold = np.zeros(len(nodes), np.int32), np.zeros(len(nodes))
-        themselves = np.column_stack([nodes, nodes]).astype(np.int32)
-        return tree.astype(np.int32), feature, threshold, themselves, draws
-
-
-def _decide_level(rows: DataFrame, rules: _Rules, forest: _Growth, nodes: np.ndarray) -> pa.Table:
-    """The best split of each open node, in as few passes as the tasks' memory allows."""
-    context = rows.sparkSession.sparkContext
-    largest_pass = math.ceil(MAX_COUNTERS_PER_PASS / rules.counters_per_node)
-    largest_shard = math.ceil(MAX_COUNTERS_PER_SHARD / rules.counters_per_node)
-    decided = []
-    with _broadcast(context, forest.trees._replace(shares=None)) as trees:
-        for part in np.array_split(nodes, math.ceil(len(nodes) / largest_pass)):
-            nodes_per_shard = min(largest_shard, math.ceil(len(part) / cluster_cores(rows)))
-            with _broadcast(context, _Pass(part, forest.root_draws(part), nodes_per_shard)) as work:
-                decided.append(_splits(rows, rules, trees, work).toArrow())
-    return pa.concat_tables(decided)
-
-
-def _splits(rows: DataFrame, rules: _Rules, trees: Broadcast, work: Broadcast) -> DataFrame:
-    """One pass: count where the rows are, shuffle the counts by shard of nodes, and choose."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _count(batches, rules, Trees(*trees.value), _Pass(*work.value))
-
-    def choose(
-        shard: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        yield _choose(shard[0].as_py(), batches, rules, _Pass(*work.value))
-
-    counts = rows.mapInArrow(count, _COUNTS).repartitionById(cluster_cores(rows), "shard")
-    return counts.groupBy("shard").applyInArrow(choose, _SPLITS)
-
-
-@contextmanager
-def _broadcast(context: SparkContext, fields: tuple) -> Iterator[Broadcast]:
-    """Share a named tuple's plain fields with the executors for the length of a block."""
-    shared = context.broadcast(tuple(fields))
-    try:
-        yield shared
-    finally:
-        shared.destroy()
-
-
-def _count(
-    batches: Iterator[pa.RecordBatch], rules: _Rules, trees: Trees, work: _Pass
-) -> Iterator[pa.RecordBatch]:
-    """Count one task's draws for the open nodes; emit the non-zero counters shard by shard."""
-    first_counter = np.full(len(trees.tree), -1, np.int32)
-    first_counter[work.nodes] = np.arange(len(work.nodes)) * rules.counters_per_node
-    counts = np.zeros(len(work.nodes) * rules.counters_per_node, np.int32)
-    growing = np.unique(trees.tree[work.nodes]).tolist()
-    for batch in batches:
-        hashes, vectors = batch["hash"].to_numpy(), as_matrix(batch["vector"])
-        counters = rules.counters(vectors, batch["label"].to_numpy())
-        for tree in growing:
-            draws = sample_draws(hashes, tree)
-            drawn = np.flatnonzero(draws > 0)
-            firsts = first_counter.take(trees.leaves(tree, vectors, drawn))
-            drawn, firsts = drawn[firsts >= 0], firsts[firsts >= 0]
-            hit = counters.take(drawn, axis=0) + firsts[:, None]
-            np.add.at(counts, hit.ravel(), draws[drawn].repeat(counters.shape[1]))
-
-    shard_size = work.nodes_per_shard * rules.counters_per_node
-    for shard, start in enumerate(range(0, len(counts), shard_size)):
-        used = np.flatnonzero(counts[start : start + shard_size] != 0).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "shard": pa.array([shard], pa.int32()),
-                "counter": as_lists(used[None]),
-                "draws": as_lists(counts[start + used][None]),
-            }
-        )
-
-
-def _choose(
-    shard: int, batches: Iterator[pa.RecordBatch], rules: _Rules, work: _Pass
-) -> pa.RecordBatch:
-    """Add up the counts of one shard of nodes and pick each node's split.
-
-    A node that cannot be split comes back with all its draws on one side.
+def _grow_tree(
+    sample: _Sample, totals: np.ndarray, edges: np.ndarray, candidate: Candidate
+) -> Trees:
+    """Grow a level at a time; `totals` has the draws by class of the current level's nodes."""
+    rows, width = np.flatnonzero(sample.draws), len(edges)
+    nodes, levels, n_nodes = np.zeros(len(rows), np.intp), [], 0
+    while size := totals.shape[1]:
+        is_open = (np.count_nonzero(totals, 0) > 1) & (totals.sum(0) >= candidate.min_samples_split)
+        is_open &= len(levels) != candidate.max_depth
+        feature, cut, low = np.zeros(size, np.intp), np.zeros(size, np.intp), totals.copy()
+        # A node tries the root of the feature count at random, and as many more until one varies.
+        turns = sample.random.random((size, width)).argsort(1)
+        for first in range(0, width, math.isqrt(width)):
+            if not is_open.any():
+                break
+            inside, tried = is_open[nodes], turns[is_open, first : first + math.isqrt(width)]
+            places = (np.cumsum(is_open) - 1)[nodes[inside]]
+            best = _best_splits(sample, rows[inside], places, tried, totals[:, is_open])
+            feature[is_open], cut[is_open], low[:, is_open] = best
+            is_open &= (low == totals).all(0)
+
+        is_split = (low != totals).any(0)
+        first_child = 2 * (np.cumsum(is_split) - 1)
+        children = np.where(is_split, size + first_child + [[0], [1]], np.arange(size)) + n_nodes
+        levels.append((feature, edges[feature, cut], children.T, (totals * sample.weights).T))
+        rows, nodes = rows[is_split[nodes]], nodes[is_split[nodes]]
+        nodes = first_child[nodes] + (sample.bins.take(rows * width + feature[nodes]) > cut[nodes])
+        totals = np.stack([low, totals - low], 2)[:, is_split].reshape(len(totals), -1)
+        n_nodes += size
+
+    *splits, weighted = map(np.concatenate, zip(*levels))
+    # A tree that drew no row favours no class.
+    weighted[~weighted.any(1)] = 1.0
+    shares = weighted / weighted.sum(1, keepdims=True)
+    return Trees(np.zeros(1, np.intp), np.zeros(n_nodes, np.intp), *splits, shares)
+
+
+def _best_splits(
+    sample: _Sample, rows: np.ndarray, nodes: np.ndarray, tried: np.ndarray, totals: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's best feature and bin by Gini impurity, and the draws by class up to that bin.
+
+    A node that its features cannot split comes back with all its draws on the low side.
     """
-    own = slice(shard * work.nodes_per_shard, (shard + 1) * work.nodes_per_shard)
-    nodes = work.nodes[own]
-    counts = np.zeros(len(nodes) * rules.counters_per_node)
-    for batch in batches:
-        counter, draws = (batch[name].flatten().to_numpy() for name in ("counter", "draws"))
-        counts += np.bincount(counter, draws, len(counts))
-    counts = counts.reshape(len(nodes), rules.n_classes, -1)
-
-    # Above an edge lie the rows of all bins from there to the end of that feature's counters.
-    total = counts[:, :, rules.all_rows]
-    before = counts.cumsum(axis=2) - counts
-    high = before[:, :, rules.first_edge[rules.edge_feature + 1]] - before[:, :, : rules.all_rows]
-    low = total[:, :, None] - high
-    separates = low.any(axis=1) & high.any(axis=1)
-    varies = np.logical_or.reduceat(separates, rules.first_edge[:-1], axis=1)
-    node, edge = np.nonzero(separates & rules.tried_features(nodes, varies)[:, rules.edge_feature])
-
-    # Only the edges of tried features that have rows on both sides get a purity above zero.
-    weights = rules.weights(total if work.root_draws is None else work.root_draws[own])[node]
-    purity = np.zeros(separates.shape)
-    purity[node, edge] = sum(_purity(side[node, :, edge] * weights) for side in (low, high))
-    each, best = np.arange(len(nodes)), purity.argmax(axis=1)
-    return pa.record_batch(
-        {
-            "node": nodes,
-            "feature": rules.edge_feature[best],
-            "threshold": rules.edge_value[best],
-            "low": as_lists(low[each, :, best]),
-            "high": as_lists(high[each, :, best]),
-        }
-    )
+    n_cells = tried.size * (N_BINS + 1)
+    first_cells = nodes * (tried.shape[1] * (N_BINS + 1)) + sample.labels[rows] * n_cells
+    counts, starts = np.zeros(len(totals) * n_cells, np.int32), rows * sample.bins.shape[1]
+    draws = sample.draws[rows].astype(np.int32)
+    for turn, features in enumerate(tried.T):
+        bins = sample.bins.take(starts + features.take(nodes))
+        np.add.at(counts[turn * (N_BINS + 1) :], first_cells + bins, draws)
+    counts = counts.reshape(len(totals), n_cells)
+
+    used = np.flatnonzero(counts.any(0))
+    trials, cuts = np.divmod(used, N_BINS + 1)
+    owners, by_trial = trials // tried.shape[1], totals.repeat(tried.shape[1], 1)
+    low = counts.take(used, 1).cumsum(1) - (by_trial.cumsum(1) - by_trial).take(trials, 1)
+    high = totals.take(owners, 1) - low
+    purity = (_purity(low * sample.weights) + _purity(high * sample.weights)) * high.any(0)
+    firsts = np.searchsorted(owners, np.arange(len(tried)))
+    tops = np.flatnonzero(purity == np.maximum.reduceat(purity, firsts)[owners])
+    best = tops[np.searchsorted(tops, firsts)]
+    return tried.ravel()[trials[best]], cuts[best], low[:, best]
 
 
 def _purity(weights: np.ndarray) -> np.ndarray:
     """A side's weight times one minus its Gini impurity; the best split has the highest sum."""
-    return np.square(weights).sum(axis=1) / weights.sum(axis=1)
+    return np.square(weights).sum(0) / np.maximum(weights.sum(0), np.finfo(float).tiny)

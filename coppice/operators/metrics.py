@@ -140,6 +140,19 @@ def report_averages(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return totals.select(*by, F.inline("averages"), "support")
 
 
+def with_summary_rows(report: DataFrame, name: str) -> DataFrame:
+    """One classification report with three more rows, told apart by the column `name`.
+
+    They are `accuracy`, which is precision, recall and F1 over all rows, and the two averages.
+    """
+    totals = report.agg(*[F.sum(n).alias(n) for n in ("support", "n_predicted", "n_correct")])
+    rates = _rates(F.col("n_correct"), F.col("n_predicted"), F.col("support"))
+    overall = totals.withColumns({name: F.lit("accuracy"), **rates})
+    averages = report_averages(report).withColumnRenamed("average", name)
+    summary = overall.unionByName(averages, allowMissingColumns=True)
+    return report.unionByName(summary, allowMissingColumns=True)
+
+
 def outcome_counts() -> list[Column]:
     """The aggregates `tp`, `fp`, `fn` and `tn`, with class 1 as positive and 0 as negative."""
     positive, negative = F.col("actual") == 1, F.col("actual") == 0

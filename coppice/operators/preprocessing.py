@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from coppice.errors import InputError
 from coppice.functions.numbers import finite_or_null
-from coppice.functions.text import text_array
+from coppice.functions.text import named, text_array
 from coppice.operators.cleaning import require_columns
-from coppice.operators.statistics import exact_medians, profile_columns
+from coppice.operators.statistics import Profile, medians, profile_columns
 from coppice.session import together
 from coppice.sources.frames import inline_frame
 
@@ -47,19 +47,18 @@ class Position(NamedTuple):
 
 def filled_number(name: str, fill: float | None) -> Column:
     """A numeric column as a double, with `fill` in place of null, NaN and infinities."""
-    return F.coalesce(finite_or_null(F.col(name)), F.lit(fill).cast("double"))
+    return F.coalesce(finite_or_null(named(name)), F.lit(fill).cast("double"))
 
 
 def filled_category(name: str) -> Column:
     """A categorical column with null turned into a category of its own."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(MISSING_CATEGORY))
+    return F.coalesce(named(name).cast("string"), F.lit(MISSING_CATEGORY))
 
 
 def impute_medians(rows: DataFrame, training: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill missing numbers with exact training medians; a column without one becomes null."""
     require_columns(rows, (), columns)
-    medians = exact_medians(training, profile_columns(training, columns, bound_medians=True))
-    filled = {name: filled_number(name, median) for name, median in medians.items()}
+    filled = {name: filled_number(name, fill) for name, fill in medians(training, columns).items()}
     return rows.withColumns(
         {name: filled.get(name, F.lit(None).cast("double")) for name in columns}
     )
@@ -91,13 +90,23 @@ class Preprocessor:
         column's values in code point order.
         """
         require_columns(training, categorical, numeric)
-        numbers, categories = together(
+        profiles, fills, categories = together(
             training.sparkSession,
-            lambda: _learn_numbers(training, numeric, impute),
+            lambda: profile_columns(training, numeric),
+            lambda: medians(training, numeric if impute else ()),
             lambda: _learn_categories(training, categorical),
         )
+        numbers = [_number(name, profile, fills.get(name)) for name, profile in profiles.items()]
         return cls((*numbers, *categories))
 
+    def without_summation_noise(self) -> "Preprocessor":
+        """Round means and scales to about a billionth of the scale.
+
+        Their last digits depend on the order in which partial sums met, and would decide on which
+        side of a tree's threshold a value falls that lies exactly on it.
+        """
+        return Preprocessor(tuple(map(_rounded, self.positions)))
+
     @classmethod
     def from_records(cls, records: Iterable[Mapping[str, Any]]) -> "Preprocessor":
         """Rebuild stored state from its entries, in vector order."""
@@ -151,17 +160,20 @@ class Preprocessor:
         return [(field, list(block)) for field, block in runs]
 
 
-def _learn_numbers(training: DataFrame, columns: Sequence[str], impute: bool) -> list[Position]:
-    profiles = profile_columns(training, columns, bound_medians=impute)
-    fills = exact_medians(training, profiles) if impute else {}
-    positions = []
-    for name, profile in profiles.items():
-        if impute:
-            profile = profile.after_filling(fills[name])
-        is_constant = profile.lowest == profile.highest
-        mean, scale = (profile.lowest, 1.0) if is_constant else (profile.mean, profile.deviation)
-        positions.append(Position(name, None, fills.get(name), mean, scale or 1.0))
-    return positions
+def _number(name: str, profile: Profile, fill: float | None) -> Position:
+    if fill is not None:
+        profile = profile.after_filling(fill)
+    is_constant = profile.lowest == profile.highest
+    mean, scale = (profile.lowest, 1.0) if is_constant else (profile.mean, profile.deviation)
+    return Position(name, None, fill, mean, scale or 1.0)
+
+
+def _rounded(position: Position) -> Position:
+    if position.category is not None:
+        return position
+    step = math.ulp(position.scale) * 2**22
+    mean, scale = (value - math.remainder(value, step) for value in (position.mean, position.scale))
+    return position._replace(mean=mean, scale=scale)
 
 
 def _learn_categories(training: DataFrame, columns: Sequence[str]) -> list[Position]:

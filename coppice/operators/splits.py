@@ -36,13 +36,7 @@ def holdout_quotas(sizes: Mapping[Hashable, int], test_share: float) -> dict[Has
 
     Ties go to the lower label.
     """
-    total = sum(sizes.values())
-    n_test = math.ceil(Fraction(str(test_share)) * total)
-    quotas = {label: size * n_test // total for label, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda label: (-(sizes[label] * n_test % total), label))
-    for label in by_remainder[: n_test - sum(quotas.values())]:
-        quotas[label] += 1
-    return quotas
+    return _quotas(sizes, math.ceil(Fraction(str(test_share)) * sum(sizes.values())))
 
 
 def split(
@@ -66,6 +60,15 @@ def split(
     return rows.withColumn("is_test", deck.part({label: [n] for label, n in quotas.items()}) == 0)
 
 
+def stratified_sample(
+    rows: DataFrame, key: str, stratify: str, count: int, seed: int = SEED
+) -> DataFrame:
+    """Exactly `count` random rows, or all if there are no more, with each class's share kept."""
+    deck = _Deck(rows, key, stratify, seed)
+    quotas = _quotas(deck.sizes, min(count, sum(deck.sizes.values())))
+    return rows.where(deck.part({label: [n] for label, n in quotas.items()}) == 0)
+
+
 def deal_folds(
     rows: DataFrame, key: str, stratify: str | None = None, n_folds: int = 5, seed: int = SEED
 ) -> DataFrame:
@@ -96,6 +99,15 @@ def first_test_rows(split_rows: DataFrame, key: str, count: int, seed: int = SEE
     )
 
 
+def _quotas(sizes: Mapping[Hashable, int], count: int) -> dict[Hashable, int]:
+    total = sum(sizes.values())
+    quotas = {label: size * count // total for label, size in sizes.items()}
+    by_remainder = sorted(sizes, key=lambda label: (-(sizes[label] * count % total), label))
+    for label in by_remainder[: count - sum(quotas.values())]:
+        quotas[label] += 1
+    return quotas
+
+
 class _Deck:
     """The rows of each class in shuffled order, known by a histogram of their hashes."""
 

@@ -3,25 +3,31 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.numbers import finite_or_null
-from coppice.operators.ordering import running_totals
-from coppice.sources.frames import cluster_cores
+from coppice.functions.text import named
+from coppice.sources.frames import inline_frame
 
-# A quantile sketch of this accuracy misses a rank by at most 1/2,000 of the values.
-SKETCH_ACCURACY = 2000
-AROUND_MEDIAN = (0.5 - 2 / SKETCH_ACCURACY, 0.5 + 2 / SKETCH_ACCURACY)
+# A first histogram has buckets of equal ratio; each later one cuts a single bucket evenly.
+BUCKETS_PER_OCTAVE = 256
+BUCKETS_PER_BRACKET = 16_384
+MEDIAN_RANK_ERROR = 0.001
 
 # Outside these magnitudes, the squares in a variance overflow or vanish.
 _SQUARABLE = (1e-140, 1e140)
+_OCTAVES_BELOW_ONE = 1075
 
 
 @dataclass(frozen=True)
 class Profile:
-    """One pass over a column's finite values. `median_bounds` come from a sketch."""
+    """One pass over a column's finite values."""
 
     n_present: int
     n_missing: int
@@ -29,7 +35,6 @@ class Profile:
     highest: float
     mean: float
     deviation: float
-    median_bounds: Sequence[float] | None = None
 
     def after_filling(self, fill: float) -> "Profile":
         """The profile once every missing value reads `fill`, worked out without another pass."""
@@ -45,74 +50,86 @@ class Profile:
         )
 
 
-def profile_columns(
-    rows: DataFrame, columns: Sequence[str], bound_medians: bool = False
-) -> dict[str, Profile]:
+def profile_columns(rows: DataFrame, columns: Sequence[str]) -> dict[str, Profile]:
     """Profile the columns together, leaving out those without a finite value."""
     if not columns:
         return {}
-    source = _one_partition_per_core(rows) if bound_medians else rows
-    found = source.agg(*[_profile(name, bound_medians) for name in columns]).first()
+    found = rows.agg(*map(_profile, columns)).first()
     profiles = {name: Profile(*row) for name, row in zip(columns, found) if row.n_present}
     return {name: _without_overflow(rows, name, profile) for name, profile in profiles.items()}
 
 
-def exact_medians(rows: DataFrame, profiles: Mapping[str, Profile]) -> dict[str, float]:
-    """The exact median of each profiled column: the mean of the middle two for an even count.
+def medians(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0) -> dict[str, float]:
+    """The median of each column that has a finite value; for an even count, the middle two's mean.
 
-    Spark's `median` gathers all distinct values in one task. Here the values outside the bounds
-    around the median first become infinities, which collapses 99.8% of them into two before the
-    shuffle. The rest are ranked in parallel. Were the bounds to miss, all values would be.
+    Spark's `median` gathers all distinct values in one task, and its sketches are merged by one.
+    Histograms merge in parallel. Each pass narrows a median to one of thousands of buckets, until
+    that holds a single value, or at most the share `rank_error` of all. Two passes settle millions
+    of values and four a trillion, so the rows are best checkpointed.
     """
-    if not profiles:
-        return {}
-    collapsed = rows.withColumns(
-        {name: _collapsed_outside(name, *profiles[name].median_bounds) for name in profiles}
-    )
-    counts = (
-        collapsed.unpivot([], list(profiles), "field", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("field", "value")
-        .agg(F.count("*").alias("n"))
-    )
-    ranked = running_totals(counts, ["field"], ["value"], {"reached": F.col("n")})
-    reached, total = F.col("reached"), F.col("reached_total")
-    is_middle = (2 * reached >= total) & (2 * (reached - F.col("n")) <= total)
-    middles = ranked.where(is_middle).groupBy("field").agg(F.min("value"), F.max("value"))
-    medians = {field: low / 2 + high / 2 for field, low, high in middles.collect()}
-    missed = {
-        name: replace(profile, median_bounds=(profile.lowest, profile.highest))
-        for name, profile in profiles.items()
-        if not math.isfinite(medians[name])
-    }
-    return medians | exact_medians(rows, missed)
+    found, brackets = {}, dict.fromkeys(columns)
+    while brackets:
+        histograms, searched, brackets = _histograms(rows, brackets), brackets, {}
+        for place, (name, bracket) in enumerate(searched.items()):
+            buckets = histograms.filter(pc.field("place") == place)
+            if not len(buckets):
+                continue
+            counts, lows, highs = (buckets[part].to_numpy() for part in ("n", "low", "high"))
+            n_below, n_all = (bracket.n_below, bracket.n_all) if bracket else (0, counts.sum())
+            reached = n_below + np.cumsum(counts)
+            lower, upper = np.searchsorted(reached, [(n_all + 1) // 2, n_all // 2 + 1])
+            low, high = float(lows[lower]), float(highs[lower])
+            if lower != upper:
+                found[name] = high / 2 + float(lows[upper]) / 2
+            elif low == high or counts[lower] <= rank_error * n_all:
+                found[name] = low
+            else:
+                brackets[name] = _Bracket(low, high, reached[lower] - counts[lower], n_all)
+    return {name: found[name] for name in columns if name in found}
 
 
 def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column with exact counts and a sketched median, from a single pass."""
-    summaries = []
-    for name in columns:
-        value = finite_or_null(F.col(name))
-        summaries.append(
-            F.struct(
-                F.lit(name).alias("field"),
-                F.count(value).alias("n_present"),
-                F.count_if(value.isNull()).alias("n_missing"),
-                F.percentile_approx(value, 0.5, SKETCH_ACCURACY).alias("median"),
-            )
-        )
-    found = _one_partition_per_core(rows).agg(F.array(*summaries).alias("summaries"))
-    return found.select(F.inline("summaries"))
-
-
-def _one_partition_per_core(rows: DataFrame) -> DataFrame:
-    """Each partition sends its own sketches to be merged, so their number must not grow."""
-    return rows.coalesce(cluster_cores(rows))
-
-
-def _profile(name: str, bound_median: bool) -> Column:
-    value = finite_or_null(F.col(name))
-    bounds = [F.percentile_approx(value, AROUND_MEDIAN, SKETCH_ACCURACY)] if bound_median else []
+    """One row per column with exact counts, and a median within `MEDIAN_RANK_ERROR` in rank."""
+    counts = [F.count(finite_or_null(named(name))) for name in columns]
+    n_rows, *present = rows.agg(F.count("*"), *counts).first()
+    found = medians(rows, columns, MEDIAN_RANK_ERROR)
+    records = [
+        {"field": name, "n_present": n, "n_missing": n_rows - n, "median": found.get(name)}
+        for name, n in zip(columns, present)
+    ]
+    schema = "field string, n_present bigint, n_missing bigint, median double"
+    return inline_frame(rows.sparkSession, records, schema)
+
+
+class _Bracket(NamedTuple):
+    """The values between which a median lies, with the number of values below and in all."""
+
+    low: float
+    high: float
+    n_below: int
+    n_all: int
+
+
+def _histograms(rows: DataFrame, brackets: Mapping[str, _Bracket | None]) -> pa.Table:
+    """For each column's `place` and each bucket, in order: `n` values from `low` to `high`."""
+    cells = []
+    for name, bracket in brackets.items():
+        value = finite_or_null(named(name))
+        if bracket:
+            value = F.when(value.between(bracket.low, bracket.high), value)
+            bucket = (value - bracket.low) / (bracket.high - bracket.low) * BUCKETS_PER_BRACKET
+        else:
+            octave = F.log2(F.abs(value)) + _OCTAVES_BELOW_ONE
+            bucket = F.signum(value) * octave * BUCKETS_PER_OCTAVE
+        cells += [F.lit(len(cells) // 3), F.floor(bucket), value]
+    values = rows.select(F.stack(F.lit(len(brackets)), *cells).alias("place", "bucket", "value"))
+    buckets = values.where(F.col("value").isNotNull()).groupBy("place", "bucket")
+    ends = F.min("value").alias("low"), F.max("value").alias("high")
+    return buckets.agg(F.count("*").alias("n"), *ends).toArrow().sort_by("low")
+
+
+def _profile(name: str) -> Column:
+    value = finite_or_null(named(name))
     return F.struct(
         F.count(value).alias("n_present"),
         F.count_if(value.isNull()),
@@ -120,7 +137,6 @@ def _profile(name: str, bound_median: bool) -> Column:
         F.max(value),
         F.avg(value),
         F.stddev_pop(value),
-        *bounds,
     )
 
 
@@ -129,11 +145,6 @@ def _without_overflow(rows: DataFrame, name: str, profile: Profile) -> Profile:
     unit = max(abs(profile.lowest), abs(profile.highest))
     if unit == 0 or _SQUARABLE[0] < unit < _SQUARABLE[1]:
         return profile
-    value = finite_or_null(F.col(name)) / unit
+    value = finite_or_null(named(name)) / unit
     mean, deviation = rows.agg(F.avg(value), F.stddev_pop(value)).first()
     return replace(profile, mean=mean * unit, deviation=deviation * unit)
-
-
-def _collapsed_outside(name: str, low: float, high: float) -> Column:
-    value = finite_or_null(F.col(name))
-    return F.when(value < low, -math.inf).when(value > high, math.inf).otherwise(value)

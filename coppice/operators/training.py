@@ -1,8 +1,10 @@
 """Fitting forests and other classifiers behind one shared preprocessing."""
 
 import math
+import threading
+from copy import copy
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,14 +12,26 @@ from pyspark.sql import functions as F
 
 from coppice.errors import InputError
 from coppice.operators.classifier import FEATURES, PROBABILITY, Classifier
+from coppice.operators.cleaning import with_derived
 from coppice.operators.deep_forest import grow_forest
+from coppice.operators.oversampling import synthetic_rows
 from coppice.operators.preprocessing import Preprocessor
+from coppice.operators.splits import stratified_sample
+from coppice.operators.trees import Trees
 from coppice.operators.weights import balanced_weights, class_sizes, weight_of
 from coppice.session import together
+from coppice.sources.folders import checkpoint
 from coppice.tasks import BALANCED, BALANCED_PER_TREE, SEED, Candidate, Task
 
 SPARK_ML_MAX_DEPTH = 30
 
+DEEP_FOREST_ROWS_SETTING = "spark.coppice.deepForestRows"
+# Keeps 300 fraud trees of depth 20 at about four million nodes, half of what can be loaded.
+DEFAULT_DEEP_FOREST_ROWS = 100_000
+
+# Examples fill up to eight small partitions first, and from then on as many large ones as needed.
+_SMALL_PARTITIONS, _SMALL_PARTITION_ROWS, _LARGE_PARTITION_ROWS = 8, 2_000, 250_000
+
 # Up to this depth, walking rows down again costs no more than caching each row's node in each tree.
 _CHEAP_TO_WALK = 5
 
@@ -36,53 +50,75 @@ class _Forest(RandomForestClassifier):
 
 
 class TrainingSet:
-    """Labelled raw rows with their preprocessing, fitted once for all classifiers.
+    """Labelled raw rows with their preprocessing and their vectors, made once for all classifiers.
 
-    Pass only rows that may be learned from, and checkpoint them first: they are read many times,
-    and Spark ML's bootstrap needs a partition that is computed again to come in the same order.
+    Pass only rows that may be learned from, and checkpoint them first: they are read many times.
+    A model depends on the rows and the seed, not on their layout or on the size of the cluster.
     """
 
     def __init__(self, rows: DataFrame, task: Task) -> None:
         self.rows = rows
         self.task = task
-        self.preprocessor, self.class_sizes = together(
+        derived = with_derived(rows, task.derivations)
+        preprocessor, self.class_sizes = together(
             rows.sparkSession,
-            lambda: Preprocessor.fit(rows, task.numeric, task.categorical, task.imputes),
+            lambda: Preprocessor.fit(derived, task.model_numbers, task.categorical, task.imputes),
             lambda: class_sizes(rows, task.label),
         )
         if not self.class_sizes:
             raise InputError(f"there is no usable {task.name} row to train on")
+        self.preprocessor = preprocessor.without_summation_noise()
+        self.vectors = derived.select(
+            F.col(task.key).alias("key"),
+            F.col(task.label).cast("int").alias("label"),
+            self.preprocessor.vector(derived).alias("vector"),
+        )
+        self._stored, self._storing = None, threading.Lock()
 
     @property
     def n_rows(self) -> int:
         return sum(self.class_sizes.values())
 
+    def oversampled(self, seed: int = SEED) -> "TrainingSet":
+        """The same preprocessing, with synthetic vectors that make two classes equally large."""
+        synthetic = synthetic_rows(self._examples(), self.class_sizes, seed)
+        both = self._examples().unionByName(synthetic, allowMissingColumns=True)
+        balanced = copy(self)
+        balanced.vectors = both.select(F.struct("key", "synthetic_id").alias("key"), "label", "vector")
+        balanced.class_sizes = dict.fromkeys(self.class_sizes, max(self.class_sizes.values()))
+        balanced._stored, balanced._storing = None, threading.Lock()
+        return balanced
+
     def fit(self, estimator: Estimator, balanced: bool = False) -> Classifier:
         """Fit any probabilistic Spark ML classifier, optionally with balanced class weights."""
         # With sizes declared, Spark ML skips two passes and keeps classes that training lacks.
         vector_size = {"ml_attr": {"num_attrs": len(self.preprocessor.positions)}}
         class_count = {"ml_attr": {"type": "nominal", "num_vals": self.task.n_classes}}
-        label = F.col(self.task.label)
-        vector = array_to_vector(self.preprocessor.vector(self.rows))
-        examples = self.rows.select(
-            vector.alias(FEATURES, metadata=vector_size),
+        label = F.col("label")
+        examples = self._examples().select(
+            array_to_vector("vector").alias(FEATURES, metadata=vector_size),
             label.cast("double").alias("_label", metadata=class_count),
             weight_of(label, balanced_weights(self.class_sizes)).alias("_weight"),
         )
         estimator = estimator.copy().setFeaturesCol(FEATURES).setLabelCol("_label")
         model = (estimator.setWeightCol("_weight") if balanced else estimator).fit(examples)
         model.setProbabilityCol(PROBABILITY).setRawPredictionCol("").setPredictionCol("")
-        return Classifier(self.preprocessor, model)
+        return self._classifier(model)
 
-    def fit_forest(self, candidate: Candidate, seed: int = SEED) -> Classifier:
-        """Fit a random forest, with Spark ML wherever that can express the candidate.
+    def fit_forest(
+        self, candidate: Candidate, seed: int = SEED, deep_forest_rows: int | None = None
+    ) -> Classifier:
+        """Fit a random forest, on all rows with Spark ML wherever that can express the candidate.
 
         Spark ML limits the rows of each child, not those of the node to split, so there
         `min_samples_split` becomes half as many rows per child, rounded up.
+
+        A forest of unlimited depth or with weights per tree is fitted on a seeded, stratified
+        sample of at most `deep_forest_rows`, by default the session's `DEEP_FOREST_ROWS_SETTING`.
         """
         is_too_deep = candidate.max_depth is None or candidate.max_depth > SPARK_ML_MAX_DEPTH
         if is_too_deep or candidate.class_weight == BALANCED_PER_TREE:
-            return self._fit_deep_forest(candidate, seed)
+            return self._fit_deep_forest(candidate, seed, deep_forest_rows)
         forest = _Forest(
             numTrees=candidate.n_estimators,
             maxDepth=candidate.max_depth,
@@ -93,7 +129,9 @@ class TrainingSet:
         )
         return self.fit(forest, balanced=candidate.class_weight == BALANCED)
 
-    def _fit_deep_forest(self, candidate: Candidate, seed: int) -> Classifier:
+    def _fit_deep_forest(
+        self, candidate: Candidate, seed: int, max_rows: int | None = None
+    ) -> Classifier:
         classes = range(self.task.n_classes)
         overall = balanced_weights(self.class_sizes)
         weights = {
@@ -101,10 +139,28 @@ class TrainingSet:
             BALANCED: [overall.get(label, 0.0) for label in classes],
             BALANCED_PER_TREE: None,
         }[candidate.class_weight]
-        examples = self.rows.select(
-            F.col(self.task.key).alias("key"),
-            F.col(self.task.label).cast("int").alias("label"),
-            self.preprocessor.vector(self.rows).alias("vector"),
-        )
-        trees = grow_forest(examples, self.n_rows, len(classes), candidate, weights, seed)
-        return Classifier(self.preprocessor, trees)
+        setting = self.rows.sparkSession.conf.get(DEEP_FOREST_ROWS_SETTING, None)
+        max_rows = max_rows or int(setting or DEFAULT_DEEP_FOREST_ROWS)
+        if self.n_rows <= max_rows:
+            sample = self._examples()
+        else:
+            sample = _stored(stratified_sample(self.vectors, "key", "label", max_rows, seed), max_rows)
+        trees = grow_forest(sample, len(classes), candidate, weights, seed)
+        return self._classifier(trees, sample.select(F.col("key").alias(self.task.key)))
+
+    def _examples(self) -> DataFrame:
+        with self._storing:
+            if self._stored is None:
+                self._stored = _stored(self.vectors, self.n_rows)
+            return self._stored
+
+    def _classifier(self, model: Trees | Transformer, keys: DataFrame | None = None) -> Classifier:
+        task = self.task
+        return Classifier(self.preprocessor, model, task.derivations, task.class_names, keys)
+
+
+def _stored(vectors: DataFrame, n_rows: int) -> DataFrame:
+    """Spark ML draws its samples by partition and position, so both must follow from the keys."""
+    n_small = min(_SMALL_PARTITIONS, math.ceil(n_rows / _SMALL_PARTITION_ROWS))
+    n_partitions = max(n_small, math.ceil(n_rows / _LARGE_PARTITION_ROWS))
+    return checkpoint(vectors.repartition(n_partitions, "key").sortWithinPartitions("key"))

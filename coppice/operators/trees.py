@@ -8,9 +8,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# The most nodes that are ever loaded or broadcast together: about 300 MB with two classes.
-MAX_NODES = 8_000_000
+from coppice.sources import schemas
+
+MAX_NODES_SETTING = "spark.coppice.maxForestNodes"
+# About 300 MB with two classes.
+DEFAULT_MAX_NODES = 8_000_000
+
+TREE_ROWS = f"tree int, nodes {schemas.TREE}"
 
 _STEPS_BETWEEN_CHECKS = 3
 
@@ -91,6 +98,24 @@ class Trees(NamedTuple):
         return total / len(self.roots)
 
 
+def max_nodes(spark: SparkSession) -> int:
+    """The most nodes that the session lets be loaded or broadcast together."""
+    return int(spark.conf.get(MAX_NODES_SETTING, str(DEFAULT_MAX_NODES)))
+
+
+def too_many_nodes(tree_rows: DataFrame) -> str | None:
+    """Why a forest of `TREE_ROWS` must not be collected, if it must not."""
+    n_nodes = tree_rows.agg(F.sum(F.size("nodes"))).first()[0]
+    if n_nodes > (limit := max_nodes(tree_rows.sparkSession)):
+        return f"has {n_nodes:,} nodes, and {MAX_NODES_SETTING} is {limit:,}"
+    return None
+
+
+def collect_trees(tree_rows: DataFrame) -> Trees:
+    """The forest of `TREE_ROWS` whose size has been checked."""
+    return Trees.from_arrow(tree_rows.toArrow().sort_by("tree")["nodes"].combine_chunks())
+
+
 def as_matrix(lists: pa.ListArray) -> np.ndarray:
     """Lists of equal length as the rows of a matrix, with NaN for null."""
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)

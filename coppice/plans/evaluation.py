@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.operators import cleaning, curves, metrics, registry, splits
-from coppice.operators.classifier import Classifier, predicted_class
+from coppice.operators.classifier import Classifier
 from coppice.operators.relational import lookup
 from coppice.plans.serving import checked_requests
-from coppice.plans.sweeps import predictions
+from coppice.plans.sweeps import predictions, predictions_of_each
 from coppice.sources.folders import checkpoint
 from coppice.sources.frames import inline_frame
 from coppice.sources.models import load_model, saved_classifiers
@@ -36,28 +36,6 @@ def preview(classifier: Classifier, split_rows: DataFrame, task: Task, count: in
     )
 
 
-def predictions_of_each(
-    classifiers: Mapping[str, Classifier],
-    rows: DataFrame,
-    task: Task,
-    name: str = "run_id",
-    threshold: float | None = None,
-) -> DataFrame:
-    """`actual`, `predicted` and `score` of each row by each classifier, whose key is in `name`."""
-    answers = []
-    for index, (key, classifier) in enumerate(classifiers.items()):
-        column = f"probability_{index}"
-        rows = classifier.with_probability(rows, column)
-        answers.append(F.struct(F.lit(key).alias(name), F.col(column).alias("probability")))
-    probability = F.col("probability")
-    return rows.select(task.label, F.inline(F.array(*answers))).select(
-        name,
-        F.col(task.label).cast("int").alias("actual"),
-        predicted_class(probability, threshold).alias("predicted"),
-        probability[1].alias("score"),
-    )
-
-
 def evaluate_aliases(store: Store, tables: Mapping[Task, DataFrame]) -> DataFrame:
     """The accuracy, on its task's labelled rows, of every alias whose run is in `saved_models`."""
     aliases = registry.current_aliases(store.alias_events.read(), store.model_versions.read())

@@ -80,20 +80,22 @@ def train_from_pinned_files(
     artifact `<output>/model` carries the paths and checksums it was trained on.
     """
     spark = pins.sparkSession
-    checked = csv_tables.check_lines(folder.csv_lines(prefix), FLOWER.csv_columns)
     manifest = folder.manifest().where(is_csv(prefix))
-    statuses = compare_with_pins(manifest, pins.where(is_csv(prefix)))
+    statuses = checkpoint(compare_with_pins(manifest, pins.where(is_csv(prefix))))
+    intact = folder.only(statuses.where("status = 'ok'").select("path"))
+    checked = checkpoint(csv_tables.check_lines(intact.csv_lines(prefix), FLOWER.csv_columns))
     reason = (
         F.when(F.col("status") == "new", "the file is not pinned")
         .when(F.col("status") == "changed", "the file differs from its pin")
         .otherwise(F.col("reason"))
     )
-    verdicts = csv_tables.file_verdicts(checked).join(statuses, "path")
+    present = statuses.where("status <> 'missing'")
+    verdicts = present.join(csv_tables.file_verdicts(checked), "path", "left")
     verdicts = verdicts.select("path", "md5", "size", reason.alias("reason"))
     files = Table(spark, f"{output}/files").replace(verdicts).read()
     taken = files.where(F.col("reason").isNull()).drop("reason")
 
-    rows = csv_tables.accepted_rows(checked).join(taken, "path", "left_semi")
+    rows = csv_tables.accepted_rows(checked)
     split_rows = sweeps.holdout(keyed_by_line(rows, FLOWER), FLOWER, stratified=False)
     classifier = sweeps.training_side(split_rows, FLOWER).fit_forest(candidate)
     save_classifier(spark, classifier, f"{output}/model", {"training_files": taken})

@@ -33,10 +33,11 @@ def review_production(
     task's experiment go to the store's table `ranked_runs`. The runner-up becomes a new version
     and production; then production moves to the version of the best run. The status is
     `rolled_back`; `not_registered` if the best run has no version, which leaves the runner-up in
-    production; or `too_few_runs`, in which case the registry is not touched.
+    production; or `too_few_runs`, in which case the registry is not touched. Run again under the
+    same `release` name, a review that was stopped carries on.
     """
     require_token(release)
-    production = load_model(store, task.address())
+    production = load_model(store, task.address(), before=release)
     experiment_id = find_experiment(store.experiments.read(), task.experiment)
     scored = predictions(production.classifier, labelled_rows(table, task), task)
     accuracy = metrics.accuracy(scored).first().accuracy

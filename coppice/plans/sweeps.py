@@ -1,7 +1,7 @@
 """Fitting a list of candidate forests on one split or on folds, and choosing among them."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from statistics import fmean
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coppice.errors import InputError
 from coppice.operators import curves, metrics, splits
-from coppice.operators.classifier import Classifier
+from coppice.operators.classifier import Classifier, predicted_class
 from coppice.operators.cleaning import labelled_rows
 from coppice.operators.training import TrainingSet
 from coppice.session import side_by_side
@@ -62,14 +62,49 @@ def predictions(
     )
 
 
+def predictions_of_each(
+    classifiers: Mapping[str, Classifier],
+    rows: DataFrame,
+    task: Task,
+    name: str = "run_id",
+    threshold: float | None = None,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """`actual`, `predicted` and `score` of each row by each classifier, whose key is in `name`."""
+    answers = []
+    for index, (key, classifier) in enumerate(classifiers.items()):
+        column = f"_probability_{index}"
+        rows = classifier.with_probability(rows, column)
+        answers.append(F.struct(F.lit(key).alias(name), F.col(column).alias("probability")))
+    probability = F.col("probability")
+    return rows.select(task.label, *keep, F.inline(F.array(*answers))).select(
+        name,
+        *keep,
+        F.col(task.label).cast("int").alias("actual"),
+        predicted_class(probability, threshold).alias("predicted"),
+        probability[1].alias("score"),
+    )
+
+
 def measure(classifier: Classifier, split_rows: DataFrame, task: Task) -> dict[str, float]:
     """Size and accuracy of both sides of a split and, with two classes, the test ROC-AUC."""
-    scored = predictions(classifier, split_rows, task)
-    measures = {}
+    return measure_each([classifier], split_rows, task)[0]
+
+
+def measure_each(
+    classifiers: Sequence[Classifier], split_rows: DataFrame, task: Task
+) -> list[dict[str, float]]:
+    """`measure` for several classifiers, which share one pass over the rows."""
+    numbered = {str(number): classifier for number, classifier in enumerate(classifiers)}
+    scored = predictions_of_each(numbered, split_rows, task, "number", keep=["is_test"])
+    if task.n_classes == 2:
+        scored = checkpoint(scored)
+    measures = metrics.train_test_accuracy(scored, ["number"]).drop("gap")
     if task.n_classes == 2:
-        scored = checkpoint(scored.select("is_test", "actual", "predicted", "score"))
-        measures["roc_auc"] = curves.roc_auc(scored.where("is_test")).first().roc_auc
-    return metrics.train_test_accuracy(scored).drop("gap").first().asDict() | measures
+        areas = curves.roc_auc(scored.where("is_test"), ["number"]).select("number", "roc_auc")
+        measures = measures.join(areas, "number", "left")
+    found = dict(measures.select("number", F.struct(*measures.columns[1:])).collect())
+    return [found[number].asDict() for number in numbered]
 
 
 def compare_candidates(split_rows: DataFrame, task: Task, model_folder: str) -> Comparison:
@@ -79,17 +114,17 @@ def compare_candidates(split_rows: DataFrame, task: Task, model_folder: str) ->
     """
     spark, training = split_rows.sparkSession, training_side(split_rows, task)
 
-    def run(numbered: tuple[int, Candidate]) -> dict:
+    def fit(numbered: tuple[int, Candidate]) -> tuple[Classifier, dict]:
         run_seq, candidate = numbered
         classifier = training.fit_forest(candidate)
         # A name leaves out two settings, so the number keeps like-named candidates apart.
         model_uri = f"{model_folder}/{run_seq}/pipeline_{candidate.run_name}"
         save_classifier(spark, classifier, model_uri)
-        measures = measure(classifier, split_rows, task)
-        log.info("%s: %s", candidate.run_name, measures)
-        return dict(measures, run_seq=run_seq, run_name=candidate.run_name, model_uri=model_uri)
+        return classifier, dict(run_seq=run_seq, run_name=candidate.run_name, model_uri=model_uri)
 
-    results = side_by_side(spark, run, enumerate(task.candidates, start=1))
+    classifiers, runs = zip(*side_by_side(spark, fit, enumerate(task.candidates, start=1)))
+    results = [run | own for run, own in zip(runs, measure_each(classifiers, split_rows, task))]
+    log.info("candidates: %s", results)
     best = results[_first_highest([result["accuracy"] for result in results])]
     flagged = [result | {"is_best": result is best} for result in results]
     reloaded = load_classifier(spark, best["model_uri"])
@@ -109,10 +144,9 @@ def cross_validate(table: DataFrame, task: Task, model_folder: str, n_folds: int
 
     def run_fold(fold: int) -> list[tuple[int, float]]:
         training = TrainingSet(folded.where(F.col("fold") != fold), task)
-        held_out = folded.where(F.col("fold") == fold)
-        forests = map(training.fit_forest, task.candidates)
-        scored = (predictions(forest, held_out, task) for forest in forests)
-        return [metrics.accuracy(each).select("n_rows", "accuracy").first() for each in scored]
+        held_out = folded.where(F.col("fold") == fold).withColumn("is_test", F.lit(True))
+        forests = [training.fit_forest(candidate) for candidate in task.candidates]
+        return [(own["n_test"], own["accuracy"]) for own in measure_each(forests, held_out, task)]
 
     by_candidate = list(zip(*side_by_side(spark, run_fold, range(n_folds))))
     means = [fmean(accuracy for _, accuracy in folds) for folds in by_candidate]

@@ -53,9 +53,10 @@ def impute_median(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def approx_medians(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The training medians from one pass, off by at most 0.05% of the values in rank."""
+    """The training medians from histograms, off by at most 0.1% of the values in rank."""
     labelled = _transactions(spark, data_folder).where(has_label(FRAUD))
-    return approximate_medians(without_copies(labelled, FRAUD.key, *FRAUD.numeric), FRAUD.numeric)
+    rows = without_copies(labelled, FRAUD.key, *FRAUD.numeric).drop(FRAUD.key)
+    return approximate_medians(checkpoint(rows), FRAUD.numeric)
 
 
 def impute_constant(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -14,7 +14,8 @@ from coppice.tasks import FLOWER
 
 def ensure_experiments(spark: SparkSession, data_folder: str) -> DataFrame:
     """All experiments, once those that starting runs ask for have been created."""
-    store = Store(spark, data_folder).copy_to(work_folder(spark, "store"), "experiments")
+    root = work_folder(spark, "store")
+    store = Store(spark, data_folder).copy_to(root, "experiments", borrow=["training_runs"])
     return tracking.ensure_experiments(store, _calls(spark, data_folder))
 
 

@@ -3,11 +3,13 @@
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coppice.operators.classifier import Classifier
 from coppice.operators.training import TrainingSet
-from coppice.plans import flowers, fraud, serving, sweeps
+from coppice.plans import any_table, flowers, fraud, imbalance, serving, sweeps
 from coppice.plans.tracked_sweeps import TrackedSweep, train_and_release
+from coppice.session import together
 from coppice.sources.data_folders import FileTable
 from coppice.sources.folders import work_folder
 from coppice.sources.frames import read_table
@@ -32,6 +34,52 @@ def fraud_train_compare(spark: SparkSession, data_folder: str) -> DataFrame:
     return fraud.train_and_compare(transactions, models, unlabelled).results
 
 
+def fraud_train_release(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The five fraud forests logged in a copy of the store; production scores unlabelled rows."""
+    transactions = _transactions(spark, data_folder)
+    unlabelled = transactions.where(transactions[FRAUD.label].isNull())
+    store = Store(spark, data_folder).copy_to(work_folder(spark, "store"), borrow=["saved_models"])
+    return fraud.train_and_release(transactions, store, "fraud-release", unlabelled).results.select(
+        *("run_seq", "run_name", "experiment_id", "run_id", "n_train", "n_test"),
+        *("accuracy", "roc_auc", "is_best", "production_version"),
+    )
+
+
+def fraud_derived_features(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Every transaction's score by a model that derives a night flag and the log distance."""
+    output = work_folder(spark, "fraud_model")
+    return fraud.train_with_derived_features(_transactions(spark, data_folder), output)
+
+
+def smote_oversample(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The synthetic rows that balance the labelled transactions, each between two real ones."""
+    return imbalance.oversample(_transactions(spark, data_folder), work_folder(spark, "balanced"))
+
+
+def compare_imbalance_remedies(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Class weights, synthetic rows and a tuned threshold as ways to catch more fraud."""
+    return imbalance.compare_remedies(_transactions(spark, data_folder))
+
+
+def train_inferred_columns(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Four forests compared on the numeric columns of the flowers, and of the transactions."""
+
+    def compared(name: str, label: str, *ids: str) -> DataFrame:
+        table, models = read_table(spark, data_folder, name), work_folder(spark, "models")
+        return any_table.train_and_compare(table, label, ids, models).results.select(
+            F.lit(name).alias("table_name"),
+            *("run_seq", "run_name", "features", "n_dropped", "n_train", "n_test"),
+            *("accuracy", "is_best"),
+        )
+
+    on_flowers, on_transactions = together(
+        spark,
+        lambda: compared("flower_samples", FLOWER.label, FLOWER.key),
+        lambda: compared("card_transactions", FRAUD.label, FRAUD.key, "card_id", "merchant_id"),
+    )
+    return on_flowers.unionByName(on_transactions)
+
+
 def fraud_train_and_score(spark: SparkSession, data_folder: str) -> DataFrame:
     """Scores of the unlabelled transactions by a forest trained on all labelled ones."""
     return fraud.train_and_score(

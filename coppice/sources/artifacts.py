@@ -1,12 +1,17 @@
 """Saving and loading fitted models.
 
 An artifact is a folder that holds all that scoring needs: `positions`, the preprocessing state as
-a table, and either `model`, a Spark ML pipeline model, or `trees`, a table with one row per tree.
+a table; `task.json`, with the class names and derived features; and either `model`, a Spark ML
+pipeline model, or `trees`, a table with one row per tree. A model that was fitted on a bounded
+sample has that sample's keys as the attachment `fit_keys`.
+
 Artifacts are written as revisions, so one that is half written is never loaded, and saving to the
 same folder again replaces what is loaded from there.
 """
 
+import json
 from collections.abc import Mapping
+from dataclasses import asdict
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -17,17 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from coppice.errors import ModelLoadError
 from coppice.operators.classifier import Classifier
 from coppice.operators.preprocessing import POSITIONS_SCHEMA, Preprocessor
-from coppice.operators.trees import Trees
-from coppice.sources import schemas
+from coppice.operators.trees import TREE_ROWS, Trees, collect_trees, too_many_nodes
 from coppice.sources.folders import Location
-from coppice.sources.tables import complete_revisions, new_revision
-
-_TREES_SCHEMA = f"tree int, nodes {schemas.TREE}"
+from coppice.sources.tables import Revisions
+from coppice.tasks import Derivation
 
 
 def save_preprocessor(spark: SparkSession, preprocessor: Preprocessor, folder: str) -> None:
     """Save fitted preprocessing on its own."""
-    with new_revision(spark, folder) as artifact:
+    with Revisions(spark, folder).new() as artifact:
         _write_positions(spark, preprocessor, artifact)
 
 
@@ -43,7 +46,7 @@ def save_classifier(
     attachments: Mapping[str, DataFrame] | None = None,
 ) -> None:
     """Save preprocessing and model as one artifact, with any tables that belong to it."""
-    with new_revision(spark, folder) as artifact:
+    with Revisions(spark, folder).new() as artifact:
         _write_positions(spark, classifier.preprocessor, artifact)
         if isinstance(classifier.model, Trees):
             nodes = classifier.model.to_arrow()
@@ -51,8 +54,12 @@ def save_classifier(
             spark.createDataFrame(trees).write.parquet(f"{artifact}/trees")
         else:
             PipelineModel([classifier.model]).write().save(f"{artifact}/model")
-        for name, rows in (attachments or {}).items():
-            rows.write.parquet(f"{artifact}/attachments/{name}")
+        derivations = [asdict(derivation) for derivation in classifier.derivations]
+        task = {"class_names": classifier.class_names, "derivations": derivations}
+        Location(spark, f"{artifact}/task.json").create_file(json.dumps(task))
+        for name, rows in {"fit_keys": classifier.fit_keys, **(attachments or {})}.items():
+            if rows is not None:
+                rows.write.parquet(f"{artifact}/attachments/{name}")
 
 
 def load_classifier(spark: SparkSession, folder: str) -> Classifier:
@@ -60,11 +67,13 @@ def load_classifier(spark: SparkSession, folder: str) -> Classifier:
     try:
         artifact = _latest(spark, folder)
         if Location(spark, f"{artifact}/trees").exists():
-            trees = spark.read.schema(_TREES_SCHEMA).parquet(f"{artifact}/trees").toArrow()
-            model = Trees.from_arrow(trees.sort_by("tree")["nodes"].combine_chunks())
+            trees = spark.read.schema(TREE_ROWS).parquet(f"{artifact}/trees")
+            if excess := too_many_nodes(trees):
+                raise ModelLoadError(f"the forest in {folder} {excess}")
+            model = collect_trees(trees)
         else:
             model = PipelineModel.load(f"{artifact}/model").stages[0]
-        return Classifier(_read_positions(spark, artifact), model)
+        return Classifier(_read_positions(spark, artifact), model, **_read_task(spark, artifact))
     except (PySparkException, Py4JJavaError) as error:
         raise ModelLoadError(f"the artifact in {folder} cannot be read") from error
 
@@ -75,12 +84,22 @@ def load_attachment(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, folder: str) -> str:
-    revisions = complete_revisions(spark, folder)
+    revisions = Revisions(spark, folder).complete()
     if not revisions:
         raise ModelLoadError(f"there is no complete artifact in {folder}")
     return revisions[-1].path
 
 
+def _read_task(spark: SparkSession, artifact: str) -> dict[str, tuple]:
+    """An artifact without the file derives nothing and has no names for its classes."""
+    file = Location(spark, f"{artifact}/task.json")
+    if not file.exists():
+        return {}
+    task = json.loads(file.text())
+    derivations = tuple(Derivation(**fields) for fields in task["derivations"])
+    return {"class_names": tuple(task["class_names"]), "derivations": derivations}
+
+
 def _write_positions(spark: SparkSession, preprocessor: Preprocessor, artifact: str) -> None:
     preprocessor.to_frame(spark).coalesce(1).write.parquet(f"{artifact}/positions")
 

@@ -1,34 +1,31 @@
 """A folder of data files, given either as real files or as a table with one row per file.
 
-Both kinds offer the same two views, so every job on files takes either:
+Both kinds offer the same views, so every job on files takes either:
 
 * `manifest()`: `path`, `md5` and `size` of every file.
 * `csv_lines(prefix)`: `path`, `header`, `line_no` and `line` for the non-empty lines of the CSV
   files. Every file has exactly one row with `line_no` 0, which stands for the file itself; its
   `header`, the array of column names, is null if the file is empty. Data lines count from 1.
+* `only(paths)`: the same folder without the files whose `path` is not among these rows.
 """
 
-import hashlib
 import posixpath
-import re
+from collections.abc import Iterator
 from typing import Protocol
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.csv_fields import split_fields
+from coppice.sources.file_access import ENTRIES, Root
 from coppice.sources.folders import Location, checkpoint
-from coppice.sources.frames import inline_frame, is_parquet, read_parquet, spread
+from coppice.sources.frames import cluster_cores, dealt_out, inline_frame, is_parquet, read_parquet
 
-# The lines of a file above this size are dealt out to several tasks before they are parsed.
-LARGE_FILE_BYTES = 4 * 1024 * 1024
-LINES_PER_DEAL = 10_000
-
-# Spark holds a file in one piece to hash it, so larger ones are streamed through PyArrow instead.
-MAX_BYTES_IN_MEMORY = 512 * 1024 * 1024
+# The most of one file that a task parses at a time: lines of a row, or bytes of a real file.
+LINES_PER_RUN = 10_000
+BLOCK_BYTES = 16 * 1024 * 1024
+BLOCKS_PER_TASK = 8
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -38,6 +35,8 @@ class DataFolder(Protocol):
 
     def csv_lines(self, prefix: str = "") -> DataFrame: ...
 
+    def only(self, paths: DataFrame) -> "DataFolder": ...
+
 
 def open_data_folder(spark: SparkSession, path: str) -> DataFolder:
     """A table of files if the path ends in `.parquet`, else a real file or folder."""
@@ -65,129 +64,108 @@ class FileTable:
         )
 
     def csv_lines(self, prefix: str = "") -> DataFrame:
-        files = self.files.where(is_csv(prefix)).select("path", "content")
-        is_large = F.octet_length("content") > LARGE_FILE_BYTES
-        small = self._split(spread(files.where(~is_large), "path")).withColumn("start", F.lit(0))
-        large = self._dealt_out(self._split(files.where(is_large)))
-        lines = small.unionByName(large).select(
-            "*", F.posexplode_outer("lines").alias("at", "line")
-        )
-        line_no = F.col("start") + F.coalesce("at", F.lit(0))
-        return lines.select("path", "header", line_no.cast("bigint").alias("line_no"), "line")
-
-    @staticmethod
-    def _split(files: DataFrame) -> DataFrame:
-        """Each file's non-empty `lines` and its `header`. Plain text beats a pattern here."""
+        """One scan cuts every file into runs of lines, which are dealt out to be parsed."""
         content = F.col("content")
         text = F.substr(content, content.startswith(_BYTE_ORDER_MARK).cast("int") + 1)
         lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
-        split = files.select("path", lines.alias("lines"))
-        return split.withColumn("header", split_fields(F.get("lines", 0)))
-
-    @staticmethod
-    def _dealt_out(split: DataFrame) -> DataFrame:
-        """Cut each file's `lines` into runs, which know their `start`, and shuffle those."""
-        starts = F.sequence(
-            F.lit(0), F.greatest(F.size("lines") - 1, F.lit(0)), F.lit(LINES_PER_DEAL)
-        )
+        split = self.files.where(is_csv(prefix)).select("path", lines.alias("lines"))
+        last_line = F.greatest(F.size("lines") - 1, F.lit(0))
 
         def run(start: Column) -> Column:
-            lines = F.slice("lines", start + 1, LINES_PER_DEAL)
-            return F.struct(start.alias("start"), lines.alias("lines"))
+            some = F.slice("lines", start + 1, LINES_PER_RUN)
+            return F.struct(start.alias("start"), some.alias("lines"))
 
-        runs = split.select("path", "header", F.inline(F.transform(starts, run)))
-        return runs.repartition("path", "start")
+        runs = F.transform(F.sequence(F.lit(0), last_line, F.lit(LINES_PER_RUN)), run)
+        headed = split.withColumn("header", split_fields(F.get("lines", 0)))
+        dealt = dealt_out(headed.select("path", "header", F.inline(runs)), "path", "start")
+        each = dealt.select("*", F.posexplode_outer("lines").alias("at", "line"))
+        line_no = F.col("start") + F.coalesce("at", F.lit(0))
+        return each.select("path", "header", line_no.cast("bigint").alias("line_no"), "line")
+
+    def only(self, paths: DataFrame) -> "FileTable":
+        return FileTable(self.files.join(paths, "path", "left_semi"))
 
 
 class RealFolder:
     """A file, or a folder with all its subfolders; paths are relative to the folder.
 
-    As everywhere in Spark, names that start with `_` or `.` are not data files. CSV files of any
-    size are read block by block in parallel; a checksum can only go through its file in order.
+    Every file counts, whatever its name or size. Tasks do the listing, and read CSV files block
+    by block in parallel; a checksum can only go through its file in order. `listed` can name the
+    `path` and `size` of the files to use in place of a listing.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, listed: DataFrame | None = None) -> None:
+        self.spark, self.root, self._listed = spark, root, listed
         location = Location(spark, root).require()
-        absolute = location.absolute_path()
-        self.spark = spark
-        self.root = root
-        self._base = (posixpath.dirname(absolute) if location.is_file() else absolute).rstrip("/")
+        base = location.full_path()
+        if location.is_file():
+            base, name = posixpath.split(base)
+            if listed is None:
+                itself = {"path": name, "size": location.size()}
+                self._listed = inline_frame(spark, [itself], "path string, size bigint")
+        self._base = Root(base)
+
+    def files(self) -> DataFrame:
+        """`path` and `size` of every file, listed a level of subfolders at a time."""
+        if self._listed is not None:
+            return self._listed
+        entries = folders = inline_frame(self.spark, [{"path": "", "is_folder": True}], ENTRIES)
+        while n_folders := folders.count():
+            shares = folders.repartition(min(n_folders, cluster_cores(folders)), "path")
+            level = checkpoint(shares.mapInArrow(self._base.entries, ENTRIES))
+            entries, folders = entries.union(level), level.where("is_folder")
+        return entries.where("NOT is_folder").select("path", "size")
 
     def manifest(self) -> DataFrame:
-        files = self._reader().format("binaryFile").load(self.root)
-        uri, is_huge = F.col("_metadata.file_path"), F.col("length") > MAX_BYTES_IN_MEMORY
-        path, size = self.relative_path(uri), F.col("length").alias("size")
-        sums = files.where(~is_huge).select(path, size, F.md5("content").alias("md5"))
-        if not files.where(is_huge).isEmpty():
-            streamed = F.arrow_udf(_streamed_checksums, "string")(uri)
-            sums = sums.union(files.where(is_huge).select(path, size, streamed))
-        return (
-            self._paths(files)
-            .join(sums, "path", "left")
-            .select(
-                "path",
-                F.coalesce("md5", F.md5(F.lit(""))).alias("md5"),
-                F.coalesce("size", F.lit(0)).alias("size"),
-            )
-        )
+        md5 = F.arrow_udf(self._base.checksums, "string")("path")
+        return _by_bytes(self.files(), F.col("size")).select("path", md5.alias("md5"), "size")
 
     def csv_lines(self, prefix: str = "") -> DataFrame:
-        text = self._reader().text(self.root, lineSep="\n", pathGlobFilter="*.csv")
-        lines = (
-            text.select(
-                self.relative_path(F.col("_metadata.file_path")),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.regexp_replace("value", r"\r\z", "").alias("line"),
-            )
-            .where(is_csv(prefix) & (F.col("line") != ""))
-            # A scan always deals out the same blocks in the same order, so these ids repeat.
-            .withColumn("scan_id", F.monotonically_increasing_id())
+        """A first pass counts the lines of each block, so that the second can number them."""
+        base = self._base
+
+        def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, lines in base.lines(blocks):
+                first = lines[:1] if len(lines) else pa.nulls(1, lines.type)
+                yield block.append_column("n_lines", [len(lines)]).append_column("first", first)
+
+        def read(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, lines in base.lines(blocks):
+                yield block.append_column("lines", pa.ListArray.from_arrays([0, len(lines)], lines))
+
+        size, start = F.col("size"), F.col("start")
+        starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(BLOCK_BYTES))
+        blocks = self.files().where(is_csv(prefix)).withColumn("start", F.explode(starts))
+        blocks = blocks.select("path", "start", F.least(start + BLOCK_BYTES, size).alias("end"))
+        length = F.col("end") - start
+        counted = _by_bytes(blocks, length).mapInArrow(
+            count, f"{blocks.schema.toDDL()}, n_lines bigint, first string"
         )
-        blocks = checkpoint(self._blocks(lines))
-        numbered = lines.join(blocks, ["path", "block"]).select(
-            "path", "header", (F.col("scan_id") + F.col("shift")).alias("line_no"), "line"
+        so_far = Window.partitionBy("path").orderBy("start")
+        whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        placed = counted.withColumns(
+            {
+                "lines_before": F.sum("n_lines").over(so_far) - F.col("n_lines"),
+                "first": F.first("first", ignorenulls=True).over(whole),
+            }
         )
-        empty_files = self._paths(text).where(is_csv(prefix)).join(blocks, "path", "left_anti")
-        return numbered.unionByName(
-            empty_files.withColumn("line_no", F.lit(0)), allowMissingColumns=True
+        # An empty file keeps its first block, which gives the row that stands for the file.
+        needed = checkpoint(placed.where("n_lines > 0 OR first IS NULL AND start = 0"))
+        each = (
+            _by_bytes(needed, length)
+            .mapInArrow(read, f"{needed.schema.toDDL()}, lines array<string>")
+            .withColumn("header", split_fields(F.col("first")))
+            .select("*", F.posexplode_outer("lines").alias("at", "line"))
         )
+        line_no = F.col("lines_before") + F.coalesce("at", F.lit(0))
+        return each.select("path", "header", line_no.alias("line_no"), "line")
 
-    def relative_path(self, uri: Column) -> Column:
-        """Turn a file's escaped URI into the column `path`."""
-        escaped = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
-        absolute = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-        return F.substr(absolute, F.lit(len(self._base) + 2)).alias("path")
-
-    @staticmethod
-    def _blocks(lines: DataFrame) -> DataFrame:
-        """For each block: its file's header, and what turns its scan ids into line numbers."""
-        blocks = lines.groupBy("path", "block").agg(
-            F.count("*").alias("n_lines"),
-            F.min(F.struct("scan_id", "line")).alias("first"),
-        )
-        so_far = Window.partitionBy("path").orderBy("block")
-        lines_before = F.sum("n_lines").over(so_far) - F.col("n_lines")
-        return blocks.select(
-            "path",
-            "block",
-            (lines_before - F.col("first.scan_id")).alias("shift"),
-            F.first("first.line").over(so_far).alias("header"),
-        ).withColumn("header", split_fields(F.col("header")))
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.option("recursiveFileLookup", "true")
-
-    def _paths(self, scan: DataFrame) -> DataFrame:
-        """The paths in Spark's own listing, which has the empty files that its scans skip."""
-        uris = inline_frame(self.spark, [{"uri": uri} for uri in scan.inputFiles()], "uri string")
-        return uris.select(self.relative_path(F.col("uri")))
-
-
-def _streamed_checksums(uris: pa.Array) -> pa.Array:
-    checksums = []
-    for uri in uris.to_pylist():
-        # Hadoop leaves non-ASCII letters unescaped and has its own scheme for S3.
-        file_system, path = FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", uri), safe="%/:@"))
-        with file_system.open_input_stream(path, compression=None) as stream:
-            checksums.append(hashlib.file_digest(stream, "md5").hexdigest())
-    return pa.array(checksums, pa.string())
+    def only(self, paths: DataFrame) -> "RealFolder":
+        return RealFolder(self.spark, self.root, self.files().join(paths, "path", "left_semi"))
+
+
+def _by_bytes(parts: DataFrame, size: Column) -> DataFrame:
+    """Deal out rows that stand for files or blocks, by their bytes and not by their own size."""
+    n_bytes = parts.agg(F.sum(size)).first()[0] or 0
+    n_tasks = max(cluster_cores(parts), n_bytes // (BLOCKS_PER_TASK * BLOCK_BYTES))
+    return parts.repartition(n_tasks, *parts.columns)

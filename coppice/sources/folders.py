@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,9 +33,8 @@ class Location:
         """The path with its scheme and host."""
         return self._file_system.makeQualified(self._path).toString()
 
-    def absolute_path(self) -> str:
-        """The path from the file system's root, without scheme and host."""
-        return self._file_system.makeQualified(self._path).toUri().getPath()
+    def size(self) -> int:
+        return self._file_system.getFileStatus(self._path).getLen()
 
     def names(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
@@ -42,9 +42,15 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
 
-    def create_empty_file(self) -> None:
-        """Create an empty file here, failing if one exists."""
-        self._file_system.create(self._path, False).close()
+    def create_file(self, text: str = "") -> None:
+        """Create a small text file here, failing if one exists."""
+        with closing(self._file_system.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def text(self) -> str:
+        """The content of a small text file."""
+        with closing(self._file_system.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
 
 
 def shared_folder(spark: SparkSession) -> str:

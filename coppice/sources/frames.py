@@ -60,9 +60,14 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     Spark sizes partitions by bytes, which leaves a few megabytes to one task however long each
     row takes. Rows that the planner does not know to be small are left as they are.
     """
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    cores = cluster_cores(rows)
-    return rows.repartition(cores, key) if estimated_bytes < cores * SMALL_BYTES_PER_CORE else rows
+    return rows.repartition(cluster_cores(rows), key) if _is_small(rows) else rows
+
+
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows by key: to every core if they are few, else to as many tasks as needed."""
+    if _is_small(rows):
+        return rows.repartition(cluster_cores(rows), *keys)
+    return rows.repartition(*keys)
 
 
 @contextmanager
@@ -88,3 +93,8 @@ def time_constant(moment: datetime) -> Column:
 def now() -> Column:
     """The current time as a constant, which stays the same if a plan runs twice."""
     return time_constant(utc_now())
+
+
+def _is_small(rows: DataFrame) -> bool:
+    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimated_bytes < cluster_cores(rows) * SMALL_BYTES_PER_CORE

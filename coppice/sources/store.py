@@ -1,9 +1,9 @@
-"""The run store and model registry: five tables and a folder of artifacts under one root."""
+"""The run store and model registry: its tables and a folder of artifacts under one root."""
 
 from collections.abc import Sequence
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from coppice.session import side_by_side
 from coppice.sources import schemas
@@ -27,6 +27,7 @@ class Store:
         self.model_versions = self.table("model_versions", schemas.MODEL_VERSIONS)
         self.alias_events = self.table("alias_events", schemas.ALIAS_EVENTS)
         self.saved_models = self.table("saved_models", schemas.SAVED_MODELS)
+        self.refused_alias_events = self.table("refused_alias_events", schemas.ALIAS_EVENTS)
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> "Store":
@@ -38,11 +39,6 @@ class Store:
         """A table inside the store, by name."""
         return Table(self.spark, f"{self.root}/{name}", schema, key)
 
-    def set_aside(self, name: str, rows: DataFrame, key: str) -> None:
-        """Add rows that a job cannot use to a table, unless their key is there already."""
-        table = Table(self.spark, f"{self.root}/{name}", rows.schema)
-        table.append(rows.join(table.read(), key, "left_anti"))
-
     def locate(self, model_path: str) -> str:
         """An artifact's full path, valid from any store. Relative paths start at the root."""
         is_absolute = model_path.startswith("/") or urlsplit(model_path).scheme

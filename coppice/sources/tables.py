@@ -8,10 +8,13 @@ Each write goes to a new `revision=<n>` subfolder and counts only once its marke
 So a job that dies halfway leaves the table as it was, a job may read the table it is writing,
 and nothing is ever deleted. A write may carry a token; repeating a token is a no-op, which is
 what makes restarts safe. A table has one writer at a time.
+
+A revision marked `_<n>.merge.<first>` holds the rows of the appends from `first` on, and is read in
+their place.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import copy
 from itertools import takewhile
@@ -25,13 +28,13 @@ from coppice.errors import InputError
 from coppice.sources.folders import Location
 from coppice.sources.frames import inline_frame
 
-REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
+REPLACE, APPEND, UPSERT, MERGE = "replace", "append", "upsert", "merge"
 
 _REVISION = "revision"
 _KEY_MARKER = "_key."
 _TOKEN = r"[A-Za-z0-9_.-]{0,100}"
 _FOLDER = re.compile(rf"{_REVISION}=(\d+)")
-_MARKER = re.compile(rf"_(\d+)\.({REPLACE}|{APPEND}|{UPSERT})\.({_TOKEN})")
+_MARKER = re.compile(rf"_(\d+)\.({REPLACE}|{APPEND}|{UPSERT}|{MERGE})\.({_TOKEN})")
 
 
 class Revision(NamedTuple):
@@ -40,6 +43,9 @@ class Revision(NamedTuple):
     token: str
     path: str
 
+    def carries(self, token: str | None) -> bool:
+        return self.kind != MERGE and self.token == token
+
 
 def require_token(token: str) -> None:
     """Fail unless the text can serve as a token, which becomes part of a file name."""
@@ -47,26 +53,45 @@ def require_token(token: str) -> None:
         raise InputError(f"{token!r} must be 1 to 100 ASCII letters, digits, '_', '.' or '-'")
 
 
-def complete_revisions(spark: SparkSession, folder: str) -> list[Revision]:
-    """The revisions of a folder that were written to the end, oldest first."""
-    markers = filter(None, map(_MARKER.fullmatch, Location(spark, folder).names()))
-    return sorted(
-        Revision(int(marker[1]), marker[2], marker[3], f"{folder}/{_REVISION}={marker[1]}")
-        for marker in markers
-    )
+class Revisions:
+    """The revisions of a folder, which is listed again only if someone else has begun one.
 
+    A long-lived writer thus needs the same few file-system calls for each write.
+    """
 
-@contextmanager
-def new_revision(
-    spark: SparkSession, folder: str, kind: str = REPLACE, token: str = ""
-) -> Iterator[str]:
-    """Yield an unused subfolder to write to, and mark it complete if the block succeeds."""
-    if token:
-        require_token(token)
-    begun = filter(None, map(_FOLDER.fullmatch, Location(spark, folder).names()))
-    number = 1 + max((int(match[1]) for match in begun), default=0)
-    yield f"{folder}/{_REVISION}={number}"
-    Location(spark, f"{folder}/_{number}.{kind}.{token}").create_empty_file()
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        self._complete: list[Revision] = []
+        self._last_begun: int | None = None
+
+    def complete(self) -> list[Revision]:
+        """Those that were written to the end, oldest first."""
+        last = self._complete[-1].number if self._complete else 0
+        if self._last_begun != last or Location(self._spark, self._path(last + 1)).exists():
+            names = Location(self._spark, self._folder).names()
+            markers = filter(None, map(_MARKER.fullmatch, names))
+            self._complete = sorted(self._revision(int(m[1]), m[2], m[3]) for m in markers)
+            begun = [int(match[1]) for match in filter(None, map(_FOLDER.fullmatch, names))]
+            self._last_begun = max(begun + [r.number for r in self._complete], default=0)
+        return self._complete
+
+    @contextmanager
+    def new(self, kind: str = REPLACE, token: str = "") -> Iterator[str]:
+        """Yield an unused subfolder to write to, and mark it complete if the block succeeds."""
+        if token:
+            require_token(token)
+        earlier = self.complete()
+        self._last_begun += 1
+        revision = self._revision(self._last_begun, kind, token)
+        yield revision.path
+        Location(self._spark, f"{self._folder}/_{revision.number}.{kind}.{token}").create_file()
+        self._complete = [*earlier, revision]
+
+    def _revision(self, number: int, kind: str, token: str) -> Revision:
+        return Revision(number, kind, token, self._path(number))
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{_REVISION}={number}"
 
 
 class Table:
@@ -90,6 +115,7 @@ class Table:
         self.key = list(key)
         self.file_format = file_format
         self.is_writable = True
+        self._history = Revisions(spark, path)
 
     def read_only(self) -> "Table":
         """The same table, refusing all writes."""
@@ -105,6 +131,11 @@ class Table:
         """Add `rows`, unless a write with this token is complete already."""
         return self._write(rows, APPEND, token)
 
+    def append_new(self, rows: DataFrame, key: str) -> "Table":
+        """Add those of `rows` whose key is not there already."""
+        stored = self.read()
+        return self.append(rows.join(stored, key, "left_anti").select(stored.columns))
+
     def upsert(self, rows: DataFrame, token: str = "") -> "Table":
         """Let `rows`, one per key, supersede the stored rows of their keys."""
         if not self.key:
@@ -115,24 +146,36 @@ class Table:
         """Fold all revisions into one, so that reads stay cheap after many small writes."""
         return self.replace(self.read())
 
+    def merge_appends(self, count: int) -> "Table":
+        """Fold each `count` appends into one revision, each `count` of those into one, and so on.
+
+        A row is rewritten only a few times, and a table of many appends is read from few folders.
+        """
+        while True:
+            latest = _in_force(self._revisions())[-count:]
+            is_appended = all(revision.kind in (APPEND, MERGE) for revision, _ in latest)
+            if len(latest) < count or not is_appended or len({n for _, n in latest}) > 1:
+                return self
+            parts = [revision for revision, _ in latest]
+            self._write(self._load(parts).hint("rebalance"), MERGE, str(parts[0].number))
+
     def has(self, token: str) -> bool:
         """Whether a write with this token is complete."""
-        return any(revision.token == token for revision in self._revisions())
+        return any(revision.carries(token) for revision in self._revisions())
 
     def written_with(self, token: str) -> DataFrame:
         """The rows of the write that carried this token."""
-        return self._load([revision for revision in self._revisions() if revision.token == token])
+        return self._load([revision for revision in self._revisions() if revision.carries(token)])
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those just before the write with the token `before`.
 
         The result is a snapshot: later writes do not change it.
         """
-        revisions = list(takewhile(lambda revision: revision.token != before, self._revisions()))
-        replaced = [revision for revision in revisions if revision.kind == REPLACE]
-        if replaced:
-            rows = self._load(replaced[-1:])
-            revisions = revisions[revisions.index(replaced[-1]) + 1 :]
+        written = takewhile(lambda revision: not revision.carries(before), self._revisions())
+        revisions = [revision for revision, _ in _in_force(written)]
+        if revisions and revisions[0].kind == REPLACE:
+            rows = self._load([revisions.pop(0)])
         elif Location(self.spark, f"{self.path}.parquet").exists():
             rows = self._reader().parquet(f"{self.path}.parquet")
         elif self.schema is not None:
@@ -157,7 +200,7 @@ class Table:
         return markers[0].split(",") if markers else []
 
     def _revisions(self) -> list[Revision]:
-        return complete_revisions(self.spark, self.path)
+        return self._history.complete()
 
     def _reader(self) -> DataFrameReader:
         reader = self.spark.read.format(self.file_format)
@@ -175,11 +218,24 @@ class Table:
             raise InputError(f"table {self.path} is read-only")
         if self.schema is None:
             self.schema = rows.schema
-        if token and self.has(token):
+        if token and kind != MERGE and self.has(token):
             return self
-        if self.key and not self._stored_key():
-            marker = _KEY_MARKER + ",".join(self.key)
-            Location(self.spark, f"{self.path}/{marker}").create_empty_file()
-        with new_revision(self.spark, self.path, kind, token) as folder:
+        key_marker = Location(self.spark, f"{self.path}/{_KEY_MARKER}{','.join(self.key)}")
+        if self.key and not key_marker.exists():
+            key_marker.create_file()
+        with self._history.new(kind, token) as folder:
             rows.write.format(self.file_format).save(folder)
         return self
+
+
+def _in_force(revisions: Iterable[Revision]) -> list[tuple[Revision, int]]:
+    """The revisions that no later one replaces or merges, each with the writes that it holds."""
+    kept: list[tuple[Revision, int]] = []
+    for revision in revisions:
+        n_merged = 0
+        if revision.kind == REPLACE:
+            kept.clear()
+        while revision.kind == MERGE and kept and kept[-1][0].number >= int(revision.token):
+            n_merged += kept.pop()[1]
+        kept.append((revision, n_merged or 1))
+    return kept

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from coppice.operators import csv_tables
-from coppice.sources.data_folders import FileTable, is_csv
+from coppice.sources import schemas
+from coppice.sources.data_folders import FileTable, RealFolder, is_csv
+from coppice.sources.folders import checkpoint
+from coppice.sources.frames import is_parquet
 from coppice.sources.tables import Table
-from coppice.streaming.runner import csv_file_stream, start
+from coppice.streaming.runner import BATCHES_PER_COMPACTION, parquet_stream, start, ticks
 from coppice.tasks import Task
 
 _LEDGER = "path string, loadable boolean, n_lines bigint, n_loaded bigint, n_positive bigint"
@@ -30,14 +33,40 @@ def start_file_loading(
     Accepted lines are appended to `<output>/rows` and rejects to `<output>/quarantine`. The
     ledger is written last, so whatever it lists is in the tables.
     """
+    if is_parquet(source):
+        stream, arrived = parquet_stream(spark, source, schemas.DATA_FILES), FileTable
+        stream = stream.where(is_csv(prefix)).select("path", "content")
+    else:
+        stream, arrived = ticks(spark), _Inbox(RealFolder(spark, source), output, prefix).arrived
 
-    def checked(files: DataFrame) -> DataFrame:
-        return csv_tables.check_lines(FileTable(files).csv_lines(), task.csv_columns)
+    def checked(batch: DataFrame) -> DataFrame | None:
+        files = arrived(batch)
+        return files and csv_tables.check_lines(files.csv_lines(prefix), task.csv_columns)
 
     outputs = [
         (Table(spark, f"{output}/rows"), csv_tables.accepted_rows),
         (Table(spark, f"{output}/quarantine"), csv_tables.rejects),
         (ledger_table(spark, output), lambda lines: csv_tables.ledger(lines, task.label)),
     ]
-    files = csv_file_stream(spark, source).where(is_csv(prefix))
-    return start(files, outputs, f"{output}/progress", interval, prepare=checked)
+    return start(stream, outputs, f"{output}/progress", interval, prepare=checked)
+
+
+class _Inbox:
+    """Finds the new files of a real folder, which Spark's file stream would not all see.
+
+    A batch stores its files in `<output>/arrivals` before it loads any, so a replay has the same.
+    """
+
+    def __init__(self, folder: RealFolder, output: str, prefix: str) -> None:
+        self._folder, self._prefix = folder, prefix
+        self._arrivals = Table(folder.spark, f"{output}/arrivals", "path string, size bigint")
+
+    def arrived(self, tick: DataFrame) -> RealFolder | None:
+        folder, token = self._folder, f"batch-{tick.first().value}"
+        if not self._arrivals.has(token):
+            listed = folder.files().where(is_csv(self._prefix))
+            new = checkpoint(listed.join(self._arrivals.read(), "path", "left_anti"))
+            if new.isEmpty():
+                return None
+            self._arrivals.append(new, token).merge_appends(BATCHES_PER_COMPACTION)
+        return RealFolder(folder.spark, folder.root, self._arrivals.written_with(token))

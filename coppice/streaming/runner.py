@@ -9,16 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from coppice.sources import schemas
-from coppice.sources.data_folders import RealFolder
 from coppice.sources.folders import Location
-from coppice.sources.frames import cached, is_parquet
+from coppice.sources.frames import cached
 from coppice.sources.tables import Table
 
 # A backlog is worked off in batches of about this size.
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
-# Upserts are merged as a table is read, so they are folded into it now and then.
+# Each batch adds a revision to its tables, so those are folded together now and then.
 BATCHES_PER_COMPACTION = 100
 
 # No row is ever too late here, so state is never evicted and belongs on disk, not on the heap.
@@ -29,8 +27,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
 Output = tuple[Table, Callable[[DataFrame], DataFrame]]
 
 
@@ -42,19 +38,9 @@ def parquet_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return _file_source(spark, schema).parquet(path)
 
 
-def csv_file_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Arriving CSV files as rows of `path` and `content`.
-
-    A path that ends in `.parquet` holds such rows. Any other is a folder in which real files
-    land; Spark does not see those of zero bytes.
-    """
-    if is_parquet(path):
-        return parquet_stream(spark, path, schemas.DATA_FILES).select("path", "content")
-    relative_path = RealFolder(spark, path).relative_path(F.col("_metadata.file_path"))
-    files = _file_source(spark, _BINARY_FILES).load(
-        path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv"
-    )
-    return files.select(relative_path, F.col("content").cast("string"))
+def ticks(spark: SparkSession) -> DataFrame:
+    """One row per batch, whose `value` counts them, for a job that looks for its input itself."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
@@ -77,13 +63,14 @@ def start(
     outputs: Sequence[Output],
     progress_folder: str,
     interval: str | None = None,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    prepare: Callable[[DataFrame], DataFrame | None] = lambda batch: batch,
 ) -> StreamingQuery:
     """Write each batch, after `prepare`, to several tables, each through its own function.
 
     Tables with a key are upserted and others appended to. Writes carry the batch number as their
     token, so a batch that is replayed after a stop reaches only the tables it had not reached.
     Without an `interval`, such as `"1 minute"`, the query works off what is there and ends.
+    `prepare` can return None to skip a batch.
     """
 
     def write(batch: DataFrame, number: int) -> None:
@@ -93,11 +80,15 @@ def start(
             # The rows are stored, but the state that they update may not be.
             batch.write.format("noop").mode("append").save()
             return
+        if (prepared := prepare(batch)) is None:
+            return
         hold = cached if len(waiting) > 1 else nullcontext
-        with hold(prepare(batch)) as rows:
+        with hold(prepared) as rows:
             for table, select in waiting:
                 (table.upsert if table.key else table.append)(select(rows), token)
-                if table.key and (number + 1) % BATCHES_PER_COMPACTION == 0:
+                if not table.key:
+                    table.merge_appends(BATCHES_PER_COMPACTION)
+                elif (number + 1) % BATCHES_PER_COMPACTION == 0:
                     table.compact()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

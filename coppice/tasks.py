@@ -49,7 +49,16 @@ class CsvColumn:
 
     @property
     def heading(self) -> str:
-        return self.header or self.name
+        return self.name if self.header is None else self.header
+
+
+@dataclass(frozen=True)
+class Derivation:
+    """A feature that a model works out for itself, in SQL, to use in place of a numeric column."""
+
+    name: str
+    source: str
+    sql: str
 
 
 @dataclass(frozen=True)
@@ -64,20 +73,27 @@ class Task:
     key: str
     label: str
     numeric: tuple[str, ...]
-    categorical: tuple[str, ...]
-    class_names: tuple[str, ...]
-    imputes: bool
-    has_copies: bool
-    candidates: tuple[Candidate, ...]
-    experiment: str
-    model_name: str
-    csv_prefix: str
-    csv_columns: tuple[CsvColumn, ...]
+    categorical: tuple[str, ...] = ()
+    class_names: tuple[str, ...] = ()
+    imputes: bool = False
+    has_copies: bool = False
+    derivations: tuple[Derivation, ...] = ()
+    candidates: tuple[Candidate, ...] = ()
+    experiment: str = ""
+    model_name: str = ""
+    csv_prefix: str = ""
+    csv_columns: tuple[CsvColumn, ...] = ()
 
     @property
     def features(self) -> tuple[str, ...]:
         return self.numeric + self.categorical
 
+    @property
+    def model_numbers(self) -> tuple[str, ...]:
+        """The numeric features as models see them: derived ones in place of their sources."""
+        derived = {derivation.source: derivation.name for derivation in self.derivations}
+        return tuple(derived.get(name, name) for name in self.numeric)
+
     @property
     def n_classes(self) -> int:
         return len(self.class_names)
@@ -125,6 +141,23 @@ FRAUD = Task(
     ),
 )
 
+NIGHT_AND_LOG_DISTANCE = (
+    Derivation(
+        "is_night",
+        "hour",
+        "CASE WHEN hour BETWEEN 0 AND 5 THEN 1 WHEN hour BETWEEN 6 AND 23 THEN 0 END",
+    ),
+    Derivation(
+        "log_distance",
+        "distance_from_home_km",
+        "CASE WHEN distance_from_home_km >= 0 AND distance_from_home_km < double('infinity')"
+        " THEN log1p(distance_from_home_km) END",
+    ),
+)
+
+# The forests that are compared on numeric tables: trees, depth.
+SHALLOW_FORESTS = (Candidate(50, 2), Candidate(100, 3), Candidate(200, 5), Candidate(300, 4))
+
 FLOWER = Task(
     name="flower",
     key="sample_id",
@@ -135,8 +168,7 @@ FLOWER = Task(
     class_names=("setosa", "versicolor", "virginica"),
     imputes=False,
     has_copies=False,
-    # The forests that are compared: trees, depth.
-    candidates=(Candidate(50, 2), Candidate(100, 3), Candidate(200, 5), Candidate(300, 4)),
+    candidates=SHALLOW_FORESTS,
     experiment="iris_classification",
     model_name="iris_classifier",
     csv_prefix="flowers/",

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from coppice.errors import InputError
+from coppice.operators.csv_tables import accepted_rows, check_lines, ledger
 from coppice.operators.pins import compare_with_pins
 from coppice.plans.files import load_csv_files, pin_files
 from coppice.sources import data_folders, schemas
@@ -12,8 +13,9 @@ from coppice.sources.data_folders import FileTable, RealFolder, open_data_folder
 from coppice.sources.frames import read_table
 from coppice.sources.inputs import read_input
 from coppice.sources.tables import Table
+from coppice.streaming.loading import ledger_table, start_file_loading
 from coppice.tasks import FLOWER
-from tests.support import at, frame, session_settings, tuples
+from tests.support import at, final_plan, frame, tuples
 
 HEADER = "target,sepal length (cm),sepal width (cm),petal length (cm),petal width (cm)\n"
 
@@ -34,13 +36,31 @@ def test_a_real_folder_reads_like_the_table_of_its_files(spark, odd, folder, mon
 
     assert tuples(real.manifest()) == tuples(table.manifest())
     assert tuples(real.csv_lines("flowers/")) == [line for line in lines if "flowers/" in line[0]]
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        assert tuples(real.csv_lines()) == lines
-    monkeypatch.setattr(data_folders, "LARGE_FILE_BYTES", 200)
-    monkeypatch.setattr(data_folders, "LINES_PER_DEAL", 3)
-    monkeypatch.setattr(data_folders, "MAX_BYTES_IN_MEMORY", 200)
-    assert tuples(table.csv_lines()) == lines
+    monkeypatch.setattr(data_folders, "LINES_PER_RUN", 3)
+    monkeypatch.setattr(data_folders, "BLOCK_BYTES", 23)
+    monkeypatch.setattr(data_folders, "BLOCKS_PER_TASK", 10_000)
+    assert tuples(table.csv_lines()) == tuples(real.csv_lines()) == lines
+
+
+def test_hidden_names_and_empty_files_count_like_any_others(spark, folder):
+    names = ["a.csv", "_b.csv", ".c.csv", "_may/d.csv", "x=1/50% [of] é*.csv"]
+    files = {name: f"{HEADER}1,{n},1,1,1\n" for n, name in enumerate(names)}
+    files |= {"empty.csv": "", ".blank.csv": "\n\r\n"}
+    root = write_files(f"{folder}/_in 100%", files)
+    real = RealFolder(spark, root)
+    table = FileTable(frame(spark, "path string, content string", files.items()))
+    checked = check_lines(table.csv_lines(), FLOWER.csv_columns)
+
     assert tuples(real.manifest()) == tuples(table.manifest())
+    assert tuples(load_csv_files(real, FLOWER, f"{folder}/batch")) == tuples(accepted_rows(checked))
+    start_file_loading(spark, root, FLOWER, f"{folder}/live").awaitTermination()
+    written = tuples(ledger_table(spark, f"{folder}/live").read())
+    assert written == tuples(ledger(checked, FLOWER.label)) and len(written) == 7
+
+
+def test_a_table_of_files_is_scanned_once(spark, tiny):
+    lines = FileTable(read_table(spark, tiny, "data_files")).csv_lines()
+    assert final_plan(lines).count("FileScan") == 1
 
 
 def test_rejects_are_set_aside_with_a_reason_and_a_rerun_replaces_all(spark, folder):

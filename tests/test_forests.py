@@ -6,15 +6,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from coppice.errors import InputError, ModelLoadError
 from coppice.operators import deep_forest
 from coppice.operators.deep_forest import grow_forest, row_hash, sample_draws
 from coppice.operators.leaf_masks import LeafMasks
-from coppice.operators.training import TrainingSet
-from coppice.operators.trees import Trees
-from coppice.sources.artifacts import load_classifier, save_classifier
+from coppice.operators.training import DEEP_FOREST_ROWS_SETTING, TrainingSet
+from coppice.operators.trees import MAX_NODES_SETTING, Trees
+from coppice.sources.artifacts import load_attachment, load_classifier, save_classifier
 from coppice.tasks import BALANCED, BALANCED_PER_TREE, FRAUD, SEED, Candidate
 from tests.odd_tables import stump
-from tests.support import frame, tuples
+from tests.support import frame, session_settings, tuples
 
 EXAMPLES = "key bigint, label int, vector array<double>"
 
@@ -79,7 +80,7 @@ def test_leaf_masks_answer_exactly_as_the_walk():
 
 def test_each_tree_picks_the_best_split_under_its_own_class_weights(spark):
     rows, vectors, labels = noisy_examples(spark, size=120, width=1)
-    forest = grow_forest(rows, 120, 2, Candidate(12, 1), None, SEED).to_arrow().to_pylist()
+    forest = grow_forest(rows, 2, Candidate(12, 1), None, SEED).to_arrow().to_pylist()
     for tree, nodes in enumerate(forest):
         draws = draws_of(rows, tree)
         weights = draws / np.bincount(labels, draws)[labels]
@@ -95,7 +96,7 @@ def test_each_tree_picks_the_best_split_under_its_own_class_weights(spark):
 
 def test_leaves_hold_the_weighted_shares_of_their_trees_own_sample(spark):
     rows, vectors, labels = noisy_examples(spark)
-    trees = grow_forest(rows, 400, 2, Candidate(3, 4, min_samples_split=30), None, SEED)
+    trees = grow_forest(rows, 2, Candidate(3, 4, min_samples_split=30), None, SEED)
     forest = trees.to_arrow().to_pylist()
     for tree, nodes in enumerate(forest):
         draws = draws_of(rows, tree)
@@ -113,31 +114,37 @@ def test_leaves_hold_the_weighted_shares_of_their_trees_own_sample(spark):
 
 def test_the_forest_does_not_depend_on_how_the_work_is_divided(spark, monkeypatch):
     rows, _, _ = noisy_examples(spark)
-    at_once = grow_forest(rows.coalesce(1), 400, 2, Candidate(3, 3), [1, 1], SEED)
-    monkeypatch.setattr(deep_forest, "MAX_COUNTERS_PER_PASS", 300)
-    monkeypatch.setattr(deep_forest, "MAX_COUNTERS_PER_SHARD", 1)
-    in_parts = grow_forest(rows.repartition(5), 400, 2, Candidate(3, 3), [1, 1], SEED)
+    at_once = grow_forest(rows.coalesce(1), 2, Candidate(3, 3), [1, 1], SEED)
+    monkeypatch.setattr(deep_forest, "cluster_cores", lambda rows: 2)
+    in_parts = grow_forest(rows.repartition(5), 2, Candidate(3, 3), [1, 1], SEED)
     assert in_parts.to_arrow() == at_once.to_arrow()
 
 
 def test_unlimited_trees_grow_until_pure_despite_constant_features(spark):
     labels = [number % 3 for number in range(6)] * 20
     vectors = [[0.0] * 8 + [float(number % 6)] for number in range(120)]
-    trees = grow_forest(examples(spark, vectors, labels), 120, 3, Candidate(4, None), None, SEED)
+    trees = grow_forest(examples(spark, vectors, labels), 3, Candidate(4, None), None, SEED)
     assert trees.probabilities(np.array(vectors)).tolist() == np.eye(3)[labels].tolist()
 
 
-def test_a_forest_stops_at_the_node_limit(spark, monkeypatch, caplog):
-    monkeypatch.setattr(deep_forest, "MAX_NODES", 20)
-    trees = grow_forest(noisy_examples(spark)[0], 400, 2, Candidate(2, None), None, SEED)
-    assert len(trees.tree) == 20
-    assert trees.shares.sum(axis=1) == pytest.approx(1)
-    assert "stops growing" in caplog.text
+def test_no_tree_is_cut_short_and_a_forest_too_large_is_an_error(spark):
+    rows, vectors, labels = noisy_examples(spark)
+    trees = grow_forest(rows, 2, Candidate(2, None), None, SEED)
+    for tree, nodes in enumerate(trees.to_arrow().to_pylist()):
+        leaves = {}
+        for row in np.flatnonzero(draws_of(rows, tree)):
+            leaves.setdefault(walk(nodes, vectors[row])[0], []).append(row)
+        for inside in leaves.values():
+            assert len(set(labels[inside])) == 1 or len(np.unique(vectors[inside], axis=0)) == 1
+
+    with session_settings(spark, {MAX_NODES_SETTING: str(len(trees.tree) - 1)}):
+        with pytest.raises(InputError, match="fewer rows"):
+            grow_forest(rows, 2, Candidate(2, None), None, SEED)
 
 
 def test_trees_that_draw_nothing_or_cannot_split_are_single_leaves(spark):
     rows = examples(spark, [[1.0], [1.0]], [0, 1])
-    trees = grow_forest(rows, 2, 2, Candidate(40, None), None, SEED)
+    trees = grow_forest(rows, 2, Candidate(40, None), None, SEED)
     assert {tuple(shares) for shares in trees.shares} == {(1, 0), (0, 1), (0.5, 0.5)}
     assert len(trees.tree) == 40
 
@@ -158,3 +165,21 @@ def test_weighted_forests_flag_a_rare_class_and_survive_saving(
     rows = frame(spark, "x double, c string", [(None, "b"), (5, None)])
     assert tuples(fitted.score(rows), "c", "prediction") == [(None, 0), ("b", flags)]
     assert tuples(load_classifier(spark, folder).score(rows)) == tuples(fitted.score(rows))
+
+
+def test_a_deep_forest_records_its_bounded_stratified_sample(spark, toy, folder):
+    with session_settings(spark, {DEEP_FOREST_ROWS_SETTING: "100"}):
+        save_classifier(spark, toy.fit_forest(Candidate(5, None)), folder)
+    keys = [key for (key,) in tuples(load_attachment(spark, folder, "fit_keys"))]
+
+    assert (len(set(keys)), sum(key < 20 for key in keys)) == (100, 5)
+    assert toy.fit_forest(Candidate(1, None), deep_forest_rows=400).fit_keys.count() == 400
+    with session_settings(spark, {MAX_NODES_SETTING: "4"}), pytest.raises(ModelLoadError):
+        load_classifier(spark, folder)
+
+
+def test_a_classifier_broadcasts_its_forest_once(spark, toy, monkeypatch):
+    fitted = toy.fit_forest(Candidate(2, None))
+    fitted.score(toy.rows)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", None)
+    assert fitted.score(toy.rows).count() == 400

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coppice.errors import InputError
 from coppice.operators import cleaning, preprocessing
 from coppice.operators.preprocessing import Position, Preprocessor, impute_medians
-from coppice.operators.statistics import exact_medians, profile_columns
+from coppice.operators.statistics import medians
 from coppice.operators.weights import balanced_weights, per_tree_weights
 from coppice.queries import preparation
 from coppice.sources.artifacts import load_preprocessor, save_preprocessor
@@ -34,24 +34,25 @@ def test_the_median_of_an_even_count_is_the_mean_of_the_middle_two(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_medians_are_exact_far_beyond_the_size_of_the_sketch(spark):
+def test_medians_are_exact_far_beyond_the_size_of_a_histogram(spark):
     draw, size = np.random.default_rng(0), 300_000
     columns = {
         "skewed": draw.lognormal(0, 4, size),
         "odd_count": np.append(draw.normal(size=size - 1), math.nan),
         "gap_in_the_middle": np.repeat([-1e9, 7.0], size // 2),
         "one_dominant_value": np.where(draw.random(size) < 0.4, 0.0, draw.normal(0.5, 1, size)),
+        "far_from_zero": 1e15 + draw.integers(0, 10**6, size),
+        "tiny_and_huge": draw.choice([-1, 1], size) * 10.0 ** draw.uniform(-300, 300, size),
         "ascending": np.arange(size, dtype=float),
     }
     rows = spark.createDataFrame(pa.table(columns))
-    medians = exact_medians(rows, profile_columns(rows, list(columns), bound_medians=True))
-    assert medians == {name: np.nanmedian(values) for name, values in columns.items()}
+    assert medians(rows, list(columns)) == {name: np.nanmedian(own) for name, own in columns.items()}
 
 
-def test_a_median_is_exact_even_if_the_sketch_misses_it(spark, monkeypatch):
-    monkeypatch.setattr("coppice.operators.statistics.AROUND_MEDIAN", (0.1, 0.2))
-    rows = numbers(spark, *range(100))
-    assert exact_medians(rows, profile_columns(rows, ["x"], bound_medians=True)) == {"x": 49.5}
+def test_fitting_leaves_the_input_at_its_own_parallelism(spark, monkeypatch):
+    rows = spark.range(0, 1000, numPartitions=40)
+    monkeypatch.setattr(type(rows), "coalesce", None)
+    assert Preprocessor.fit(rows, ["id"]).positions[0].fill == 499.5
 
 
 def test_scaling_uses_the_population_deviation_after_filling(spark):
@@ -122,7 +123,7 @@ def test_only_gaps_in_numeric_columns_drop_a_row(spark):
     assert tuples(cleaning.complete_rows(cleaning.numeric_columns(rows))) == [(math.inf, 1)]
 
 
-def test_sketched_medians_keep_their_rank_error(spark, small):
+def test_approximate_medians_keep_their_rank_error(spark, small):
     rows = preparation.feature_label_projection(spark, small).toPandas()
     for field, n_present, n_missing, median in preparation.approx_medians(spark, small).collect():
         values = rows[field].dropna()

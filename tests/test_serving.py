@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from coppice.errors import InputError, ModelLoadError
+from coppice.operators.trees import MAX_NODES_SETTING
 from coppice.plans import serving
 from coppice.queries import scoring, scoring_sql
 from coppice.queries.shared_sql import ALIASES, FLOWERS, aliased_models, answers
@@ -12,7 +13,7 @@ from coppice.sources.frames import read_table
 from coppice.sources.store import Store
 from coppice.sources.tables import Table
 from coppice.tasks import FLOWER, FRAUD
-from tests.support import RISKY, ROUTINE, assert_matches_sql, run_sql, tuples
+from tests.support import RISKY, ROUTINE, assert_matches_sql, run_sql, session_settings, tuples
 
 
 def test_valid_requests_are_answered_as_json_lines_and_the_others_set_aside(spark, tiny, folder):
@@ -57,12 +58,13 @@ def test_nothing_is_scored_or_written_without_a_model(spark, odd, folder, addres
     assert not any(Path(folder).iterdir())
 
 
-def test_saved_models_are_loaded_in_groups_that_fit(spark, odd, monkeypatch):
-    monkeypatch.setattr(models, "MAX_NODES", 30)
-    assert_matches_sql(scoring.saved_model_report(spark, odd), scoring_sql.SAVED_MODEL_REPORTS, odd)
-    monkeypatch.setattr(models, "MAX_NODES", 5)
-    with pytest.raises(ModelLoadError, match="over 5 nodes"):
-        models.load_model(Store(spark, odd), FRAUD.address())
+def test_saved_models_are_loaded_in_groups_that_fit(spark, odd):
+    with session_settings(spark, {MAX_NODES_SETTING: "30"}):
+        report = scoring.saved_model_report(spark, odd)
+    assert_matches_sql(report, scoring_sql.SAVED_MODEL_REPORTS, odd)
+    with session_settings(spark, {MAX_NODES_SETTING: "5"}):
+        with pytest.raises(ModelLoadError, match="over 5 nodes"):
+            models.load_model(Store(spark, odd), FRAUD.address())
 
 
 def test_the_preview_shows_the_production_models_predictions(spark, tiny):

@@ -5,10 +5,14 @@ import random
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from coppice.functions import strict_json
+from coppice.operators import registry
 from coppice.operators.ordering import neighbours, row_numbers, running_totals, with_next_ids
 from coppice.operators.relational import first_rows, lookup
 from coppice.queries import measures, preparation, runs, scoring
+from coppice.sources import schemas
 from tests.support import final_plan, frame, session_settings, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -86,7 +90,45 @@ def test_filters_and_column_choices_reach_the_scan(spark, tiny, query, pushed, u
     assert f"{unread}:" not in plan
 
 
-def test_a_request_is_parsed_once_and_in_the_jvm(spark, tiny):
+def test_an_ordinary_request_is_parsed_once_and_in_the_jvm(spark, tiny, monkeypatch):
+    monkeypatch.setattr(strict_json, "abridged", None)
     plan = final_plan(scoring.bind_request_features(spark, tiny))
     assert plan.count("from_json") == 1
-    assert "Python" not in plan
+
+
+def with_a_dominant_key(spark, schema, size):
+    """Rows made from 1,000 keys. Of those after the first thousand, a third share one key."""
+    key = F.expr("if(id >= 1000 AND id % 3 = 0, 0, id % 1000)")
+    values = {
+        "string": key.cast("string"),
+        "bigint": key,
+        "timestamp_ntz": F.timestamp_seconds(F.xxhash64("id") % 10**9).cast("timestamp_ntz"),
+    }
+    special = {"event_id": F.xxhash64("id"), "call_id": F.xxhash64("id"), "kind": F.lit("register")}
+    columns = [
+        special.get(field.name, values.get(field.dataType.simpleString(), F.lit(None)))
+        .cast(field.dataType)
+        .alias(field.name)
+        for field in StructType.fromDDL(schema)
+    ]
+    return spark.range(0, size, numPartitions=16).select(columns)
+
+
+@pytest.mark.parametrize(
+    "join, many, few",
+    [
+        (registry.current_aliases, schemas.ALIAS_EVENTS, [schemas.MODEL_VERSIONS]),
+        (registry.with_model_name, schemas.TRAINING_RUNS, [schemas.EXPERIMENTS]),
+        (registry.registration_requests, schemas.TRACKING_CALLS, [schemas.TRAINING_RUNS]),
+        (
+            registry.resolve_addresses,
+            "call_id bigint, address string",
+            [schemas.TRAINING_RUNS, schemas.MODEL_VERSIONS, schemas.ALIAS_EVENTS],
+        ),
+    ],
+    ids=["aliases", "model names", "registrations", "addresses"],
+)
+def test_registry_joins_split_their_dominant_key(spark, join, many, few):
+    others = [with_a_dominant_key(spark, schema, 1000) for schema in few]
+    with session_settings(spark, SPLIT_SMALL_PARTITIONS | {"spark.sql.shuffle.partitions": "32"}):
+        assert "skew=true" in final_plan(join(with_a_dominant_key(spark, many, 60_000), *others))

@@ -11,7 +11,7 @@ from coppice.operators.runs import find_experiment
 from coppice.plans import releases, sweeps, tracking
 from coppice.plans.review import review_production
 from coppice.plans.tracked_sweeps import TrackedSweep, train_and_release
-from coppice.queries import runs, runs_sql
+from coppice.queries import registry_sql, runs, runs_sql
 from coppice.queries.shared_sql import RUNS
 from coppice.sources import schemas
 from coppice.sources.frames import read_table
@@ -80,12 +80,13 @@ def test_a_promotion_that_was_stopped_registers_nothing_twice(store):
 
 
 def test_a_new_version_does_not_revive_an_event_that_was_refused(spark, store):
-    premature = [(5, "m", "staging", 1, at(0))]
+    premature = [(1, "m", "staging", 1, at(0))]
     store.alias_events.append(frame(spark, schemas.ALIAS_EVENTS, premature))
     releases.promote(store, releases.releasable_runs(store), "first")
 
     assert aliases(store) == [("m", "production", 1)]
-    assert tuples(store.table("refused_alias_events").read(), "event_id") == [(5,)]
+    assert tuples(store.table("refused_alias_events").read(), "event_id") == [(1,)]
+    assert tuples(store.alias_events.read(), "event_id") == [(2,)]
     with pytest.raises(StoreError, match="no version 2"):
         releases.set_alias(store, "m", "staging", 2)
 
@@ -151,6 +152,48 @@ def test_applying_the_same_calls_again_writes_no_row(spark, odd, folder):
     assert rows_written() == rows_written()
 
 
+@pytest.mark.parametrize("batches", [[(0, 1)], [(0,), (1,)], [(1,), (0,)]], ids=str)
+def test_calls_in_two_batches_in_any_order_end_up_as_in_one(spark, store, folder, batches):
+    logged = calls(
+        spark,
+        ("start", "new", "trial", "first name"),
+        ("param", "new", "max_depth", "3"),
+        ("metric", "a", "accuracy", None, 0.1),
+        ("start", "resumed", "trial", "early"),
+        ("param", "resumed", "max_depth", "5"),
+        ("metric", "new", "accuracy", None, 0.2),
+        ("metric", "a", "accuracy", None, 0.9),
+        ("metric", "new", "accuracy", None, 0.7),
+        ("end", "new", None, "FINISHED"),
+        ("start", "resumed", "trial", "late"),
+        ("param", "resumed", "max_depth", "6"),
+        ("end", "never started", None, "FAILED"),
+    )
+    stored = store.training_runs.read()
+    for halves in batches:
+        batch = logged.where((logged.call_id / 6).cast("int").isin(*halves))
+        overview = tracking.log_runs(store, batch)
+        metrics = tracking.log_metrics(stored, batch, folder)
+
+    started = overview.where("run_id IN ('new', 'resumed')")
+    assert tuples(started, "run_name", "start_time", "status", "accuracy") == [
+        ("early", at(3), "RUNNING", None),
+        ("first name", at(0), "FINISHED", 0.7),
+    ]
+    after = {run.run_id: run.asDict(True) for run in store.training_runs.read().collect()}
+    assert after["resumed"]["params"] == entries(max_depth="5")
+    assert after["a"]["metrics"] == entries(accuracy=0.7833) + entries(accuracy=0.9)
+    assert tuples(metrics.where("run_id = 'a'")) == [("a", "accuracy", 0.9, 3)]
+    assert tuples(store.table("orphan_calls").read(), "run_id") == [("never started",)]
+
+
+def test_the_id_of_a_vanished_experiment_is_not_given_out_again(spark, folder):
+    run = frame(spark, schemas.TRAINING_RUNS, [("a", 7, None, "FINISHED", at(0))])
+    run.write.parquet(f"{folder}/training_runs.parquet")
+    calls(spark, ("start", "b", "fresh")).write.parquet(f"{folder}/tracking_calls.parquet")
+    assert tuples(runs.ensure_experiments(spark, folder), "name", "experiment_id") == [("fresh", 8)]
+
+
 def test_refused_parameter_writes_are_set_aside(spark, store, folder):
     logged = calls(spark, *[("param", "a", "trees", text) for text in ("100", "100", "100.0")])
     params = tracking.log_params(store.training_runs.read(), logged, folder)
@@ -254,3 +297,12 @@ def test_a_review_that_cannot_roll_back(spark, tiny, store, n_runs, status):
     assert (outcome.new_version is None) == (n_runs == 1)
     assert outcome.version_after == (outcome.new_version or outcome.version_before)
     assert (FLOWER.model_name, "production", outcome.version_after) in aliases(store)
+
+
+def test_a_review_that_was_stopped_after_its_promotion_resumes(spark, small, folder, monkeypatch):
+    store, samples = Store(spark, small).copy_to(folder), read_table(spark, small, "flower_samples")
+    with monkeypatch.context() as dying, pytest.raises(TypeError):
+        dying.setattr(releases, "roll_back", None)
+        review_production(samples, store, "drill")
+    resumed = review_production(samples, store, "drill")
+    assert_matches_sql(resumed, registry_sql.PRODUCTION_REVIEW, small)

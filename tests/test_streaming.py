@@ -12,14 +12,16 @@ from pyspark.errors import StreamingQueryException
 from coppice.errors import ModelLoadError
 from coppice.operators.cleaning import labelled_rows
 from coppice.operators.training import TrainingSet
+from coppice.plans.serving import score_requests
 from coppice.queries import files_sql, scoring_sql, streams_sql
+from coppice.sources import schemas
 from coppice.sources.artifacts import save_classifier
 from coppice.sources.frames import read_table
 from coppice.sources.store import Store
 from coppice.sources.tables import Table
 from coppice.streaming import loading, monitoring, runner, serving
 from coppice.tasks import FLOWER, FRAUD, Candidate
-from tests.support import assert_same_rows, run_sql, stop_before_writing, tuples
+from tests.support import assert_same_rows, at, frame, run_sql, stop_before_writing, tuples
 
 
 class Job(NamedTuple):
@@ -148,6 +150,39 @@ def test_real_csv_files_are_loaded_once_as_they_land(spark, tmp_path):
     assert tuples(Table(spark, f"{output}/rows").read(), "target") == [(1,), (2,)]
 
 
+def test_a_killed_load_of_real_files_replays_the_same_files(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    header = ",".join(column.heading for column in FLOWER.csv_columns)
+    inbox.mkdir()
+
+    def land_and_run(*names):
+        for name in names:
+            (inbox / name).write_text(f"{header}\n5,3,1,0.2,1")
+        loading.start_file_loading(spark, str(inbox), FLOWER, output).awaitTermination()
+
+    with stop_before_writing("ledger"), pytest.raises(StreamingQueryException):
+        land_and_run("a.csv")
+    land_and_run("b.csv")
+    land_and_run()
+
+    for table in (loading.ledger_table(spark, output), Table(spark, f"{output}/rows")):
+        assert tuples(table.read(), "path") == [("a.csv",), ("b.csv",)]
+
+
+def test_valid_bodies_of_any_size_are_answered_in_batch_and_stream(spark, tiny, folder):
+    measured = '"sepal_width":3.5,"petal_length":1.4,"petal_width":0.2,"sepal_length":5.1'
+    extras = ["0" * 1200, f',"x":{"7" * 1200}', f',"x":{"[" * 90_000}{"]" * 90_000}']
+    extras += [f',"{"k" * 60_000}":1', f',"x":{"[" * 1100}{"]" * 1099}']
+    rows = [(number, at(0), f"{{{measured}{extra}}}") for number, extra in enumerate(extras)]
+    source, store = f"{folder}/requests", Store(spark, tiny)
+    frame(spark, schemas.PREDICT_REQUESTS, rows).write.parquet(source)
+
+    answers = score_requests(spark.read.parquet(source), store, FLOWER.address(), f"{folder}/batch")
+    serving.start_request_scoring(source, store, FLOWER.address(), folder).awaitTermination()
+    for answered in (answers, serving.responses_table(spark, folder).read().where("accepted")):
+        assert tuples(answered, "request_id", "class_name") == [(n, "setosa") for n in range(4)]
+
+
 @pytest.mark.parametrize("name", ["responses", "alerts"])
 def test_a_scoring_stream_does_not_start_without_its_model(spark, odd, folder, name):
     with pytest.raises(ModelLoadError):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coppice.errors import InputError
-from coppice.sources.folders import shared_folder, work_folder
+from coppice.sources.folders import Location, shared_folder, work_folder
 from coppice.sources.store import Store
 from coppice.sources.tables import Table
 from tests.support import frame, tuples
@@ -61,6 +61,29 @@ def test_a_write_that_fails_changes_nothing(spark, table):
     assert tuples(table.append(frame(spark, SCHEMA, [(2, "b")])).read()) == [(1, "kept"), (2, "b")]
 
 
+def test_appends_are_merged_in_tiers_and_keep_their_tokens(spark, table):
+    for number in range(5):
+        table.append(frame(spark, SCHEMA, [(number, "a")]), str(number)).merge_appends(2)
+    reopened = Table(spark, table.path)
+
+    assert tuples(reopened.read(), "id") == [(number,) for number in range(5)]
+    assert len({Path(file).parent for file in reopened.read().inputFiles()}) == 2
+    assert tuples(reopened.written_with("1")) == [(1, "a")]
+    assert reopened.read(before="3").count() == 3
+
+
+def test_a_writer_lists_its_folder_once_yet_sees_the_writes_of_others(spark, table, monkeypatch):
+    row = frame(spark, SCHEMA, [(1, "a")])
+    table.append(row, "batch-0")
+    with monkeypatch.context() as unlisted:
+        unlisted.setattr(Location, "names", None)
+        for token in ("batch-1", "batch-1", "batch-2"):
+            table.append(row, token).merge_appends(2)
+    Table(spark, table.path).append(row, "other")
+
+    assert table.has("other") and table.append(row).read().count() == 5
+
+
 def test_a_read_only_view_refuses_writes(table):
     with pytest.raises(InputError, match="read-only"):
         table.read_only().upsert(table.read())
