@@ -23,6 +23,8 @@ CALL, RESULT = "tool_call", "tool_result"
 EVENT_COLUMNS = ("conv_id", "turn", "role", "text", "call_id", "tool", "depends_on")
 
 _CALL_KEY = ["conv_id", "call_id"]
+# Longer than any chain of calls; gaps around a cycle would otherwise double until they overflow.
+_ENDLESS = 2**40
 
 
 def link_tool_calls(events: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -44,7 +46,7 @@ def link_tool_calls(events: DataFrame, tools: Mapping[str, Schema]) -> DataFrame
     rows = rows.withColumn("event", F.unhex(F.md5(F.to_json(F.struct(*EVENT_COLUMNS)))))
     outline = checkpoint(rows.drop("text", "tool").distinct())
     ordered = row_numbers(_placed(outline), ["conv_id"], ["place", "event"], "number")
-    whole = rows.dropDuplicates(["event"]).join(ordered.select("event", "number", "faults"), "event")
+    whole = rows.dropDuplicates(["event"]).join(ordered.drop("conv_id", "place"), "event")
 
     is_call = F.col("role").eqNullSafe(CALL)
     parsed = with_computed_once(whole, "arguments", F.when(is_call, parse_strictly(F.col("text"))))
@@ -82,12 +84,12 @@ def chat_records(linked: DataFrame, max_messages: int = 1000) -> DataFrame:
 
 
 def _needs() -> Column:
-    return F.sort_array(F.array_distinct(F.array_compact("depends_on")))
+    return F.sort_array(F.array_distinct(F.array_compact(F.coalesce("depends_on", F.array()))))
 
 
 def _stage(turn: Column, depth: Column) -> Column:
     """When an event can happen: at a turn, after a chain of so many results from there."""
-    return F.struct(turn.alias("turn"), depth.alias("depth"))
+    return F.struct(turn.alias("turn"), depth.cast("long").alias("depth"))
 
 
 def _placed(outline: DataFrame) -> DataFrame:
@@ -104,8 +106,8 @@ def _placed(outline: DataFrame) -> DataFrame:
         "missing_id": (role == CALL) & F.col("call_id").isNull(),
         "duplicate_call": (role == CALL) & (event != F.col("call")),
         "no_result": is_first_call & F.col("result").isNull(),
-        "unknown_dependency": is_first_call & F.col("needs_unknown"),
-        "dependency_cycle": is_first_call & (F.col("n_open") > 0),
+        "unknown_dependency": is_first_call & F.col("dangles"),
+        "dependency_cycle": is_first_call & F.col("is_stuck"),
         "orphan_result": (role == RESULT) & F.col("call").isNull(),
         "duplicate_result": (role == RESULT) & (event != F.col("result")),
     }
@@ -126,7 +128,7 @@ def _links(tool_events: DataFrame) -> DataFrame:
         found = tool_events.where(F.col("role") == role).groupBy(*_CALL_KEY).agg(first)
         return found.select(*_CALL_KEY, "first.*")
 
-    calls = checkpoint(earliest(CALL).withColumnRenamed("event", "call"))
+    calls = earliest(CALL).withColumnRenamed("event", "call")
     results = earliest(RESULT).select(*_CALL_KEY, F.col("event").alias("result"))
     return _in_dependency_order(calls).join(results.hint("shuffle_hash"), _CALL_KEY, "left")
 
@@ -134,36 +136,53 @@ def _links(tool_events: DataFrame) -> DataFrame:
 def _in_dependency_order(calls: DataFrame) -> DataFrame:
     """Give each call a `stage` after those of the calls that it needs, by Kahn's algorithm.
 
-    Each pass releases one layer of all conversations, so there are as many passes as the longest
-    chain has calls. What is never released keeps `n_open` above 0.
+    Each pass releases the calls without open `needs` in all conversations, and halves every chain
+    of single needs, so a long chain takes few passes. What is never released `is_stuck` and stays
+    at its own turn.
     """
-    needed = ["conv_id", "need"]
-    as_needed = ["conv_id", F.col("call_id").alias("need")]
-    edges = calls.select(*_CALL_KEY, F.explode("needs").alias("need"))
-    degrees = (
-        lookup(edges, calls.select(*as_needed, "call"), needed)
-        .groupBy(*_CALL_KEY)
-        .agg(F.count("call").alias("n_open"), F.bool_or(F.isnull("call")).alias("needs_unknown"))
+
+    def direct(need: Column) -> Column:
+        return F.struct(need.alias("need"), F.lit(1).cast("long").alias("gap"))
+
+    own_stage = _stage(F.col("turn"), F.lit(0))
+    start = {"stage": own_stage, "needs": F.transform("needs", direct), "dangles": F.lit(False)}
+    waiting, waits, layers = checkpoint(calls.withColumns(start)), F.size("needs") > 0, []
+    while not layers or not waiting.where(~waits).isEmpty():
+        # A shortened chain can end at a call that any earlier pass has released.
+        reachable = stacked([waiting, *layers])
+        layers.append(waiting.where(~waits))
+        waiting = checkpoint(_advanced(waiting, reachable))
+    stages = stacked([*layers, waiting.withColumn("stage", own_stage)])
+    return stages.select(*_CALL_KEY, "call", "stage", "dangles", waits.alias("is_stuck"))
+
+
+def _advanced(waiting: DataFrame, reachable: DataFrame) -> DataFrame:
+    """The calls that have needs, each at least `gap` stages after every one of them.
+
+    A need that is released or unknown is dropped, and one that itself has a single need gives way
+    to that.
+    """
+    own = [*_CALL_KEY, "call", "turn"]
+    targets = reachable.select(
+        "conv_id", F.col("call_id").alias("need"), F.struct("stage", "needs").alias("target")
     )
-    waiting = calls.select(*_CALL_KEY, "call", _stage(F.col("turn"), F.lit(0)).alias("stage"))
-    waiting = checkpoint(waiting.join(degrees, _CALL_KEY, "left").fillna({"n_open": 0}))
-
-    layers = []
-    while not (ready := waiting.where(F.col("n_open") == 0)).isEmpty():
-        layers.append(ready)
-        after = _stage(F.col("stage.turn"), F.col("stage.depth") + 1)
-        released = (
-            lookup(edges, ready.select(*as_needed, after.alias("after")), needed, "inner")
-            .groupBy(*_CALL_KEY)
-            .agg(F.count("*").alias("n_met"), F.max("after").alias("after"))
-        )
-        progress = {
-            "n_open": F.col("n_open") - F.coalesce("n_met", F.lit(0)),
-            "stage": F.greatest("stage", "after"),
+    edges = waiting.select(*own, "stage", "dangles", F.inline("needs"))
+    target, gap = F.col("target"), F.col("gap")
+    after = _stage(target["stage"]["turn"], target["stage"]["depth"] + gap)
+    n_onward, onward = F.array_size(target["needs"]), F.get(target["needs"], 0)
+    bridged = F.least(gap + onward["gap"], F.lit(_ENDLESS))
+    hops = lookup(edges, targets, ["conv_id", "need"]).withColumns(
+        {
+            "stage": F.greatest("stage", after),
+            "dangles": F.col("dangles") | target.isNull(),
+            "need": F.when(n_onward == 1, onward["need"]).when(n_onward > 1, F.col("need")),
+            "gap": F.when(n_onward == 1, bridged).otherwise(gap),
         }
-        blocked = waiting.where(F.col("n_open") > 0).join(released, _CALL_KEY, "left")
-        waiting = checkpoint(blocked.withColumns(progress).drop("n_met", "after"))
-    return stacked([*layers, waiting])
+    )
+    latest = [F.max(name).alias(name) for name in ("stage", "dangles")]
+    needs = F.collect_list(F.when(F.col("need").isNotNull(), F.struct("need", "gap")))
+    distinct = hops.groupBy(*own, "need").agg(*latest, F.max("gap").alias("gap"))
+    return distinct.groupBy(*own).agg(*latest, needs.alias("needs"))
 
 
 def _argument_problems(tools: Mapping[str, Schema]) -> Column:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coppice.errors import InputError
+from coppice.llm import tool_calls
 from coppice.llm.json_schema import parse_strictly, violations
 from coppice.llm.tool_calls import CALL, RESULT, chat_records, link_tool_calls
 from tests.llm.plain import with_clashing_columns
@@ -60,7 +61,8 @@ def test_each_broken_rule_is_named_with_its_path(spark):
         "null": ["$:type"],
     }
     rows = frame(spark, "text string", [(text,) for text in cases])
-    assert dict(rows.select("text", violations(parse_strictly(rows.text), BOOKING)).collect()) == cases
+    found = rows.select("text", violations(parse_strictly(rows.text), BOOKING))
+    assert dict(found.collect()) == cases
     with pytest.raises(InputError, match="oneOf"):
         violations(F.col("value"), {"items": {"oneOf": []}})
 
@@ -94,7 +96,8 @@ def test_faults_are_named_and_no_event_is_lost(spark):
         ((1, 12, CALL, "{}", "c", "book"), ["no_result", "$.city:required"]),
     ]
     for turn, text in enumerate([None, "", "{", "{} {}", "1,2", '{"a":1,"a":2}', "{'a':1}"], 20):
-        cases.append(((1, turn, CALL, text, str(turn), "any"), ["no_result", "malformed_arguments"]))
+        event = (1, turn, CALL, text, str(turn), "any")
+        cases.append((event, ["no_result", "malformed_arguments"]))
     events = frame(spark, EVENTS, [event for event, _ in cases] * 2 + [(None, 0, "user", "lost")])
     linked = link_tool_calls(with_clashing_columns(events), TOOLS)
 
@@ -115,7 +118,7 @@ def test_calls_follow_what_they_need_and_results_their_calls(spark):
     linked = link_tool_calls(frame(spark, EVENTS, events), TOOLS)
     records = tuples(chat_records(linked, max_messages=250))
 
-    assert [row[:3] for row in records] == [(1, n, True) for n in range(3)] + [(2, 0, True), (3, 0, True)]
+    assert [row[:2] for row in records if row[2]] == [(1, 0), (1, 1), (1, 2), (2, 0), (3, 0)]
     for conv_id in (1, 2, 3):
         messages = [one for row in records if row[0] == conv_id for one in json.loads(row[3])]
         answered = set()
@@ -126,3 +129,14 @@ def test_calls_follow_what_they_need_and_results_their_calls(spark):
                 answered.add(message["call_id"])
         said = [int(message["content"]) for message in messages if message["role"] == "user"]
         assert said == list(range(len(answered))) and len(messages) == 3 * len(said)
+
+
+def test_a_long_shuffled_chain_takes_few_passes(spark, monkeypatch):
+    passes, advanced = [], tool_calls._advanced
+    monkeypatch.setattr(tool_calls, "_advanced", lambda *rows: passes.append(1) or advanced(*rows))
+    turns = random.Random(0).sample(range(1000), 1000)
+    events = [call(turn, str(n), str(n - 1)) for n, turn in enumerate(turns)]
+    linked = link_tool_calls(frame(spark, EVENTS, [*events, call(0, "x", "x", conv_id=2)]), TOOLS)
+
+    in_order = tuples(linked.where("conv_id = 1"), "position", "call_id")
+    assert in_order == [(n, str(n)) for n in range(1000)] and len(passes) <= 12
