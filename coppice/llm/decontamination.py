@@ -65,8 +65,8 @@ class _Windows:
         lengths = np.minimum(words.counts, window)
         for length in np.unique(lengths[lengths > 0]).tolist():
             n_windows = np.where(lengths == length, words.counts - length + 1, 0)
-            starts = ranges(words.bounds[:-1], n_windows)
-            self.pattern_sets.append(PatternSet(words.codes, starts, row_of_each(n_windows), length))
+            starts, owners = ranges(words.bounds[:-1], n_windows), row_of_each(n_windows)
+            self.pattern_sets.append(PatternSet(words.codes, starts, owners, length))
 
     def find(self, texts: pa.Array) -> Columns:
         words = split_words(texts, ALPHANUMERIC)
@@ -82,7 +82,8 @@ class _Windows:
             places, occurring = patterns.search(symbols)
             for step in range(patterns.length):
                 is_hit[places + step] = True
-            docs, occurring, _ = count_pairs(np.searchsorted(bounds, places, "right") - 1, occurring)
+            docs = np.searchsorted(bounds, places, "right") - 1
+            docs, occurring, _ = count_pairs(docs, occurring)
             labels, sources = patterns.labels_of(occurring)
             found_in.append(docs[sources])
             items.append(labels)

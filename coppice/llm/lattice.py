@@ -61,8 +61,8 @@ def read_vocabulary(path: str) -> Vocabulary:
     scores = {}
     for number in range(model.get_piece_size()):
         piece = model.id_to_piece(number).replace("▁", " ").encode()
-        is_text = not (model.is_control(number) or model.is_unknown(number) or model.is_byte(number))
-        if is_text and piece == piece.lower() and b" " not in piece[1:]:
+        is_special = model.is_control(number) or model.is_unknown(number) or model.is_byte(number)
+        if not is_special and piece == piece.lower() and b" " not in piece[1:]:
             scores[piece] = model.get_score(number)
     if not all(score.is_integer() for score in scores.values()):
         return Vocabulary({piece: np.exp(score) for piece, score in scores.items()})

@@ -108,9 +108,8 @@ def _with_spans(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None)
         for rank, rule in enumerate(rules)
     ]
     ordered = F.sort_array(F.flatten(F.array_compact(F.array(*by_rule))))
-    spans = F.transform(
-        ordered, lambda span: F.struct(*[span[name].alias(name) for name in ("kind", "start", "end")])
-    )
+    shown = ("kind", "start", "end")
+    spans = F.transform(ordered, lambda span: F.struct(*[span[name].alias(name) for name in shown]))
     return rows.select("row", spans.alias("spans"))
 
 

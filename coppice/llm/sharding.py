@@ -73,7 +73,8 @@ def assign_shards(
     # A pass that turns documents away has filled a shard, and only those go into the next one.
     while not admitted or loads.sum() < n_rows:
         routed = waiting.withColumn("to", _next_with_room(ring, loads, capacities))
-        queued = row_numbers(routed.withColumn("shard", F.col("to.shard")), ["shard"], admission, "n")
+        routed = routed.withColumn("shard", F.col("to.shard"))
+        queued = row_numbers(routed, ["shard"], admission, "n")
         queued = checkpoint(queued.withColumn("slot", F.col("to.load") + F.col("n") - 1))
         fits = F.col("slot") < F.col("to.capacity")
         admitted.append(queued.where(fits).select("row.*", "shard", "slot"))

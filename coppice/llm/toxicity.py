@@ -119,7 +119,7 @@ def without_toxic(
 
 
 def _cue_hashes(words: pa.Array) -> np.ndarray:
-    """For each word a row of hashes: of itself and of its beginnings, or 0 where it is too short."""
+    """For each word the hashes of itself and of its beginnings, or 0 where it is too short."""
     data, bounds = as_bytes(words)
     running = np.cumulative_sum(byte_hashes(data, bounds), include_initial=True)
     starts, ends = bounds[:-1, None], bounds[1:, None]
@@ -200,7 +200,7 @@ def _evidence(negatives: Column, positives: Column, n_negative: int, n_positive:
 def _collect_features(
     sample: DataFrame, names: Sequence[str], cues: np.ndarray
 ) -> tuple[Features, pa.Table]:
-    """The sample's features, and its labels with `text_hash`, in an order that is always the same."""
+    """The sample's features, and its labels with `text_hash`, always in the same order."""
 
     def describe(texts: pa.Array) -> Columns:
         found = _features(texts, cues)

@@ -86,7 +86,8 @@ class WordClasses:
 def _commonest_words(docs: DataFrame, n_words: int) -> pa.Table:
     def count(texts: pa.Array, langs: pa.Array) -> Columns:
         words, coded = split_words(texts), langs.dictionary_encode(null_encoding="encode")
-        languages, codes, counts = count_pairs(coded.indices.to_numpy()[words.owners()], words.codes)
+        languages = coded.indices.to_numpy()[words.owners()]
+        languages, codes, counts = count_pairs(languages, words.codes)
         return {
             "lang": coded.dictionary.take(languages),
             "word": words.distinct.take(codes),

@@ -48,7 +48,8 @@ def words(text):
 
 
 def secret_spans(text):
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assignment = "(password|passwd|secret|token|api_?key)"
+    assignment += r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
         ("assign", re.compile(assignment, re.ASCII | re.IGNORECASE), 2, 6),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),
@@ -107,7 +108,9 @@ def similar_groups(texts, width, threshold):
     overlaps = Counter(pair for some in holders.values() for pair in combinations(some, 2))
     above, below = Fraction(str(threshold)).as_integer_ratio()
     links = [
-        (a, b) for (a, b), n in overlaps.items() if below * n >= above * (len(sets[a]) + len(sets[b]) - n)
+        (a, b)
+        for (a, b), n in overlaps.items()
+        if below * n >= above * (len(sets[a]) + len(sets[b]) - n)
     ]
     roots, n_links = list(range(len(texts))), Counter(end for link in links for end in link)
     while any(roots[a] != roots[b] for a, b in links):
@@ -121,6 +124,7 @@ def text_measures(text):
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(some[start : start + 8]) for start in range(len(some) - 7)]
     counts = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if counts[window] > 1 for step in range(8)}
+    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+    repeated = {start + step for start in starts for step in range(8)}
     n_symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     return len(some), sum(map(len, some)), n_symbols, len(lines) - len(set(lines)), len(repeated)

@@ -19,7 +19,7 @@ ITEMS = "item_id long, text string"
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.integers(1, 9), st.integers(1, 4), st.integers(0, 700), st.integers(0, 99))
 def test_the_search_finds_exactly_the_occurrences(length, n_symbols, size, seed):
-    source, text = (np.random.default_rng([seed, n]).integers(n_symbols, size=n) for n in (30, size))
+    source, text = np.split(np.random.default_rng(seed).integers(n_symbols, size=30 + size), [30])
     starts = np.arange(0, 30 - length, 2)
     patterns = PatternSet(source, starts, starts, length)
     places, found = patterns.search(text)
@@ -54,8 +54,8 @@ def test_overlaps_are_those_of_brute_force_in_one_pass_or_several(spark, monkeyp
     chance, prose = random.Random(0), made_up_words(0, 300)
 
     def excerpt(longest):
-        start = chance.randrange(280)
-        return chance.choice([" ", "_", ",\n"]).join(prose[start : start + chance.randint(2, longest)])
+        start, length = chance.randrange(280), chance.randint(2, longest)
+        return chance.choice([" ", "_", ",\n"]).join(prose[start : start + length])
 
     items = [(number, excerpt(30)) for number in range(2, 14)]
     items += [items[0], (2, "É 😀"), (None, "ÜNÏ x"), (None, "X"), (20, None), (21, ""), (22, "?!")]
@@ -72,8 +72,9 @@ def test_a_twentieth_of_the_words_contaminates_and_odd_rows_stay(spark):
     benchmark = frame(spark, ITEMS, [(1, "two words")])
     texts = [*ODD_TEXTS, "ends in two", "words begin it", "two words" + " a" * 39]
     docs = with_odd_rows(documents(spark, [*texts, "Two, words" + " a" * 38]))
+    clean = with_odd_rows(documents(spark, texts))
 
-    assert tuples(without_contaminated(docs, benchmark)) == tuples(with_odd_rows(documents(spark, texts)))
+    assert tuples(without_contaminated(docs, benchmark)) == tuples(clean)
     assert tuples(without_contaminated(docs, benchmark.limit(0))) == tuples(docs)
     assert benchmark_overlap(docs, benchmark).count() == docs.count()
     assert benchmark_overlap(documents(spark, []), benchmark).isEmpty()

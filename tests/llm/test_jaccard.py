@@ -14,14 +14,15 @@ from coppice.llm.jaccard import Similarity, similar_groups, without_near_copies
 from coppice.llm.queries import near_copy_groups
 from coppice.llm.signature_trees import Sets, similar_pairs
 from tests.llm import plain
-from tests.llm.plain import ODD_TEXTS, documents, made_up_words, with_clashing_columns, with_odd_rows
+from tests.llm.plain import ODD_TEXTS, documents, made_up_words, with_odd_rows
 from tests.support import assert_matches_sql, frame, tuples
 
 some_sets = st.lists(st.sets(st.integers(0, 8), min_size=1), min_size=1, max_size=40)
 
 
 def packed(sets):
-    return Sets(np.array([token for some in sets for token in some]), np.array(list(map(len, sets))))
+    tokens = [token for some in sets for token in some]
+    return Sets(np.array(tokens), np.array(list(map(len, sets))))
 
 
 def edited_copies(seed, size, n_copies, most_edits):
@@ -92,10 +93,12 @@ def test_a_pair_exactly_on_the_threshold_links_and_odd_rows_stay_once(spark):
     def first(count, letter):
         return " ".join(f"{letter}{n}" for n in range(count))
 
-    kept = [*ODD_TEXTS, *ODD_TEXTS[:3], first(21, "a"), first(21, "b"), first(26, "b"), first(24, "c")]
+    kept = [*ODD_TEXTS, *ODD_TEXTS[:3]]
+    kept += [first(21, "a"), first(21, "b"), first(26, "b"), first(24, "c")]
     docs = with_odd_rows(documents(spark, [*kept, "X", first(25, "a"), first(20, "c")]))
+    expected = plain.with_clashing_columns(documents(spark, kept))
 
-    assert tuples(without_near_copies(docs)) == tuples(with_clashing_columns(documents(spark, kept)))
+    assert tuples(without_near_copies(docs)) == tuples(expected)
     assert similar_groups(documents(spark, [])).isEmpty()
     with pytest.raises(InputError):
         Similarity(threshold=0)

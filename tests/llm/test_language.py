@@ -94,7 +94,8 @@ def test_nothing_to_learn_from_gives_und_and_too_many_languages_an_error(spark,
 def test_held_out_documents_are_identified_without_their_labels(spark, small, folder):
     docs = read_table(spark, small, "documents")
     hidden = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, "hidden")
-    docs.withColumn("lang", hidden.otherwise(docs.lang)).write.parquet(f"{folder}/documents.parquet")
+    masked = docs.withColumn("lang", hidden.otherwise(docs.lang))
+    masked.write.parquet(f"{folder}/documents.parquet")
     rows = document_languages(spark, folder).join(docs.select("doc_id", "lang"), "doc_id").collect()
 
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)

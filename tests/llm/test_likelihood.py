@@ -17,7 +17,9 @@ from tests.llm import plain
 from tests.llm.plain import ODD_TEXTS, documents, with_odd_rows
 from tests.support import assert_same_rows, tuples
 
-TOY = Vocabulary({b" ": 9, b"a": 8, b"b": 7, b" a": 5, b"ab": 4, b"aba": 3, "é".encode(): 2, b"bb": 1})
+TOY = Vocabulary(
+    {b" ": 9, b"a": 8, b"b": 7, b" a": 5, b"ab": 4, b"aba": 3, "é".encode(): 2, b"bb": 1}
+)
 
 
 def segmentations(vocabulary, data):

@@ -25,7 +25,8 @@ def tokenizer():
 
 
 def token_bytes(tokenizer, text):
-    return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4").tobytes()
+    ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+    return np.array([*ids, 0], "<u4").tobytes()
 
 
 def count_gapless_sequences(pieces, capacity):
@@ -41,7 +42,7 @@ def count_gapless_sequences(pieces, capacity):
 def test_the_encoder_gives_the_tokenizers_own_ids(monkeypatch, name, memo_bytes):
     monkeypatch.setattr(tokenizing, "MEMO_BYTES", memo_bytes)
     tokenizer, chance = Tokenizer.from_file(tokenizer_file(name)), random.Random(0)
-    bits = [*" \t\n\x0b\x1c\xa0́'sJΣİ9.😀", "<|endoftext|>", "the", "'ll"]
+    bits = [*" \t\n\x0b\x1c\xa0\u0301'sJΣİ9.😀", "<|endoftext|>", "the", "'ll"]
     encoder = tokenizing.Encoder(tokenizer.to_str())
     for _ in range(3):
         texts = ODD_TEXTS + ["".join(chance.choices(bits, k=12)) for _ in range(400)]
@@ -90,7 +91,8 @@ def test_odd_and_long_documents_come_back_whole_from_their_sequences(spark, toke
         assert 4 * start == 4 * 64 * piece == len(restored[doc_id])
         restored[doc_id] += packed[sequence_id][4 * offset : 4 * (offset + length)]
     assert restored == [token_bytes(tokenizer, text) for text in texts]
-    assert tuples(pack_documents(documents(spark, texts).repartition(3), settings)) == tuples(pieces)
+    reshuffled = documents(spark, texts).repartition(3)
+    assert tuples(pack_documents(reshuffled, settings)) == tuples(pieces)
     assert pack_documents(documents(spark, []), settings).isEmpty()
 
 

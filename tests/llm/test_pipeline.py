@@ -1,4 +1,4 @@
-"""The planted copies, quotations and credentials here are made up for the test."""
+"""The pipeline stage by stage against brute force, and the helpers that its stages share."""
 
 import pytest
 
@@ -54,8 +54,9 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, tiny, name):
 
 
 def test_rows_that_share_an_id_give_way_to_the_greatest_text(spark):
-    docs = frame(spark, DOCUMENTS, [(1, "a", "fr"), (1, "b", "de"), (1, None), (2, None), (None, "c")])
-    assert tuples(one_row_per_id(docs), "doc_id", "text", "lang") == [(1, "b", "de"), (2, None, None)]
+    rows = [(1, "a", "fr"), (1, "b", "de"), (1, None), (2, None), (None, "c")]
+    kept = one_row_per_id(frame(spark, DOCUMENTS, rows))
+    assert tuples(kept, "doc_id", "text", "lang") == [(1, "b", "de"), (2, None, None)]
     assert "Exchange" not in final_plan(one_row_per_id(documents(spark, ["a", "b"])))
 
 

@@ -32,9 +32,9 @@ def prose(seed, size, insult=False, threat=False):
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(0)
-    flags = [(chance.random() < 0.3, chance.random() < 0.3) for _ in range(400)]
+    flags = [(int(chance.random() < 0.3), int(chance.random() < 0.3)) for _ in range(400)]
     texts = [prose(n, chance.choice([10, 50, 400]), *both) for n, both in enumerate(flags)]
-    labels = [(n, int(a), int(b), int(a and b) if n % 4 else None) for n, (a, b) in enumerate(flags)]
+    labels = [(n, a, b, a * b if n % 4 else None) for n, (a, b) in enumerate(flags)]
     labels = frame(spark, LABELS, [*labels, *labels[:9], (None, 1, 1, 1), (400, 0, 0, 0), (999,)])
     return fit_toxicity(with_odd_rows(documents(spark, texts + ODD_TEXTS)), labels, CATEGORIES, 350)
 
