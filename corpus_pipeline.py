@@ -3,14 +3,19 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the tables `documents`,
 `labels` and `benchmark`. All but the last return rows of `docs` with all their columns, whatever
 those are called, and no rows give no rows. Nulls pass through unless a stage says otherwise.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.llm import decontamination, jaccard, packing, secret_scan, toxicity
 from coppice.llm.documents import tokenizer_file
 from coppice.llm.queries import PACKING_TOKENIZER, fit_labelled_toxicity
+from coppice.session import build_session
 from coppice.sources.folders import work_folder
 from coppice.sources.frames import read_table
 
@@ -73,3 +78,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, rows, sf_dir).write.parquet(f"{folder}/{name}")
         rows = spark.read.parquet(f"{folder}/{name}")
     return rows
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    packing.sequences(run(build_session(), options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
