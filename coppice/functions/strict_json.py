@@ -24,7 +24,7 @@ _STRICT = {
 
 
 def within_parser_limits(body: Column, keys: Sequence[str]) -> Column:
-    """The body itself or, if the parser might refuse it for its size, a short one to the same effect.
+    """The body or, if the parser might refuse it for its size, a short one to the same effect.
 
     Only such bodies are sent to Python. A number's digits come in at most three runs.
     """

@@ -42,7 +42,7 @@ def grow_forest(
 
     @F.arrow_udf("binary")
     def binned(vectors: pa.Array) -> pa.Array:
-        bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, as_matrix(vectors).T)])
+        bins = np.column_stack(list(map(np.searchsorted, edges, as_matrix(vectors).T)))
         return pa.array(map(bytes, bins.astype(np.uint8)), pa.binary())
 
     def grow(rows: pa.Table) -> pa.Table:

@@ -50,13 +50,14 @@ def synthetic_rows(
     neighbour = F.coalesce(near, F.col("row") % n_rare + 1)
     paired = based.select("id", F.struct("key", "vector").alias("base"), neighbour.alias("row"))
     paired = paired.withColumn("gap", draw("gap") / 2.0**53).join(rare, "row")
+    between = F.zip_with("base.vector", "vector", lambda a, b: a + F.col("gap") * (b - a))
     return paired.select(
         F.col("id").alias("synthetic_id"),
         F.lit(label).alias("label"),
         F.col("base.key").alias("base_key"),
         F.col("key").alias("neighbour_key"),
         "gap",
-        F.zip_with("base.vector", "vector", lambda a, b: a + F.col("gap") * (b - a)).alias("vector"),
+        between.alias("vector"),
     )
 
 

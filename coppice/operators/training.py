@@ -83,8 +83,8 @@ class TrainingSet:
         """The same preprocessing, with synthetic vectors that make two classes equally large."""
         synthetic = synthetic_rows(self._examples(), self.class_sizes, seed)
         both = self._examples().unionByName(synthetic, allowMissingColumns=True)
-        balanced = copy(self)
-        balanced.vectors = both.select(F.struct("key", "synthetic_id").alias("key"), "label", "vector")
+        balanced, key = copy(self), F.struct("key", "synthetic_id").alias("key")
+        balanced.vectors = both.select(key, "label", "vector")
         balanced.class_sizes = dict.fromkeys(self.class_sizes, max(self.class_sizes.values()))
         balanced._stored, balanced._storing = None, threading.Lock()
         return balanced
@@ -144,7 +144,8 @@ class TrainingSet:
         if self.n_rows <= max_rows:
             sample = self._examples()
         else:
-            sample = _stored(stratified_sample(self.vectors, "key", "label", max_rows, seed), max_rows)
+            drawn = stratified_sample(self.vectors, "key", "label", max_rows, seed)
+            sample = _stored(drawn, max_rows)
         trees = grow_forest(sample, len(classes), candidate, weights, seed)
         return self._classifier(trees, sample.select(F.col("key").alias(self.task.key)))
 

@@ -50,7 +50,8 @@ def train_and_compare(
     without a finite value of every feature are dropped. The folder gets an artifact per candidate
     and the table `scores`, with an answer for each row that has all features.
     """
-    task = Task("table", _KEY, _CLASS, infer_features(table, label, ids), candidates=SHALLOW_FORESTS)
+    features = infer_features(table, label, ids)
+    task = Task("table", _KEY, _CLASS, features, candidates=SHALLOW_FORESTS)
     # A digest of the whole row stands for the columns that only tell rows apart.
     digest = F.md5(F.to_json(F.struct("*"), _EXACT_TIMES)).alias(_KEY)
     rows = table.select(digest, named(label).alias(_CLASS), *map(named, task.numeric))

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from coppice.errors import InputError
 from coppice.operators import oversampling
@@ -15,7 +14,8 @@ from tests.support import tuples
 
 def test_synthetic_rows_lie_between_a_row_and_a_near_neighbour(spark, small, folder, monkeypatch):
     monkeypatch.setattr(oversampling, "ROWS_PER_CELL", 300)
-    made = sorted(imbalance.oversample(read_table(spark, small, "card_transactions"), folder).collect())
+    transactions = read_table(spark, small, "card_transactions")
+    made = sorted(imbalance.oversample(transactions, folder).collect())
     real = preparation.column_transform(spark, small).where("is_fraud = 1").collect()
     vectors = {row.txn_id: np.array(row.features) for row in real}
     everyone, is_near = np.array(list(vectors.values())), []
@@ -37,9 +37,8 @@ def test_synthetic_rows_lie_between_a_row_and_a_near_neighbour(spark, small, fol
 
 def heap(spark, size, partitions):
     """Rows of which a third have the same vector."""
-    value = F.when(F.col("id") % 3 == 0, 0.0).otherwise(F.col("id"))
     rows = spark.range(0, size, numPartitions=partitions)
-    return rows.select(F.col("id").alias("key"), F.lit(1).alias("label"), F.array(value).alias("vector"))
+    return rows.selectExpr("id AS key", "1 AS label", "array(if(id % 3 = 0, 0d, id)) AS vector")
 
 
 def test_a_heap_of_equal_rows_is_divided_and_layout_does_not_matter(spark, monkeypatch):

@@ -46,7 +46,8 @@ def test_medians_are_exact_far_beyond_the_size_of_a_histogram(spark):
         "ascending": np.arange(size, dtype=float),
     }
     rows = spark.createDataFrame(pa.table(columns))
-    assert medians(rows, list(columns)) == {name: np.nanmedian(own) for name, own in columns.items()}
+    expected = {name: np.nanmedian(values) for name, values in columns.items()}
+    assert medians(rows, list(columns)) == expected
 
 
 def test_fitting_leaves_the_input_at_its_own_parallelism(spark, monkeypatch):
