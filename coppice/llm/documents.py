@@ -26,13 +26,23 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return named.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
 
 
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """Checkpoint the rows, and let Spark drop the shuffle files that led to them.
+
+    It would otherwise keep those until some later garbage collection, on top of the next step's.
+    """
+    stored = checkpoint(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
+
+
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     """Prepare rows of a few numbers each for a join with the texts.
 
     They are counted, and broadcast if there are few, which leaves the texts where they are.
     Otherwise the join shuffles both sides.
     """
-    stored = checkpoint(narrow)
+    stored = checkpoint_and_release(narrow)
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 

@@ -142,9 +142,11 @@ def _shingle_list(similarity: Similarity) -> Column:
 
 
 def _candidates(distinct_sets: DataFrame, summaries: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets that can still link once the probes that no other document has are taken away."""
+    """The sets that can still link once the probes that no other set has are taken away."""
+    copies = summaries.select("doc_id").join(distinct_sets, F.expr("doc_id = node"), "left_anti")
     unshared = (
-        summaries.select("doc_id", F.explode("probes").alias("probe"))
+        summaries.join(broadcast_if_small(copies), "doc_id", "left_anti")
+        .select("doc_id", F.explode("probes").alias("probe"))
         .groupBy("probe")
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("n_holders"))
         .where(F.col("n_holders") == 1)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from coppice.llm.arrays import bounds_of
 from coppice.llm.components import connected_components
+from coppice.llm.documents import checkpoint_and_release
 from coppice.llm.signature_trees import Sets, similar_pairs
 from coppice.llm.texts import lists
 from coppice.operators.relational import lookup
@@ -40,7 +41,7 @@ def link_sets(sets: DataFrame, threshold: Fraction, count_links: bool) -> DataFr
     takes time by the square of a group of near copies. Without it, the sets that a first, linear
     pass over a large grove connects are not compared with each other again.
     """
-    members = checkpoint(_prefixes(sets, threshold))
+    members = checkpoint_and_release(_prefixes(sets, threshold))
     groves = _groves(members)
     crowded = groves.where(F.col("n_trees") > 2)
     if count_links or crowded.isEmpty():
