@@ -1,39 +1,53 @@
 """Token ids of whole texts, from a `tokenizers` definition."""
 
+import string
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from coppice.llm.arrays import bounds_of
-from coppice.llm.texts import lists, places_in, split_words
+from coppice.llm.texts import as_bytes, byte_class, from_bytes, lists, places_in, split_words
 
 MEMO_BYTES = 48 * 1024 * 1024
 STRINGS_PER_CALL = 500
 
-_PROBE = " One  two,\tthree's\n4\x0b-\x0cfive\r\né . six "
+_ALPHANUMERIC = byte_class((string.ascii_letters + string.digits).encode())
+_PAUSES = byte_class(b".,;:!?")
+_PROBE = " One  two,\tthree's\n4.5\x0b-\x0cfive?!\r\né . six; e.g. 7:8 Go! "
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives without added special tokens.
 
-    A tokenizer that drops white space encodes a word alike wherever it stands. Such a tokenizer
-    sees each word once, and its answers are remembered until they fill `MEMO_BYTES`.
+    A tokenizer that drops white space and parts words from their punctuation encodes a word alike
+    wherever it stands. It sees each word once, and its answers are remembered up to `MEMO_BYTES`.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array(_PROBE.split(), pa.large_string())
+        self._words = pa.array([], pa.large_string())
         self._ids = self._encode_each(self._words)
-        self._drops_white_space = self._ids.values == self._encode_each(pa.array([_PROBE])).values
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = pa.array([_PROBE, *added])
+        whole = self._encode_each(probes).values.to_numpy()
+        self._is_wordwise = np.array_equal(self._encode_by_word(probes)[0], whole)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
-        if not self._drops_white_space:
-            ids = self._encode_each(texts)
-            return ids.values.to_numpy(), ids.offsets.to_numpy()
-        words = split_words(texts)
+        if self._is_wordwise:
+            return self._encode_by_word(texts)
+        ids = self._encode_each(texts)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = as_bytes(texts)
+        pauses = np.flatnonzero(_PAUSES[data])
+        cuts = pauses[_ALPHANUMERIC[data[pauses - 1]]]
+        spaced = np.insert(data, cuts, ord(" ")), bounds + np.searchsorted(cuts, bounds)
+        words = split_words(from_bytes(*spaced, pa.large_string()))
         ids = self._recall(words.distinct).take(words.codes)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds]
 
