@@ -1,7 +1,7 @@
 """A bidirectional gated recurrent network that labels every byte of a window, in NumPy.
 
 Windows are the columns of a `(place, window)` array of byte values, filled up with `PADDING`.
-The gates are hard sigmoids, which makes scoring about a third cheaper than logistic ones.
+Gates are hard sigmoids and the candidate state is a softsign, so no step needs an exponential.
 """
 
 from typing import NamedTuple
@@ -97,7 +97,7 @@ def _read(
         gates[:_CANDIDATE] += recalled[:_CANDIDATE]
         gates[:_CANDIDATE].clip(0, 1, out=gates[:_CANDIDATE])
         candidate += reset * recalled[_CANDIDATE]
-        np.tanh(candidate, out=candidate)
+        candidate /= 1 + np.abs(candidate)
         if trace is not None:
             trace.append((state, gates, recalled[_CANDIDATE]))
         change = candidate - state
@@ -127,7 +127,7 @@ def _back_through_time(
         update, reset, candidate = gates
         carried += state_errors[step]
         errors = np.empty_like(gates)
-        errors[_CANDIDATE] = carried * update * (1 - candidate**2)
+        errors[_CANDIDATE] = carried * update * (1 - np.abs(candidate)) ** 2
         errors[_UPDATE] = carried * (candidate - before)
         errors[_RESET] = errors[_CANDIDATE] * recalled
         errors[:_CANDIDATE] *= (gates[:_CANDIDATE] > 0) & (gates[:_CANDIDATE] < 1)

@@ -1,7 +1,7 @@
 """Identify languages with a recurrent network that labels every byte of a text.
 
 A text is read whole, in consecutive windows. That is how the network is trained, and it lets a
-task read hundreds of windows in step however the lengths of its texts differ.
+task read thousands of windows in step however the lengths of its texts differ.
 """
 
 from collections.abc import Iterator
@@ -17,13 +17,14 @@ from coppice.llm.arrays import bounds_of, ranges, row_of_each, row_sums, run_sta
 from coppice.llm.gru import PADDING, Network, new_network, probabilities, train
 from coppice.llm.texts import LOWER_CASE, Columns, as_bytes, lists, per_text
 from coppice.operators.relational import first_rows
+from coppice.sources.folders import checkpoint
 from coppice.sources.frames import spread
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 WINDOW_BYTES = 64
 EXCERPT_BYTES = 512
-WINDOWS_IN_STEP = 1024
+WINDOWS_IN_STEP = 2048
 
 
 @dataclass(frozen=True)
@@ -41,17 +42,23 @@ def fit_identifier(
 ) -> LanguageIdentifier:
     """Learn `lang` from `text`, on one random excerpt each of at most `rows_per_language` rows.
 
-    Rows without a language or without a letter are not used. If none is left, the identifier
-    knows only `und`. More than `MAX_LANGUAGES` languages are an error.
+    Rows without a language or without a letter are not used, and copies count once. If none is
+    left, the identifier knows only `und`. More than `MAX_LANGUAGES` languages are an error.
     """
-    data, draw = F.col("text").cast("binary"), F.xxhash64("doc_id", "text", F.lit(seed))
-    start = F.pmod(draw, F.greatest(F.length(data) - EXCERPT_BYTES + 1, F.lit(1))).cast("int")
-    excerpts = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
-        "lang", draw.alias("draw"), F.substring(data, start + 1, EXCERPT_BYTES).alias("excerpt")
-    )
-    if labelled.select("lang").dropna().distinct().count() > MAX_LANGUAGES:
+    labelled = labelled.where(F.col("lang").isNotNull()).select("lang", "text")
+    sizes = checkpoint(labelled.groupBy("lang").count())
+    if sizes.count() > MAX_LANGUAGES:
         raise InputError(f"lang has more than {MAX_LANGUAGES} values")
-    sample = first_rows(excerpts, ["lang"], ["draw"], rows_per_language).toArrow()
+    data, draw = F.col("text").cast("binary"), F.col("draw")
+    start = draw % F.greatest(F.length(data) - EXCERPT_BYTES + 1, F.lit(1)) + 1
+    # Thinning each language to about its bound first keeps a dominant one from filling a task.
+    excerpts = (
+        labelled.join(F.broadcast(sizes), "lang")
+        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 11))
+        .where((draw / 2.0**53 * F.col("count") < rows_per_language) & _has_letter())
+        .select("lang", draw, F.substring(data, start.cast("int"), EXCERPT_BYTES).alias("excerpt"))
+    )
+    sample = first_rows(excerpts.distinct(), ["lang"], ["draw"], rows_per_language).toArrow()
     if not len(sample):
         return LanguageIdentifier((UNDETERMINED,), new_network(1, 1, np.random.default_rng(seed)))
 
