@@ -115,9 +115,11 @@ class ModelPart:
         return self._value(grams, 0.0) + self._value(grams & ~_SYMBOL_MASK, 1.0) * fallback
 
     def _value(self, keys: np.ndarray, absent: float) -> np.ndarray:
-        places = find_sorted(self._hashes, mix(keys))
-        values = np.full(len(keys), absent)
-        values[places >= 0] = self._values[places[places >= 0]]
+        hashes = mix(keys)
+        # Searching in ascending order stays within the processor's cache.
+        order = np.argsort(hashes)
+        places, values = find_sorted(self._hashes, hashes[order]), np.full(len(keys), absent)
+        values[order[places >= 0]] = self._values[places[places >= 0]]
         return values
 
 

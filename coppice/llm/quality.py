@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.errors import InputError
@@ -33,7 +33,7 @@ _STEPS_PER_NAT = 1000
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A language's band reaches `fence` interquartile ranges of log perplexity beyond its quartiles.
+    """A band reaches `fence` interquartile ranges of log perplexity beyond the quartiles.
 
     It reaches at least the factor `margin` beyond them, so a very even language is left alone.
     """
@@ -156,16 +156,11 @@ def _log_probabilities(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """Quartiles come from a fine histogram, so a language's window holds a few thousand rows."""
-    step = F.round(F.log("perplexity") * _STEPS_PER_NAT).alias("step")
-    language = Window.partitionBy("lang")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    histogram = scored.groupBy("lang", step).count().withColumn("share", share)
-    low, high = (
-        F.min(F.when(F.col("share") >= quartile, F.col("step"))) / _STEPS_PER_NAT
-        for quartile in (0.25, 0.75)
-    )
+    """Rounding leaves a few thousand values per language, which are counted before the shuffle."""
+    steps = F.round(F.log("perplexity") * _STEPS_PER_NAT)
+    quartiles = F.percentile(steps, [0.25, 0.75])
+    low, high = quartiles[0] / _STEPS_PER_NAT, quartiles[1] / _STEPS_PER_NAT
     reach = F.greatest(rules.fence * (high - low), F.lit(math.log(rules.margin)))
-    return histogram.groupBy(F.col("lang").alias("band_lang")).agg(
+    return scored.groupBy(F.col("lang").alias("band_lang")).agg(
         F.exp(low - reach).alias("band_low"), F.exp(high + reach).alias("band_high")
     )
