@@ -48,6 +48,6 @@ def test_a_table_write(spark, rows, flaky, folder):
 def test_growing_a_forest(rows, flaky):
     def grown(source):
         examples = source.withColumns({"label": F.col("actual"), "vector": F.array("score")})
-        return grow_forest(examples, 400, 2, Candidate(3, 2), None, SEED).to_arrow()
+        return grow_forest(examples, 2, Candidate(3, 2), None, SEED).to_arrow()
 
     assert grown(flaky) == grown(rows)
