@@ -13,7 +13,7 @@ from coppice.llm.arrays import bounds_of, ranges, row_of_each
 from coppice.llm.bin_search import best_fit, improve
 from coppice.llm.documents import one_row_per_id
 from coppice.llm.shared import Shared
-from coppice.llm.texts import CHUNK_BYTES, Columns, from_bytes, per_chunk
+from coppice.llm.texts import Columns, from_bytes, per_chunk
 from coppice.llm.tokenizing import Encoder
 from coppice.sources.frames import spread
 
@@ -88,7 +88,7 @@ def _cut(docs: DataFrame, packing: Packing) -> DataFrame:
         }
 
     fields = "doc_id long, piece int, start long, length long, tokens binary"
-    return per_chunk(cut, fields, docs.select("text", "doc_id"), 2 * CHUNK_BYTES)
+    return per_chunk(cut, fields, docs.select("text", "doc_id"))
 
 
 def _place(pieces: DataFrame, n_groups: int, capacity: int) -> DataFrame:

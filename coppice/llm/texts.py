@@ -139,3 +139,10 @@ def _results(
     for start, end in zip(starts, [*starts[1:], len(sizes)]):
         result = work(*[array[start:end] for array in arrays])
         yield pa.record_batch({name: result[name] for name in schema.names}).cast(schema)
+        _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    """A worker serves one operator after another, and would otherwise keep the peak of each."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

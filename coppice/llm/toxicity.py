@@ -14,18 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.llm.arrays import (
-    count_pairs,
-    find_sorted,
-    mix,
-    row_of_each,
-    row_sums,
-    run_starts,
-)
+from coppice.llm.arrays import count_pairs, find_sorted, mix, row_of_each, row_sums, run_starts
 from coppice.llm.chains import Features, Link, fit_chain, predict_chain
 from coppice.llm.documents import broadcast_if_small
 from coppice.llm.texts import (
     ALPHANUMERIC,
+    CHUNK_BYTES,
     Columns,
     as_bytes,
     byte_class,
@@ -166,8 +160,9 @@ def _telling_cues(sample: DataFrame, names: Sequence[str], limit: int) -> list[n
 
     cells = [f"{name}_{value}" for name in names for value in (0, 1)]
     fields = ", ".join(f"{name} long" for name in ["cue", *cells])
-    counted = per_chunk(count, fields, sample.select("text", *names)).where(F.col("cue") != 0)
-    counts = counted.groupBy("cue").agg(*[F.sum(cell).alias(cell) for cell in cells])
+    counted = per_chunk(count, fields, sample.select("text", *names), CHUNK_BYTES // 2)
+    sums = [F.sum(cell).alias(cell) for cell in cells]
+    counts = counted.where(F.col("cue") != 0).groupBy("cue").agg(*sums)
     totals = sample.select([F.array(*[F.count_if(F.col(n) == v) for v in (0, 1)]) for n in names])
     evidence = [
         _evidence(F.col(f"{name}_0"), F.col(f"{name}_1"), *total).alias(name)
