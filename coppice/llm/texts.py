@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from coppice.llm.arrays import mix, ranges, row_of_each, row_sums, run_starts
 
 CHUNK_BYTES = 4 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Byte translations to apply before splitting at ASCII white space.
 AS_WRITTEN = bytes(range(256))
@@ -113,6 +114,7 @@ def per_text(work: Callable[..., Columns], fields: str, *columns: Column | str)
         results = _results(work, arrays, schema, CHUNK_BYTES)
         return pa.concat_arrays([result.to_struct_array() for result in results])
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(in_chunks, struct).asNondeterministic()(*columns)
 
 
@@ -127,9 +129,16 @@ def per_chunk(
         for batch in batches:
             yield from _results(work, batch.columns, schema, chunk_bytes)
 
+    _prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(in_chunks, struct)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Bound Arrow batches, unless the session does: each is held several times outside the heap."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * CHUNK_BYTES)
+
+
 def _results(
     work: Callable[..., Columns], arrays: list[pa.Array], schema: pa.Schema, chunk_bytes: int
 ) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from coppice.llm.arrays import bounds_of
 from coppice.llm.texts import as_bytes, byte_class, from_bytes, lists, places_in, split_words
 
-MEMO_BYTES = 48 * 1024 * 1024
+MEMO_BYTES = 32 * 1024 * 1024
 STRINGS_PER_CALL = 500
 
 _ALPHANUMERIC = byte_class((string.ascii_letters + string.digits).encode())
