@@ -44,6 +44,7 @@ def test_the_encoder_gives_the_tokenizers_own_ids(monkeypatch, name, memo_bytes)
     tokenizer, chance = Tokenizer.from_file(tokenizer_file(name)), random.Random(0)
     bits = [*" \t\n\x0b\x1c\xa0\u0301'sJΣİ9.😀", "<|endoftext|>", "the", "'ll"]
     encoder = tokenizing.Encoder(tokenizer.to_str())
+    assert encoder._is_wordwise == (name == PACKING_TOKENIZER)
     for _ in range(3):
         texts = ODD_TEXTS + ["".join(chance.choices(bits, k=12)) for _ in range(400)]
         ids, bounds = encoder.encode(pa.array(texts))

@@ -40,7 +40,8 @@ def model(spark):
 
 
 def test_out_of_fold_probabilities_do_not_know_their_own_labels():
-    features, labels = one_cue_per_row(range(200)), np.arange(200) % 2.0
+    cues = np.arange(200) // 5
+    features, labels = one_cue_per_row(cues), cues % 2.0
     remembered = fit_link(features, labels, 200).probabilities(features)
     honest = out_of_fold(features, labels, 200, np.arange(200) // 50)
     assert np.ptp(remembered) > 0.3 and np.ptp(honest) < 0.01
