@@ -1,18 +1,20 @@
 """Token ids of whole texts, from a `tokenizers` definition."""
 
 import string
+from array import array
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from coppice.llm.arrays import bounds_of
+from coppice.llm.arrays import bounds_of, row_sums
 from coppice.llm.texts import as_bytes, byte_class, from_bytes, lists, places_in, split_words
 
 MEMO_BYTES = 32 * 1024 * 1024
 STRINGS_PER_CALL = 500
 
 _ALPHANUMERIC = byte_class((string.ascii_letters + string.digits).encode())
+_SMALL_LETTERS = byte_class(string.ascii_lowercase.encode())
 _PAUSES = byte_class(b".,;:!?")
 _PROBE = " One  two,\tthree's\n4.5\x0b-\x0cfive?!\r\né . six; e.g. 7:8 Go! "
 
@@ -29,17 +31,17 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words = pa.array([], pa.large_string())
-        self._ids = self._encode_each(self._words)
+        self._ids = _encode_each(self._tokenizer, self._words)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probes = pa.array([_PROBE, *added])
-        whole = self._encode_each(probes).values.to_numpy()
+        whole = _encode_each(self._tokenizer, probes).values.to_numpy()
         self._is_wordwise = np.array_equal(self._encode_by_word(probes)[0], whole)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
         if self._is_wordwise:
             return self._encode_by_word(texts)
-        ids = self._encode_each(texts)
+        ids = _encode_each(self._tokenizer, texts)
         return ids.values.to_numpy(), ids.offsets.to_numpy()
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,20 +54,26 @@ class Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds]
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
+        """A new word of a-z alone needs no normalizing or splitting, which is half of the work."""
         places = places_in(self._words, words)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._ids, self._encode_each(new_words)])
+        new = np.flatnonzero(places < 0)
+        data, bounds = as_bytes(words.take(new))
+        is_plain = row_sums(~_SMALL_LETTERS[data], bounds) == 0
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        places[np.r_[new[is_plain], new[~is_plain]]] = len(self._words) + np.arange(len(new))
+        plain_ids = _encode_each(Tokenizer(self._tokenizer.model), plain)
+        ids = pa.concat_arrays([self._ids, plain_ids, _encode_each(self._tokenizer, others)])
         if self._words.nbytes + ids.nbytes < MEMO_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+            self._words, self._ids = pa.concat_arrays([self._words, plain, others]), ids
         return ids.take(places)
 
-    def _encode_each(self, strings: pa.Array) -> pa.ListArray:
-        raw = strings.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
-        ids, counts = [], np.zeros(len(raw), np.int64)
-        for start in range(0, len(raw), STRINGS_PER_CALL):
-            some = [item.decode(errors="replace") for item in raw[start : start + STRINGS_PER_CALL]]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            np.add.at(counts, start + np.array(encoding.word_ids, np.int64), 1)
-        return lists(bounds_of(counts), np.array(ids, np.uint32))
+
+def _encode_each(tokenizer: Tokenizer, strings: pa.Array) -> pa.ListArray:
+    raw = strings.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+    ids, counts = array("I"), np.zeros(len(raw), np.int64)
+    for start in range(0, len(raw), STRINGS_PER_CALL):
+        some = [item.decode(errors="replace") for item in raw[start : start + STRINGS_PER_CALL]]
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids.extend(encoding.ids)
+        np.add.at(counts[start:], np.array(encoding.word_ids, np.int64), 1)
+    return lists(bounds_of(counts), np.array(ids, np.uint32))
