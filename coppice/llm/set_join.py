@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.llm.arrays import bounds_of
+from coppice.llm.cliques import clique_edges
 from coppice.llm.components import connected_components
-from coppice.llm.documents import checkpoint_and_release
+from coppice.llm.documents import checkpoint_and_release, stacked
 from coppice.llm.signature_trees import Sets, similar_pairs
 from coppice.llm.texts import lists
 from coppice.operators.relational import lookup
@@ -37,21 +38,27 @@ def least_overlap(size: Column, threshold: Fraction) -> Column:
 def link_sets(sets: DataFrame, threshold: Fraction, count_links: bool) -> DataFrame:
     """Edges `node, root` that connect the similar ones of stored sets `node, weight, tokens`.
 
-    With `count_links`, a node's `n_links` add up to the weight of all sets similar to it. That
-    takes time by the square of a group of near copies. Without it, the sets that a first, linear
-    pass over a large grove connects are not compared with each other again.
+    With `count_links`, a node's `n_links` add up to the weight of all sets similar to it.
+
+    A large group of near copies first gets a linear pass, and the sets that it settles are not
+    compared with each other: the connected ones or, if links are counted, those proven to be a
+    clique. Each set that it leaves unsettled is compared with the whole group.
     """
     members = checkpoint_and_release(_prefixes(sets, threshold))
-    groves = _groves(members)
+    groves, early = _groves(members), []
     crowded = groves.where(F.col("n_trees") > 2)
-    if count_links or crowded.isEmpty():
-        return _traverse(sets, members, groves, _meetings(members, groves, threshold), threshold)
-
-    early = _traverse(sets, members, crowded, _meetings_in_a_ring(crowded), threshold)
-    members = checkpoint(_with_settled_groves(members, connected_components(early)))
-    groves = _groves(members)
+    if not crowded.isEmpty():
+        crowds = checkpoint(_crowds(members, crowded))
+        if count_links:
+            edges = roots = clique_edges(sets, crowds, threshold)
+        else:
+            rings = _groves(crowds)
+            edges = _traverse(sets, crowds, rings, _meetings_in_a_ring(rings), threshold)
+            roots = _large_components(edges)
+        members = checkpoint(_with_settled_groves(members, roots))
+        groves, early = _groves(members), [edges]
     late = _traverse(sets, members, groves, _meetings(members, groves, threshold), threshold)
-    return early.unionByName(late)
+    return stacked([*early, late])
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -80,11 +87,37 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _crowds(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The members of crowded groves and of their offshoots, under the name of the largest.
+
+    Near copies that lost the leading token to an edit make a grove named by the next one, which
+    most sets of the main grove have in their prefix too.
+    """
+    mains = (
+        lookup(members, crowded.select("grove", "n_sets"), ["grove"], "inner")
+        .select("n_sets", "grove", F.explode("prefix").alias("rank"))
+        .groupBy("n_sets", "grove", "rank")
+        .agg(F.count("*").alias("n_holders"))
+        .where(2 * F.col("n_holders") > F.col("n_sets"))
+        .groupBy("rank")
+        .agg(F.max(F.struct("n_sets", "grove")))
+    )
+    gathered = lookup(members, mains.toDF("grove", "main"), ["grove"], "inner")
+    return gathered.select("node", "size", "main.grove", "is_settled")
+
+
+def _large_components(edges: DataFrame) -> DataFrame:
+    """`node, root` for every node, the root too, of the components that fill a tree."""
+    roots = connected_components(edges)
+    large = checkpoint(roots.groupBy("root").count().where(F.col("count") >= SETS_PER_TREE))
+    own_roots = large.select("root", F.col("root").alias("node"))
+    return lookup(roots, large, ["root"], "left_semi").unionByName(own_roots)
+
+
 def _with_settled_groves(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Move each large component to a grove of its own, under a negative name, unlike any rank."""
-    sizes = roots.groupBy("root").count().where(F.col("count") >= SETS_PER_TREE)
-    large = checkpoint(sizes.select("root", (-1 - F.monotonically_increasing_id()).alias("own")))
-    settled = lookup(roots, large, ["root"], "inner").drop("root")
+    """Move the sets of each root to a grove of their own, whose negative name is no rank."""
+    names = roots.select("root").distinct().withColumn("own", -1 - F.monotonically_increasing_id())
+    settled = lookup(roots, checkpoint(names), ["root"], "inner").select("node", "own")
     moved = {"grove": F.coalesce("own", "grove"), "is_settled": F.col("own").isNotNull()}
     return members.join(settled, "node", "left").withColumns(moved).drop("own")
 
@@ -93,6 +126,7 @@ def _groves(members: DataFrame) -> DataFrame:
     load = F.greatest(F.count("*") / SETS_PER_TREE, F.sum("size") / TOKENS_PER_TREE)
     return checkpoint(
         members.groupBy("grove").agg(
+            F.count("*").alias("n_sets"),
             F.sum("size").alias("n_tokens"),
             F.least(F.ceil(load), F.count("*")).alias("n_trees"),
             F.min("size").alias("smallest"),
@@ -133,11 +167,15 @@ def _meetings(members: DataFrame, groves: DataFrame, threshold: Fraction) -> Dat
 
 
 def _meetings_in_a_ring(groves: DataFrame) -> DataFrame:
-    """Each tree of a grove meets the next one."""
-    grove, i = F.col("grove"), F.col("i")
+    """Each tree of a grove meets the next one, and the one with half its number.
+
+    Those chords keep paths short, and the ring whole where a tree happens to be empty.
+    """
+    grove, i, j = F.col("grove"), F.col("i"), F.col("j")
     trees = groves.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n_trees") - 1)))
-    following = _tree(grove, (i + 1) % F.col("n_trees"))
-    return trees.select(_tree(grove, i).alias("host"), following.alias("guest"))
+    partners = F.array_distinct(F.array((i + 1) % F.col("n_trees"), F.shiftright(i, 1)))
+    pairs = trees.withColumn("j", F.explode(partners)).where(i != j)
+    return pairs.select(_tree(grove, i).alias("host"), _tree(grove, j).alias("guest"))
 
 
 def _tree(grove: Column, number: Column) -> Column:

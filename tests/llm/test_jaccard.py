@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from coppice.errors import InputError
 from coppice.llm import documents as helpers
 from coppice.llm import queries_sql, set_join, signature_trees
+from coppice.llm.cliques import clique_edges
 from coppice.llm.components import connected_components
 from coppice.llm.jaccard import Similarity, similar_groups, without_near_copies
 from coppice.llm.queries import near_copy_groups
@@ -89,6 +90,33 @@ def test_groups_and_links_are_those_of_brute_force_when_groves_are_cut(
     assert tuples(found) == [row[: len(found.columns)] for row in expected]
 
 
+def test_a_clique_holds_the_sets_within_half_the_allowance_of_the_core(spark):
+    core = list(range(40))
+    close = [core[4:], core[:-4], [*core, *range(50, 55)], [*core, *range(60, 65)]]
+    far = [core[:10] + core[15:], [*core, *range(70, 76)], [99]]
+    rows = [(node, node + 1, tokens, 7) for node, tokens in enumerate(close + far)]
+    table = frame(spark, "node long, weight long, tokens array<long>, grove long", rows)
+    edges = clique_edges(table.drop("grove"), table, Fraction(4, 5))
+    assert tuples(edges) == [(0, 0, 9), (1, 0, 8), (2, 0, 7), (3, 0, 6)]
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_large_group_of_near_copies_takes_few_meetings(spark, monkeypatch, count_links):
+    words, n_meetings, traverse = made_up_words("crowd", 120), [], set_join._traverse
+    spots = [(n, n % len(words)) for n in range(600)]
+    copies = [" ".join([*words[:at], f"edit{n}", *words[at + 1 :]]) for n, at in spots]
+
+    def counted(sets, members, groves, meetings, threshold):
+        n_meetings.append(meetings.count())
+        return traverse(sets, members, groves, meetings, threshold)
+
+    monkeypatch.setattr(set_join, "SETS_PER_TREE", 4)
+    monkeypatch.setattr(set_join, "_traverse", counted)
+    found = similar_groups(documents(spark, copies), count_links=count_links)
+    assert set(tuples(found.drop("doc_id", "n_shingles"))) == {(0, 599) if count_links else (0,)}
+    assert sum(n_meetings) <= 2 * len(copies) / 4
+
+
 def test_a_pair_exactly_on_the_threshold_links_and_odd_rows_stay_once(spark):
     def first(count, letter):
         return " ".join(f"{letter}{n}" for n in range(count))
