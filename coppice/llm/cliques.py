@@ -21,7 +21,7 @@ VOTERS = 15
 def clique_edges(sets: DataFrame, crowds: DataFrame, threshold: Fraction) -> DataFrame:
     """`node, root, n_links` for the sets in the clique of each crowd, whose least node is `root`.
 
-    `sets` has `node, weight, tokens`, and `crowds` puts some of them together as `node, grove`.
+    `sets` has `node, weight, tokens`, and the stored `crowds` groups some as `node, grove`.
     `n_links` is the weight of the rest of the clique. Nothing is said about sets outside it.
     """
     crowds = crowds.select("node", "grove")
@@ -49,7 +49,7 @@ def _cores(sets: DataFrame, crowds: DataFrame) -> DataFrame:
     voters = first_rows(crowds, ["grove"], [F.xxhash64("node")], VOTERS)
     voters = voters.withColumn("n_voters", F.count("*").over(Window.partitionBy("grove")))
     return (
-        sets.join(broadcast_if_small(voters), "node")
+        sets.join(broadcast_if_small(checkpoint(voters)), "node")
         .select("grove", "n_voters", F.explode("tokens").alias("token"))
         .groupBy("grove", "n_voters", "token")
         .agg(F.count("*").alias("n_votes"))

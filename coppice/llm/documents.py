@@ -36,13 +36,12 @@ def checkpoint_and_release(rows: DataFrame) -> DataFrame:
     return stored
 
 
-def broadcast_if_small(narrow: DataFrame) -> DataFrame:
-    """Prepare rows of a few numbers each for a join with the texts.
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Prepare checkpointed rows of a few numbers each for a join with a large table.
 
-    They are counted, and broadcast if there are few, which leaves the texts where they are.
-    Otherwise the join shuffles both sides.
+    They are counted, and broadcast if there are few, which leaves that table where it is.
+    Otherwise the join shuffles both sides, and adaptive execution splits a dominant key.
     """
-    stored = checkpoint_and_release(narrow)
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 

@@ -18,7 +18,7 @@ from coppice.errors import InputError
 from coppice.functions.text import named
 from coppice.llm.arrays import bounds_of, ranges, row_sums, run_starts, window_hashes
 from coppice.llm.components import connected_components
-from coppice.llm.documents import broadcast_if_small, one_row_per_id
+from coppice.llm.documents import broadcast_if_small, checkpoint_and_release, one_row_per_id
 from coppice.llm.set_join import least_overlap, link_sets
 from coppice.llm.texts import LOWER_CASE, Columns, lists, per_text, split_words
 from coppice.operators.relational import lookup
@@ -64,7 +64,7 @@ def similar_groups(
         .groupBy("digest", "n_shingles")
         .agg(F.min("doc_id").cast("long").alias("node"), F.count("*").alias("weight"))
     )
-    candidates = _candidates(distinct_sets, summaries, similarity.fraction)
+    candidates = checkpoint_and_release(_candidates(distinct_sets, summaries, similarity.fraction))
     sets = docs.join(broadcast_if_small(candidates), F.col("doc_id") == F.col("node")).select(
         "node", "weight", _shingle_list(similarity).alias("tokens")
     )
@@ -94,7 +94,8 @@ def without_near_copies(docs: DataFrame, similarity: Similarity = Similarity())
     """Of each of the `similar_groups` the document with the least id, with all its columns."""
     groups = similar_groups(docs, similarity, count_links=False)
     copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    kept = one_row_per_id(docs).join(broadcast_if_small(copies), "doc_id", "left_anti")
+    copies = broadcast_if_small(checkpoint_and_release(copies))
+    kept = one_row_per_id(docs).join(copies, "doc_id", "left_anti")
     return kept.select(*map(named, docs.columns))
 
 
@@ -145,7 +146,7 @@ def _candidates(distinct_sets: DataFrame, summaries: DataFrame, threshold: Fract
     """The sets that can still link once the probes that no other set has are taken away."""
     copies = summaries.select("doc_id").join(distinct_sets, F.expr("doc_id = node"), "left_anti")
     unshared = (
-        summaries.join(broadcast_if_small(copies), "doc_id", "left_anti")
+        summaries.join(broadcast_if_small(checkpoint_and_release(copies)), "doc_id", "left_anti")
         .select("doc_id", F.explode("probes").alias("probe"))
         .groupBy("probe")
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("n_holders"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from coppice.llm import trigrams
 from coppice.llm.documents import broadcast_if_small
+from coppice.sources.folders import checkpoint
 from coppice.sources.frames import spread
 
 
@@ -95,7 +96,8 @@ def _with_spans(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None)
         if index is None:
             needed = set().union(*map(trigrams.trigrams_of, indexed.values()))
             index = trigrams.build_index(docs, needed)
-        rows = rows.join(broadcast_if_small(trigrams.search_index(index, indexed)), "block", "left")
+        candidates = checkpoint(trigrams.search_index(index, indexed))
+        rows = rows.join(broadcast_if_small(candidates), "block", "left")
 
     def is_candidate(rule: Rule) -> Column:
         if rule.kind not in indexed:

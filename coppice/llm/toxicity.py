@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from coppice.llm.arrays import count_pairs, find_sorted, mix, row_of_each, row_sums, run_starts
 from coppice.llm.chains import Features, Link, fit_chain, predict_chain
-from coppice.llm.documents import broadcast_if_small
+from coppice.llm.documents import broadcast_if_small, checkpoint_and_release
 from coppice.llm.texts import (
     ALPHANUMERIC,
     CHUNK_BYTES,
@@ -67,7 +67,7 @@ def fit_toxicity(
     names = [f"label_{place}" for place in range(len(categories))]
     flags = [F.max(F.col(c).cast("int")).alias(name) for c, name in zip(categories, names)]
     known = labels.dropna("all", subset=list(categories)).groupBy("doc_id").agg(*flags)
-    drawn = (
+    drawn = checkpoint_and_release(
         known.join(docs.select("doc_id"), "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
         .limit(max_rows)
