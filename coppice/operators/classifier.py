@@ -6,7 +6,7 @@ from functools import cached_property
 
 import pyarrow as pa
 from pyspark.ml import Transformer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,10 +48,9 @@ class Classifier:
     def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the derived columns and, under the given name, the array of class probabilities."""
         rows = with_derived(rows, self.derivations)
-        vector = self.preprocessor.vector(rows)
         if isinstance(self.model, Trees):
-            return rows.withColumn(name, self._forest_probability(vector))
-        answered = self.model.transform(rows.withColumn(FEATURES, array_to_vector(vector)))
+            return rows.withColumn(name, self._forest_probability(self.preprocessor.vector(rows)))
+        answered = self.model.transform(self.preprocessor.with_ml_vector(rows, FEATURES))
         return answered.withColumn(name, vector_to_array(PROBABILITY)).drop(FEATURES, PROBABILITY)
 
     @cached_property

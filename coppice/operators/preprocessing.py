@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from itertools import groupby
 from typing import Any, NamedTuple
 
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,9 @@ MISSING_CATEGORY = "missing"
 # always better held than joined. At this width each row takes 8 MB: the column is an identifier.
 MAX_CATEGORIES = 1_000_000
 
+# With more categories than this, Spark ML gets the same values as sparse vectors.
+MAX_DENSE_CATEGORIES = 256
+
 POSITIONS_SCHEMA = """
     feature_index int, field string, category string, fill double, mean double, scale double
 """
@@ -135,13 +140,35 @@ class Preprocessor:
 
         A missing number that has no fill becomes NaN, since Spark ML takes no nulls.
         """
-        numeric = [position.field for position in self.positions if position.category is None]
-        require_columns(rows, [position.field for position in self.positions], numeric)
+        self._require_fields(rows)
         blocks = [
             _numbers(block) if field is None else _one_hot(block) for field, block in self._blocks()
         ]
         return F.concat(*blocks) if blocks else F.array().cast("array<double>")
 
+    @property
+    def is_sparse(self) -> bool:
+        """Whether there are so many categories that a vector is best held without its zeros."""
+        return sum(at.category is not None for at in self.positions) > MAX_DENSE_CATEGORIES
+
+    def with_ml_vector(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the values of `vector` as a Spark ML vector, to a batch or a stream.
+
+        If `is_sparse`, the time and space that a row takes do not grow with the categories.
+        """
+        if not self.is_sparse:
+            return rows.withColumn(name, array_to_vector(self.vector(rows)))
+        self._require_fields(rows)
+        blocks = {f"{name}_{number}": block for number, (_, block) in enumerate(self._blocks())}
+        for part, block in blocks.items():
+            if block[0].category is None:
+                rows = rows.withColumn(part, array_to_vector(_numbers(block)))
+            else:
+                rows = _with_sparse_one_hot(rows, block, part)
+            rows = rows.withMetadata(part, {"ml_attr": {"num_attrs": len(block)}})
+        assembler = VectorAssembler(inputCols=list(blocks), outputCol=name, handleInvalid="keep")
+        return assembler.transform(rows.drop(name)).drop(*blocks)
+
     def scaled(self, name: str) -> Column:
         """One numeric column, centred and scaled; null if training had no finite value of it."""
         for position in self.positions:
@@ -154,6 +181,10 @@ class Preprocessor:
         seen = [_place(block) > 0 for field, block in self._blocks() if field in categorical]
         return F.lit(len(categorical)) - sum(is_seen.cast("int") for is_seen in seen)
 
+    def _require_fields(self, rows: DataFrame) -> None:
+        numeric = [position.field for position in self.positions if position.category is None]
+        require_columns(rows, list(dict.fromkeys(at.field for at in self.positions)), numeric)
+
     def _blocks(self) -> list[tuple[str | None, list[Position]]]:
         """Runs of positions: the categories of one field, or under None, adjacent numbers."""
         runs = groupby(self.positions, lambda at: None if at.category is None else at.field)
@@ -204,3 +235,14 @@ def _one_hot(block: Sequence[Position]) -> Column:
     """A 1 is inserted among zeros; an unseen value puts it in a spare first slot, which is cut."""
     padded = F.array_insert(F.array_repeat(F.lit(0.0), len(block)), _place(block) + 1, 1.0)
     return F.slice(padded, 2, len(block))
+
+
+def _with_sparse_one_hot(rows: DataFrame, block: Sequence[Position], name: str) -> DataFrame:
+    """An unseen value gets a spare last slot, which is cut. Told the size, `fit` reads no row."""
+    text, index = f"{name}_text", f"{name}_index"
+    indexer = StringIndexerModel.from_labels([at.category for at in block], text, index, "keep")
+    indexed = indexer.transform(rows.withColumn(text, filled_category(block[0].field)))
+    slots = {"ml_attr": {"type": "nominal", "num_vals": len(block) + 1}}
+    indexed = indexed.withMetadata(index, slots)
+    encoder = OneHotEncoder(inputCol=index, outputCol=name, dropLast=True).fit(indexed)
+    return encoder.transform(indexed).drop(text, index)

@@ -68,12 +68,13 @@ class TrainingSet:
         if not self.class_sizes:
             raise InputError(f"there is no usable {task.name} row to train on")
         self.preprocessor = preprocessor.without_summation_noise()
-        self.vectors = derived.select(
-            F.col(task.key).alias("key"),
-            F.col(task.label).cast("int").alias("label"),
-            self.preprocessor.vector(derived).alias("vector"),
-        )
-        self._stored, self._storing = None, threading.Lock()
+        known = F.col(task.key).alias("key"), F.col(task.label).cast("int").alias("label")
+        self.vectors = derived.select(*known, self.preprocessor.vector(derived).alias("vector"))
+        self._sparse = None
+        if self.preprocessor.is_sparse:
+            encoded = self.preprocessor.with_ml_vector(derived, FEATURES)
+            self._sparse = encoded.select(*known, FEATURES)
+        self._stored, self._storing = {}, threading.Lock()
 
     @property
     def n_rows(self) -> int:
@@ -86,7 +87,7 @@ class TrainingSet:
         balanced, key = copy(self), F.struct("key", "synthetic_id").alias("key")
         balanced.vectors = both.select(key, "label", "vector")
         balanced.class_sizes = dict.fromkeys(self.class_sizes, max(self.class_sizes.values()))
-        balanced._stored, balanced._storing = None, threading.Lock()
+        balanced._sparse, balanced._stored, balanced._storing = None, {}, threading.Lock()
         return balanced
 
     def fit(self, estimator: Estimator, balanced: bool = False) -> Classifier:
@@ -95,8 +96,10 @@ class TrainingSet:
         vector_size = {"ml_attr": {"num_attrs": len(self.preprocessor.positions)}}
         class_count = {"ml_attr": {"type": "nominal", "num_vals": self.task.n_classes}}
         label = F.col("label")
-        examples = self._examples().select(
-            array_to_vector("vector").alias(FEATURES, metadata=vector_size),
+        is_sparse = self._sparse is not None
+        features = F.col(FEATURES) if is_sparse else array_to_vector("vector")
+        examples = self._examples(is_sparse).select(
+            features.alias(FEATURES, metadata=vector_size),
             label.cast("double").alias("_label", metadata=class_count),
             weight_of(label, balanced_weights(self.class_sizes)).alias("_weight"),
         )
@@ -149,11 +152,12 @@ class TrainingSet:
         trees = grow_forest(sample, len(classes), candidate, weights, seed)
         return self._classifier(trees, sample.select(F.col("key").alias(self.task.key)))
 
-    def _examples(self) -> DataFrame:
+    def _examples(self, sparse: bool = False) -> DataFrame:
+        vectors = self._sparse if sparse else self.vectors
         with self._storing:
-            if self._stored is None:
-                self._stored = _stored(self.vectors, self.n_rows)
-            return self._stored
+            if sparse not in self._stored:
+                self._stored[sparse] = _stored(vectors, self.n_rows)
+            return self._stored[sparse]
 
     def _classifier(self, model: Trees | Transformer, keys: DataFrame | None = None) -> Classifier:
         task = self.task
