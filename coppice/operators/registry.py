@@ -26,10 +26,15 @@ def current_aliases(events: DataFrame, versions: DataFrame) -> DataFrame:
     return accepted.groupBy(*ALIAS_KEY).agg(latest.alias("latest")).select(*ALIAS_KEY, "latest.*")
 
 
+def judged_events(events: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every alias event once, `applied` if its model name and version are registered."""
+    known = versions.select(*VERSION_KEY, F.lit(True).alias("applied"))
+    return events.distinct().join(known, VERSION_KEY, "left").fillna(False, "applied")
+
+
 def alias_history(events: DataFrame, versions: DataFrame) -> DataFrame:
     """Every event once, with whether it was `applied`, what it replaced and what replaced it."""
-    known = versions.select(*VERSION_KEY, F.lit(True).alias("applied"))
-    judged = events.distinct().join(known, VERSION_KEY, "left").fillna(False, "applied")
+    judged = judged_events(events, versions)
     linked = neighbours(judged, [*ALIAS_KEY, "applied"], ["set_at", "event_id"], ["version"])
     applied = F.col("applied")
     return linked.select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coppice.functions import strict_json
-from coppice.operators import registry
+from coppice.operators import registry, tracking
 from coppice.operators.ordering import neighbours, row_numbers, running_totals, with_next_ids
 from coppice.operators.relational import first_rows, lookup
 from coppice.queries import measures, preparation, runs, scoring
@@ -104,7 +104,8 @@ def with_a_dominant_key(spark, schema, size):
         "bigint": key,
         "timestamp_ntz": F.timestamp_seconds(F.xxhash64("id") % 10**9).cast("timestamp_ntz"),
     }
-    special = {"event_id": F.xxhash64("id"), "call_id": F.xxhash64("id"), "kind": F.lit("register")}
+    kind = F.expr("if(id % 7 < 3, 'register', 'metric')")
+    special = {"event_id": F.xxhash64("id"), "call_id": F.xxhash64("id"), "kind": kind}
     columns = [
         special.get(field.name, values.get(field.dataType.simpleString(), F.lit(None)))
         .cast(field.dataType)
@@ -125,10 +126,23 @@ def with_a_dominant_key(spark, schema, size):
             "call_id bigint, address string",
             [schemas.TRAINING_RUNS, schemas.MODEL_VERSIONS, schemas.ALIAS_EVENTS],
         ),
+        (registry.judged_events, schemas.ALIAS_EVENTS, [schemas.MODEL_VERSIONS]),
+        (tracking.call_history, schemas.TRACKING_CALLS, [schemas.TRACKING_CALLS]),
+        (tracking.orphan_calls, schemas.TRACKING_CALLS, [schemas.TRAINING_RUNS]),
+        (
+            tracking.with_experiment_ids,
+            f"{schemas.TRAINING_RUNS}, experiment_name string",
+            [schemas.EXPERIMENTS],
+        ),
+        (
+            tracking.described_runs,
+            schemas.TRAINING_RUNS,
+            [schemas.TRAINING_RUNS, schemas.EXPERIMENTS],
+        ),
     ],
-    ids=["aliases", "model names", "registrations", "addresses"],
+    ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_registry_joins_split_their_dominant_key(spark, join, many, few):
-    others = [with_a_dominant_key(spark, schema, 1000) for schema in few]
+def test_store_joins_split_their_dominant_key(spark, join, many, few):
+    others = [with_a_dominant_key(spark, schema, 900) for schema in few]
     with session_settings(spark, SPLIT_SMALL_PARTITIONS | {"spark.sql.shuffle.partitions": "32"}):
         assert "skew=true" in final_plan(join(with_a_dominant_key(spark, many, 60_000), *others))
