@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.llm.documents import broadcast_if_small, checkpoint_and_release
-from coppice.operators.relational import first_rows, lookup
+from coppice.operators.relational import first_rows
 from coppice.sources.folders import checkpoint
 
 # So many sets of a crowd choose its core. A poor choice makes the clique smaller, never wrong.
@@ -26,7 +26,8 @@ def clique_edges(sets: DataFrame, crowds: DataFrame, threshold: Fraction) -> Dat
     """
     crowds = crowds.select("node", "grove")
     held = sets.join(broadcast_if_small(crowds), "node")
-    measured = lookup(held, _cores(sets, crowds), ["grove"], "inner").select(
+    cores = broadcast_if_small(checkpoint(_cores(sets, crowds)), F.size("core"))
+    measured = held.join(cores, "grove").select(
         "node",
         "grove",
         "weight",
@@ -41,7 +42,8 @@ def clique_edges(sets: DataFrame, crowds: DataFrame, threshold: Fraction) -> Dat
 
     totals = close.groupBy("grove").agg(F.min("node").alias("root"), F.sum("weight").alias("total"))
     n_links = (F.col("total") - F.col("weight")).alias("n_links")
-    return checkpoint(lookup(close, totals, ["grove"], "inner").select("node", "root", n_links))
+    totalled = close.join(broadcast_if_small(checkpoint(totals)), "grove")
+    return checkpoint(totalled.select("node", "root", n_links))
 
 
 def _cores(sets: DataFrame, crowds: DataFrame) -> DataFrame:

@@ -36,13 +36,15 @@ def checkpoint_and_release(rows: DataFrame) -> DataFrame:
     return stored
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
+def broadcast_if_small(stored: DataFrame, size: Column | None = None) -> DataFrame:
     """Prepare checkpointed rows of a few numbers each for a join with a large table.
 
     They are counted, and broadcast if there are few, which leaves that table where it is.
     Otherwise the join shuffles both sides, and adaptive execution splits a dominant key.
+    A row that holds a list counts as `size` rows.
     """
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    total = stored.count() if size is None else stored.select(F.sum(size)).first()[0] or 0
+    return F.broadcast(stored) if total <= MAX_BROADCAST_ROWS else stored
 
 
 def stacked(parts: Sequence[DataFrame]) -> DataFrame:

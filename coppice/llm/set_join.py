@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from coppice.llm.arrays import bounds_of
 from coppice.llm.cliques import clique_edges
 from coppice.llm.components import connected_components
-from coppice.llm.documents import checkpoint_and_release, stacked
+from coppice.llm.documents import broadcast_if_small, checkpoint_and_release, stacked
 from coppice.llm.signature_trees import Sets, similar_pairs
 from coppice.llm.texts import lists
 from coppice.operators.relational import lookup
@@ -93,16 +93,17 @@ def _crowds(members: DataFrame, crowded: DataFrame) -> DataFrame:
     Near copies that lost the leading token to an edit make a grove named by the next one, which
     most sets of the main grove have in their prefix too.
     """
-    mains = (
-        lookup(members, crowded.select("grove", "n_sets"), ["grove"], "inner")
-        .select("n_sets", "grove", F.explode("prefix").alias("rank"))
-        .groupBy("n_sets", "grove", "rank")
+    crowded = crowded.select("grove", F.struct("n_sets", "grove").alias("main"))
+    mains = checkpoint(
+        members.join(broadcast_if_small(crowded), "grove")
+        .select("main", F.explode("prefix").alias("rank"))
+        .groupBy("main", "rank")
         .agg(F.count("*").alias("n_holders"))
-        .where(2 * F.col("n_holders") > F.col("n_sets"))
-        .groupBy("rank")
-        .agg(F.max(F.struct("n_sets", "grove")))
+        .where(2 * F.col("n_holders") > F.col("main.n_sets"))
+        .groupBy(F.col("rank").alias("grove"))
+        .agg(F.max("main").alias("main"))
     )
-    gathered = lookup(members, mains.toDF("grove", "main"), ["grove"], "inner")
+    gathered = members.join(broadcast_if_small(mains), "grove")
     return gathered.select("node", "size", "main.grove", "is_settled")
 
 
@@ -111,13 +112,13 @@ def _large_components(edges: DataFrame) -> DataFrame:
     roots = connected_components(edges)
     large = checkpoint(roots.groupBy("root").count().where(F.col("count") >= SETS_PER_TREE))
     own_roots = large.select("root", F.col("root").alias("node"))
-    return lookup(roots, large, ["root"], "left_semi").unionByName(own_roots)
+    return roots.join(broadcast_if_small(large), "root", "left_semi").unionByName(own_roots)
 
 
 def _with_settled_groves(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Move the sets of each root to a grove of their own, whose negative name is no rank."""
     names = roots.select("root").distinct().withColumn("own", -1 - F.monotonically_increasing_id())
-    settled = lookup(roots, checkpoint(names), ["root"], "inner").select("node", "own")
+    settled = roots.join(broadcast_if_small(checkpoint(names)), "root").select("node", "own")
     moved = {"grove": F.coalesce("own", "grove"), "is_settled": F.col("own").isNotNull()}
     return members.join(settled, "node", "left").withColumns(moved).drop("own")
 
@@ -187,7 +188,7 @@ def _traverse(
 ) -> DataFrame:
     tree = _tree(F.col("grove"), F.pmod(F.xxhash64("node"), F.col("n_trees")))
     trees = (
-        lookup(members.select("node", "grove"), groves, ["grove"], "inner")
+        members.join(broadcast_if_small(groves.select("grove", "n_trees")), "grove")
         .select("node", tree.alias("tree"))
         .join(sets, "node")
         .groupBy("tree")
