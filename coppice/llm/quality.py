@@ -1,6 +1,7 @@
 """Reject documents by plain text measures, and by perplexity that is unusual for their language.
 
-Spam, tables and stutter are far more predictable than prose, and word salad far less.
+Two models judge a text. That of all words finds gibberish and foreign text far less predictable
+than prose. That of word shapes finds spam, tables and stutter far more so, and word salad far less.
 """
 
 import math
@@ -19,6 +20,7 @@ from coppice.llm.kneser_ney import MAX_ORDER, ModelPart, estimate, model_parts
 from coppice.llm.shared import Shared
 from coppice.llm.texts import Columns, Words, as_bytes, byte_class, per_chunk, per_text, split_words
 from coppice.llm.word_classes import WordClasses
+from coppice.llm.word_model import held_out_log_probabilities
 from coppice.sources.folders import checkpoint
 from coppice.sources.frames import spread
 
@@ -36,6 +38,7 @@ class QualityRules:
     """A band reaches `fence` interquartile ranges of log perplexity beyond the quartiles.
 
     It reaches at least the factor `margin` beyond them, so a very even language is left alone.
+    `words_per_language` is how many words the model of shapes keeps as they are.
     """
 
     min_words: int = 20
@@ -51,11 +54,16 @@ class QualityRules:
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """`doc_id`, the `MEASURES`, `base_failed, kept, perplexity, band_low, band_high` per document.
+    """`doc_id`, the `MEASURES`, `base_failed, kept` and two perplexities per document.
 
-    `base_failed` means too few words, or too many in windows of eight that occur twice. Other
-    documents are kept if their perplexity is in the band of their `lang`, its ends included. The
-    models are counted over all documents and the bands over all that pass the base rules.
+    `perplexity, band_low, band_high` are from a model of all words of the document's `lang`,
+    counted without its own text and its copies. The same columns with the prefix `shape_` are from
+    a model of common words and word shapes, counted over all documents.
+
+    `base_failed` means too few words, or too many in windows of eight that occur twice. The bands
+    are taken over the other documents, which are kept if both perplexities are in their bands,
+    the ends included. The band of words starts at 1, the least perplexity: sound prose that was
+    often copied with edits is predictable word by word, so only shapes can be too predictable.
 
     A null text has no words and fails, and a null `lang` is a language of its own. A language in
     which all fail has no band. Rows without an id are left out and rows that share one count once.
@@ -63,24 +71,32 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     docs = spread(one_row_per_id(docs.select("doc_id", "text", "lang")), "doc_id")
     n_words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
+    by_words = held_out_log_probabilities(docs, rules.order)
+    by_shapes = _shape_log_probabilities(docs, rules)
     scored = checkpoint(
         docs.select("doc_id", "lang", text_measures("text").alias("measures"))
         .select("doc_id", "lang", "measures.*")
-        .join(_log_probabilities(docs, rules), "doc_id")
+        .join(by_words, "doc_id")
+        .join(by_shapes, "doc_id")
         .withColumn("base_failed", (n_words < rules.min_words) | too_repetitive)
         .withColumn("perplexity", F.exp(-F.col("log_probability") / (n_words + 1)))
+        .withColumn("shape_perplexity", F.exp(-F.col("shape_log_probability") / (n_words + 1)))
     )
-    # There is one band per language, and `WordClasses` has checked that those are few.
+    # There is one row of bands per language, and `WordClasses` has checked that those are few.
     bands = F.broadcast(_bands(scored.where(~F.col("base_failed")), rules))
-    in_band = F.col("perplexity").between(F.col("band_low"), F.col("band_high"))
+    words_fit = F.col("perplexity").between(F.col("band_low"), F.col("band_high"))
+    shapes_fit = F.expr("shape_perplexity BETWEEN shape_band_low AND shape_band_high")
     return scored.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left").select(
         "doc_id",
         *MEASURES,
         "base_failed",
-        (~F.col("base_failed") & in_band).alias("kept"),
+        (~F.col("base_failed") & words_fit & shapes_fit).alias("kept"),
         "perplexity",
         "band_low",
         "band_high",
+        "shape_perplexity",
+        "shape_band_low",
+        "shape_band_high",
     )
 
 
@@ -130,8 +146,8 @@ def _repeated_words(words: Words) -> np.ndarray:
     return row_sums(is_covered, words.bounds)
 
 
-def _log_probabilities(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """`doc_id, log_probability`, in one pass over the texts for each part of the model."""
+def _shape_log_probabilities(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """`doc_id, shape_log_probability`, in one pass over the texts for each part of the model."""
     spark, order = docs.sparkSession, rules.order
     alphabet = WordClasses(docs, rules.words_per_language)
     classes = Shared(spark, alphabet)
@@ -152,15 +168,24 @@ def _log_probabilities(docs: DataFrame, rules: QualityRules) -> DataFrame:
     entries = checkpoint(estimate(partial.groupBy("gram").agg(F.sum("n").alias("n")), order))
     parts = model_parts(entries, order, alphabet.n_symbols, ENTRIES_PER_PART)
     logs = stacked([scored_by(Shared(spark, part)) for part in parts])
-    return logs.groupBy("doc_id").agg(F.sum("log").alias("log_probability"))
+    return logs.groupBy("doc_id").agg(F.sum("log").alias("shape_log_probability"))
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
+    _, word_high = _fences("perplexity", rules)
+    shape_low, shape_high = _fences("shape_perplexity", rules)
+    return scored.groupBy(F.col("lang").alias("band_lang")).agg(
+        F.lit(1.0).alias("band_low"),
+        word_high.alias("band_high"),
+        shape_low.alias("shape_band_low"),
+        shape_high.alias("shape_band_high"),
+    )
+
+
+def _fences(perplexity: str, rules: QualityRules) -> tuple[Column, Column]:
     """Rounding leaves a few thousand values per language, which are counted before the shuffle."""
-    steps = F.round(F.log("perplexity") * _STEPS_PER_NAT)
+    steps = F.round(F.log(perplexity) * _STEPS_PER_NAT)
     quartiles = F.percentile(steps, [0.25, 0.75])
     low, high = quartiles[0] / _STEPS_PER_NAT, quartiles[1] / _STEPS_PER_NAT
     reach = F.greatest(rules.fence * (high - low), F.lit(math.log(rules.margin)))
-    return scored.groupBy(F.col("lang").alias("band_lang")).agg(
-        F.exp(low - reach).alias("band_low"), F.exp(high + reach).alias("band_high")
-    )
+    return F.exp(low - reach), F.exp(high + reach)

@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
-from coppice.llm import quality
+from coppice.llm import quality, word_model
 from coppice.llm.arrays import bounds_of
 from coppice.llm.kneser_ney import END, START, discounts, estimate, model_parts, pack_grams
 from coppice.llm.quality import MEASURES, QualityRules, judge_quality, text_measures
@@ -19,11 +20,11 @@ from tests.support import assert_same_rows, frame, tuples
 ALPHABET = range(END, 22)
 
 
-def plain_probability(counts, gram):
+def plain_probability(counts, gram, n_symbols=len(ALPHABET)):
     """Interpolated modified Kneser-Ney, straight from its definition."""
     if not gram:
-        return 1 / len(ALPHABET)
-    lower = plain_probability(Counter(seen[1:] for seen in counts), gram[1:])
+        return 1 / n_symbols
+    lower = plain_probability(Counter(seen[1:] for seen in counts), gram[1:], n_symbols)
     tallies = Counter(counts.values())
     discount = [0, *discounts([tallies[count] for count in (1, 2, 3, 4)])]
     followers = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
@@ -72,6 +73,37 @@ def test_the_stored_model_is_the_textbook_one_whole_or_in_parts(spark):
             assert np.exp(whole.log_probabilities(followers)).sum() == pytest.approx(1)
 
 
+def passages_of(text):
+    """Each distinct passage of a text, with a place in it and the trigram that ends there."""
+    symbols = [*plain.words(text), END]
+    return {
+        (tuple(symbols[max(n - 7, 0) :][:8]), min(n, 7), gram)
+        for n, gram in enumerate(trigrams_of([plain.words(text)]))
+    }
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("order", [1, 3])
+def test_a_text_is_scored_by_the_textbook_model_of_the_other_passages(spark, monkeypatch, order):
+    texts = [" ".join(made_up_words(n, 2 * n, ["ka", "lo"])) for n in range(25)]
+    texts += [texts[20], texts[20], f"new {texts[21]} end", "a b " * 20, *ODD_TEXTS]
+    rows = [(text, "en") for text in texts] + [(text, None) for text in texts[5:12]]
+    rows += [("all by itself", "rare")]
+    docs = frame(spark, DOCUMENTS, [(n, *row) for n, row in enumerate(rows)]).repartition(5)
+    monkeypatch.setattr(word_model, "KEYS_PER_PART", 50)
+
+    def expected(text, lang):
+        alike = [other for other, its_lang in rows if its_lang == lang]
+        others = set().union(*map(passages_of, alike)) - passages_of(text)
+        counts = Counter(gram[-order:] for _, _, gram in others)
+        n_symbols = len({word for other in alike for word in plain.words(other)}) + 1
+        grams = trigrams_of([plain.words(text)])
+        return np.log([plain_probability(counts, gram[-order:], n_symbols) for gram in grams]).sum()
+
+    found = tuples(word_model.held_out_log_probabilities(docs, order))
+    assert [log for _, log in found] == pytest.approx([expected(*row) for row in rows])
+
+
 def test_text_measures_are_those_of_plain_python(spark):
     chance = random.Random(0)
     bits = ["a ", "a ", "a ", "a\n", "B ", "\n", " \n", "\r\n", "é|<", "\xa0"]
@@ -101,7 +133,8 @@ def test_each_language_has_its_own_band_and_odd_rows_fail(spark, monkeypatch):
     assert [row.kept for row in found] == [True] * 60 + [False] + [True] * 60 + [False] * 16
     assert [row.base_failed for row in found] == [False] * 130 + [True] * 7
     assert found[60].perplexity > found[60].band_high < found[61].perplexity
-    assert found[121].perplexity < found[121].band_low
+    assert found[60].shape_perplexity > found[60].shape_band_high < found[61].shape_perplexity
+    assert found[121].shape_perplexity < found[121].shape_band_low
     monkeypatch.setattr(quality, "ENTRIES_PER_PART", 40_000)
     assert_same_rows(judge_quality(docs, rules).collect(), found)
     assert judge_quality(documents(spark, [])).isEmpty()
@@ -117,3 +150,22 @@ def test_the_query_agrees_with_quality_labels_that_it_never_reads(spark, small):
         assert row.base_failed == (row.n_words < 20 or 100 * row.n_repeat_words > 30 * row.n_words)
     assert np.mean([row.kept for row in rows if row.quality and not row.base_failed]) >= 0.97
     assert np.mean([row.kept for row in rows if not row.quality]) <= 0.05
+
+
+def test_gibberish_and_foreign_text_are_rejected_even_if_copied(spark, small):
+    docs = read_table(spark, small, "documents").select("doc_id", "text", "lang")
+    good = docs.join(read_table(spark, small, "labels").where("quality = 1"), "doc_id")
+    good = tuples(good.where("length(text) > 1000"), "doc_id", "text", "lang")
+    # The gibberish is made up for the test.
+    pairs = [first + second for first in ascii_lowercase for second in ascii_lowercase]
+    noise = [" ".join(made_up_words(n, 200, pairs)) for n in range(3)]
+    foreign = [text for _, text, lang in good if lang == "de"][:2]
+    odd = noise + [noise[0]] * 5 + [f"{noise[1]} and so on"] + foreign * 2
+    added = frame(spark, DOCUMENTS, [(-1 - n, text, "en") for n, text in enumerate(odd)])
+    verdicts = judge_quality(docs.union(added.select(docs.columns))).collect()
+
+    rejected = [row for row in verdicts if row.doc_id < 0]
+    assert [(row.base_failed, row.kept) for row in rejected] == [(False, False)] * 13
+    assert all(row.perplexity > row.band_high for row in rejected)
+    clean = {doc_id for doc_id, _, _ in good}
+    assert np.mean([r.kept for r in verdicts if r.doc_id in clean and not r.base_failed]) >= 0.99
