@@ -4,6 +4,7 @@ A text is read whole, in consecutive windows. That is how the network is trained
 task read thousands of windows in step however the lengths of its texts differ.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -45,17 +46,20 @@ def fit_identifier(
     Rows without a language or without a letter are not used, and copies count once. If none is
     left, the identifier knows only `und`. More than `MAX_LANGUAGES` languages are an error.
     """
-    labelled = labelled.where(F.col("lang").isNotNull()).select("lang", "text")
-    sizes = checkpoint(labelled.groupBy("lang").count())
+    labelled = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
+        "lang", "text", F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 11).alias("draw")
+    )
+    sizes = checkpoint(labelled.groupBy("lang").agg(F.count_distinct("draw").alias("count")))
     if sizes.count() > MAX_LANGUAGES:
         raise InputError(f"lang has more than {MAX_LANGUAGES} values")
     data, draw = F.col("text").cast("binary"), F.col("draw")
     start = draw % F.greatest(F.length(data) - EXCERPT_BYTES + 1, F.lit(1)) + 1
     # Thinning each language to about its bound first keeps a dominant one from filling a task.
+    # The headroom of over six standard deviations keeps chance from leaving it below the bound.
+    n_drawn = rows_per_language + 6 * math.sqrt(rows_per_language) + 20
     excerpts = (
         labelled.join(F.broadcast(sizes), "lang")
-        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 11))
-        .where((draw / 2.0**53 * F.col("count") < rows_per_language) & _has_letter())
+        .where(draw / 2.0**53 * F.col("count") < n_drawn)
         .select("lang", draw, F.substring(data, start.cast("int"), EXCERPT_BYTES).alias("excerpt"))
     )
     sample = first_rows(excerpts.distinct(), ["lang"], ["draw"], rows_per_language).toArrow()

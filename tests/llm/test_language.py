@@ -100,3 +100,14 @@ def test_held_out_documents_are_identified_without_their_labels(spark, small, fo
 
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) >= 0.98
+
+
+def test_copies_and_letterless_rows_take_no_place_in_the_sample(spark, monkeypatch):
+    # Each text fills one window, so a language has as many windows as it has sampled texts.
+    crowd = ["one more copy"] * 3000 + [str(n) for n in range(3000)]
+    labelled = documents(spark, crowd + [f"many {n}" for n in range(500)], "large")
+    labelled = labelled.union(documents(spark, crowd + ["one", "two"], "small"))
+    monkeypatch.setattr(language, "train", lambda windows, classes, *_: np.bincount(classes))
+    fitted = fit_identifier(labelled, rows_per_language=50)
+
+    assert dict(zip(fitted.languages, fitted.network)) == {"large": 50, "small": 3}
