@@ -116,25 +116,28 @@ class TrainingSet:
         Spark ML limits the rows of each child, not those of the node to split, so there
         `min_samples_split` becomes half as many rows per child, rounded up.
 
-        A forest of unlimited depth or with weights per tree is fitted on a seeded, stratified
-        sample of at most `deep_forest_rows`, by default the session's `DEEP_FOREST_ROWS_SETTING`.
+        Unlimited depth becomes `SPARK_ML_MAX_DEPTH`, unless `deep_forest_rows` or the session's
+        `DEEP_FOREST_ROWS_SETTING` asks for a sample. Then, and always with weights per tree or a
+        greater stated depth, the forest is fitted on a seeded, stratified sample of at most that
+        many rows, by default `DEFAULT_DEEP_FOREST_ROWS`.
         """
-        is_too_deep = candidate.max_depth is None or candidate.max_depth > SPARK_ML_MAX_DEPTH
-        if is_too_deep or candidate.class_weight == BALANCED_PER_TREE:
-            return self._fit_deep_forest(candidate, seed, deep_forest_rows)
+        asked = deep_forest_rows or self.rows.sparkSession.conf.get(DEEP_FOREST_ROWS_SETTING, None)
+        depth = candidate.max_depth
+        if depth is None:
+            depth = math.inf if asked else SPARK_ML_MAX_DEPTH
+        if depth > SPARK_ML_MAX_DEPTH or candidate.class_weight == BALANCED_PER_TREE:
+            return self._fit_deep_forest(candidate, seed, int(asked or DEFAULT_DEEP_FOREST_ROWS))
         forest = _Forest(
             numTrees=candidate.n_estimators,
-            maxDepth=candidate.max_depth,
+            maxDepth=depth,
             minInstancesPerNode=math.ceil(candidate.min_samples_split / 2),
             featureSubsetStrategy=str(math.isqrt(len(self.preprocessor.positions))),
-            cacheNodeIds=candidate.max_depth > _CHEAP_TO_WALK,
+            cacheNodeIds=depth > _CHEAP_TO_WALK,
             seed=seed,
         )
         return self.fit(forest, balanced=candidate.class_weight == BALANCED)
 
-    def _fit_deep_forest(
-        self, candidate: Candidate, seed: int, max_rows: int | None = None
-    ) -> Classifier:
+    def _fit_deep_forest(self, candidate: Candidate, seed: int, max_rows: int) -> Classifier:
         classes = range(self.task.n_classes)
         overall = balanced_weights(self.class_sizes)
         weights = {
@@ -142,8 +145,6 @@ class TrainingSet:
             BALANCED: [overall.get(label, 0.0) for label in classes],
             BALANCED_PER_TREE: None,
         }[candidate.class_weight]
-        setting = self.rows.sparkSession.conf.get(DEEP_FOREST_ROWS_SETTING, None)
-        max_rows = max_rows or int(setting or DEFAULT_DEEP_FOREST_ROWS)
         if self.n_rows <= max_rows:
             sample = self._examples()
         else:

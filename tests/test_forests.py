@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from coppice.errors import InputError, ModelLoadError
-from coppice.operators import deep_forest
+from coppice.operators import deep_forest, training
 from coppice.operators.deep_forest import grow_forest, row_hash, sample_draws
 from coppice.operators.leaf_masks import LeafMasks
 from coppice.operators.training import DEEP_FOREST_ROWS_SETTING, TrainingSet
@@ -178,8 +178,19 @@ def test_a_deep_forest_records_its_bounded_stratified_sample(spark, toy, folder)
         load_classifier(spark, folder)
 
 
+def test_a_forest_of_unlimited_depth_learns_from_all_rows(spark, toy, folder, monkeypatch):
+    monkeypatch.setattr(training, "DEFAULT_DEEP_FOREST_ROWS", 10)
+    fitted = toy.fit_forest(Candidate(20, None, class_weight=BALANCED))
+    assert fitted.fit_keys is None and fitted.model.getMaxDepth() == 30
+
+    save_classifier(spark, fitted, folder)
+    rows = frame(spark, "x double, c string", [(None, "b"), (5, None)])
+    scored = load_classifier(spark, folder).score(rows)
+    assert tuples(scored, "c", "prediction") == [(None, 0), ("b", 1)]
+
+
 def test_a_classifier_broadcasts_its_forest_once(spark, toy, monkeypatch):
-    fitted = toy.fit_forest(Candidate(2, None))
+    fitted = toy.fit_forest(Candidate(2, None), deep_forest_rows=400)
     fitted.score(toy.rows)
     monkeypatch.setattr(spark.sparkContext, "broadcast", None)
     assert fitted.score(toy.rows).count() == 400
