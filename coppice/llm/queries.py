@@ -33,7 +33,10 @@ def packed_pieces(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of the base kinds."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of the base kinds.
+
+    A span of a base kind is the whole match, so an assignment begins with its keyword.
+    """
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:
@@ -43,7 +46,8 @@ def secret_spans(spark: SparkSession, data_folder: str) -> DataFrame:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(parts, ",")
 
-    return secret_scan.find_secrets(read_table(spark, data_folder, "documents")).select(
+    docs = read_table(spark, data_folder, "documents")
+    return secret_scan.find_secrets(docs, whole_matches=base_kinds).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds],
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),

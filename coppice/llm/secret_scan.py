@@ -4,7 +4,7 @@ A trigram index names the documents that each rule could match, and only those a
 its regular expression. A rule without mandatory trigrams is run on every document.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -59,15 +59,20 @@ _UTF32_MARK = "\ufeff".encode("utf-32-be")
 
 
 def find_secrets(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    index: DataFrame | None = None,
+    whole_matches: Collection[str] = (),
 ) -> DataFrame:
     """`doc_id` and `spans`, a list of `kind, start, end`, for every row, repeated or without id.
 
     A span covers the secret without its context, in code points from 0, the end exclusive. Spans
     are ordered by start, and by the order of the rules on ties. Null and empty texts have none.
+    Spans of the kinds in `whole_matches` begin where their context does.
     `index` may be a stored `trigrams.build_index` of the same documents.
     """
-    return _with_spans(docs.select("doc_id", "text"), rules, index).select("row.doc_id", "spans")
+    found = _with_spans(docs.select("doc_id", "text"), rules, index, whole_matches)
+    return found.select("row.doc_id", "spans")
 
 
 def redact_secrets(
@@ -83,10 +88,12 @@ def redact_secrets(
         kind = docs.schema["n_chars"].dataType
         changed = _let(changed, lambda r: r.withField("n_chars", F.length(r["text"]).cast(kind)))
     redacted = F.when(F.size(spans) > 0, changed).otherwise(row)
-    return _with_spans(docs, rules, None).select(F.inline(F.array(redacted)))
+    return _with_spans(docs, rules, None, ()).select(F.inline(F.array(redacted)))
 
 
-def _with_spans(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
+def _with_spans(
+    docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None, whole: Collection[str]
+) -> DataFrame:
     docs = spread(docs, "doc_id")
     queries = {rule.kind: trigrams.trigram_query(rule.pattern) for rule in rules}
     indexed = {kind: query for kind, query in queries.items() if query != trigrams.EVERY_DOCUMENT}
@@ -106,7 +113,7 @@ def _with_spans(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None)
         return bitmap.bitwiseAND(trigrams.bit_of(doc_id)) != 0
 
     by_rule = [
-        F.when(is_candidate(rule) & text.rlike(rule.pattern), _matches(text, rule, rank))
+        F.when(is_candidate(rule) & text.rlike(rule.pattern), _matches(text, rule, rank, whole))
         for rank, rule in enumerate(rules)
     ]
     ordered = F.sort_array(F.flatten(F.array_compact(F.array(*by_rule))))
@@ -115,25 +122,29 @@ def _with_spans(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None)
     return rows.select("row", spans.alias("spans"))
 
 
-def _matches(text: Column, rule: Rule, rank: int) -> Column:
+def _matches(text: Column, rule: Rule, rank: int, whole: Collection[str]) -> Column:
     """A match ends where all matches so far, and the gaps before them, add up to."""
     pattern = F.lit(rule.pattern)
+    matches, secrets = (F.regexp_extract_all(text, pattern, group) for group in (0, 1))
     steps = F.zip_with(
-        F.split(text, pattern),
-        F.regexp_extract_all(text, pattern, 0),
-        lambda gap, match: F.length(gap) + F.length(match),
+        F.split(text, pattern), matches, lambda gap, match: F.length(gap) + F.length(match)
     )
+
+    def size(match: Column, secret: Column) -> Column:
+        covered = match if rule.kind in whole else secret
+        return F.when(F.length(secret) >= rule.min_length, F.length(covered))
+
     spans = F.zip_with(
         _running(steps, lambda a, b: a + b),
-        F.regexp_extract_all(text, pattern, 1),
-        lambda end, secret: F.struct(
-            (end - F.length(secret)).alias("start"),
+        F.zip_with(matches, secrets, size),
+        lambda end, length: F.struct(
+            (end - length).alias("start"),
             F.lit(rank).alias("rank"),
             F.lit(rule.kind).alias("kind"),
             end.alias("end"),
         ),
     )
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= rule.min_length)
+    return F.filter(spans, lambda span: span["start"].isNotNull())
 
 
 def _without(text: Column, spans: Column, marker: str) -> Column:

@@ -47,7 +47,7 @@ def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def secret_spans(text):
+def secret_spans(text, whole_matches=False):
     assignment = "(password|passwd|secret|token|api_?key)"
     assignment += r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
@@ -56,7 +56,7 @@ def secret_spans(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in kinds
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest
