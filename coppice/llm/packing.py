@@ -1,6 +1,8 @@
 """Pack tokenized documents into as few training sequences as possible, cutting only long ones."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -92,19 +94,44 @@ def _cut(docs: DataFrame, packing: Packing) -> DataFrame:
 
 
 def _place(pieces: DataFrame, n_groups: int, capacity: int) -> DataFrame:
-    def place(group: pa.Table) -> pa.Table:
-        by_id = np.lexsort((group["piece"], group["doc_id"]))
-        lengths = group["length"].to_numpy()[by_id]
-        bins = improve(lengths, best_fit(lengths, capacity), capacity)
-        order = np.argsort(bins, kind="stable")
-        bins, starts = bins[order], bounds_of(lengths[order])[:-1]
-        return (
-            group.drop_columns("group")
-            .take(by_id[order])
-            .append_column("sequence_id", pa.array(bins * n_groups + group["group"][0].as_py()))
-            .append_column("offset", pa.array(starts - starts[np.searchsorted(bins, bins)]))
-        )
+    """A group is a partition, in which each piece comes twice: first without its last column.
 
-    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_groups)))
-    return dealt.groupBy("group").applyInArrow(place, schema)
+    So a task plans from the lengths alone, and the tokens then pass through it batch by batch.
+    """
+    names, is_whole = pieces.columns, F.col("is_whole")
+    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_groups)).cast("int")
+    twice = pieces.withColumn("is_whole", F.explode(F.lit([False, True])))
+    twice = twice.withColumns({names[-1]: F.when(is_whole, pieces[-1]), "group": group})
+    ordered = twice.repartitionById(n_groups, "group").sortWithinPartitions(
+        "is_whole", "doc_id", "piece"
+    )
+    schema = StructType(list(twice.select(names).schema))
+    place = partial(_placed, n_groups=n_groups, capacity=capacity)
+    return ordered.mapInArrow(place, schema.add("sequence_id", "long").add("offset", "long"))
+
+
+def _placed(
+    batches: Iterator[pa.RecordBatch], n_groups: int, capacity: int
+) -> Iterator[pa.RecordBatch]:
+    lengths, places = [], None
+    for batch in batches:
+        n_bare = batch["is_whole"].false_count
+        lengths += batch["length"][:n_bare].to_pylist()
+        if n_bare == len(batch):
+            continue
+        if places is None:
+            bins, offsets = _plan(np.array(lengths), capacity)
+            places = np.stack([bins * n_groups + batch["group"][0].as_py(), offsets])
+        whole = batch.slice(n_bare).drop_columns(["is_whole", "group"])
+        (ids, offsets), places = np.split(places, [len(whole)], axis=1)
+        numbered = whole.append_column("sequence_id", pa.array(ids))
+        yield numbered.append_column("offset", pa.array(offsets))
+
+
+def _plan(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bin of each piece and its offset there, the pieces of a bin keeping their order."""
+    bins = improve(lengths, best_fit(lengths, capacity), capacity)
+    order, offsets = np.argsort(bins, kind="stable"), np.empty_like(lengths)
+    starts = bounds_of(lengths[order])[:-1]
+    offsets[order] = starts - starts[np.searchsorted(bins[order], bins[order])]
+    return bins, offsets

@@ -24,6 +24,7 @@ class Encoder:
 
     A tokenizer that drops white space and parts words from their punctuation encodes a word alike
     wherever it stands. It sees each word once, and its answers are remembered up to `MEMO_BYTES`.
+    A full memo forgets the words that have not come again, so it follows a changing vocabulary.
     """
 
     def __init__(self, definition: str) -> None:
@@ -32,6 +33,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._words = pa.array([], pa.large_string())
         self._ids = _encode_each(self._tokenizer, self._words)
+        self._came_again = np.zeros(0, bool)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probes = pa.array([_PROBE, *added])
         whole = _encode_each(self._tokenizer, probes).values.to_numpy()
@@ -56,6 +58,7 @@ class Encoder:
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """A new word of a-z alone needs no normalizing or splitting, which is half of the work."""
         places = places_in(self._words, words)
+        self._came_again[places[places >= 0]] = True
         new = np.flatnonzero(places < 0)
         data, bounds = as_bytes(words.take(new))
         is_plain = row_sums(~_SMALL_LETTERS[data], bounds) == 0
@@ -63,10 +66,16 @@ class Encoder:
         places[np.r_[new[is_plain], new[~is_plain]]] = len(self._words) + np.arange(len(new))
         plain_ids = _encode_each(Tokenizer(self._tokenizer.model), plain)
         ids = pa.concat_arrays([self._ids, plain_ids, _encode_each(self._tokenizer, others)])
-        if self._words.nbytes + ids.nbytes < MEMO_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, plain, others]), ids
+        self._remember(pa.concat_arrays([self._words, plain, others]), ids)
         return ids.take(places)
 
+    def _remember(self, words: pa.Array, ids: pa.ListArray) -> None:
+        came_again = np.pad(self._came_again, (0, len(words) - len(self._came_again)))
+        if words.nbytes + ids.nbytes >= MEMO_BYTES:
+            words, ids = words.filter(came_again), ids.filter(came_again)
+            came_again = np.zeros(len(words), bool)
+        self._words, self._ids, self._came_again = words, ids, came_again
+
 
 def _encode_each(tokenizer: Tokenizer, strings: pa.Array) -> pa.ListArray:
     raw = strings.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)

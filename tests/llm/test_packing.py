@@ -1,6 +1,7 @@
 import random
 import zlib
 from itertools import combinations, groupby
+from operator import length_hint
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from coppice.llm import tokenizing
+from coppice.llm import packing, tokenizing
 from coppice.llm.bin_search import best_fit, improve
 from coppice.llm.documents import tokenizer_file
 from coppice.llm.packing import Packing, pack_documents, sequences
@@ -106,3 +107,29 @@ def test_the_query_needs_at_most_one_sequence_more_than_the_tokens_fill(spark, s
             expected.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part)))
     assert tuples(pieces, "doc_id", "piece", "start", "length", "ids_crc32") == expected
     assert count_gapless_sequences(pieces, 2048) < sum(row[3] for row in expected) / 2048 + 2
+
+
+def test_a_full_memo_makes_room_for_a_new_vocabulary(monkeypatch, tokenizer):
+    monkeypatch.setattr(tokenizing, "MEMO_BYTES", 20_000)
+    encoder = tokenizing.Encoder(tokenizer.to_str())
+    for source in range(20):
+        words = [f"w{source}x{number}" for number in range(100)]
+        text = " ".join(words)
+        for _ in range(4):
+            ids, _ = encoder.encode(pa.array([text]))
+            assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert set(words) <= set(encoder._words.to_pylist())
+        assert encoder._words.nbytes + encoder._ids.nbytes < 20_000
+
+
+def test_tokens_are_placed_batch_by_batch_without_holding_their_group():
+    def batch(lengths, is_whole):
+        return pa.record_batch({"length": lengths, "is_whole": is_whole, "group": [1, 1]})
+
+    batches = iter(
+        [batch([4, 7], [False, False]), batch([6, 4], [False, True]), batch([7, 6], [True, True])]
+    )
+    placed = packing._placed(batches, n_groups=3, capacity=10)
+    assert next(placed).to_pydict() == {"length": [4], "sequence_id": [4], "offset": [0]}
+    assert length_hint(batches) == 1
+    assert next(placed).to_pydict() == {"length": [7, 6], "sequence_id": [1, 4], "offset": [0, 4]}
