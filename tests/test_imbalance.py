@@ -1,6 +1,7 @@
 """Synthetic rows against a brute-force neighbour search, and what the remedies achieve."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from coppice.errors import InputError
@@ -9,7 +10,7 @@ from coppice.plans import imbalance
 from coppice.queries import preparation, training
 from coppice.sources.frames import read_table
 from coppice.sources.tables import Table
-from tests.support import tuples
+from tests.support import final_plan, tuples
 
 
 def test_synthetic_rows_lie_between_a_row_and_a_near_neighbour(spark, small, folder, monkeypatch):
@@ -66,3 +67,14 @@ def test_every_remedy_lifts_recall_on_the_same_test_rows(spark, small):
         assert row.recall >= plain.recall + 0.05 and row.roc_auc >= 0.87
     assert rows["smote"].n_fit > plain.n_fit == rows["class_weight"].n_fit
     assert rows["threshold"].threshold < 0.5 and rows["threshold"].roc_auc == plain.roc_auc
+
+
+def test_all_pivots_that_tie_for_nearest_are_found():
+    vectors, rows = pa.array([[0.0, 0.0], [3.0, 3.0]]), pa.array([[7, 8, 9]] * 2)
+    pivots = pa.array([[1.0, 0.0, 3.0, 4.0, 0.0, 1.0]] * 2)
+    assert oversampling._nearest_pivots(vectors, rows, pivots).to_pylist() == [[7, 9], [8]]
+
+
+def test_reading_synthetic_rows_does_not_search_for_neighbours_again(spark):
+    made = oversampling.synthetic_rows(heap(spark, 30, 2), {0: 40, 1: 30})
+    assert "Arrow" not in final_plan(made)
