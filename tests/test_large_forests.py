@@ -10,9 +10,10 @@ from coppice.operators import large_forest, training
 from coppice.operators.large_forest import BinnedRows
 from coppice.operators.training import TrainingSet
 from coppice.operators.trees import MAX_NODES_SETTING, Trees
+from coppice.plans import any_table, sweeps
 from coppice.sources.artifacts import load_classifier, save_classifier
 from coppice.tasks import BALANCED, FRAUD, SEED, Candidate
-from tests.support import session_settings, tuples
+from tests.support import session_settings
 from tests.test_forests import examples, noisy_examples
 
 TASK = replace(FRAUD, key="id", label="label", numeric=("x", "y"), categorical=("c",))
@@ -101,3 +102,31 @@ def test_tall_trees_on_many_rows_are_fitted_without_spark_ml(spark, folder, monk
     save_classifier(spark, fitted, folder)
     scored = load_classifier(spark, folder).score(rows)
     assert fitted.fit_keys is None and scored.where("prediction = label").count() > 0.83 * 12_000
+
+
+@pytest.fixture
+def as_if_many_rows(monkeypatch):
+    monkeypatch.setattr(training, "SPARK_ML_ROWS", 0)
+    monkeypatch.setattr(training, "_Forest", None)
+
+
+@pytest.mark.usefixtures("as_if_many_rows")
+def test_any_table_with_three_classes_is_fitted_from_counts(spark, folder):
+    table = noisy_rows(spark, 600).selectExpr("id", "x", "y", "string(int(3 * x)) AS kind")
+    results, scores = any_table.train_and_compare(table, "kind", ["id"], folder)
+    assert results.where("is_best").first().accuracy >= 0.9 and scores.count() == 600
+
+
+@pytest.mark.usefixtures("as_if_many_rows")
+def test_folds_are_fitted_from_counts(spark, folder):
+    task = replace(TASK, candidates=(Candidate(30, 4),))
+    folds = sweeps.cross_validate(noisy_rows(spark, 600), task, folder, n_folds=2).collect()
+    assert [row.n_test for row in folds] == [300, 300] and folds[0].mean_accuracy > 0.7
+    assert len(load_classifier(spark, folder).model.roots) == 30
+
+
+@pytest.mark.usefixtures("as_if_many_rows")
+def test_synthetic_rows_are_counted_like_real_ones(spark):
+    rows = noisy_rows(spark, 600).selectExpr("id", "1d AS x", "1d AS y", "'a' AS c", "label")
+    forest = TrainingSet(rows, TASK).oversampled().fit_forest(Candidate(30, 2)).model
+    assert forest.shares.mean(0) == pytest.approx([0.5, 0.5], abs=0.02)
