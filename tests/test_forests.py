@@ -10,6 +10,7 @@ from coppice.errors import InputError, ModelLoadError
 from coppice.operators import deep_forest, training
 from coppice.operators.deep_forest import grow_forest, row_hash, sample_draws
 from coppice.operators.leaf_masks import LeafMasks
+from coppice.operators.packed_trees import PackedTrees
 from coppice.operators.training import DEEP_FOREST_ROWS_SETTING, TrainingSet
 from coppice.operators.trees import MAX_NODES_SETTING, Trees
 from coppice.sources.artifacts import load_attachment, load_classifier, save_classifier
@@ -78,6 +79,25 @@ def test_leaf_masks_answer_exactly_as_the_walk():
     assert LeafMasks.of(Trees.from_arrow(pa.array([random_tree(draw, 16) for _ in "abc"]))) is None
 
 
+def test_packed_trees_answer_exactly_as_the_walk():
+    draw = np.random.default_rng(0)
+    vectors = draw.choice([*range(-4, 5), 0.5, -0.0, np.inf, -np.inf, np.nan], (5000, 6))
+    for depths in ((16, 0, 3, 12, 1), (0, 0)):
+        trees = Trees.from_arrow(
+            pa.array([random_tree(draw, depth) for depth in (*depths, 5)])[: len(depths)]
+        )
+        assert (PackedTrees.of(trees).probabilities(vectors) == trees.probabilities(vectors)).all()
+
+
+def test_trees_are_packed_only_if_a_byte_ranks_their_thresholds():
+    def stumps(thresholds):
+        return Trees.from_arrow(pa.array([stump(0, at, [1.0, 0], [0, 1.0]) for at in thresholds]))
+
+    answers = PackedTrees.of(stumps(np.arange(255.0))).probabilities(np.array([[0.0], [255.0]]))
+    assert answers.tolist() == [[1, 0], [0, 1]]
+    assert PackedTrees.of(stumps(np.arange(256.0))) is PackedTrees.of(stumps([np.nan])) is None
+
+
 def test_each_tree_picks_the_best_split_under_its_own_class_weights(spark):
     rows, vectors, labels = noisy_examples(spark, size=120, width=1)
     forest = grow_forest(rows, 2, Candidate(12, 1), None, SEED).to_arrow().to_pylist()

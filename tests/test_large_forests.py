@@ -1,5 +1,6 @@
 """Forests from grouped counts, against row-by-row sums and against Spark ML."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -61,6 +62,28 @@ def test_each_node_takes_the_best_allowed_split_of_all_rows_drawn(spark):
         check(nodes, nodes[0], np.concatenate(draws))
 
 
+@pytest.mark.parametrize("depth", [0, 3, 8, 9, 14])
+def test_a_block_counts_its_draws_as_a_walk_row_by_row_does(depth, monkeypatch):
+    monkeypatch.setattr(large_forest, "_ROWS_IN_CACHE", 100)
+    random, path, size = np.random.default_rng(0), [], 1
+    bins = random.integers([32] * 6 + [3], size=(900, 7)).astype(np.uint8)
+    for _ in range(depth):
+        cuts = np.where(np.arange(size) % 4 == 2, 255, random.integers(8, 24, size))
+        path.append((random.integers(6, size=size), cuts.astype(np.uint8)))
+        size = 2 * np.count_nonzero(cuts != 255)
+    draws, tried, expected = random.poisson(1, 900), random.integers(6, size=(2, size)), Counter()
+    for row, drawn in zip(bins.tolist(), draws):
+        node = 0
+        for features, cuts in path:
+            if cuts[node] == 255:
+                break
+            node = 2 * np.count_nonzero(cuts[:node] != 255) + (row[features[node]] > cuts[node])
+        else:
+            for turn, feature in enumerate(tried[:, node]):
+                expected[((turn * size + node) * 3 + row[-1]) * 32 + row[feature]] += drawn
+    assert dict(zip(*large_forest._Block(bins).histogram(draws, path, tried, 3))) == +expected != {}
+
+
 def test_merged_rows_are_drawn_as_often_as_their_copies_would_be():
     merged, single = large_forest._draws(200_000, np.full(100_000, 7), [0]).reshape(2, -1)
     moments = merged.mean(), merged.var(), single.mean(), single.var()
