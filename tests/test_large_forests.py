@@ -12,6 +12,7 @@ from coppice.operators.large_forest import BinnedRows
 from coppice.operators.training import TrainingSet
 from coppice.operators.trees import MAX_NODES_SETTING, Trees
 from coppice.plans import any_table, sweeps
+from coppice.session import side_by_side
 from coppice.sources.artifacts import load_classifier, save_classifier
 from coppice.tasks import BALANCED, FRAUD, SEED, Candidate
 from tests.support import session_settings
@@ -153,3 +154,28 @@ def test_synthetic_rows_are_counted_like_real_ones(spark):
     rows = noisy_rows(spark, 600).selectExpr("id", "1d AS x", "1d AS y", "'a' AS c", "label")
     forest = TrainingSet(rows, TASK).oversampled().fit_forest(Candidate(30, 2)).model
     assert forest.shares.mean(0) == pytest.approx([0.5, 0.5], abs=0.02)
+
+
+@pytest.fixture
+def levels_counted(monkeypatch):
+    """The number of the tree for each level that is counted."""
+    counted, next_level = [], BinnedRows._next_level
+
+    def recording(self, trees, **settings):
+        counted.extend(trees)
+        return next_level(self, trees, **settings)
+
+    monkeypatch.setattr(BinnedRows, "_next_level", recording)
+    return counted
+
+
+def test_forests_on_the_same_rows_grow_their_common_trees_once(spark, levels_counted):
+    rows, sizes = noisy_examples(spark)[0], [(1, 1), (2, 2), (3, 1)]
+
+    def fit(binned, size):
+        return binned.fit(Candidate(*size), size[1], SEED).to_arrow()
+
+    shared = BinnedRows(rows, 400, [1, 3])
+    forests = side_by_side(spark, lambda size: fit(shared, size), sizes)
+    assert sorted(levels_counted) == [0, 0, 1, 1, 2]
+    assert forests == [fit(BinnedRows(rows, 400, [1, 3]), size) for size in sizes]
