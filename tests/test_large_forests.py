@@ -179,3 +179,10 @@ def test_forests_on_the_same_rows_grow_their_common_trees_once(spark, levels_cou
     forests = side_by_side(spark, lambda size: fit(shared, size), sizes)
     assert sorted(levels_counted) == [0, 0, 1, 1, 2]
     assert forests == [fit(BinnedRows(rows, 400, [1, 3]), size) for size in sizes]
+
+
+@pytest.mark.usefixtures("as_if_many_rows")
+def test_candidates_share_trees_within_a_fold_but_not_across_folds(spark, folder, levels_counted):
+    task = replace(TASK, candidates=(Candidate(1, 1), Candidate(2, 1)))
+    sweeps.cross_validate(noisy_rows(spark, 200), task, folder, n_folds=2)
+    assert levels_counted.count(0) == 3
