@@ -75,6 +75,14 @@ def test_all_pivots_that_tie_for_nearest_are_found():
     assert oversampling._nearest_pivots(vectors, rows, pivots).to_pylist() == [[7, 9], [8]]
 
 
+def test_cells_do_not_depend_on_the_parts_in_which_they_meet_their_pivots(spark, monkeypatch):
+    monkeypatch.setattr(oversampling, "ROWS_PER_CELL", 64)
+    points = heap(spark, 100, 3).withColumnRenamed("key", "row")
+    whole = tuples(oversampling._cells(points, 1), "row", "cell")
+    monkeypatch.setattr(oversampling, "ROWS_PER_PART", 2)
+    assert len(whole) == 400 and tuples(oversampling._cells(points, 1), "row", "cell") == whole
+
+
 def test_reading_synthetic_rows_does_not_search_for_neighbours_again(spark):
     made = oversampling.synthetic_rows(heap(spark, 30, 2), {0: 40, 1: 30})
     assert "Arrow" not in final_plan(made)
