@@ -79,6 +79,15 @@ def test_leaf_masks_answer_exactly_as_the_walk():
     assert LeafMasks.of(Trees.from_arrow(pa.array([random_tree(draw, 16) for _ in "abc"]))) is None
 
 
+@pytest.mark.parametrize("depth, n_bytes", [(2, 1), (3, 1), (4, 2), (5, 4)])
+def test_shallow_trees_have_masks_no_wider_than_their_leaves(depth, n_bytes):
+    draw = np.random.default_rng(0)
+    trees = Trees.from_arrow(pa.array([random_tree(draw, depth) for _ in range(20)]))
+    scorer, vectors = LeafMasks.of(trees), draw.choice([*range(-4, 5), np.nan], (5000, 6))
+    assert {masks[0].nbytes for masks in scorer.masks.values()} == {20 * n_bytes}
+    assert (scorer.probabilities(vectors) == trees.probabilities(vectors)).all()
+
+
 def test_packed_trees_answer_exactly_as_the_walk():
     draw = np.random.default_rng(0)
     vectors = draw.choice([*range(-4, 5), 0.5, -0.0, np.inf, -np.inf, np.nan], (5000, 6))
