@@ -12,8 +12,11 @@ from coppice.operators.large_forest import BinnedRows
 from coppice.operators.training import TrainingSet
 from coppice.operators.trees import MAX_NODES_SETTING, Trees
 from coppice.plans import any_table, sweeps
+from coppice.plans.tracked_sweeps import train_and_release
 from coppice.session import side_by_side
 from coppice.sources.artifacts import load_classifier, save_classifier
+from coppice.sources.models import load_model
+from coppice.sources.store import Store
 from coppice.tasks import BALANCED, FRAUD, SEED, Candidate
 from tests.support import session_settings
 from tests.test_forests import examples, noisy_examples
@@ -186,3 +189,12 @@ def test_candidates_share_trees_within_a_fold_but_not_across_folds(spark, folder
     task = replace(TASK, candidates=(Candidate(1, 1), Candidate(2, 1)))
     sweeps.cross_validate(noisy_rows(spark, 200), task, folder, n_folds=2)
     assert levels_counted.count(0) == 3
+
+
+@pytest.mark.usefixtures("as_if_many_rows")
+def test_a_forest_of_shared_trees_is_served_by_its_alias(spark, folder, levels_counted):
+    task, rows = replace(TASK, candidates=(Candidate(3, 1),) * 2), noisy_rows(spark, 200)
+    train_and_release(rows, task, Store(spark, folder), "first")
+    served = load_model(Store.existing(spark, folder), task.address()).classifier
+    assert sorted(levels_counted) == [0, 1, 2] and len(served.model.roots) == 3
+    assert served.score(rows).where("prediction IN (0, 1)").count() == 200
