@@ -18,7 +18,7 @@ from coppice.sources.artifacts import load_classifier, save_classifier
 from coppice.sources.models import load_model
 from coppice.sources.store import Store
 from coppice.tasks import BALANCED, FRAUD, SEED, Candidate
-from tests.support import session_settings
+from tests.support import session_settings, tuples
 from tests.test_forests import examples, noisy_examples
 
 TASK = replace(FRAUD, key="id", label="label", numeric=("x", "y"), categorical=("c",))
@@ -198,3 +198,11 @@ def test_a_forest_of_shared_trees_is_served_by_its_alias(spark, folder, levels_c
     served = load_model(Store.existing(spark, folder), task.address()).classifier
     assert sorted(levels_counted) == [0, 1, 2] and len(served.model.roots) == 3
     assert served.score(rows).where("prediction IN (0, 1)").count() == 200
+
+
+@pytest.mark.usefixtures("as_if_many_rows")
+def test_runs_that_share_trees_each_save_a_forest_of_their_own_size(spark, folder, levels_counted):
+    task = replace(TASK, candidates=(Candidate(3, 1), Candidate(2, 1)))
+    runs = train_and_release(noisy_rows(spark, 200), task, Store(spark, folder), "first")
+    saved = [load_classifier(spark, path) for _, path in tuples(runs, "run_seq", "model_path")]
+    assert [len(own.model.roots) for own in saved] == [3, 2] and sorted(levels_counted) == [0, 1, 2]
