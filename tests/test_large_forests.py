@@ -12,7 +12,7 @@ from coppice.operators.large_forest import BinnedRows
 from coppice.operators.training import TrainingSet
 from coppice.operators.trees import MAX_NODES_SETTING, Trees
 from coppice.plans import any_table, sweeps
-from coppice.plans.tracked_sweeps import train_and_release
+from coppice.plans.tracked_sweeps import TrackedSweep, train_and_release
 from coppice.session import side_by_side
 from coppice.sources.artifacts import load_classifier, save_classifier
 from coppice.sources.models import load_model
@@ -206,3 +206,13 @@ def test_runs_that_share_trees_each_save_a_forest_of_their_own_size(spark, folde
     runs = train_and_release(noisy_rows(spark, 200), task, Store(spark, folder), "first")
     saved = [load_classifier(spark, path) for _, path in tuples(runs, "run_seq", "model_path")]
     assert [len(own.model.roots) for own in saved] == [3, 2] and sorted(levels_counted) == [0, 1, 2]
+
+
+@pytest.mark.usefixtures("as_if_many_rows")
+def test_a_resumed_sweep_counts_only_unfinished_trees_once(spark, folder, levels_counted):
+    task = replace(TASK, candidates=(Candidate(5, 1), Candidate(1, 1), Candidate(2, 1)))
+    store, split_rows = Store(spark, folder), sweeps.holdout(noisy_rows(spark, 200), task)
+    TrackedSweep(store, replace(task, candidates=task.candidates[:1]), "drill").attempt(split_rows)
+    levels_counted.clear()
+    TrackedSweep(store, task, "drill").attempt(split_rows)
+    assert sorted(levels_counted) == [0, 1]
