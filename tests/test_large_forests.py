@@ -216,3 +216,12 @@ def test_a_resumed_sweep_counts_only_unfinished_trees_once(spark, folder, levels
     levels_counted.clear()
     TrackedSweep(store, task, "drill").attempt(split_rows)
     assert sorted(levels_counted) == [0, 1]
+
+
+def test_the_top_eight_levels_are_counted_without_walking_rows(monkeypatch):
+    monkeypatch.setattr(large_forest, "step_down", None)
+    ways = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, count=9)
+    path = [(np.full(2**depth, depth), np.zeros(2**depth, np.uint8)) for depth in range(8)]
+    draws, tried = np.arange(1, 257), np.zeros((1, 256), int)
+    cells, counts = large_forest._Block(ways).histogram(draws, path, tried, 1)
+    assert (cells // 32).tolist() == list(range(256)) and (counts == draws).all()
