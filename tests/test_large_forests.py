@@ -225,3 +225,12 @@ def test_the_top_eight_levels_are_counted_without_walking_rows(monkeypatch):
     draws, tried = np.arange(1, 257), np.zeros((1, 256), int)
     cells, counts = large_forest._Block(ways).histogram(draws, path, tried, 1)
     assert (cells // 32).tolist() == list(range(256)) and (counts == draws).all()
+
+
+@pytest.mark.usefixtures("as_if_many_rows")
+def test_candidates_fitted_together_take_one_pass_per_level(spark, levels_counted):
+    rows, candidates = noisy_rows(spark, 200), [Candidate(1, 2), Candidate(2, 2)]
+    forests = TrainingSet(rows, TASK).fit_forests(candidates)
+    assert levels_counted == [0, 1, 0, 1]
+    alone = TrainingSet(rows, TASK).fit_forest(candidates[1])
+    assert forests[1].model.to_arrow() == alone.model.to_arrow()
