@@ -2,20 +2,23 @@
 
 Keys are divided into parts by ranges of their hash. A block sends each part one sorted array and
 gets one array back, so no table is broadcast, and however common a key is, it comes once per block.
+The arrays are compressed, since most counts are small and the sums are stored until all are known.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from coppice.llm.arrays import run_starts
-from coppice.llm.texts import as_bytes, from_bytes
+from coppice.llm.arrays import bounds_of, run_starts
 
 REQUESTS = "block long, part long, keys binary, counts binary"
 REPLIES = "block long, part long, sums binary, is_chosen binary"
 
+_CODEC, _SIZE_BYTES = "zstd", 4
+
 
 class Sums(NamedTuple):
     """A row of sums for each key of a block. Of the blocks that share a key, one is chosen."""
@@ -49,8 +52,8 @@ class KeySums(NamedTuple):
         """One of the `REPLIES` for each request."""
 
         def answer(part: pa.Table) -> pa.Table:
-            data, bounds = as_bytes(part["keys"].combine_chunks())
-            keys, bounds = data.view(np.uint64), bounds // 8
+            sent = _arrays(part["keys"], np.uint64)
+            keys, bounds = np.concatenate(sent), bounds_of([len(own) for own in sent])
             counts = unpacked(part["counts"], self.kind).reshape(len(keys), -1)
             _, codes, places = coded(keys)
             sums = [np.bincount(codes, column).astype(self.kind) for column in counts.T]
@@ -80,10 +83,25 @@ def coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return distinct, codes, places
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers compressed by byte plane, where the high bytes of small or sorted ones are runs."""
+    planes = numbers.ravel().view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return len(planes).to_bytes(_SIZE_BYTES) + pa.compress(planes, _CODEC, asbytes=True)
+
+
 def unpacked(column: pa.ChunkedArray, kind: np.dtype | type) -> np.ndarray:
-    """The numbers that the values of a binary column hold, end to end."""
-    return as_bytes(column.combine_chunks())[0].view(kind)
+    """The numbers that a column of `packed` values holds, end to end."""
+    return np.concatenate(_arrays(column, kind))
+
+
+def _arrays(column: pa.ChunkedArray, kind: np.dtype | type) -> list[np.ndarray]:
+    arrays, width = [], np.dtype(kind).itemsize
+    for value in column.to_pylist():
+        data = pa.decompress(value[_SIZE_BYTES:], int.from_bytes(value[:_SIZE_BYTES]), _CODEC)
+        planes = np.frombuffer(data, np.uint8).reshape(width, -1)
+        arrays.append(np.stack(planes, axis=1).ravel().view(kind))
+    return arrays
 
 
 def _cut(rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return from_bytes(rows.tobytes(), bounds * rows[:1].nbytes, pa.large_binary()).cast(pa.binary())
+    return pa.array([packed(rows[start:end]) for start, end in pairwise(bounds)], pa.binary())

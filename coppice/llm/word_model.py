@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from coppice.llm.arrays import bounds_of, mix, ranges, row_of_each, row_sums
 from coppice.llm.documents import checkpoint_and_release
-from coppice.llm.key_sums import REPLIES, REQUESTS, KeySums, Sums, coded, unpacked
+from coppice.llm.key_sums import REPLIES, REQUESTS, KeySums, Sums, coded, packed, unpacked
 from coppice.llm.kneser_ney import END, START, discounts
 from coppice.llm.texts import Columns, as_bytes, byte_hashes, per_chunk, split_words
 from coppice.sources.frames import cluster_cores, inline_frame
@@ -70,8 +70,8 @@ def _encode(texts: pa.Array, ids: pa.Array, languages: pa.Array) -> Columns:
         "words": row_sums(byte_hashes(data, bounds), bounds),
         "codes": words.codes.astype(np.int32),
     }
-    packed = {name: pa.array([array.tobytes()]) for name, array in arrays.items()}
-    return {"block": ids[:1], "n_symbols": pa.array([len(words.codes) + len(texts)]), **packed}
+    columns = {name: pa.array([packed(array)]) for name, array in arrays.items()}
+    return {"block": ids[:1], "n_symbols": pa.array([len(words.codes) + len(texts)]), **columns}
 
 
 class _Grams(NamedTuple):
