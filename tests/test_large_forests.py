@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from coppice.errors import InputError
-from coppice.operators import large_forest, training
+from coppice.operators import large_forest, leaf_masks, training
 from coppice.operators.large_forest import BinnedRows
 from coppice.operators.training import TrainingSet
 from coppice.operators.trees import MAX_NODES_SETTING, Trees
@@ -234,3 +234,22 @@ def test_candidates_fitted_together_take_one_pass_per_level(spark, levels_counte
     assert levels_counted == [0, 1, 0, 1]
     alone = TrainingSet(rows, TASK).fit_forest(candidates[1])
     assert forests[1].model.to_arrow() == alone.model.to_arrow()
+
+
+def test_a_cell_of_the_thresholds_is_scored_once_and_as_by_a_walk(spark, monkeypatch):
+    trees = BinnedRows(noisy_examples(spark, width=3)[0], 400, [1, 3]).fit(Candidate(9, 2), 2, SEED)
+    masks, scored = leaf_masks.LeafMasks.of(trees), []
+    values = [*np.arange(-1, 7, 0.5), np.nan, np.inf]
+    batches = np.random.default_rng(0).choice(values, (6, 300, 3))[[0, 0, 1, 2, 3, 4, 5]]
+    mean_shares = leaf_masks.LeafMasks._mean_shares
+
+    def recording(self, gaps):
+        scored.extend(zip(*gaps))
+        return mean_shares(self, gaps)
+
+    monkeypatch.setattr(leaf_masks.LeafMasks, "_mean_shares", recording)
+    score = masks.remembering()
+    assert all(np.array_equal(score(batch), trees.probabilities(batch)) for batch in batches)
+    assert 0 < len(scored) == len(set(scored))
+    monkeypatch.setattr(leaf_masks, "MAX_MEMO_BYTES", 0)
+    assert np.array_equal(masks.remembering()(batches[0]), score(batches[0]))
