@@ -253,3 +253,11 @@ def test_a_cell_of_the_thresholds_is_scored_once_and_as_by_a_walk(spark, monkeyp
     assert 0 < len(scored) == len(set(scored))
     monkeypatch.setattr(leaf_masks, "MAX_MEMO_BYTES", 0)
     assert np.array_equal(masks.remembering()(batches[0]), score(batches[0]))
+
+
+def test_a_pass_over_a_split_reads_only_the_columns_it_needs(spark, capsys):
+    rows = noisy_rows(spark, 200)
+    split_rows = sweeps.holdout(rows, TASK, stratified=False)
+    split_rows.where("is_test").select("label").explain("formatted")
+    assert "ReadSchema: struct<id:bigint,label:int>" in capsys.readouterr().out
+    assert tuples(split_rows, *rows.columns) == tuples(rows)
