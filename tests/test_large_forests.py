@@ -4,6 +4,7 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from coppice.errors import InputError
@@ -261,3 +262,10 @@ def test_a_pass_over_a_split_reads_only_the_columns_it_needs(spark, capsys):
     split_rows.where("is_test").select("label").explain("formatted")
     assert "ReadSchema: struct<id:bigint,label:int>" in capsys.readouterr().out
     assert tuples(split_rows, *rows.columns) == tuples(rows)
+
+
+def test_a_task_merges_equal_rows_a_stretch_at_a_time():
+    batches = [[b"a", b"b"], [b"a", b"a"], [b"b"], [b"b"]]
+    tallies = large_forest._tallied(map(pa.array, batches), 4)
+    found = [dict(zip(*tally.to_pydict().values())) for tally in tallies]
+    assert found == [{b"a": 3, b"b": 1}, {b"b": 2}]
