@@ -12,7 +12,7 @@ from coppice.operators import large_forest, leaf_masks, training
 from coppice.operators.large_forest import BinnedRows
 from coppice.operators.training import TrainingSet
 from coppice.operators.trees import MAX_NODES_SETTING, Trees
-from coppice.plans import any_table, sweeps
+from coppice.plans import any_table, fraud, sweeps
 from coppice.plans.tracked_sweeps import TrackedSweep, train_and_release
 from coppice.session import side_by_side
 from coppice.sources.artifacts import load_classifier, save_classifier
@@ -269,3 +269,12 @@ def test_a_task_merges_equal_rows_a_stretch_at_a_time():
     tallies = large_forest._tallied(map(pa.array, batches), 4)
     found = [dict(zip(*tally.to_pydict().values())) for tally in tallies]
     assert found == [{b"a": 3, b"b": 1}, {b"b": 2}]
+
+
+@pytest.mark.usefixtures("as_if_many_rows")
+def test_repeated_transactions_are_scored_once_from_their_columnar_copy(spark):
+    features = [f"{'x' if name in FRAUD.numeric else 'c'} AS {name}" for name in FRAUD.features]
+    rows = noisy_rows(spark, 200).selectExpr("id AS txn_id", "label AS is_fraud", *features)
+    scores = fraud.holdout_scores(rows.union(rows), Candidate(3, 2, 4, BALANCED))
+    assert {path.rpartition(".")[2] for path in scores.inputFiles()} == {"parquet"}
+    assert tuples(scores, "txn_id", "is_fraud") == tuples(rows, "txn_id", "is_fraud")
