@@ -9,10 +9,14 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each integer; different integers never get the same one."""
-    mixed = values.astype(np.uint64) + _GOLDEN
-    mixed = (mixed ^ (mixed >> 30)) * _MIXERS[0]
-    mixed = (mixed ^ (mixed >> 27)) * _MIXERS[1]
-    return mixed ^ (mixed >> 31)
+    mixed = values.astype(np.uint64)
+    mixed += _GOLDEN
+    mixed ^= mixed >> 30
+    mixed *= _MIXERS[0]
+    mixed ^= mixed >> 27
+    mixed *= _MIXERS[1]
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
@@ -47,6 +51,32 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def in_order(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable `argsort` of unsigned 64-bit hashes, and the hashes in that order.
+
+    Sorting the leading bits with the place below them is faster, and rarely needs a correction.
+    """
+    place_mask = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~place_mask
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= place_mask
+    order = tagged.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        moves = np.argsort(ordered, kind="stable")
+        return order[moves], ordered[moves]
+    return order, ordered
+
+
+def coded(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, the number of each hash among them, and one place of each."""
+    order, ordered = in_order(hashes)
+    is_first, codes = run_starts(ordered), np.empty(len(hashes), np.intp)
+    codes[order] = is_first.cumsum() - 1
+    return ordered[is_first], codes, order[is_first]
+
+
 def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of two arrays of indices, in order, and how often each occurs."""
     packed, counts = np.unique(left.astype(np.int64) << 32 | right, return_counts=True)

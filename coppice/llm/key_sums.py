@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from coppice.llm.arrays import bounds_of, run_starts
+from coppice.llm.arrays import bounds_of, coded, run_starts
 
 REQUESTS = "block long, part long, keys binary, counts binary"
 REPLIES = "block long, part long, sums binary, is_chosen binary"
@@ -33,9 +33,13 @@ class KeySums(NamedTuple):
     n_parts: int
     kind: np.dtype
 
+    def parts(self, keys: np.ndarray) -> np.ndarray:
+        """The part that sums each key."""
+        return ((keys >> 32) * self.n_parts >> 32).view(np.int64)
+
     def requests(self, block: int, keys: np.ndarray, counts: list[np.ndarray]) -> pa.Table:
         """The `REQUESTS` of a block, from its sorted distinct keys and some columns of counts."""
-        parts = ((keys >> 32) * self.n_parts >> 32).astype(np.int64)
+        parts = self.parts(keys)
         starts = np.flatnonzero(run_starts(parts))
         bounds = np.append(starts, len(keys))
         rows = np.column_stack([column.astype(self.kind) for column in counts])
@@ -52,17 +56,21 @@ class KeySums(NamedTuple):
         """One of the `REPLIES` for each request."""
 
         def answer(part: pa.Table) -> pa.Table:
+            # A task that is run again must choose the same blocks.
+            part = part.sort_by("block")
             sent = _arrays(part["keys"], np.uint64)
             keys, bounds = np.concatenate(sent), bounds_of([len(own) for own in sent])
             counts = unpacked(part["counts"], self.kind).reshape(len(keys), -1)
             _, codes, places = coded(keys)
+            is_chosen = np.zeros(len(keys), bool)
+            is_chosen[places] = True
             sums = [np.bincount(codes, column).astype(self.kind) for column in counts.T]
             return pa.table(
                 {
                     "block": part["block"],
                     "part": part["part"],
                     "sums": _cut(np.column_stack(sums).take(codes, 0), bounds),
-                    "is_chosen": _cut(places[codes] == np.arange(len(keys)), bounds),
+                    "is_chosen": _cut(is_chosen, bounds),
                 }
             )
 
@@ -75,18 +83,16 @@ class KeySums(NamedTuple):
         return Sums(unpacked(replies["sums"], self.kind).reshape(len(is_chosen), -1), is_chosen)
 
 
-def coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct values, the number of each value among them, and one place of each."""
-    distinct, codes = np.unique(values, return_inverse=True)
-    places = np.empty(len(distinct), np.intp)
-    places[codes] = np.arange(len(values))
-    return distinct, codes, places
-
-
 def packed(numbers: np.ndarray) -> bytes:
-    """Numbers compressed by byte plane, where the high bytes of small or sorted ones are runs."""
-    planes = numbers.ravel().view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
-    return len(planes).to_bytes(_SIZE_BYTES) + pa.compress(planes, _CODEC, asbytes=True)
+    """Numbers compressed by byte plane, where the high bytes of small or sorted ones are runs.
+
+    Planes above the highest bit in use are left out.
+    """
+    flat = numbers.ravel().view(f"<u{numbers.itemsize}")
+    n_planes = max(-(-int(flat.max(initial=0)).bit_length() // 8), 1)
+    planes = flat.view(np.uint8).reshape(-1, numbers.itemsize).T[:n_planes].copy().ravel()
+    header = len(flat).to_bytes(_SIZE_BYTES) + n_planes.to_bytes()
+    return header + pa.compress(planes, _CODEC, asbytes=True)
 
 
 def unpacked(column: pa.ChunkedArray, kind: np.dtype | type) -> np.ndarray:
@@ -97,9 +103,12 @@ def unpacked(column: pa.ChunkedArray, kind: np.dtype | type) -> np.ndarray:
 def _arrays(column: pa.ChunkedArray, kind: np.dtype | type) -> list[np.ndarray]:
     arrays, width = [], np.dtype(kind).itemsize
     for value in column.to_pylist():
-        data = pa.decompress(value[_SIZE_BYTES:], int.from_bytes(value[:_SIZE_BYTES]), _CODEC)
-        planes = np.frombuffer(data, np.uint8).reshape(width, -1)
-        arrays.append(np.stack(planes, axis=1).ravel().view(kind))
+        size, n_planes = int.from_bytes(value[:_SIZE_BYTES]), value[_SIZE_BYTES]
+        data = pa.decompress(value[_SIZE_BYTES + 1 :], size * n_planes, _CODEC)
+        numbers = np.zeros(size * width, np.uint8)
+        for place, plane in enumerate(np.frombuffer(data, np.uint8).reshape(n_planes, size)):
+            numbers[place::width] = plane
+        arrays.append(numbers.view(kind))
     return arrays
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.errors import InputError
-from coppice.llm.arrays import find_sorted, mix, ranges
+from coppice.llm.arrays import coded, find_sorted, in_order, mix, ranges
 from coppice.llm.documents import stacked
 from coppice.sources.folders import checkpoint
 
@@ -100,7 +100,7 @@ class ModelPart:
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The natural log probability of each n-gram's newest symbol; 0 if another part has it."""
-        grams, places = np.unique(grams, return_inverse=True)
+        grams, places = _distinct(grams)
         slices = (grams >> _LANGUAGE_SHIFT << SYMBOL_BITS) + (grams >> SYMBOL_BITS & _SYMBOL_MASK)
         is_own = (slices >= self._slices.start) & (slices < self._slices.stop)
         logs = np.zeros(len(grams))
@@ -110,15 +110,14 @@ class ModelPart:
     def _probabilities(self, grams: np.ndarray, length: int) -> np.ndarray:
         if not length:
             return np.full(len(grams), 1 / self._n_symbols)
-        shorter, places = np.unique(grams & _without_oldest(length), return_inverse=True)
+        shorter, places = _distinct(grams & _without_oldest(length))
         fallback = self._probabilities(shorter, length - 1)[places]
         return self._value(grams, 0.0) + self._value(grams & ~_SYMBOL_MASK, 1.0) * fallback
 
     def _value(self, keys: np.ndarray, absent: float) -> np.ndarray:
-        hashes = mix(keys)
         # Searching in ascending order stays within the processor's cache.
-        order = np.argsort(hashes)
-        places, values = find_sorted(self._hashes, hashes[order]), np.full(len(keys), absent)
+        order, hashes = in_order(mix(keys))
+        places, values = find_sorted(self._hashes, hashes), np.full(len(keys), absent)
         values[order[places >= 0]] = self._values[places[places >= 0]]
         return values
 
@@ -146,5 +145,10 @@ def _discount(counts: DataFrame) -> Column:
     return F.lit(table.ravel())[3 * language + F.least("n", F.lit(3)).cast("int") - 1]
 
 
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    _, codes, places = coded(mix(grams))
+    return grams[places], codes
+
+
 def _without_oldest(length: int) -> int:
     return ~(_SYMBOL_MASK << ((length - 1) * SYMBOL_BITS))

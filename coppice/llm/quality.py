@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.errors import InputError
-from coppice.llm.arrays import count_pairs, mix, ranges, row_of_each, row_sums, window_hashes
+from coppice.llm.arrays import (
+    count_pairs,
+    in_order,
+    mix,
+    ranges,
+    row_of_each,
+    row_sums,
+    window_hashes,
+)
 from coppice.llm.documents import one_row_per_id, stacked
 from coppice.llm.kneser_ney import MAX_ORDER, ModelPart, estimate, model_parts
 from coppice.llm.shared import Shared
@@ -137,8 +145,8 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
 def _repeated_words(words: Words) -> np.ndarray:
     starts = ranges(words.bounds[:-1], np.maximum(words.counts - REPEAT_WINDOW + 1, 0))
     windows = window_hashes(mix(words.owners() << 32 | words.codes), REPEAT_WINDOW)[starts]
-    order = np.argsort(windows)
-    twins = np.flatnonzero(np.diff(windows[order]) == 0)
+    order, ordered = in_order(windows)
+    twins = np.flatnonzero(np.diff(ordered) == 0)
     repeated = starts[order[np.concatenate([twins, twins + 1])]]
     is_covered = np.zeros(len(words.codes), bool)
     for step in range(REPEAT_WINDOW):

@@ -4,30 +4,49 @@ An n-gram is a 64-bit hash of its language and its words, and none is pruned. Th
 as blocks of coded words, which sum their counts in one exchange per length, the longest first: the
 block chosen for an n-gram counts it for its context and for the n-gram to fall back on. Knowing all
 sums, a block takes each text's own share out again, so no text vouches for itself.
+
+Blocks and sums lie in one table bucketed by block, so neither is shuffled once it is stored. A
+large exchange goes in waves, each for a range of the keys, so only one is on disk at a time.
 """
 
 from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.llm.arrays import bounds_of, mix, ranges, row_of_each, row_sums
+from coppice.llm.arrays import (
+    bounds_of,
+    coded,
+    in_order,
+    mix,
+    ranges,
+    row_of_each,
+    row_sums,
+    run_starts,
+    window_hashes,
+)
 from coppice.llm.documents import checkpoint_and_release
-from coppice.llm.key_sums import REPLIES, REQUESTS, KeySums, Sums, coded, packed, unpacked
+from coppice.llm.key_sums import REQUESTS, KeySums, Sums, packed, unpacked
 from coppice.llm.kneser_ney import END, START, discounts
 from coppice.llm.texts import Columns, as_bytes, byte_hashes, per_chunk, split_words
-from coppice.sources.frames import cluster_cores, inline_frame
+from coppice.sources.buckets import bucketed_table
+from coppice.sources.frames import cluster_cores
 
 KEYS_PER_PART = 1_000_000
 PASSAGE_WORDS = 8
+# More waves take less disk and more passes. Contexts come when many sums are stored already.
+WAVES, CONTEXT_WAVES = 2, 3
 
 _BLOCKS = """block long, n_symbols long, ids binary, languages binary, sizes binary,
     words binary, codes binary"""
+_BLOCKS_AND_SUMS = f"{_BLOCKS}, length int, part long, sums binary, is_chosen binary"
+_SPACE = ord(" ")
 # The discounts follow from how many n-grams have each of these counts.
 _TALLIED = np.arange(1, 5)
 
@@ -41,46 +60,50 @@ def held_out_log_probabilities(docs: DataFrame, order: int) -> DataFrame:
     last fallback is an even choice among all words of the `lang` and the end of a text.
     """
     texts = docs.select("text", F.col("doc_id").cast("long"), F.xxhash64("lang"))
-    blocks = checkpoint_and_release(per_chunk(_encode, _BLOCKS, texts))
-    n_symbols = blocks.select(F.sum("n_symbols")).first()[0] or 0
-    n_parts = max(cluster_cores(docs), -(-n_symbols // KEYS_PER_PART))
-    exchange = KeySums(n_parts, np.min_scalar_type(n_symbols))
-
-    def per_block(work: Callable[[_Block], pa.Table], fields: str, known: DataFrame) -> DataFrame:
-        informed = blocks.groupBy("block").cogroup(known.groupBy("block"))
-        return informed.applyInArrow(lambda row, sums: work(_Block(row, sums, exchange)), fields)
-
-    known = inline_frame(docs.sparkSession, [], f"{REPLIES}, length int")
-    for length in range(order + 1, -1, -1):
-        longer = known.where(F.col("length") == length + 1)
-        requests = per_block(partial(_Block.requests, length=length, order=order), REQUESTS, longer)
-        replies = checkpoint_and_release(exchange.replies(requests))
-        known = known.unionByName(replies.withColumn("length", F.lit(length)))
-    fields = "doc_id long, log_probability double"
-    return checkpoint_and_release(per_block(partial(_Block.scores, order=order), fields, known))
+    with bucketed_table(docs.sparkSession, _BLOCKS_AND_SUMS, "block") as stored:
+        stored.append(per_chunk(_encode, _BLOCKS, texts))
+        n_symbols = stored.rows().agg(F.sum("n_symbols")).first()[0] or 0
+        n_parts = max(n_cores := cluster_cores(docs), -(-n_symbols // KEYS_PER_PART))
+        exchange = KeySums(n_parts, np.min_scalar_type(n_symbols))
+
+        def per_block(work: Callable[[_Block], pa.Table], fields: str, needed: Column) -> DataFrame:
+            blocks = stored.rows().where(F.col("length").isNull() | needed).groupBy("block")
+            return blocks.applyInArrow(lambda rows: work(_Block(rows, exchange)), fields)
+
+        for length in range(order + 1, -1, -1):
+            most_waves = WAVES if length >= order else min(CONTEXT_WAVES, length + 1)
+            n_waves = min(most_waves, n_parts // n_cores)
+            for wave in pairwise(n_parts * n // n_waves for n in range(n_waves + 1)):
+                ask = partial(_Block.requests, length=length, order=order, wave=range(*wave))
+                replies = exchange.replies(per_block(ask, REQUESTS, F.col("length") == length + 1))
+                stored.append(stored.gathered(replies).withColumn("length", F.lit(length)))
+        score, fields = partial(_Block.scores, order=order), "doc_id long, log_probability double"
+        return checkpoint_and_release(per_block(score, fields, F.lit(True)))
 
 
 def _encode(texts: pa.Array, ids: pa.Array, languages: pa.Array) -> Columns:
     words = split_words(texts)
-    data, bounds = as_bytes(words.distinct)
+    # Small codes for common words, and equally common ones in order, compress best.
+    counted = pa.table({"n": np.bincount(words.codes), "word": words.distinct})
+    ranked = pc.sort_indices(counted, [("n", "descending"), ("word", "ascending")]).to_numpy()
+    data, bounds = as_bytes(words.distinct.take(ranked))
     arrays = {
         "ids": ids.to_numpy(),
         "languages": mix(languages.to_numpy()),
         "sizes": words.counts.astype(np.int64),
-        "words": row_sums(byte_hashes(data, bounds), bounds),
-        "codes": words.codes.astype(np.int32),
+        "words": np.insert(data, bounds[1:], _SPACE),
+        "codes": np.argsort(ranked).astype(np.int32).take(words.codes),
     }
     columns = {name: pa.array([packed(array)]) for name, array in arrays.items()}
     return {"block": ids[:1], "n_symbols": pa.array([len(words.codes) + len(texts)]), **columns}
 
 
-class _Grams(NamedTuple):
-    """A block's keys of one length: its n-grams, and those under which languages keep tallies."""
-
-    keys: np.ndarray
-    places: np.ndarray
-    ending_at: np.ndarray
-    tallies_of_text: np.ndarray
+def _word_hashes(spelled: np.ndarray) -> np.ndarray:
+    """A hash of each word in some bytes, where a space follows every word."""
+    ends = np.flatnonzero(spelled == _SPACE)
+    bounds = np.append(0, ends + 1)
+    hashes = byte_hashes(spelled, bounds)
+    return row_sums(hashes, bounds) - hashes[ends]
 
 
 class _OwnGrams(NamedTuple):
@@ -96,52 +119,68 @@ class _Block:
     """Some texts, each between a start and an end symbol, and the sums known of their keys.
 
     The sums of an n-gram are its count and, below the highest order, what follows it as a context:
-    the total count, and how many n-grams have a count of 1, of 2 and of more.
+    the total of all counts above 3 each, and how many n-grams have a count of 1, of 2 and of more.
     """
 
-    def __init__(self, row: pa.Table, replies: pa.Table, exchange: KeySums) -> None:
-        self._replies, self._exchange = replies, exchange
+    def __init__(self, rows: pa.Table, exchange: KeySums) -> None:
+        self._rows, self._exchange = rows, exchange
+        row = rows.filter(rows["length"].is_null())
         self._ids = unpacked(row["ids"], np.int64)
         self._languages = unpacked(row["languages"], np.uint64)
         sizes = unpacked(row["sizes"], np.int64) + 2
-        self._bounds, self._owners = bounds_of(sizes), row_of_each(sizes)
+        self._bounds, self._owners = bounds_of(sizes), row_of_each(sizes).astype(np.int32)
         self._offsets = ranges(0, sizes)
-        self._symbols = np.where(self._offsets > 0, END, START).astype(np.uint64)
-        is_word = (self._offsets > 0) & (np.roll(self._offsets, -1) > 0)
-        self._symbols[is_word] = unpacked(row["words"], np.uint64)[unpacked(row["codes"], np.int32)]
-
-    def requests(self, length: int, order: int) -> pa.Table:
-        """What this block adds to the sums of one length; beyond the order, of passages."""
+        words = _word_hashes(unpacked(row["words"], np.uint8))
+        self._symbols = np.full(len(self._owners), END, np.uint64)
+        self._symbols[self._bounds[:-1]] = START
+        is_word = self._offsets > 0
+        self._symbols[is_word & np.roll(is_word, -1)] = words.take(unpacked(row["codes"], np.int32))
+
+    def requests(self, length: int, order: int, wave: range) -> pa.Table:
+        """What this block adds to some parts' sums of one length; beyond the order, of passages."""
+        hashes = self._passages() if length > order else self._keys(length)
+        parts = self._exchange.parts(hashes)
+        asked = np.flatnonzero((parts >= wave.start) & (parts < wave.stop))
+        keys, codes, _ = coded(hashes.take(asked))
         if length > order:
-            keys = coded(self._passages())[0]
-            return self._exchange.requests(self._ids[0], keys, [np.ones(len(keys))])
-        grams, longer = self._grams(length), self._sums(length + 1)
-        count = partial(np.bincount, minlength=len(grams.keys))
+            # Of a passage, it only matters which block is chosen.
+            return self._exchange.requests(self._ids[0], keys, [np.zeros(len(keys))])
+        # The keys of other waves share one more code, whose count is dropped.
+        code_at = np.full(len(hashes), len(keys), np.int32)
+        code_at[asked] = codes
+
+        def count(codes: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+            return np.bincount(codes, weights, len(keys) + 1)[:-1]
+
+        longer = self._sums(length + 1)
         if length == order:
-            places = coded(self._passages())[2][longer.is_chosen]
-            counts = [count(grams.ending_at[places[self._offsets[places] > 0]])]
+            places = _first_places(self._passages())[longer.is_chosen]
+            code_at[self._bounds[:-1]] = len(keys)
+            counts = [count(code_at.take(places))]
         else:
-            places = self._grams(length + 1).places
+            places = _first_places(self._keys(length + 1))
             is_used = longer.is_chosen & (longer.values[:, 0] > 0) & (places < len(self._owners))
-            places, n = places[is_used], longer.values[is_used, 0].astype(np.int64)
-            contexts, is_tallied = grams.ending_at[places - 1], n <= len(_TALLIED)
-            tallies = grams.tallies_of_text[self._owners[places[is_tallied]], n[is_tallied] - 1]
-            counts = [count(grams.ending_at[places]) + count(tallies), count(contexts, n)]
-            counts += [count(contexts[some]) for some in (n == 1, n == 2, n > 2)]
-        return self._exchange.requests(self._ids[0], grams.keys, counts)
+            places, n = places.compress(is_used), longer.values[:, 0].compress(is_used)
+            contexts, tallies = code_at.take(places - 1), self._tally(self._owners.take(places), n)
+            tallied = count(code_at[len(self._owners) :], tallies.ravel())
+            is_asked = contexts < len(keys)
+            contexts, n = contexts.compress(is_asked), n.compress(is_asked)
+            counts = [count(code_at.take(places)) + tallied, count(contexts, np.maximum(n, 3) - 3)]
+            counts += [count(contexts.compress(some)) for some in (n == 1, n == 2, n > 2)]
+        return self._exchange.requests(self._ids[0], keys, counts)
 
     def scores(self, order: int) -> pa.Table:
         """The log probability of each text, once the sums of all lengths are known."""
         chances, weights = np.zeros(len(self._owners)), np.ones(len(self._owners))
         grams = self._own_grams(order)
-        places = coded(self._passages() + mix(self._owners))[2]
+        places = _first_places(self._passages() + mix(self._owners))
         places = places[self._offsets[places] > 0]
         own = np.bincount(grams.ending_at[places], minlength=len(grams.places))
         for length in range(order - 1, -1, -1):
             shorter = self._own_grams(length)
             share, rest = self._held_out(grams, shorter, own)
-            chances += weights * share[grams.ending_at]
-            weights *= rest[grams.ending_at]
+            chances += weights * share.take(grams.ending_at)
+            weights *= rest.take(grams.ending_at)
             # The shorter n-gram loses a context only where no other text has the longer one.
             lost = grams.places[(own > 0) & (own == grams.sums[:, 0])]
             own = np.bincount(shorter.ending_at[lost], minlength=len(shorter.places))
@@ -160,10 +199,11 @@ class _Block:
         after = before - own
         tallies = shorter.tallies_of_text - self._tally(texts, before) + self._tally(texts, after)
         table = np.array([[0.0, *discounts(tally)] for tally in tallies.tolist()])
-        old, new = (table[texts, np.minimum(n, 3)] for n in (before, after))
+        old, new = (table.take(4 * texts + np.minimum(n, 3)) for n in (before, after))
 
         following = shorter.sums.take(contexts, 0)
-        total = following[:, 1] - np.bincount(contexts, own)[contexts]
+        total = following[:, 1] + following[:, 2] + 2 * following[:, 3] + 3 * following[:, 4]
+        total = total - np.bincount(contexts, own).take(contexts)
         spare = np.einsum("ij,ij->i", following[:, 2:], table[:, 1:].take(texts, 0))
         spare -= np.bincount(contexts, old - new)[contexts]
         divisor = np.maximum(total, 1)
@@ -171,12 +211,12 @@ class _Block:
 
     def _tally(self, texts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         width = len(_TALLIED) + 2
-        cells = texts * width + np.minimum(counts, width - 1)
+        cells = texts * width + np.minimum(counts, width - 1).astype(np.int64)
         return np.bincount(cells, minlength=len(self._ids) * width).reshape(-1, width)[:, _TALLIED]
 
     def _hashes(self, length: int) -> np.ndarray:
         """A hash of the n-gram that ends at each symbol, cut off at the start of its text."""
-        hashes = self._languages[self._owners]
+        hashes = self._languages.repeat(np.diff(self._bounds))
         for _ in range(length):
             contexts = np.roll(hashes, 1)
             contexts[self._bounds[:-1]] = self._languages
@@ -185,23 +225,41 @@ class _Block:
 
     def _passages(self) -> np.ndarray:
         """A hash of each symbol's passage and of its place in it."""
-        first_ends = np.minimum(self._bounds[:-1] + PASSAGE_WORDS, self._bounds[1:] - 1)
-        places = np.arange(len(self._owners))
-        ends = np.maximum(places, first_ends[self._owners])
-        return mix(self._hashes(PASSAGE_WORDS)[ends] + (ends - places).astype(np.uint64))
-
-    def _grams(self, length: int) -> _Grams:
-        hashes = self._hashes(length)
+        n_first = np.minimum(np.diff(self._bounds), PASSAGE_WORDS + 1)
+        first = ranges(self._bounds[:-1], n_first)
+        symbols = self._symbols + self._hashes(0)
+        hashes = window_hashes(np.pad(symbols, (PASSAGE_WORDS - 1, 0)), PASSAGE_WORDS)
+        openings = hashes[self._bounds[:-1] + n_first - 1]
+        # The window of a text that is shorter than a passage would reach into the text before it.
+        wholes = row_sums(mix(symbols[first] ^ mix(self._offsets[first])), bounds_of(n_first))
+        openings = np.where(n_first > PASSAGE_WORDS, openings, wholes)
+        to_end = (n_first - 1).repeat(n_first) - self._offsets[first]
+        hashes[first] = openings.repeat(n_first) + to_end.astype(np.uint64)
+        return mix(hashes)
+
+    def _keys(self, length: int) -> np.ndarray:
+        """The `_hashes`, and then for each text the keys of its language's tallies."""
         tallies = mix(mix(self._languages)[:, None] + _TALLIED.astype(np.uint64))
-        keys, codes, places = coded(np.append(hashes, tallies))
-        ending_at, tallied = np.split(codes, [len(hashes)])
-        return _Grams(keys, places, ending_at, tallied.reshape(tallies.shape))
+        return np.append(self._hashes(length), tallies)
 
     def _own_grams(self, length: int) -> _OwnGrams:
-        grams, sums = self._grams(length), self._sums(length).values
-        _, ending_at, places = coded(self._owners << 32 | grams.ending_at)
-        tallies = sums[grams.tallies_of_text, 0].astype(np.int64)
-        return _OwnGrams(places, ending_at, sums.take(grams.ending_at[places], 0), tallies)
+        keys, sums, n_symbols = self._keys(length), self._sums(length).values, len(self._owners)
+        # Equal keys stay in the order of their places, so those of one text are adjacent.
+        order, keys = in_order(keys)
+        codes, is_gram = run_starts(keys).cumsum() - 1, order < n_symbols
+        tallied = codes[~is_gram][np.argsort(order[~is_gram])].reshape(-1, len(_TALLIED))
+        order, codes = order[is_gram], codes[is_gram]
+        is_first = run_starts(codes) | run_starts(self._owners.take(order))
+        ending_at = np.empty(n_symbols, np.int32)
+        ending_at[order] = is_first.cumsum(dtype=np.int32) - 1
+        own_sums, tallies = sums.take(codes.compress(is_first), 0), sums[tallied, 0]
+        return _OwnGrams(order.compress(is_first), ending_at, own_sums, tallies.astype(np.int64))
 
     def _sums(self, length: int) -> Sums:
-        return self._exchange.read(self._replies.filter(pc.equal(self._replies["length"], length)))
+        return self._exchange.read(self._rows.filter(pc.equal(self._rows["length"], length)))
+
+
+def _first_places(hashes: np.ndarray) -> np.ndarray:
+    """One place of each distinct hash, in the order of the hashes."""
+    order, ordered = in_order(hashes)
+    return order.compress(run_starts(ordered))

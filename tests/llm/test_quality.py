@@ -9,10 +9,11 @@ import pyarrow as pa
 import pytest
 
 from coppice.llm import key_sums, quality, word_model
-from coppice.llm.arrays import bounds_of
+from coppice.llm.arrays import bounds_of, in_order
 from coppice.llm.kneser_ney import END, START, discounts, estimate, model_parts, pack_grams
 from coppice.llm.quality import MEASURES, QualityRules, judge_quality, text_measures
 from coppice.llm.queries import quality_verdicts
+from coppice.sources.folders import Location
 from coppice.sources.frames import read_table
 from tests.llm import plain
 from tests.llm.plain import DOCUMENTS, ODD_TEXTS, documents, made_up_words, with_odd_rows
@@ -189,3 +190,32 @@ def test_small_sums_are_exact_and_stored_in_less_than_a_byte_each(spark):
     replies = exchange.replies(spark.createDataFrame(sent)).where("block = 1").toArrow()
     assert np.array_equal(exchange.read(replies).values[:, 0], counts.sum(0))
     assert replies.nbytes < len(keys)
+
+
+def test_sums_are_exchanged_in_waves_without_shuffling_what_is_stored(spark, monkeypatch, capsys):
+    docs = documents(spark, [" ".join(made_up_words(n, 40, ["ka", "lo"])) for n in range(20)])
+    at_once = tuples(word_model.held_out_log_probabilities(docs, 1))
+    replies, waves, folders = key_sums.KeySums.replies, [], set()
+
+    def recording(self, requests):
+        requests.explain()
+        folders.update(path.rpartition("/")[0] for path in requests.inputFiles())
+        waves.append({row.part for row in requests.collect()})
+        return replies(self, requests)
+
+    monkeypatch.setattr(key_sums.KeySums, "replies", recording)
+    monkeypatch.setattr(word_model, "KEYS_PER_PART", 1)
+    assert tuples(word_model.held_out_log_probabilities(docs, 1)) == at_once
+    assert max(waves[0]) < min(waves[1])
+    assert "Exchange" not in capsys.readouterr().out
+    assert [Location(spark, path).exists() for path in folders] == [False]
+    assert not spark.catalog.listTables(pattern="coppice_*")
+
+
+@pytest.mark.parametrize("highest", [3, 5000, 2**64 - 1])
+@pytest.mark.parametrize("size", [0, 1, 1024])
+def test_hashes_are_in_stable_order_even_if_their_leading_bits_agree(highest, size):
+    hashes = np.random.default_rng(0).integers(highest, size=size, dtype=np.uint64)
+    order, ordered = in_order(hashes)
+    assert order.tolist() == np.argsort(hashes, kind="stable").tolist()
+    assert ordered.tolist() == sorted(hashes.tolist())
