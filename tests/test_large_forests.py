@@ -278,3 +278,35 @@ def test_repeated_transactions_are_scored_once_from_their_columnar_copy(spark):
     scores = fraud.holdout_scores(rows.union(rows), Candidate(3, 2, 4, BALANCED))
     assert {path.rpartition(".")[2] for path in scores.inputFiles()} == {"parquet"}
     assert tuples(scores, "txn_id", "is_fraud") == tuples(rows, "txn_id", "is_fraud")
+
+
+@pytest.mark.parametrize("depth", [0, 3, 8])
+def test_categories_are_counted_together_and_as_row_by_row(depth, monkeypatch):
+    random, path, size = np.random.default_rng(0), [], 1
+    sizes = np.array([32, 2, 2, 5, 2, 2, 2, 32, 1, 1, 1, 2, 3])
+    bins = random.integers(sizes, size=(5003, 13)).astype(np.uint8)
+    for _ in range(depth):
+        features = random.integers(8, size=size)
+        cuts = np.where(np.arange(size) % 5 == 2, 255, (sizes[features] - 1) // 2)
+        path.append((features, cuts.astype(np.uint8)))
+        size = 2 * np.count_nonzero(cuts != 255)
+    draws = large_forest._draws(5003, np.full(9, 10**6), [0])
+    tried = random.integers(12, size=(4, size))
+    with monkeypatch.context() as patch:
+        patch.setattr(large_forest._Block, "_walk", None)
+        found = large_forest._Block(bins).histogram(draws, path, tried, 3)
+    monkeypatch.setattr(large_forest, "MAX_PATTERNS", 0)
+    assert np.array_equal(found, large_forest._Block(bins).histogram(draws, path, tried, 3))
+    assert found[1].sum() > 0
+
+
+def test_bushy_trees_look_up_all_categories_at_once_and_answer_as_a_walk(spark):
+    random, sizes = np.random.default_rng(0), [30, 2, 2, 30, 2, 2, 2, 2, 30]
+    vectors = random.integers(sizes, size=(3000, 9)).astype(float)
+    rows = examples(spark, vectors.tolist(), random.integers(2, size=3000).tolist())
+    trees = BinnedRows(rows, 3000, [1, 1]).fit(Candidate(4, 8), 8, SEED)
+    masks = leaf_masks.LeafMasks.of(trees)
+    vectors[random.random(vectors.shape) < 0.05] = np.nan
+    assert masks.masks[0].shape[1] > 4 == len(masks._lookups(masks._gaps_of(vectors)))
+    for batch in (vectors, vectors[:1]):
+        assert np.array_equal(masks.probabilities(batch), trees.probabilities(batch))
